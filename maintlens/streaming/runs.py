@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from maintlens.functions.basics import first_that_applies, or_zero, percent
 from maintlens.functions.timing import instant
+from maintlens.log.kinds import END
 from maintlens.log.runs import is_killed, markers, own_completion_pct, settle_markers
 from maintlens.log.updates import RUN_TOTALS, parse_updates, run_totals
 from maintlens.names import RUN
@@ -64,7 +65,7 @@ class HealthHistory(StreamJob):
         updates = parse_updates(batch).withColumn("day", F.col("start_time").cast("date"))
         self.updates.append_unseen(updates.select(*self.updates.schema.names).distinct(), ["log_id"])
         self.history.catch_up(self.updates, run_totals, _settle_with_totals)
-        self.history.merge(markers(batch), _settle_with_totals)
+        self.history.merge(markers(batch).withColumns(END.casts(self.history.schema.names)), _settle_with_totals)
 
     def read(self) -> DataFrame:
         """Each finished run's health, with its server's watermark: the start of its latest finished run."""
