@@ -14,7 +14,7 @@ from maintlens.log.updates import coverage_pct, is_mop_up, logs_pass, mean_updat
 from maintlens.names import RUN, STATISTIC_NAMES
 from maintlens.operators.groups import first_per_group, top_n
 from maintlens.operators.joins import spread_join
-from maintlens.operators.ordered import last_before, scan
+from maintlens.operators.ordered import last_before, recency, scan
 from maintlens.workspace import materialize
 
 HIGH_CPU_UPDATES = 10
@@ -111,11 +111,9 @@ def run_efficacy(
         _count_high_cpu(lambda update: update["refreshed_at"] <= first_minute_over).alias("first_minute"),
         duration_ms("start_time", F.array_max("high_cpu.refreshed_at")).alias("time_to_critical_ms"),
     )
-    return (
-        scan(detail, ["server"], RUN_ORDER, prior=last_before(F.struct("time_to_critical_ms")))
-        .withColumn("delta_vs_prior_ms", F.col("time_to_critical_ms") - F.col("prior.time_to_critical_ms"))
-        .drop("prior", "start_log_id")
-    )
+    steps = scan(detail, ["server"], RUN_ORDER, prior=last_before(F.struct("time_to_critical_ms")), recency=recency())
+    delta = F.col("time_to_critical_ms") - F.col("prior.time_to_critical_ms")
+    return steps.withColumn("delta_vs_prior_ms", delta).drop("prior", "start_log_id")
 
 
 def high_cpu_positions(runs: DataFrame, updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -1,21 +1,26 @@
-"""The whole diagnostic for the whole fleet: thirteen numbered result sets in one table of JSON rows."""
+"""The whole diagnostic for the whole fleet: thirteen numbered result sets in one table of JSON rows.
 
+The envelope is partitioned by ``set_id``, and its other columns are ``server``, ``set_name``, ``row_num``
+and ``row_data``. So that automation can tell missing data from a clean result, a server without runs gets
+one marker row in every set, and one whose query CPU can't be compared yet gets a marker in that set.
+"""
+
+import json
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from maintlens.diagnostics import configuration, costs, dashboard, efficacy, failures, health, query_impact
-from maintlens.diagnostics.findings import HealthChecks
+from maintlens.diagnostics import configuration, costs, dashboard, efficacy, failures, findings, health, query_impact
 from maintlens.diagnostics.run_reports import run_detail
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.fleet.answers import SIGNATURES
-from maintlens.functions.basics import ColumnOrName, column, first_that_applies, or_zero
-from maintlens.functions.timing import epoch_us, in_last
+from maintlens.functions.basics import ColumnOrName, first_that_applies, or_zero
+from maintlens.functions.timing import in_last
 from maintlens.log.parsed import ParsedLog
+from maintlens.names import STATISTIC_NAMES
 from maintlens.operators.groups import union_all
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import numbered
@@ -26,88 +31,69 @@ SET_IDS = {name: set_id for set_id, name in enumerate(SIGNATURES, start=1)}
 MANAGEMENT_SETS = ("Dashboard", "Recommendations")
 
 ENVELOPE = "envelope"
+ENVELOPE_SCHEMA = "server string, set_name string, row_num bigint, row_data string, set_id int"
 
 NO_RUNS = "NO_COMMANDLOG_DATA"
 NO_CORRELATION = "[NO DATA] No statistic has query CPU logged in two runs. Order by workload to collect it."
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
-
+_UPDATE_COLUMNS = [*findings.UPDATE_COLUMNS, "end_time", "succeeded", *query_impact.MEASURES]
 
-class _ResultSet(NamedTuple):
-    build: Callable[[], DataFrame]
-    order: ColumnOrName
 
-
-def _result_sets(log: ParsedLog, as_of: datetime, limits: Thresholds) -> dict[str, _ResultSet]:
-    """Every set but the obfuscation map, which keeps its number and stays empty here."""
+def _result_sets(log: ParsedLog, as_of: datetime, limits: Thresholds) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each set with its ``row_num``. The obfuscation map keeps its id and stays empty."""
     runs, updates = log.runs, log.updates
-    return {
-        "Dashboard": _ResultSet(partial(dashboard.executive_dashboard, runs, updates, limits), -F.col("weight")),
-        "Recommendations": _ResultSet(HealthChecks(log, as_of, limits).findings, "severity_rank"),
-        "RunHealth": _ResultSet(partial(health.run_health_summary, runs, updates), F.lit(0)),
-        "RunDetail": _ResultSet(partial(run_detail, runs, updates), "recency"),
-        "TopTables": _ResultSet(partial(costs.top_tables, updates, limits), "cost_rank"),
-        "FailingStats": _ResultSet(partial(failures.failing_statistics, updates, limits), "fail_rank"),
-        "LongRunning": _ResultSet(partial(costs.long_running_statistics, updates, limits), "slow_rank"),
-        "ParamHistory": _ResultSet(partial(configuration.parameter_change_history, runs), -epoch_us("changed_at")),
-        "EfficacyTrend": _ResultSet(partial(efficacy.efficacy_weekly_trend, runs, updates), -F.unix_date("week_start")),
-        "EfficacyDetail": _ResultSet(partial(efficacy.run_efficacy, runs, updates, as_of, limits), -epoch_us("start_time")),
-        "HighCpuPositions": _ResultSet(partial(efficacy.high_cpu_positions, runs, updates, limits), "workload_rank"),
-        "QSCorrelation": _ResultSet(partial(query_impact.cpu_correlation, runs, updates), -F.col("last_cpu_ms")),
-    }
-
 
-def _set_name() -> Column:
-    return F.element_at(F.lit(list(SET_IDS)), F.col("set_id"))
+    def ranked(rows: DataFrame, rank: str) -> DataFrame:
+        return rows.withColumn("row_num", F.col(rank))
 
+    def few(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+        # One row per category or week, however busy the server: a plain window is safe.
+        return rows.withColumn("row_num", F.row_number().over(Window.partitionBy("server").orderBy(*order)))
 
-def _as_json_rows(name: str, result_set: _ResultSet) -> DataFrame:
-    rows = result_set.build()
-    return materialize(
-        rows.select(
-            "server",
-            F.lit(SET_IDS[name]).alias("set_id"),
-            column(result_set.order).cast("bigint").alias("order"),
-            F.to_json(F.struct(*rows.drop("server").columns), _KEEP_NULLS).alias("row_data"),
-        )
-    )
+    def many(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+        return numbered(rows, ["server"], order, "row_num")
 
+    return {
+        "Dashboard": lambda: few(dashboard.executive_dashboard(runs, updates, limits), F.desc("weight"), "category"),
+        "Recommendations": lambda: few(
+            findings.HealthChecks(log, as_of, limits).findings(), "severity_rank", "category"
+        ),
+        "RunHealth": lambda: health.run_health_summary(runs, updates).withColumn("row_num", F.lit(1)),
+        "RunDetail": lambda: ranked(run_detail(runs, updates), "recency"),
+        "TopTables": lambda: ranked(costs.top_tables(updates, limits), "cost_rank"),
+        "FailingStats": lambda: ranked(failures.failing_statistics(updates, limits), "fail_rank"),
+        "LongRunning": lambda: ranked(costs.long_running_statistics(updates, limits), "slow_rank"),
+        "ParamHistory": lambda: many(
+            configuration.parameter_change_history(runs), F.desc("changed_at"), "run_label", "parameter"
+        ),
+        "EfficacyTrend": lambda: few(efficacy.efficacy_weekly_trend(runs, updates), F.desc("week_start")),
+        "EfficacyDetail": lambda: ranked(efficacy.run_efficacy(runs, updates, as_of, limits), "recency"),
+        "HighCpuPositions": lambda: ranked(efficacy.high_cpu_positions(runs, updates, limits), "workload_rank"),
+        "QSCorrelation": lambda: many(
+            query_impact.cpu_correlation(runs, updates), F.desc("last_cpu_ms"), *STATISTIC_NAMES
+        ),
+    }
 
-def _markers(servers: DataFrame, set_ids: list[int], status: str, reason: str) -> DataFrame:
-    marker = F.struct(
-        F.lit(status).alias("DataStatus"), F.lit(reason).alias("Reason"), _set_name().alias("ResultSetName")
-    )
-    return servers.withColumn("set_id", F.explode(F.lit(set_ids))).withColumns(
-        {"row_num": F.lit(1), "row_data": F.to_json(marker)}
-    )
 
+def _markers(servers: DataFrame, set_name: str, status: str, reason: str) -> DataFrame:
+    marker = json.dumps({"DataStatus": status, "Reason": reason, "ResultSetName": set_name})
+    return servers.select("server", F.lit(1).alias("row_num"), F.lit(marker).alias("row_data"))
 
-def build_envelope(
-    log: DataFrame, servers: DataFrame, as_of: datetime, set_names: list[str], limits: Thresholds
-) -> DataFrame:
-    """The named sets of every registered server, one JSON object per row, numbered from 1 in each set.
 
-    So that automation can tell missing data from a clean result, a server without runs gets one marker
-    row in every set, and one whose query CPU can't be compared yet gets a marker in that set.
-    """
-    registered = servers.select("server")
-    parsed = ParsedLog.of(log)
-    wanted = {name: how for name, how in _result_sets(parsed, as_of, limits).items() if name in set_names}
-    steps = [partial(_as_json_rows, name, how) for name, how in wanted.items()]
-    sets = dict(zip(wanted, concurrently(log.sparkSession, steps)))
-
-    data = spread_join(union_all(sets.values()), registered, ["server"], "left_semi")
-    active = parsed.runs.select("server").distinct()
-    idle = registered.join(active, "server", "left_anti")
-    parts = [
-        numbered(data, ["server", "set_id"], ["order", "row_data"], "row_num"),
-        _markers(idle, [SET_IDS[name] for name in set_names], "UNAVAILABLE", NO_RUNS),
-    ]
-    if "QSCorrelation" in sets:
-        compared = sets["QSCorrelation"].select("server").distinct()
-        uncompared = registered.join(active, "server", "left_semi").join(compared, "server", "left_anti")
-        parts.append(_markers(uncompared, [SET_IDS["QSCorrelation"]], "INSUFFICIENT_HISTORY", NO_CORRELATION))
-    return union_all(parts).select("server", "set_id", _set_name().alias("set_name"), "row_num", "row_data")
+def _write_set(folder: str, name: str, build: Callable[[], DataFrame] | None, servers: DataFrame) -> None:
+    active = servers.where("has_runs").select("server")
+    parts = [_markers(servers.where("NOT has_runs"), name, "UNAVAILABLE", NO_RUNS)]
+    if build:
+        rows = spread_join(build(), active, ["server"], "left_semi")
+        row_data = F.to_json(F.struct(*rows.drop("server", "row_num").columns), {"ignoreNullFields": "false"})
+        parts.append(rows.select("server", "row_num", row_data.alias("row_data")))
+        if name == "QSCorrelation":
+            uncompared = active.join(rows.where("row_num = 1"), "server", "left_anti")
+            parts.append(_markers(uncompared, name, "INSUFFICIENT_HISTORY", NO_CORRELATION))
+    envelope = union_all(parts).select(
+        "server", F.lit(name).alias("set_name"), F.col("row_num").cast("bigint"), "row_data"
+    )
+    envelope.write.parquet(f"{folder}/set_id={SET_IDS[name]}")
 
 
 def summarize_envelope(envelope: DataFrame, servers: DataFrame, set_names: list[str]) -> DataFrame:
@@ -122,7 +108,7 @@ def summarize_envelope(envelope: DataFrame, servers: DataFrame, set_names: list[
     return expected.join(counts, ["server", "set_id"], "left").select(
         "server",
         "set_id",
-        _set_name().alias("set_name"),
+        F.element_at(F.lit(list(SET_IDS)), F.col("set_id")).alias("set_name"),
         or_zero("data_rows").alias("data_rows"),
         status.alias("data_status"),
         F.when(F.col("no_runs"), NO_RUNS).alias("reason"),
@@ -147,8 +133,14 @@ def publish_diagnostic(
             f"days_back is {days_back}, but comparing two windows of {limits.throughput_days} days "
             f"needs at least {2 * limits.throughput_days}."
         )
+    spark = log.sparkSession
     set_names = list(SET_IDS if expert_mode else MANAGEMENT_SETS)
-    recent = log.where(in_last("start_time", timedelta(days=days_back), as_of))
-    publication = Publication(log.sparkSession, output_dir)
-    stored = publication.publish({ENVELOPE: build_envelope(recent, servers, as_of, set_names, limits)})
-    return summarize_envelope(stored[ENVELOPE], servers, set_names)
+    parsed = ParsedLog.of(log.where(in_last("start_time", timedelta(days=days_back), as_of)), _UPDATE_COLUMNS)
+    with_runs = parsed.runs.select("server", F.lit(True).alias("has_runs")).distinct()
+    registered = materialize(servers.select("server").join(with_runs, "server", "left").fillna(False))
+
+    builders = _result_sets(parsed, as_of, limits)
+    with Publication(spark, output_dir).new_edition() as edition:
+        folder = f"{edition}/{ENVELOPE}"
+        concurrently(spark, [partial(_write_set, folder, name, builders.get(name), registered) for name in set_names])
+    return summarize_envelope(spark.read.schema(ENVELOPE_SCHEMA).parquet(folder), servers, set_names)

@@ -13,8 +13,9 @@ from maintlens.log.runs import assemble_runs, own_completion_pct
 from maintlens.log.updates import parse_updates, with_update_totals
 from maintlens.names import RUN
 from maintlens.operators.joins import spread_join
-from maintlens.operators.ordered import group_size, last_before, row_number, scan
+from maintlens.operators.ordered import last_before, recency, scan
 from maintlens.sources.store import AppendTable
+from maintlens.workspace import materialize
 
 HISTORY_SCHEMA = """
     server string, run_label string, captured_at timestamp_ntz, start_time timestamp_ntz, is_killed boolean,
@@ -53,11 +54,14 @@ def capture(log: DataFrame, history: AppendTable, captured_at: datetime) -> Data
     visible = log.where(F.col("start_time") < instant(captured_at))
     stored = history.read()
     watermarks = stored.groupBy("server").agg(F.max("start_time").alias("watermark"))
-    unseen = (
+    unseen = materialize(
         spread_join(assemble_runs(visible).join(stored, RUN, "left_anti"), watermarks, ["server"], "left")
         .where(~holds(F.col("start_time") <= F.col("watermark")))
+        .select(*RUN, "start_time", "is_killed", "stats_found", "stats_processed")
         .withColumn("captured_at", instant(captured_at))
     )
+    if unseen.isEmpty():
+        return stored.limit(0)
     return history.append(score_runs(unseen, parse_updates(visible)))
 
 
@@ -69,11 +73,10 @@ def run_score_trend(scored_runs: DataFrame) -> DataFrame:
         ["server"],
         ["start_time", "run_label"],
         previous_score=last_before("health_score"),
-        place=row_number(),
-        size=group_size(),
+        recency=recency(),
     )
     return steps.select(
         *shown.columns,
         (F.col("health_score") - F.col("previous_score")).alias("score_change"),
-        (F.col("size") - F.col("place") + 1).alias("recency"),
+        "recency",
     )

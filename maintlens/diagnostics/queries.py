@@ -258,7 +258,7 @@ def efficacy_run_detail(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Per recent run, how soon its highest-workload statistics were refreshed."""
-    return efficacy.run_efficacy(*_runs_and_updates(spark, data_dir), as_of, limits).drop("start_time")
+    return efficacy.run_efficacy(*_runs_and_updates(spark, data_dir), as_of, limits).drop("start_time", "recency")
 
 
 def high_cpu_positions(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -19,11 +19,11 @@ TEMPDB_FLOOR_PAGES = 128
 MAX_CHANGE_PCT = 1000.0
 STABLE_BAND_PCT = 5
 
-_MEASURES = ["cpu_ms", "executions", "memory_grant_kb", "tempdb_pages"]
+MEASURES = ["cpu_ms", "executions", "memory_grant_kb", "tempdb_pages"]
 
 
 def _observations(runs: DataFrame, updates: DataFrame) -> DataFrame:
-    measured = updates.where("scored AND succeeded").select(*STATISTIC, "run_label", *UPDATE_ORDER, *_MEASURES)
+    measured = updates.where("scored AND succeeded").select(*STATISTIC, "run_label", *UPDATE_ORDER, *MEASURES)
     return spread_join(measured, runs.select(*RUN), RUN, "left_semi")
 
 
@@ -42,7 +42,7 @@ def _direction(change_pct: Column) -> Column:
 
 
 def _correlate(observations: DataFrame) -> DataFrame:
-    observation = F.struct(*UPDATE_ORDER, *_MEASURES)
+    observation = F.struct(*UPDATE_ORDER, *MEASURES)
     ends = observations.groupBy(*STATISTIC).agg(
         F.count_distinct("run_label").alias("runs"),
         F.min(observation).alias("first"),

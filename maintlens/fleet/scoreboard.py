@@ -8,7 +8,7 @@ from maintlens.fleet.answers import ANSWER, REPORTED_SETS, cell, findings_of, fi
 from maintlens.functions.basics import ColumnOrName, first_that_applies, lookup
 from maintlens.functions.text import or_empty
 from maintlens.operators.joins import spread_join
-from maintlens.operators.ordered import group_size, last_before, numbered, row_number, scan
+from maintlens.operators.ordered import last_before, numbered, recency, scan
 
 # Ranks a server without a score behind all that have one.
 UNSCORED = 999
@@ -65,14 +65,8 @@ def score_trend(answered: DataFrame) -> DataFrame:
         .select(*ANSWER, "called_at", "call_id", _score(first_row_of_category("dashboard", "OVERALL")))
         .where(F.col("score").isNotNull())
     )
-    steps = scan(
-        assessments,
-        ["server"],
-        ["called_at", "call_id"],
-        previous_score=last_before("score"),
-        place=row_number(),
-        size=group_size(),
-    )
+    order = ["called_at", "call_id"]
+    steps = scan(assessments, ["server"], order, previous_score=last_before("score"), recency=recency())
     change = F.try_subtract("score", "previous_score")
     return steps.select(
         *ANSWER,
@@ -81,7 +75,7 @@ def score_trend(answered: DataFrame) -> DataFrame:
         "previous_score",
         change.alias("score_change"),
         first_that_applies({"UP": change > 0, "DOWN": change < 0, "SAME": change == 0}, "FIRST").alias("direction"),
-        (F.col("size") - F.col("place") + 1).alias("recency"),
+        "recency",
     )
 
 

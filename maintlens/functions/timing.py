@@ -46,8 +46,8 @@ def epoch_us(time: ColumnOrName) -> Column:
 
 def duration_ms(start: ColumnOrName, end: ColumnOrName) -> Column:
     """A believable duration: null without an end, or if the span is negative or too long to be real."""
-    span = elapsed_ms(start, end)
-    return F.when((column(end) >= column(start)) & (span <= MAX_DURATION_MS), span)
+    within_limit = elapsed_ms(start, end).try_cast("int")
+    return F.when(column(end) >= column(start), within_limit).cast("bigint")
 
 
 def in_last(time: ColumnOrName, length: timedelta, as_of: datetime) -> Column:

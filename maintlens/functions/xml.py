@@ -7,7 +7,7 @@ Here a document is read whole or not at all, and what is absent stays null.
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,22 @@ from maintlens.functions.text import WHITE_SPACE
 
 _SPACE = f"[{WHITE_SPACE}]"
 _ANY_NAME = r"[\p{L}_:][\p{L}\p{N}_:.-]*+"
-_COMMENT = r"(?><!--.*?-->)"
-_INSTRUCTION = r"(?><\?.*?\?>)"
-_CDATA = r"(?><!\[CDATA\[.*?\]\]>)"
-_FILLER = f"(?:{_SPACE}|{_COMMENT}|{_INSTRUCTION})*+"
+_COMMENT = r"(?>!--.*?-->)"
+_INSTRUCTION = r"(?>\?.*?\?>)"
+_CDATA = r"(?>!\[CDATA\[.*?\]\]>)"
+_FILLER = f"(?:{_SPACE}|<{_COMMENT}|<{_INSTRUCTION})*+"
 _ATTRIBUTES = f"""(?:{_SPACE}(?:[^<>"'/]++|"[^"]*+"|'[^']*+')*+)?"""
 
-# Printable ASCII that needs no escaping. Listed one by one, Java tests it with a single table lookup.
-_PLAIN_TEXT = "[" + re.escape("".join(c for c in string.printable if c not in '<>&"\x0b\x0c')) + "]*"
-_PLAIN_NAME = r"(?!\d)\w+"
-_PLAIN_ATTRIBUTE = f'(?: {_PLAIN_NAME}(?::{_PLAIN_NAME})?="{_PLAIN_TEXT}")?'
+# Characters that need no second look. Listed one by one, Java tests each with a single table lookup.
+_PLAIN_TEXT = "[" + re.escape("".join(c for c in string.printable if c not in '<>&\r\x0b\x0c')) + "]*"
+_PLAIN_NAME = f"[{string.ascii_letters}]+"
+_PLAIN_ATTRIBUTE = r'(?: [a-z]+(?::[a-z]+)?="[\w:/.-]*")?'
 
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken", "ignoreSurroundingSpaces": "false"}
-_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#xd;"}
+
+# Stands in for "<" within a rewritten document's text. No well-formed document can contain it.
+_LESS_THAN = "\x01"
 
 
 def _is_flat(document: Column, root: str) -> Column:
@@ -64,34 +67,53 @@ def with_document(rows: DataFrame, name: str, document: ColumnOrName, root: str,
     return parsed.withColumn(name, F.when(F.col(f"{name}._broken").isNull(), F.col(name)))
 
 
-def with_fields(rows: DataFrame, document: ColumnOrName, root: str, fields: Mapping[str, str]) -> DataFrame:
+def _flattened(document: Column, root: str, elements: Iterable[str]) -> Column:
+    """Any document parsed and written again as a flat one with just these children; empty if it is broken."""
+    parsed = _parse(document, root, ", ".join(f"{element} array<string>" for element in elements))
+    # The text of a broken document would be written as an attribute of the root.
+    flat = F.regexp_extract(F.to_xml(parsed, {"rowTag": "flat"}), r"(?s)\A<flat>.*", 0)
+    for character, escape in reversed(_ESCAPES.items()):
+        flat = F.replace(flat, F.lit(escape), F.lit(_LESS_THAN if character == "<" else character))
+    return flat
+
+
+def with_fields(
+    rows: DataFrame,
+    document: ColumnOrName,
+    root: str,
+    fields: Mapping[str, str],
+    integers: Collection[str] = (),
+    readable: str | None = None,
+) -> DataFrame:
     """Add one column per entry of ``fields``: the trimmed text of the root's first child of that name.
 
-    A field is null if it is absent or empty, under another root or in a broken document. Nearly all log
-    documents are flat. Those are checked by one pattern and only the fields that a query uses are cut
-    out, which is about three times as fast as parsing; all other documents go through the parser.
+    A field is null if it is absent or empty, under another root, in a broken document, or named in
+    ``integers`` without being one. The column ``readable`` tells whether the document could be read.
+
+    Nearly all log documents are flat. Those are checked by one pattern, at about a third of the cost of
+    parsing, and only the fields that a query uses are cut out. All others go through the parser first.
     """
     document = column(document)
-    schema = ", ".join(f"{element} array<string>" for element in fields.values())
-    sorted_out = rows.withColumn("_flat", _evaluated_once(F.when(_is_flat(document, root), document)))
-    parsed = with_document(sorted_out, "_parsed", F.when(F.col("_flat").isNull(), document), root, schema)
-    texts = [
-        f"nullif(btrim(coalesce(regexp_extract(_flat, '<{element}(?:>([^<]*)|[ /])', 1), "
-        f"get(_parsed.{element}, 0)), '{WHITE_SPACE}'), '') AS {name}"
-        for name, element in fields.items()
-    ]
-    return parsed.selectExpr("* EXCEPT (_flat, _parsed)", *texts)
+    flat = F.when(_is_flat(document, root), document).otherwise(_flattened(document, root, fields.values()))
+    added = [f"coalesce(_flat != '', false) AS {readable}"] if readable else []
+    for name, element in fields.items():
+        text = rf"nullif(regexp_extract(_flat, r'<{element}(?:>\s*+([^<]*[^<\s])?|[ /])', 1), '')"
+        value = f"try_cast({text} AS bigint)" if name in integers else f"replace({text}, '{_LESS_THAN}', '<')"
+        added.append(f"{value} AS {name}")
+    return rows.withColumn("_flat", _evaluated_once(flat)).selectExpr("* EXCEPT (_flat)", *added)
 
 
 def attributes_of(document: ColumnOrName, element: str, names: list[str]) -> Column:
     """The named attributes of each such element, at any depth of a well-formed document.
 
-    Gives an array of structs whose fields are the names with a leading underscore.
+    Gives an array of structs whose fields are the names with a leading underscore, null where an element
+    lacks one. A document without such elements gives one struct of nulls.
     """
-    pattern = f"(?s)<{element}({_ATTRIBUTES})/?>|{_COMMENT}|{_CDATA}|{_INSTRUCTION}"
+    pattern = f"(?s)<(?:{element}({_ATTRIBUTES})/?>|{_COMMENT}|{_CDATA}|{_INSTRUCTION})"
     tags = F.array_remove(F.array_distinct(F.regexp_extract_all(document, F.lit(pattern), 1)), "")
-    schema = ", ".join(f"_{name} string" for name in names)
-    parsed = F.transform(tags, lambda tag: F.from_xml(F.concat(F.lit("<e"), tag, F.lit("/>")), schema, _OPTIONS))
+    listed = F.concat(F.lit("<found><tag"), F.array_join(tags, "/><tag"), F.lit("/></found>"))
+    schema = f"tag array<struct<{', '.join(f'_{name}: string' for name in names)}>>"
+    parsed = F.from_xml(listed, schema, _OPTIONS)["tag"]
     return F.when(is_well_formed(document), parsed)
 
 

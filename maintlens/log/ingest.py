@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import first_that_applies, lookup
@@ -10,7 +10,7 @@ from maintlens.functions.timing import in_last
 from maintlens.functions.xml import is_well_formed, with_fields
 from maintlens.log.kinds import DENIED, END, REMAINING, START, UPDATE, RowKind
 from maintlens.log.remainders import parse_remainders
-from maintlens.log.updates import is_skip_marker, parse_updates
+from maintlens.log.updates import is_skip_marker, update_outcomes, with_context
 from maintlens.operators.groups import union_all
 from maintlens.sources.store import Publication, write_tables
 from maintlens.sources.tables import conform
@@ -60,17 +60,19 @@ def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int =
         return write_tables(spark, folder, {LOAD_REPORT: report})[LOAD_REPORT]
 
 
+def _is_broken() -> Column:
+    return F.col("extended_info").isNotNull() & ~is_well_formed("extended_info")
+
+
 def _typed_rows(wanted: DataFrame, kind: RowKind) -> DataFrame:
     rows = wanted.where(kind.matches())
-    if kind not in _LABELLED_KINDS:
-        rows = rows.where(F.col("extended_info").isNull() | is_well_formed("extended_info"))
-    if kind is UPDATE:
-        return parse_updates(rows)
+    is_labelled = F.col("run_label").isNotNull()
     if kind is REMAINING:
-        typed = parse_remainders(rows)
-    else:
-        typed = kind.parse(rows).select("log_id", "server", "start_time", "end_time", *kind.fields)
-    return typed.where(F.col("run_label").isNotNull()) if kind in _LABELLED_KINDS else typed
+        return parse_remainders(rows).where(is_labelled)
+    accepted = is_labelled if kind in _LABELLED_KINDS else F.col("has_fields") | ~_is_broken()
+    if kind is UPDATE:
+        return with_context(update_outcomes(rows)).where(accepted).drop("command_type", "extended_info", "has_fields")
+    return kind.parse(rows).where(accepted).select("log_id", "server", "start_time", "end_time", *kind.fields)
 
 
 def _rejected_rows(wanted: DataFrame) -> DataFrame:
@@ -79,13 +81,9 @@ def _rejected_rows(wanted: DataFrame) -> DataFrame:
         label = f"_label_of_{kind.root}"
         rows = with_fields(rows, F.when(kind.matches(), F.col("extended_info")), kind.root, {label: "RunLabel"})
         unlabelled[kind.command_type] = F.col(label).isNull()
-    reason = first_that_applies(
-        {
-            "BAD_XML": F.col("extended_info").isNotNull() & ~is_well_formed("extended_info"),
-            "NO_LABEL": lookup("command_type", unlabelled),
-        }
-    )
-    return rows.select(*wanted.columns, reason.alias("disposition")).where(F.col("disposition").isNotNull())
+    # A document that yields a label is well-formed, so only the others need checking.
+    rejected = rows.where(F.coalesce(lookup("command_type", unlabelled), _is_broken()))
+    return rejected.select(*wanted.columns, F.when(_is_broken(), "BAD_XML").otherwise("NO_LABEL").alias("disposition"))
 
 
 def _report(parts: list[DataFrame]) -> DataFrame:

@@ -27,15 +27,10 @@ class RowKind:
         """Whether a log row is of this kind."""
         return F.col("command_type") == self.command_type
 
-    def casts(self, available: list[str]) -> dict[str, Column]:
-        """The conversions of the available fields from text. What isn't of its type becomes null."""
-        integers = {name: F.expr(f"try_cast({name} AS bigint)") for name in self.integers if name in available}
-        return integers | {name: parse_iso_time(name) for name in self.times if name in available}
-
     def parse(self, rows: DataFrame) -> DataFrame:
-        """Add the typed fields to log rows of this kind."""
-        texts = with_fields(rows, "extended_info", self.root, self.fields)
-        return texts.withColumns(self.casts(list(self.fields)))
+        """Add the typed fields to log rows of this kind, and ``has_fields``: whether the document is usable."""
+        parsed = with_fields(rows, "extended_info", self.root, self.fields, self.integers, readable="has_fields")
+        return parsed.withColumns({name: parse_iso_time(name) for name in self.times}) if self.times else parsed
 
 
 START = RowKind(

@@ -36,12 +36,15 @@ def own_completion_pct() -> Column:
     return percent("stats_processed", "stats_found")
 
 
-def markers(log: DataFrame) -> DataFrame:
-    """Labelled STARTs and ENDs, from one scan, as half-filled runs whose fields are still text."""
+def markers(log: DataFrame, *kept: str) -> DataFrame:
+    """Labelled STARTs and ENDs, from one scan, as half-filled runs with the ``kept`` log columns.
+
+    Parameters are still text.
+    """
     rows = log.where(F.col("command_type").isin(START.command_type, END.command_type))
     for kind, label in ((START, "start_label"), (END, "end_label")):
         fields = {label if name == "run_label" else name: element for name, element in kind.fields.items()}
-        rows = with_fields(rows, F.when(kind.matches(), F.col("extended_info")), kind.root, fields)
+        rows = with_fields(rows, F.when(kind.matches(), F.col("extended_info")), kind.root, fields, END.integers)
     return rows.select(
         "server",
         F.coalesce("start_label", "end_label").alias("run_label"),
@@ -51,6 +54,7 @@ def markers(log: DataFrame) -> DataFrame:
         F.when(END.matches(), F.col("log_id")).alias("end_log_id"),
         F.when(END.matches(), F.col("end_time")).alias("end_time"),
         *END_FIELDS,
+        *kept,
     ).where(F.col("run_label").isNotNull())
 
 
@@ -87,8 +91,7 @@ def assemble_runs(log: DataFrame) -> DataFrame:
     settled = settle_markers(markers(log)).where(F.col("start_log_id").isNotNull())
     typed = settled.withColumns(
         {
-            **START.casts(START_FIELDS),
-            **END.casts(END_FIELDS),
+            **{name: F.col(name).try_cast("bigint") for name in START.integers},
             "parameters": F.array(*PARAMETERS),
             "duration_ms": duration_ms("start_time", "end_time"),
             "is_killed": is_killed(),

@@ -52,7 +52,7 @@ def with_context(outcomes: DataFrame) -> DataFrame:
 
 def parse_updates(log: DataFrame) -> DataFrame:
     """One row per update with its outcome and all its fields."""
-    return with_context(update_outcomes(log)).drop("command_type", "command", "extended_info")
+    return with_context(update_outcomes(log)).drop("command_type", "command", "extended_info", "has_fields")
 
 
 def run_totals(updates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ two per partition, whatever the data.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import ColumnOrName, column, holds, or_zero
@@ -51,6 +51,11 @@ class Measure:
     fold: _Fold
     value: Column
     frame: tuple[int, int]
+    backwards: bool = False
+
+    def window(self, partition: Sequence[str], order: str, frame: tuple[int, int]) -> WindowSpec:
+        """A window that runs in this measure's direction."""
+        return Window.partitionBy(*partition).orderBy(F.desc(order) if self.backwards else order).rowsBetween(*frame)
 
 
 def sum_so_far(value: ColumnOrName) -> Measure:
@@ -73,6 +78,11 @@ def row_number() -> Measure:
     return sum_so_far(F.lit(1))
 
 
+def recency() -> Measure:
+    """The row's place counted from the end of its group: 1 for the last."""
+    return Measure(_SUM, F.lit(1), _THROUGH, backwards=True)
+
+
 def group_sum(value: ColumnOrName) -> Measure:
     """The sum over the whole group."""
     return Measure(_SUM, column(value), _WHOLE)
@@ -123,43 +133,38 @@ class OrderedGroups:
     def scan(self, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure."""
         sliced = self.rows.withColumn("_slice", F.shiftright(PLACE, _SLICE_SHIFT))
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(PLACE)
-        own = {
-            f"_own_{name}": measure.fold.in_window(measure.value).over(in_slice.rowsBetween(*measure.frame))
-            for name, measure in measures.items()
-        }
-        scanned = self._with_carries(sliced.withColumns(own), sliced, measures)
+        in_one_slice = self.slices <= 1
+        source = sliced.coalesce(1) if in_one_slice else self._with_carries(sliced, measures)
         results = []
         for name, measure in measures.items():
-            carried, local = F.col(f"_carried_{name}"), F.col(f"_own_{name}")
+            window = measure.window(["_slice", *self.keys], PLACE, measure.frame)
+            own = measure.fold.in_window(measure.value).over(window)
+            carried = F.lit(None) if in_one_slice else F.col(f"_carried_{name}")
             if measure.frame == _WHOLE:
-                local = F.when(carried.isNull(), local)
-            results.append(measure.fold.merge(carried, local).alias(name))
-        return self.having_rows(scanned.select(*self.rows.columns, *results))
+                own = F.when(carried.isNull(), own)
+            results.append(measure.fold.merge(carried, own).alias(name))
+        return self.having_rows(source.select(*self.rows.columns, *results))
 
     def result(self) -> DataFrame:
         """The rows with all columns that were added."""
         return self.rows.drop(PLACE)
 
-    def _with_carries(self, scanned: DataFrame, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _with_carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Add, per measure, what the row's group amounts to in its earlier slices or in all of them."""
-        if self.slices <= 1:
-            return scanned.withColumns({f"_carried_{name}": F.lit(None) for name in measures})
         # As one struct the keys match in a join even where they are null.
-        group = F.struct(*self.keys, F.lit(0))
-        subtotals = sliced.groupBy(group.alias("_group"), "_slice").agg(
+        grouped = sliced.withColumn("_group", F.struct(*self.keys, F.lit(0)))
+        subtotals = grouped.groupBy("_group", "_slice").agg(
             *[measure.fold.over_slice(measure.value).alias(name) for name, measure in measures.items()]
         )
-        across = Window.partitionBy("_group").orderBy("_slice")
         carried = [
             measure.fold.in_window(F.col(name))
-            .over(across.rowsBetween(*(_WHOLE if measure.frame == _WHOLE else _BEFORE)))
+            .over(measure.window(["_group"], "_slice", _WHOLE if measure.frame == _WHOLE else _BEFORE))
             .alias(f"_carried_{name}")
             for name, measure in measures.items()
         ]
-        parts = F.count("*").over(across.rowsBetween(*_WHOLE)).alias("_parts")
+        parts = F.count("*").over(Window.partitionBy("_group")).alias("_parts")
         carries = subtotals.select("_group", "_slice", parts, *carried).where("_parts > 1")
-        return scanned.withColumn("_group", group).join(F.broadcast(carries), ["_group", "_slice"], "left")
+        return grouped.join(F.broadcast(carries), ["_group", "_slice"], "left")
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:

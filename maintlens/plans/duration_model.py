@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import clamp, or_zero
@@ -49,8 +49,12 @@ def _fixed(value: Column) -> Column:
     return F.rint(value * FIXED_POINT).cast("bigint")
 
 
-def _exact_sum(value: Column) -> Column:
-    return F.sum(value.cast("decimal(18,0)"))
+def _exact_sums(rows: DataFrame, products: list[str]) -> Row:
+    """Sum in fast 64-bit integers within each partition, and in decimals, which can't overflow, across them."""
+    subtotals = rows.groupBy(F.spark_partition_id()).agg(
+        *[F.expr(f"sum({product}) AS sum_{index}") for index, product in enumerate(products)]
+    )
+    return subtotals.selectExpr(*[f"sum(sum_{index}::decimal(28,0))" for index in range(len(products))]).first()
 
 
 def training_examples(updates: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ class DurationModel:
 
         names = list(variables)
         pairs = list(combinations_with_replacement(range(len(names)), 2))
-        sums = encoded.agg(*[_exact_sum(F.col(names[i]) * F.col(names[j])) for i, j in pairs]).first()
+        sums = _exact_sums(encoded, [f"{names[i]} * {names[j]}" for i, j in pairs])
         moments = np.zeros((len(names), len(names)))
         for (i, j), total in zip(pairs, sums):
             moments[i, j] = moments[j, i] = float(total or 0) / FIXED_POINT**2

@@ -5,6 +5,7 @@ A job that dies half-way leaves nothing that readers see, a table can be rewritt
 and nothing is ever deleted or overwritten. One job at a time may write to a path.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from maintlens.operators.groups import first_per_group
 from maintlens.workspace import concurrently, materialize
 
+_logger = logging.getLogger(__name__)
+
 
 def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Write Parquet tables side by side into a new folder, and return them as stored."""
@@ -75,6 +78,7 @@ class _Committed:
         commit = Commit(self.version() + 1, kind, source_version, uuid.uuid4().hex[:8])
         yield self._folder(commit)
         self._files.create(self._hadoop_path(self._markers, commit.name), False).close()
+        _logger.info("Committed %s", self._folder(commit))
 
 
 class Publication(_Committed):

@@ -4,6 +4,7 @@ Each job first adds its events to a ledger that admits an ``event_id`` once. Cop
 time, so the ledger is partitioned by day and a batch searches only the days that it contains.
 """
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,16 @@ class _EventJob(StreamJob):
         super().__init__(output_dir)
         self.events = AppendTable(spark, f"{self.output_dir}/events", StructType.fromDDL(f"{columns}, day date"), "day")
 
-    def _admit(self, events: DataFrame) -> None:
-        dated = events.withColumn("day", F.col("event_time").cast("date"))
-        self.events.append_unseen(dated.select(*self.events.schema.names).distinct(), ["event_id"])
+    @abstractmethod
+    def _wanted(self, events: DataFrame) -> DataFrame:
+        """The events that this job is about."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        dated = self._wanted(stream).withColumn("day", F.col("event_time").cast("date"))
+        return dated.select(*self.events.schema.names)
+
+    def apply(self, batch: DataFrame) -> None:
+        self.events.append_unseen(batch.distinct(), ["event_id"])
 
 
 class TraceCapture(_EventJob):
@@ -51,8 +59,8 @@ class TraceCapture(_EventJob):
         super().__init__(servers.sparkSession, output_dir, _CAPTURED)
         self.servers, self.code_tables = servers, code_tables
 
-    def apply(self, batch: DataFrame) -> None:
-        self._admit(capture_events(batch, self.servers, self.code_tables))
+    def _wanted(self, events: DataFrame) -> DataFrame:
+        return capture_events(events, self.servers, self.code_tables)
 
     def read(self) -> DataFrame:
         return self.events.read().drop("day")
@@ -71,8 +79,11 @@ class WaitWindows(_EventJob):
         path = f"{self.output_dir}/windows_of_{self.seconds}s"
         self.windows = KeyedTable(spark, path, StructType.fromDDL(_WINDOWS), _WINDOW)
 
+    def _wanted(self, events: DataFrame) -> DataFrame:
+        return with_wait_types(events, self.servers, self.code_tables).where(is_long_watched_wait())
+
     def apply(self, batch: DataFrame) -> None:
-        self._admit(with_wait_types(batch, self.servers, self.code_tables).where(is_long_watched_wait()))
+        super().apply(batch)
         self.windows.catch_up(self.events, self._as_windows, self._add_up)
 
     def read(self) -> DataFrame:
@@ -112,8 +123,11 @@ class StatementPairing(_EventJob):
         self.max_duration = max_duration
         self.pairs = KeyedTable(spark, f"{self.output_dir}/pairs", StructType.fromDDL(_PAIRS), ["start_event_id"])
 
+    def _wanted(self, events: DataFrame) -> DataFrame:
+        return statement_events(events)
+
     def apply(self, batch: DataFrame) -> None:
-        self._admit(statement_events(batch))
+        super().apply(batch)
         self.pairs.catch_up(self.events, self._pair_anew)
 
     def read(self) -> DataFrame:

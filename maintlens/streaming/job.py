@@ -18,9 +18,13 @@ class StreamJob(ABC):
     def __init__(self, output_dir: str):
         self.output_dir = str(output_dir).rstrip("/")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the job. It is planned with the stream, so its filters reach the scan."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of input rows into the stored tables."""
+        """Merge one batch of prepared rows into the stored tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -28,7 +32,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"1 minute"``, or else until it has no more input."""
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        writer = self.prepare(stream).writeStream.foreachBatch(lambda batch, _: self.apply(batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output_dir}/progress").start()
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from maintlens.functions.basics import first_that_applies, or_zero, percent
-from maintlens.functions.timing import instant
-from maintlens.log.kinds import END
+from maintlens.functions.timing import instant, week_start
 from maintlens.log.runs import is_killed, markers, own_completion_pct, settle_markers
 from maintlens.log.updates import RUN_TOTALS, parse_updates, run_totals
 from maintlens.names import RUN
-from maintlens.operators.groups import with_group_totals
+from maintlens.operators.groups import union_all, with_group_totals
 from maintlens.sources.store import AppendTable, KeyedTable
 from maintlens.streaming.job import StreamJob
 
@@ -20,8 +19,9 @@ _MARKERS = """
     server string, run_label string, start_log_id bigint, start_time timestamp_ntz,
     end_log_id bigint, end_time timestamp_ntz, stop_reason string
 """
-_HISTORY = f"{_MARKERS}, stats_found bigint, stats_processed bigint, " + ", ".join(f"{name} bigint" for name in RUN_TOTALS)
-_UPDATES = "log_id bigint, server string, run_label string, failed boolean, scored boolean, duration_ms bigint, day date"
+_COUNTED_MARKERS = f"{_MARKERS}, stats_found bigint, stats_processed bigint"
+_LEDGER = f"{_COUNTED_MARKERS}, log_id bigint, failed boolean, scored boolean, duration_ms bigint, week date"
+_HISTORY = ", ".join([_COUNTED_MARKERS, *[f"{name} bigint" for name in RUN_TOTALS]])
 
 
 class RunStatus(StreamJob):
@@ -35,8 +35,11 @@ class RunStatus(StreamJob):
         self.overdue_before = as_of - timedelta(hours=hours)
         self.runs = KeyedTable(spark, f"{self.output_dir}/runs", StructType.fromDDL(_MARKERS), RUN)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return markers(stream).select(*self.runs.schema.names)
+
     def apply(self, batch: DataFrame) -> None:
-        self.runs.merge(markers(batch), settle_markers)
+        self.runs.merge(batch, settle_markers)
 
     def read(self) -> DataFrame:
         """Each run as COMPLETED, RUNNING, or KILLED: by cleanup, or by having no END in time."""
@@ -46,26 +49,34 @@ class RunStatus(StreamJob):
         return started.select(*RUN, status.alias("status"), "start_time", "end_time", "stop_reason")
 
 
-def _settle_with_totals(partial_runs: DataFrame) -> DataFrame:
-    return settle_markers(partial_runs, *[or_zero(F.sum(name)).alias(name) for name in RUN_TOTALS])
-
-
 class HealthHistory(StreamJob):
     """Keeps one row per run with its markers and the totals of its updates.
 
-    Totals are added up, so they follow a ledger that admits each update once, however often it arrives.
+    Totals are added up, so they follow a ledger that admits each log row once, however often it arrives.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(output_dir)
-        self.updates = AppendTable(spark, f"{self.output_dir}/updates", StructType.fromDDL(_UPDATES), "day")
+        self.ledger = AppendTable(spark, f"{self.output_dir}/ledger", StructType.fromDDL(_LEDGER), "week")
         self.history = KeyedTable(spark, f"{self.output_dir}/history", StructType.fromDDL(_HISTORY), RUN)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        dated = stream.withColumn("week", week_start("start_time"))
+        updates = parse_updates(dated).where(F.col("run_label").isNotNull()).drop("start_time", "end_time")
+        return union_all([markers(dated, "log_id", "week"), updates]).select(*self.ledger.schema.names)
+
     def apply(self, batch: DataFrame) -> None:
-        updates = parse_updates(batch).withColumn("day", F.col("start_time").cast("date"))
-        self.updates.append_unseen(updates.select(*self.updates.schema.names).distinct(), ["log_id"])
-        self.history.catch_up(self.updates, run_totals, _settle_with_totals)
-        self.history.merge(markers(batch).withColumns(END.casts(self.history.schema.names)), _settle_with_totals)
+        self.ledger.append_unseen(batch.distinct(), ["log_id"])
+        self.history.catch_up(self.ledger, self._as_partial_runs, self._settle)
+
+    @staticmethod
+    def _as_partial_runs(rows: DataFrame) -> DataFrame:
+        is_marker = F.coalesce("start_log_id", "end_log_id").isNotNull()
+        return union_all([rows.where(is_marker), run_totals(rows.where(~is_marker))])
+
+    @staticmethod
+    def _settle(partial_runs: DataFrame) -> DataFrame:
+        return settle_markers(partial_runs, *[or_zero(F.sum(name)).alias(name) for name in RUN_TOTALS])
 
     def read(self) -> DataFrame:
         """Each finished run's health, with its server's watermark: the start of its latest finished run."""

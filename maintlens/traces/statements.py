@@ -3,74 +3,74 @@
 Events don't refer to each other, so they are matched by server, session and statement text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import holds
 from maintlens.functions.timing import elapsed_ms
-from maintlens.operators.ordered import OrderedGroups, last_so_far
+from maintlens.operators.ordered import OrderedGroups, count_so_far, last_so_far
 from maintlens.traces.capture import SHOWN_TEXT, is_statistics_statement
 
 STATEMENT = ["server", "session_id", "statement"]
 
 _STARTING, _COMPLETED = "sp_statement_starting", "sp_statement_completed"
+_BLOCK_SIZE = 256
 
 
 def statement_events(events: DataFrame) -> DataFrame:
-    """The starts and completions of statistics statements, each event once."""
+    """The starts and completions of statistics statements. Repeated deliveries are still there."""
     shown = F.substring("sql_text", 1, SHOWN_TEXT)
-    return (
-        events.where(F.col("event_name").isin(_STARTING, _COMPLETED) & is_statistics_statement())
-        .select(
-            "event_id",
-            "server",
-            "session_id",
-            "event_time",
-            (F.col("event_name") == _STARTING).alias("is_start"),
-            shown.alias("sql_text"),
-        )
-        .distinct()
-        .withColumn("statement", F.lower("sql_text"))
+    return events.where(F.col("event_name").isin(_STARTING, _COMPLETED) & is_statistics_statement()).select(
+        "event_id",
+        "server",
+        "session_id",
+        "event_time",
+        (F.col("event_name") == _STARTING).alias("is_start"),
+        shown.alias("sql_text"),
+        F.lower(shown).alias("statement"),
     )
 
 
-def _newest_first(statements: DataFrame) -> OrderedGroups:
+def _timeline(statements: DataFrame) -> OrderedGroups:
+    """Newest first, so that a start comes after all the completions that it matches."""
     return OrderedGroups.of(statements, STATEMENT, [F.desc("event_time"), "is_start", F.desc("event_id")])
 
 
-def _starts_with_nearest(timeline: OrderedGroups) -> DataFrame:
-    completes = ~F.col("is_start") & F.col("session_id").isNotNull()
-    completion = F.when(completes, F.struct("event_id", "event_time"))
-    return timeline.scan(nearest=last_so_far(completion)).result().where("is_start")
+def _completes() -> Column:
+    return ~F.col("is_start") & F.col("session_id").isNotNull()
 
 
 def nearest_completions(statements: DataFrame) -> DataFrame:
     """Each start with ``nearest``: id and time of the earliest matching completion at or after it.
 
-    One backward pass finds them all, however often a session repeats a statement.
+    One pass finds them all, however often a session repeats a statement.
     """
-    return _starts_with_nearest(_newest_first(statements))
+    completion = F.when(_completes(), F.struct("event_id", "event_time"))
+    return _timeline(statements).scan(nearest=last_so_far(completion)).result().where("is_start")
 
 
 def correlate(statements: DataFrame) -> DataFrame:
     """Each start with every matching completion at or after it, or with nulls if it never completed.
 
     Session ids are reused, so only the row marked ``is_nearest`` is likely to be the true pair.
+
+    With completions numbered from the newest, a start matches exactly the first n of them. It is sent
+    only to the blocks that hold those, which splits a much-repeated statement among many tasks.
     """
-    timeline = _newest_first(statements)
-    starts = _starts_with_nearest(timeline)
-    ends = timeline.rows.where("NOT is_start").select(
-        *[F.col(name).alias(f"end_{name}") for name in (*STATEMENT, "event_id", "event_time")]
-    )
-    matches = [*[F.col(key) == F.col(f"end_{key}") for key in STATEMENT], F.col("end_event_time") >= F.col("event_time")]
-    return starts.join(ends, matches, "left").select(
-        F.col("event_id").alias("start_event_id"),
-        "end_event_id",
-        "server",
-        "session_id",
-        F.col("event_time").alias("start_time"),
-        F.col("end_event_time").alias("end_time"),
-        elapsed_ms("event_time", "end_event_time").alias("duration_ms"),
-        "sql_text",
-        holds(F.col("end_event_id") == F.col("nearest.event_id")).alias("is_nearest"),
+    counted = _timeline(statements.distinct()).scan(completions=count_so_far(_completes())).result()
+    block = F.ceil(F.col("completions") / _BLOCK_SIZE)
+    ends = counted.where(_completes()).withColumn("block", block).alias("e")
+    blocks = F.when(block > 0, F.sequence(F.lit(1), block))
+    starts = counted.where("is_start").withColumn("block", F.explode_outer(blocks)).alias("s")
+    matches = [F.col(f"s.{key}") == F.col(f"e.{key}") for key in (*STATEMENT, "block")]
+    return starts.join(ends, [*matches, F.col("e.completions") <= F.col("s.completions")], "left").select(
+        F.col("s.event_id").alias("start_event_id"),
+        F.col("e.event_id").alias("end_event_id"),
+        "s.server",
+        "s.session_id",
+        F.col("s.event_time").alias("start_time"),
+        F.col("e.event_time").alias("end_time"),
+        elapsed_ms("s.event_time", "e.event_time").alias("duration_ms"),
+        "s.sql_text",
+        holds(F.col("e.completions") == F.col("s.completions")).alias("is_nearest"),
     )
