@@ -67,7 +67,10 @@ def executive_dashboard(runs: DataFrame, updates: DataFrame, limits: Thresholds
 
     def line(title: str, weight: int, measure: Column, score: Column) -> Column:
         return F.struct(
-            F.lit(title).alias("category"), F.lit(weight).alias("weight"), measure.alias("measure"), score.alias("score")
+            F.lit(title).alias("category"),
+            F.lit(weight).alias("weight"),
+            measure.alias("measure"),
+            score.alias("score"),
         )
 
     scores = {name: F.col(f"{name}.score") for name in WEIGHTS}

@@ -8,5 +8,6 @@ SELECT c.server, pattern, count(DISTINCT c.run_label) AS runs, count(log_id) AS
            AS matched_statistics,
        count(DISTINCT u.run_label) AS covered_runs, avg(position) AS avg_position, count(log_id) = 0 AS no_match
 FROM configured c
-LEFT JOIN updates u ON u.server = c.server AND u.run_label = c.run_label AND schema_name || '.' || object_name LIKE pattern
+LEFT JOIN updates u ON u.server = c.server AND u.run_label = c.run_label
+    AND schema_name || '.' || object_name LIKE pattern
 WHERE pattern <> '' GROUP BY ALL

@@ -1,6 +1,7 @@
 SELECT * EXCLUDE (run_number, span_us),
        CASE WHEN span_us BETWEEN 0 AND 2147483647999 THEN span_us // 1000 END AS time_to_critical_ms,
-       time_to_critical_ms - lag(time_to_critical_ms) OVER (PARTITION BY server ORDER BY run_number) AS delta_vs_prior_ms
+       time_to_critical_ms - lag(time_to_critical_ms) OVER (PARTITION BY server ORDER BY run_number)
+           AS delta_vs_prior_ms
 FROM (
     SELECT server, run_label, run_number, own_completion_pct AS completion_pct, coverage_pct,
            count(u.log_id) AS high_cpu_updates,

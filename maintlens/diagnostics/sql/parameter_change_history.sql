@@ -4,7 +4,8 @@ FROM (
            lag(setting[parameter]) OVER history AS old_value, setting[parameter] AS new_value
     FROM (
         SELECT *, unnest(['Databases', 'Preset', 'SortOrder', 'QueryStore', 'MopUpPass', 'StatsInParallel',
-                          'CriticalTables', 'TimeLimit', 'ModificationThreshold', 'TieredThresholds', 'StatisticsSample',
+                          'CriticalTables', 'TimeLimit', 'ModificationThreshold', 'TieredThresholds',
+                          'StatisticsSample',
                           'LockTimeout', 'FirstTimeFullScanCapRows', 'AbortOnIntegrityError']) AS parameter
         FROM runs WHERE version_key >= [2, 15]
     )

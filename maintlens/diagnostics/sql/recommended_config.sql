@@ -10,7 +10,8 @@ WITH eligible AS (
 ), judged AS (
     SELECT *, list_has_any(found, ['TIME_LIMIT_EXHAUSTION', 'STALE_BACKLOG']) AS needs_workers,
            list_contains(found, 'SILENT_NOOP_RUN') AND NOT is_parallel AS vetoed,
-           list_contains(found, 'QS_NOT_EFFECTIVE') AS ineffective, list_contains(found, 'PRIORITY_PASS_EMPTY') AS starved
+           list_contains(found, 'QS_NOT_EFFECTIVE') AS ineffective,
+           list_contains(found, 'PRIORITY_PASS_EMPTY') AS starved
     FROM baseline
 )
 SELECT server, run_label, usual_limit AS time_limit, if(ineffective, 'MODIFICATION_COUNTER', sort_order) AS sort_order,

@@ -1,5 +1,6 @@
 SELECT server, run_label,
-       CASE WHEN f > 0 OR (stats_found > 0 AND p = 0) THEN 'ERROR' WHEN r > 0 THEN 'WARNING' ELSE 'SUCCESS' END AS status,
+       CASE WHEN f > 0 OR (stats_found > 0 AND p = 0) THEN 'ERROR' WHEN r > 0 THEN 'WARNING'
+           ELSE 'SUCCESS' END AS status,
        CASE WHEN f > 0 THEN format('Failed: {} stat(s), {} remaining ({})', f, coalesce(r::TEXT, '?'), s)
             WHEN stats_found > 0 AND p = 0 THEN format('No stat(s) processed ({})', s)
             WHEN r > 0 THEN format('Incomplete: {} stat(s) remaining ({})', r, s)

@@ -1,4 +1,5 @@
-SELECT *, greatest(run_ms - update_ms - idle_ms, 0) AS overhead_ms, 100 * overhead_ms / nullif(run_ms, 0) AS overhead_pct,
+SELECT *, greatest(run_ms - update_ms - idle_ms, 0) AS overhead_ms,
+       100 * overhead_ms / nullif(run_ms, 0) AS overhead_pct,
        coalesce(overhead_pct > 40 AND run_ms >= 300000, false) AS excessive
 FROM (
     SELECT server, run_label, duration_ms AS run_ms, updates, update_ms,

@@ -1,7 +1,8 @@
 SELECT * FROM (
     SELECT server, run_label,
            CASE WHEN normal AND stats_processed = 0
-                     AND NOT EXISTS (SELECT 1 FROM runs o WHERE o.server = r.server AND o.is_timed AND o.stats_processed > 0
+                     AND NOT EXISTS (SELECT 1 FROM runs o WHERE o.server = r.server AND o.is_timed
+                         AND o.stats_processed > 0
                                      AND o.start_time <= r.end_time AND r.start_time <= o.end_time)
                      AND NOT EXISTS (SELECT 1 FROM updates u WHERE u.server = r.server
                                      AND u.start_time BETWEEN r.start_time AND r.end_time) THEN 'SILENT_NOOP_RUN'

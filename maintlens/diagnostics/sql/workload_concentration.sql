@@ -7,7 +7,8 @@ WITH latest AS (
 SELECT server, count(*) AS statistics, sum(cpu)::BIGINT AS total_cpu_ms,
        100 * sum(cpu) FILTER (place <= 10) / sum(cpu) AS top10_pct, min(place) FILTER (enough) AS statistics_for_80_pct
 FROM (
-    SELECT *, 10 * sum(cpu) OVER (PARTITION BY server ORDER BY place) >= 8 * sum(cpu) OVER (PARTITION BY server) AS enough
+    SELECT *, 10 * sum(cpu) OVER (PARTITION BY server ORDER BY place) >= 8 * sum(cpu) OVER (PARTITION BY server)
+        AS enough
     FROM ranked
 )
 GROUP BY server

@@ -80,7 +80,11 @@ def cross_server_findings(answered: DataFrame) -> DataFrame:
 
 def cross_server_entries(answered: DataFrame) -> DataFrame:
     """The cross-server findings in the shape of a server's own."""
-    completed = {"server": F.lit(CROSS_SERVER), "recommendation": lookup("category", _ADVICE), "example_call": F.lit("")}
+    completed = {
+        "server": F.lit(CROSS_SERVER),
+        "recommendation": lookup("category", _ADVICE),
+        "example_call": F.lit(""),
+    }
     return cross_server_findings(answered).withColumns(completed).select(*ANSWER, *FINDING_CELLS)
 
 
@@ -142,7 +146,10 @@ def grouped_findings(answered: DataFrame, evidence_lines: int = EVIDENCE_LINES)
     first_lines = (
         top_n(evidenced, _ISSUE, ["server", "evidence"], evidence_lines, "line")
         .groupBy(*_ISSUE)
-        .agg(F.min("evidence").alias("text"), _joined(F.col("line"), sentence("{server}: {evidence}"), "\n").alias("lines"))
+        .agg(
+            F.min("evidence").alias("text"),
+            _joined(F.col("line"), sentence("{server}: {evidence}"), "\n").alias("lines"),
+        )
     )
     varies = F.col("distinct_evidence") > 1
     consolidated = issues.join(variety.join(first_lines, _ISSUE), _ISSUE, "left").select(

@@ -83,8 +83,15 @@ def regraded_dashboards(answered: DataFrame, servers: DataFrame) -> DataFrame:
     """The collected dashboards of registered servers under each server's own overrides and weights."""
     graded = (
         _with_dashboard(answered)
-        .select(*ANSWER, "dashboard", *[first_row_of_category("dashboard", title).alias(name) for name, title in TITLES.items()])
-        .select(*ANSWER, *[F.struct(_score(name), _dashboard_cell(name, "Grade").alias("grade")).alias(name) for name in TITLES])
+        .select(
+            *ANSWER,
+            "dashboard",
+            *[first_row_of_category("dashboard", title).alias(name) for name, title in TITLES.items()],
+        )
+        .select(
+            *ANSWER,
+            *[F.struct(_score(name), _dashboard_cell(name, "Grade").alias("grade")).alias(name) for name in TITLES],
+        )
     )
     regraded = regrade(spread_join(graded, grading_profiles(servers), ["server"]))
     return regraded.select(*ANSWER, F.inline("regraded"), "overall_score", "overrides_active")

@@ -18,6 +18,7 @@ FROM (
     FROM (
         SELECT call_id, sweep_id, server, table_num, t.column_names, t.cells, coalesce(len(t.cells), 0) AS row_count,
                [lower(name) FOR name IN t.column_names] AS names
-        FROM (SELECT *, unnest(result_tables) AS t, generate_subscripts(result_tables, 1)::INT AS table_num FROM answers)
+        FROM (SELECT *, unnest(result_tables) AS t,
+            generate_subscripts(result_tables, 1)::INT AS table_num FROM answers)
     )
 )

@@ -1,5 +1,6 @@
 WITH entry AS (
-    SELECT server, list_name, place, upper(trim(sides[1], E' \t\r\n')) AS category, upper(trim(sides[2], E' \t\r\n')) AS value
+    SELECT server, list_name, place, upper(trim(sides[1], E' \t\r\n')) AS category,
+           upper(trim(sides[2], E' \t\r\n')) AS value
     FROM (
         SELECT server, list_name, string_split(unnest(string_split(text, ',')), '=') AS sides,
                generate_subscripts(string_split(text, ','), 1) AS place
@@ -17,7 +18,8 @@ WITH entry AS (
     SELECT call_id, upper(cell['category']) AS title, arg_min(cell, row_num) AS cell
     FROM answer_rows WHERE set_name = 'Dashboard' GROUP BY ALL
 ), weighted AS (
-    SELECT *, try_cast(cell['score'] AS INT) AS actual, if(forced = 'IGNORE', 0, coalesce(given, default_weight)) AS weight
+    SELECT *, try_cast(cell['score'] AS INT) AS actual,
+           if(forced = 'IGNORE', 0, coalesce(given, default_weight)) AS weight
     FROM (
         SELECT call_id, sweep_id, server, unnest(['COMPLETION', 'RELIABILITY', 'SPEED', 'WORKLOAD']) AS category,
                unnest(['COMPLETION', 'RELIABILITY', 'SPEED', 'WORKLOAD FOCUS']) AS title,
@@ -30,7 +32,8 @@ SELECT sweep_id, server, category, if(weight = 0, 0, actual) AS score,
        if(weight = 0, '-', coalesce(forced, cell['grade'])) AS grade,
        CASE WHEN weight = 0 THEN 'IGNORED' WHEN forced IS NOT NULL THEN 'OVERRIDE' ELSE 'NORMAL' END AS state,
        floor(100 * weight / nullif(sum(weight) OVER answer, 0) + 0.5)::INT AS weight_pct,
-       floor(sum(weight * actual) OVER answer / nullif(sum(weight) FILTER (actual IS NOT NULL) OVER answer, 0) + 0.5)::INT
+       floor(sum(weight * actual) OVER answer / nullif(sum(weight) FILTER (actual IS NOT NULL) OVER answer,
+           0) + 0.5)::INT
            AS overall_score,
        bool_or(forced IS NOT NULL OR given IS NOT NULL) OVER answer AS overrides_active
 FROM weighted WINDOW answer AS (PARTITION BY call_id)

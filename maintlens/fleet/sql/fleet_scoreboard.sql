@@ -1,6 +1,7 @@
 WITH overall AS (
     SELECT call_id, cell FROM answer_rows WHERE set_name = 'Dashboard'
-    QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY (lower(cell['category']) = 'overall') IS TRUE DESC, row_num) = 1
+    QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY (lower(cell['category']) = 'overall') IS TRUE DESC,
+        row_num) = 1
 ), counted AS (
     SELECT a.sweep_id, a.server, try_cast(cell['score'] AS INT) AS score, concat(cell['grade']) AS grade,
            concat(cell['headline']) AS headline, count(*) FILTER (lower(severity) = 'critical') AS critical,

@@ -20,6 +20,7 @@ _ANY_NAME = r"[\p{L}_:][\p{L}\p{N}_:.-]*+"
 _COMMENT = r"(?>!--.*?-->)"
 _INSTRUCTION = r"(?>\?.*?\?>)"
 _CDATA = r"(?>!\[CDATA\[.*?\]\]>)"
+_FORBIDDEN_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 _FILLER = f"(?:{_SPACE}|<{_COMMENT}|<{_INSTRUCTION})*+"
 _ATTRIBUTES = f"""(?:{_SPACE}(?:[^<>"'/]++|"[^"]*+"|'[^']*+')*+)?"""
 
@@ -68,8 +69,9 @@ def with_document(rows: DataFrame, name: str, document: ColumnOrName, root: str,
 
 
 def _flattened(document: Column, root: str, elements: Iterable[str]) -> Column:
-    """Any document parsed and written again as a flat one with just these children; empty if it is broken."""
-    parsed = _parse(document, root, ", ".join(f"{element} array<string>" for element in elements))
+    """Any document parsed and written again as a flat one with just these children; null or empty if broken."""
+    writable = F.when(~document.rlike(_FORBIDDEN_CHARACTER), document)
+    parsed = _parse(writable, root, ", ".join(f"{element} array<string>" for element in elements))
     # The text of a broken document would be written as an attribute of the root.
     flat = F.regexp_extract(F.to_xml(parsed, {"rowTag": "flat"}), r"(?s)\A<flat>.*", 0)
     for character, escape in reversed(_ESCAPES.items()):

@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT server, field['RunLabel'] AS run_label, coalesce(try_cast(field['Truncated'] AS BIGINT) = 1, false) AS truncated,
+    SELECT server, field['RunLabel'] AS run_label,
+           coalesce(try_cast(field['Truncated'] AS BIGINT) = 1, false) AS truncated,
            regexp_extract_all(lower(extended_info).replace('&amp;', '&'), '<stat\b[^>]*>') AS tags
     FROM log_rows WHERE command_type = 'RUN_REMAINING' AND run_label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY server, run_label ORDER BY log_id DESC) = 1

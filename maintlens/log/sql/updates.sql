@@ -13,7 +13,8 @@ FROM (
            try_cast(field['QSTotalCpuMs'] AS BIGINT) AS cpu_ms, coalesce(cpu_ms > 0, false) AS scored,
            row_number() OVER (ORDER BY start_time, log_id) AS update_number
     FROM log_rows
-    WHERE command_type = 'UPDATE_STATISTICS' AND NOT regexp_matches(coalesce(error_message, ''), '^(SKIPPED:|TOCTOU_SKIP)')
+    WHERE command_type = 'UPDATE_STATISTICS' AND NOT regexp_matches(coalesce(error_message, ''),
+        '^(SKIPPED:|TOCTOU_SKIP)')
 ) u
 LEFT JOIN runs r ON r.server = u.server AND r.run_label = u.run_label
 WINDOW run AS (PARTITION BY u.server, u.run_label)

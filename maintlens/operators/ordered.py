@@ -134,7 +134,7 @@ class OrderedGroups:
         """Add one column per measure."""
         sliced = self.rows.withColumn("_slice", F.shiftright(PLACE, _SLICE_SHIFT))
         in_one_slice = self.slices <= 1
-        source = sliced.coalesce(1) if in_one_slice else self._with_carries(sliced, measures)
+        source = sliced if in_one_slice else self._with_carries(sliced, measures)
         results = []
         for name, measure in measures.items():
             window = measure.window(["_slice", *self.keys], PLACE, measure.frame)

@@ -60,7 +60,8 @@ def rank_under_every_order(statistics: DataFrame) -> DataFrame:
         "stat_id", "server", "sort_order", *urgency("sort_order", workload_score=F.lit(None))
     )
     places = [
-        F.max(F.when(F.col("sort_order") == order, F.col("place"))).alias(name) for order, name in CATALOG_ORDERS.items()
+        F.max(F.when(F.col("sort_order") == order, F.col("place"))).alias(name)
+        for order, name in CATALOG_ORDERS.items()
     ]
     ranked = numbered(entered, ["server", "sort_order"], most_urgent_first(), "place")
     return ranked.groupBy("stat_id", "server").agg(*places)

@@ -1,12 +1,13 @@
 """Which statistics need an update, and why."""
 
+import math
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import first_that_applies, holds, or_zero
+from maintlens.functions.basics import clamp, first_that_applies, holds, or_zero
 from maintlens.functions.timing import instant, interval
 from maintlens.names import STATISTIC, TABLE, fold_names
 from maintlens.operators.joins import spread_join
@@ -18,14 +19,14 @@ DRIFT_FACTOR = 2.0
 
 
 class Tier(NamedTuple):
-    """Tables of at least ``min_rows`` qualify after ``base`` modifications plus a percentage of their rows."""
+    """Each row that a table has beyond ``above_rows``, up to the next tier, adds ``percent`` of a modification."""
 
-    min_rows: int
-    base: int
+    above_rows: int
     percent: int
 
 
-TIERS = (Tier(0, 500, 0), Tier(501, 500, 20), Tier(10_001, 500, 15), Tier(100_001, 500, 10), Tier(1_000_001, 500, 5))
+TIERS = (Tier(0, 0), Tier(500, 20), Tier(10_000, 15), Tier(100_000, 10), Tier(1_000_000, 5))
+SMALLEST_THRESHOLD = 500
 
 # However large the table, the threshold stays at or below the square root of this many times its rows.
 SQUARE_ROOT_FACTOR = 1000
@@ -72,16 +73,18 @@ def tiered_thresholds(catalog: DataFrame, tiers: tuple[Tier, ...] = TIERS) -> Da
 
     A flat threshold lets a small table change completely unnoticed, and rescans a huge one for next to
     nothing. Here the share of rows that must change falls from tier to tier, and a square root caps it.
+    Like tax brackets the tiers add up, so a larger table never has a lower threshold.
     """
-    rows = F.greatest(F.coalesce("table_rows", "row_count"), F.lit(0))
-    largest_first = list(enumerate(tiers, start=1))[::-1]
-    number = F.coalesce(*[F.when(rows >= tier.min_rows, number) for number, tier in largest_first])
-
-    def threshold_in(tier: Tier) -> Column:
-        capped = F.least(tier.base + rows * float(tier.percent) / 100, F.sqrt(rows * float(SQUARE_ROOT_FACTOR)))
-        return F.ceil(F.greatest(capped, F.lit(tier.base)))
-
-    threshold = F.coalesce(*[F.when(rows >= tier.min_rows, threshold_in(tier)) for _, tier in largest_first])
+    size = F.coalesce("table_rows", "row_count")
+    rows = F.greatest(size, F.lit(0)).cast("double")
+    ceilings = [*[tier.above_rows for tier in tiers[1:]], math.inf]
+    in_tiers = sum(
+        (clamp(rows, tier.above_rows, ceiling) - tier.above_rows) * tier.percent
+        for tier, ceiling in zip(tiers, ceilings)
+    )
+    capped = F.least(SMALLEST_THRESHOLD + in_tiers / 100, F.sqrt(rows * SQUARE_ROOT_FACTOR))
+    threshold = F.when(size.isNotNull(), F.ceil(F.greatest(capped, F.lit(SMALLEST_THRESHOLD))))
+    number = 1 + sum((size > tier.above_rows).cast("int") for tier in tiers[1:])
     counter = F.col("modification_counter")
     return fold_names(catalog).select(
         "stat_id",

@@ -23,7 +23,9 @@ def _databases(catalog: DataFrame) -> DataFrame:
     return (
         fold_names(catalog)
         .groupBy(*DATABASE)
-        .agg(F.count("*").alias("statistics"), labels_that_apply(dict(zip(_DATABASE_KEYWORDS, tests))).alias("keywords"))
+        .agg(
+            F.count("*").alias("statistics"), labels_that_apply(dict(zip(_DATABASE_KEYWORDS, tests))).alias("keywords")
+        )
     )
 
 

@@ -8,7 +8,8 @@ WITH lists AS (
 SELECT job_id, stat_id, if(direct IS NULL, 'DISCOVERY', 'DIRECT') AS source
 FROM job_database_selection JOIN maintenance_jobs USING (job_id, server) JOIN lists USING (job_id)
 JOIN catalog_rows USING (server, database_name)
-WHERE coalesce(list_contains(direct, table_text || '.' || statistics_name), list_contains(listed_tables, table_text), true)
+WHERE coalesce(list_contains(direct, table_text || '.' || statistics_name), list_contains(listed_tables, table_text),
+    true)
   AND list_bool_or([table_text LIKE pattern FOR pattern IN no_tables]) IS NOT TRUE
   AND list_bool_or([statistics_name LIKE pattern FOR pattern IN no_statistics]) IS NOT TRUE
   AND CASE upper(trim(target_norecompute, E' \t\r\n')) WHEN 'Y' THEN no_recompute WHEN 'N' THEN NOT no_recompute

@@ -8,11 +8,13 @@ WITH given AS (
            coalesce(g.sample_percent, p.sample_percent) AS sample_percent,
            coalesce(g.long_running_minutes, p.long_running_minutes) AS long_running_minutes,
            epoch_us(start_at::DATE + try_cast(stop_by_time AS TIME)) - epoch_us(start_at) AS gap_us,
-           coalesce(if(gap_us > 0, gap_us, gap_us + 86400000000) // 1000000, g.time_limit, p.time_limit) AS budget_seconds,
+           coalesce(if(gap_us > 0, gap_us, gap_us + 86400000000) // 1000000, g.time_limit, p.time_limit)
+               AS budget_seconds,
            p.preset IS NOT NULL AND coalesce(regexp_full_match(stop_by_time, '([01]\d|2[0-3]):[0-5]\d'), true)
            AND coalesce(g.sort_order IN ('MODIFICATION_COUNTER', 'QUERY_STORE', 'ROWS', 'PAGE_COUNT', 'DAYS_STALE',
                                          'FILTERED_DRIFT', 'AUTO_CREATED', 'MODIFICATION_VELOCITY', 'RANDOM'), true)
-           AND coalesce(g.query_store IN ('OFF', 'CPU', 'DURATION', 'READS', 'PHYSICAL_READS', 'EXECUTIONS', 'MEMORY_GRANT',
+           AND coalesce(g.query_store IN ('OFF', 'CPU', 'DURATION', 'READS', 'PHYSICAL_READS', 'EXECUTIONS',
+               'MEMORY_GRANT',
                                           'TEMPDB_SPILLS', 'WAITS', 'WAIT_CPU', 'AVG_CPU', 'AVG_MEMORY'), true) AS valid
     FROM given g
     LEFT JOIN (

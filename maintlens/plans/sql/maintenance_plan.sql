@@ -11,7 +11,8 @@ WITH RECURSIVE ranked AS MATERIALIZED (
                              WHEN 'MODIFICATION_VELOCITY' THEN by_velocity WHEN 'QUERY_STORE' THEN -workload_score END,
                         stat_id
            ) AS priority
-    FROM candidate_qualification JOIN valid_scope USING (job_id, stat_id) JOIN candidate_rankings USING (stat_id, server)
+    FROM candidate_qualification JOIN valid_scope USING (job_id, stat_id) JOIN candidate_rankings USING (stat_id,
+        server)
     LEFT JOIN duration_estimates USING (server, database_name, schema_name, object_name, statistics_name)
 ), walk (job_id, priority, decision, planned, used_ms) AS (
     SELECT DISTINCT job_id, 0::BIGINT, '', 0::BIGINT, 0::BIGINT FROM ranked

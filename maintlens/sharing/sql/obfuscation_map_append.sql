@@ -10,8 +10,10 @@ WITH named AS (
     SELECT server, object_type, name AS original_name,
            CASE object_type WHEN 'SERVER' THEN 'SRV_' WHEN 'DATABASE' THEN 'DB_' WHEN 'SCHEMA' THEN 'SCH_'
                 WHEN 'TABLE' THEN 'TBL_' WHEN 'PATTERN' THEN 'PAT_'
-                ELSE concat([kept FOR kept IN ['IX_', 'PK_', '_WA_Sys_'] IF starts_with(name, lower(kept))][1], 'STAT_') END
-           || upper(if(object_type = 'SERVER', sha256('quarry-7|' || upper(name)), md5('quarry-7|' || name))[:8]) AS token,
+                ELSE concat([kept FOR kept IN ['IX_', 'PK_', '_WA_Sys_'] IF starts_with(name, lower(kept))][1],
+                    'STAT_') END
+           || upper(if(object_type = 'SERVER', sha256('quarry-7|' || upper(name)), md5('quarry-7|' || name))[:8])
+               AS token,
            if(min(start_time) < '2025-03-18', 1, 2) AS load_num
     FROM named WHERE name IS NOT NULL GROUP BY server, object_type, name
 )

@@ -11,8 +11,10 @@ SELECT call_id, set_name, row_num, column_name, sweep_id,
             WHEN 'databasename' THEN 'DB_' || digits WHEN 'schemaname' THEN 'SCH_' || digits
             WHEN 'tablename' THEN 'TBL_' || digits
             WHEN 'statisticsname'
-                 THEN concat([kept FOR kept IN ['IX_', 'PK_', '_WA_Sys_'] IF starts_with(name, lower(kept))][1], 'STAT_')
+                 THEN concat([kept FOR kept IN ['IX_', 'PK_', '_WA_Sys_'] IF starts_with(name, lower(kept))][1],
+                     'STAT_')
                       || digits
-            ELSE nullif(array_to_string(['PAT_' || upper(md5('quarry-7|' || e)[:8]) FOR e IN entries IF e <> ''], ','), '')
+            ELSE nullif(array_to_string(['PAT_' || upper(md5('quarry-7|' || e)[:8]) FOR e IN entries IF e <> ''], ','),
+                '')
        END AS safe_value
 FROM named

@@ -25,8 +25,12 @@ _CAPTURED = """
     sql_text string
 """
 _WAITS = "event_id bigint, server string, wait_type string, event_time timestamp_ntz, duration_us bigint"
-_WINDOWS = "server string, wait_type string, window_start timestamp_ntz, wait_count bigint, total_us bigint, max_us bigint"
-_STATEMENTS = "event_id bigint, server string, session_id bigint, statement string, event_time timestamp_ntz, is_start boolean"
+_WINDOWS = """
+    server string, wait_type string, window_start timestamp_ntz, wait_count bigint, total_us bigint, max_us bigint
+"""
+_STATEMENTS = """
+    event_id bigint, server string, session_id bigint, statement string, event_time timestamp_ntz, is_start boolean
+"""
 _PAIRS = """
     start_event_id bigint, server string, start_time timestamp_ntz, end_event_id bigint, duration_ms bigint,
     status string
@@ -108,7 +112,9 @@ class WaitWindows(_EventJob):
     @staticmethod
     def _add_up(windows: DataFrame) -> DataFrame:
         return windows.groupBy(*_WINDOW).agg(
-            F.sum("wait_count").alias("wait_count"), F.sum("total_us").alias("total_us"), F.max("max_us").alias("max_us")
+            F.sum("wait_count").alias("wait_count"),
+            F.sum("total_us").alias("total_us"),
+            F.max("max_us").alias("max_us"),
         )
 
 

@@ -6,4 +6,5 @@ SELECT e.*, m.map_value AS wait_type, s.utc_offset_minutes, e.sql_text ILIKE '%U
                              'CXPACKET', 'NETWORK_IO') AS is_long_wait
 FROM (SELECT DISTINCT * FROM engine_events) e
 LEFT JOIN fleet_servers s ON s.server = e.server
-LEFT JOIN wait_type_map m ON m.engine_version = s.engine_version AND m.map_key = e.wait_key AND m.map_name = 'wait_types'
+LEFT JOIN wait_type_map m ON m.engine_version = s.engine_version AND m.map_key = e.wait_key
+    AND m.map_name = 'wait_types'

@@ -5,4 +5,5 @@ SELECT s.event_id AS start_event_id, e.event_id AS end_event_id, s.server, s.ses
            AS is_nearest
 FROM (SELECT * FROM distinct_events WHERE event_name = 'sp_statement_starting' AND about_statistics) s
 LEFT JOIN (SELECT * FROM distinct_events WHERE event_name = 'sp_statement_completed' AND about_statistics) e
-       ON e.server = s.server AND e.session_id = s.session_id AND e.statement = s.statement AND e.event_time >= s.event_time
+       ON e.server = s.server AND e.session_id = s.session_id AND e.statement = s.statement
+           AND e.event_time >= s.event_time

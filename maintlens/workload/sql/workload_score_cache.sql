@@ -6,7 +6,8 @@ WITH hit AS (
       AND try_cast(field['QSPriorityBoost'] AS BIGINT) IS NOT NULL
     GROUP BY ALL
 )
-SELECT stat_id, CASE WHEN log_id IS NOT NULL THEN 'CACHE' WHEN live.score IS NOT NULL THEN 'LIVE' ELSE 'NONE' END AS source,
+SELECT stat_id, CASE WHEN log_id IS NOT NULL THEN 'CACHE' WHEN live.score IS NOT NULL THEN 'LIVE'
+    ELSE 'NONE' END AS source,
        coalesce(boost, live.score::BIGINT, 0) AS score, log_id AS cache_log_id
 FROM catalog_rows
 LEFT JOIN hit USING (server, database_name, schema_name, object_name, statistics_name)

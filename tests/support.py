@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -71,3 +72,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     for left, right in zip(found, wanted):
         assert all(map(_same, left, right)), f"{expected.column_names}: found {left}, expected {right}"
     assert len(found) == len(wanted)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints: the final plan if the rows have been collected, else the initial one."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
