@@ -13,6 +13,7 @@ from maintlens.functions.text import sentence
 from maintlens.functions.timing import epoch_us
 from maintlens.log.parsed import ParsedLog
 from maintlens.operators.groups import first_per_group
+from maintlens.workspace import shared
 
 # A bucket holding more than this share of a server's failures is a cluster.
 CLUSTER_PCT = 50
@@ -32,6 +33,7 @@ class AdvisoryChecks:
         self.runs, self.updates = log.runs, log.updates
         self.as_of = as_of
         self.limits = limits
+        self.runs_with_high_cpu = shared(lambda: efficacy.with_high_cpu_updates(log.runs, log.updates))
 
     def findings(self) -> DataFrame:
         """The findings of all advisory checks, shaped like those of the health checks."""
@@ -151,7 +153,7 @@ class AdvisoryChecks:
 
     def time_to_critical(self) -> DataFrame:
         return hits(
-            efficacy.run_efficacy(self.runs, self.updates, self.as_of, self.limits).where("high_cpu_updates > 0"),
+            efficacy.run_efficacy(self.runs_with_high_cpu(), self.as_of, self.limits).where("high_cpu_updates > 0"),
             "QS_EFFICACY",
             sentence("{first_minute} of {high_cpu_updates} were updated in the first minute of {run_label}"),
             weight=epoch_us("start_time"),
@@ -196,7 +198,7 @@ class AdvisoryChecks:
         )
 
     def coverage_drift(self) -> DataFrame:
-        latest = _latest_week(efficacy.efficacy_weekly_trend(self.runs, self.updates))
+        latest = _latest_week(efficacy.efficacy_weekly_trend(self.runs_with_high_cpu()))
         return hits(
             latest.where(F.col("coverage_drift") <= -COVERAGE_DROP_POINTS),
             "QS_COVERAGE_DRIFT",

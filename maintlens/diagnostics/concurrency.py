@@ -14,9 +14,6 @@ from maintlens.workspace import materialize
 _GROUP = ["server", "first_run_label"]
 _WORKER_COLUMNS = [*RUN, *RUN_ORDER, "end_time", "stats_processed", "stats_found", "is_timed", "is_parallel"]
 
-# The columns of a run that its completion depends on.
-COMPLETION_COLUMNS = [*_WORKER_COLUMNS, "is_killed", "is_gradable", "stop_reason", "stats_remaining"]
-
 
 def _with_worker_group(runs: DataFrame) -> DataFrame:
     """Name each timed parallel run's group after its first run; other runs get null.
@@ -50,17 +47,19 @@ def worker_groups(runs: DataFrame) -> DataFrame:
     return _group_totals(_with_worker_group(runs.where("is_timed AND is_parallel").select(*_WORKER_COLUMNS)))
 
 
-def run_completion(runs: DataFrame) -> DataFrame:
-    """How much of its work each gradable run got done.
+def with_completion(runs: DataFrame, *kept: str) -> DataFrame:
+    """Each run with ``completion_pct``, its ``basis``, and the ``kept`` columns. Only gradable runs get a value.
 
     One of four workers does a quarter of the queue, so a worker that stopped with work left is judged by
     what its whole group did.
     """
-    grouped = _with_worker_group(runs.select(*COMPLETION_COLUMNS))
+    judged_by = ["is_killed", "is_gradable", "stop_reason", "stats_remaining"]
+    grouped = _with_worker_group(runs.select(*_WORKER_COLUMNS, *judged_by, *kept))
     groups = _group_totals(grouped).select(*_GROUP, F.col("completion_pct").alias("group_pct"))
     handed_over = F.col("stop_reason") == "PARALLEL_COMPLETE"
     basis = first_that_applies(
         {
+            "BY_DESIGN": ~F.col("is_gradable"),
             "KILLED": F.col("is_killed"),
             "DRAINED": handed_over & (F.col("stats_remaining") == 0),
             "GROUP": handed_over & F.col("first_run_label").isNotNull(),
@@ -68,16 +67,13 @@ def run_completion(runs: DataFrame) -> DataFrame:
         "OWN",
     )
     completion = lookup("basis", {"DRAINED": 100.0, "GROUP": F.col("group_pct"), "OWN": own_completion_pct()})
-    return (
-        spread_join(grouped.where("is_gradable"), groups, _GROUP, "left")
-        .withColumn("basis", basis)
-        .select(*RUN, "basis", completion.alias("completion_pct"))
-    )
+    joined = spread_join(grouped, groups, _GROUP, "left")
+    return joined.withColumn("basis", basis).withColumn("completion_pct", completion)
 
 
-def mean_completion(runs: DataFrame) -> DataFrame:
-    """Each server's mean completion over its gradable runs, as ``avg_completion_pct``."""
-    return run_completion(runs).groupBy("server").agg(F.avg("completion_pct").alias("avg_completion_pct"))
+def run_completion(runs: DataFrame) -> DataFrame:
+    """How much of its work each gradable run got done."""
+    return with_completion(runs).where("is_gradable").select(*RUN, "basis", "completion_pct")
 
 
 def overlapping_runs(runs: DataFrame) -> DataFrame:

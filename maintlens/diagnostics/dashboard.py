@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.diagnostics.concurrency import COMPLETION_COLUMNS, mean_completion
 from maintlens.diagnostics.scores import (
     TITLES,
     WEIGHTS,
@@ -16,8 +15,6 @@ from maintlens.diagnostics.scores import (
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.functions.basics import lookup, percent, sum_if
 from maintlens.functions.text import sentence
-from maintlens.log.updates import with_update_totals
-from maintlens.workspace import materialize
 
 _HEADLINES = {
     "COMPLETION": "Runs process {measure:0}% of the statistics they find.",
@@ -27,9 +24,8 @@ _HEADLINES = {
 }
 
 
-def _graded_servers(runs: DataFrame, updates: DataFrame, limits: Thresholds) -> DataFrame:
+def _graded_servers(measured_runs: DataFrame, limits: Thresholds) -> DataFrame:
     """One row per server with a gradable run: a struct of measure, score and grade for each category."""
-    runs = materialize(with_update_totals(runs.select(*COMPLETION_COLUMNS), updates))
 
     def total(name: str) -> Column:
         return sum_if("is_gradable", name)
@@ -37,14 +33,15 @@ def _graded_servers(runs: DataFrame, updates: DataFrame, limits: Thresholds) ->
     finished = F.count_if(F.col("is_gradable") & ~F.col("is_killed"))
     out_of_time = percent(F.count_if(F.col("stop_reason") == "TIME_LIMIT"), F.count("*"))
     measured = (
-        runs.groupBy("server")
+        measured_runs.groupBy("server")
         .agg(
+            F.avg("completion_pct").alias("COMPLETION"),
             percent(finished, F.count_if("is_gradable")).alias("RELIABILITY"),
             (F.try_divide(total("update_ms"), total("timed_updates")) / 1000).alias("SPEED"),
             percent(total("scored_updates"), total("updates")).alias("WORKLOAD"),
             (out_of_time > limits.exhaustion_pct).alias("budget_capped"),
         )
-        .join(mean_completion(runs).withColumnRenamed("avg_completion_pct", "COMPLETION"), "server")
+        .where(F.col("RELIABILITY").isNotNull())
     )
     scores = category_scores({name: F.col(name) for name in WEIGHTS})
     scored = measured.withColumns({f"score_{name}": score for name, score in scores.items()})
@@ -59,7 +56,7 @@ def _graded_servers(runs: DataFrame, updates: DataFrame, limits: Thresholds) ->
     return scored.select("server", "budget_capped", *graded)
 
 
-def executive_dashboard(runs: DataFrame, updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def executive_dashboard(measured_runs: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Five rows per server: four graded categories and OVERALL, under the default weights.
 
     ``budget_capped`` marks a completion grade that reflects the time limit, not the workload.
@@ -77,7 +74,7 @@ def executive_dashboard(runs: DataFrame, updates: DataFrame, limits: Thresholds
     lines = [line(TITLES[name], weight, F.col(f"{name}.measure"), scores[name]) for name, weight in WEIGHTS.items()]
     overall = line("OVERALL", sum(WEIGHTS.values()), F.lit(None).cast("double"), overall_score(scores))
     return (
-        _graded_servers(runs, updates, limits)
+        _graded_servers(measured_runs, limits)
         .select("server", "budget_capped", F.inline(F.array(overall, *lines)))
         .select(
             "server",
@@ -92,10 +89,10 @@ def executive_dashboard(runs: DataFrame, updates: DataFrame, limits: Thresholds
 
 
 def management_dashboard(
-    servers: DataFrame, runs: DataFrame, updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
+    servers: DataFrame, measured_runs: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The dashboard in plain words, under each server's own grade overrides and weights."""
-    regraded = regrade(_graded_servers(runs, updates, limits).join(grading_profiles(servers), "server", "left"))
+    regraded = regrade(_graded_servers(measured_runs, limits).join(grading_profiles(servers), "server", "left"))
     overall = F.struct(
         F.lit("OVERALL").alias("category"),
         F.col("overall_score").alias("score"),

@@ -28,7 +28,7 @@ def _most_cpu_first() -> list[Column]:
     return [F.desc("cpu_ms"), F.asc("log_id")]
 
 
-def _with_high_cpu_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
+def with_high_cpu_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """Add update totals to each run, and ``high_cpu``: its ten scored updates with the most query CPU."""
     facts = materialize(
         updates.where(F.col("run_label").isNotNull()).select(
@@ -72,11 +72,10 @@ def _first_quartile_pct() -> Column:
     return percent(F.sum(early), _placed_high_cpu_updates())
 
 
-def efficacy_weekly_trend(runs: DataFrame, updates: DataFrame) -> DataFrame:
+def efficacy_weekly_trend(runs_with_high_cpu: DataFrame) -> DataFrame:
     """Per server and week, how many high-CPU updates came early and how workload coverage drifted."""
     weeks = (
-        _with_high_cpu_updates(runs, updates)
-        .where(F.col("updates") > 0)
+        runs_with_high_cpu.where(F.col("updates") > 0)
         .groupBy("server", week_start("start_time").alias("week_start"))
         .agg(
             F.count("*").alias("runs"),
@@ -96,13 +95,11 @@ def efficacy_weekly_trend(runs: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def run_efficacy(
-    runs: DataFrame, updates: DataFrame, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
+def run_efficacy(runs_with_high_cpu: DataFrame, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per recent finished run, how soon its high-CPU statistics were fresh, against the run before."""
     is_recent = in_last("start_time", timedelta(days=limits.efficacy_detail_days), as_of)
     first_minute_over = F.col("start_time") + interval(timedelta(minutes=1))
-    detail = _with_high_cpu_updates(runs.where(~F.col("is_killed") & is_recent), updates).select(
+    detail = runs_with_high_cpu.where(~F.col("is_killed") & is_recent).select(
         *RUN,
         *RUN_ORDER,
         own_completion_pct().alias("completion_pct"),
@@ -160,7 +157,7 @@ def priority_inflection(runs: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.min("run").alias("switch"))
     )
     return (
-        spread_join(_with_high_cpu_updates(ordered_runs, updates), switches, ["server"])
+        spread_join(with_high_cpu_updates(ordered_runs, updates), switches, ["server"])
         .groupBy(
             "server",
             F.when(F.col("run") < F.col("switch"), "BEFORE").otherwise("AFTER").alias("period"),

@@ -25,7 +25,7 @@ from maintlens.operators.groups import union_all
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import numbered
 from maintlens.sources.store import Publication
-from maintlens.workspace import concurrently, materialize
+from maintlens.workspace import concurrently, materialize, shared
 
 SET_IDS = {name: set_id for set_id, name in enumerate(SIGNATURES, start=1)}
 MANAGEMENT_SETS = ("Dashboard", "Recommendations")
@@ -42,6 +42,8 @@ _UPDATE_COLUMNS = [*findings.UPDATE_COLUMNS, "end_time", "succeeded", *query_imp
 def _result_sets(log: ParsedLog, as_of: datetime, limits: Thresholds) -> dict[str, Callable[[], DataFrame]]:
     """How to build each set with its ``row_num``. The obfuscation map keeps its id and stays empty."""
     runs, updates = log.runs, log.updates
+    measured = shared(lambda: health.measure_runs(runs, updates))
+    with_high_cpu = shared(lambda: efficacy.with_high_cpu_updates(runs, updates))
 
     def ranked(rows: DataFrame, rank: str) -> DataFrame:
         return rows.withColumn("row_num", F.col(rank))
@@ -54,11 +56,11 @@ def _result_sets(log: ParsedLog, as_of: datetime, limits: Thresholds) -> dict[st
         return numbered(rows, ["server"], order, "row_num")
 
     return {
-        "Dashboard": lambda: few(dashboard.executive_dashboard(runs, updates, limits), F.desc("weight"), "category"),
+        "Dashboard": lambda: few(dashboard.executive_dashboard(measured(), limits), F.desc("weight"), "category"),
         "Recommendations": lambda: few(
             findings.HealthChecks(log, as_of, limits).findings(), "severity_rank", "category"
         ),
-        "RunHealth": lambda: health.run_health_summary(runs, updates).withColumn("row_num", F.lit(1)),
+        "RunHealth": lambda: health.run_health_summary(measured()).withColumn("row_num", F.lit(1)),
         "RunDetail": lambda: ranked(run_detail(runs, updates), "recency"),
         "TopTables": lambda: ranked(costs.top_tables(updates, limits), "cost_rank"),
         "FailingStats": lambda: ranked(failures.failing_statistics(updates, limits), "fail_rank"),
@@ -66,8 +68,8 @@ def _result_sets(log: ParsedLog, as_of: datetime, limits: Thresholds) -> dict[st
         "ParamHistory": lambda: many(
             configuration.parameter_change_history(runs), F.desc("changed_at"), "run_label", "parameter"
         ),
-        "EfficacyTrend": lambda: few(efficacy.efficacy_weekly_trend(runs, updates), F.desc("week_start")),
-        "EfficacyDetail": lambda: ranked(efficacy.run_efficacy(runs, updates, as_of, limits), "recency"),
+        "EfficacyTrend": lambda: few(efficacy.efficacy_weekly_trend(with_high_cpu()), F.desc("week_start")),
+        "EfficacyDetail": lambda: ranked(efficacy.run_efficacy(with_high_cpu(), as_of, limits), "recency"),
         "HighCpuPositions": lambda: ranked(efficacy.high_cpu_positions(runs, updates, limits), "workload_rank"),
         "QSCorrelation": lambda: many(
             query_impact.cpu_correlation(runs, updates), F.desc("last_cpu_ms"), *STATISTIC_NAMES

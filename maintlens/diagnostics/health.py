@@ -5,14 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maintlens.diagnostics.concurrency import COMPLETION_COLUMNS, mean_completion
+from maintlens.diagnostics.concurrency import with_completion
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from maintlens.functions.basics import first_that_applies, holds, percent, sum_if
+from maintlens.functions.basics import first_that_applies, holds, percent, quotient, sum_if
 from maintlens.functions.text import entries
-from maintlens.functions.timing import in_last, week_start
+from maintlens.functions.timing import epoch_us, in_last, week_start
 from maintlens.log.remainders import queued_statistics
 from maintlens.log.runs import latest_runs_first, run_order
-from maintlens.log.updates import coverage_pct, with_update_totals
+from maintlens.log.updates import RUN_TOTALS, coverage_pct, with_update_totals
 from maintlens.names import RUN, STATISTIC, STATISTIC_NAMES
 from maintlens.operators.groups import top_n, union_all, with_group_totals
 from maintlens.operators.joins import spread_join
@@ -45,34 +45,28 @@ ENVIRONMENTAL_WARNINGS = (
 # With fewer runs than this in either window, a slowdown is too uncertain to be critical.
 MIN_RUNS_FOR_CRITICAL = 5
 
+_HOUR_US = 3_600_000_000
 
-def run_health_summary(runs: DataFrame, updates: DataFrame) -> DataFrame:
+
+def measure_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each run with its update totals and its completion: what health summaries and grades are made of."""
+    return with_completion(with_update_totals(runs, updates), "duration_ms", *RUN_TOTALS)
+
+
+def run_health_summary(measured_runs: DataFrame) -> DataFrame:
     """One row per server: its runs, kills, completion and workload coverage."""
-    runs = materialize(with_update_totals(runs.select(*COMPLETION_COLUMNS, "duration_ms"), updates))
-    totals = runs.groupBy("server").agg(
+    return measured_runs.groupBy("server").agg(
         F.count("*").alias("total_runs"),
         F.count_if("is_killed").alias("killed_runs"),
         F.count_if(F.col("stop_reason") == "TIME_LIMIT").alias("time_limit_runs"),
         F.count_if(~F.col("is_gradable")).alias("by_design_stops"),
         (F.avg(F.when(F.col("is_timed"), F.col("duration_ms"))) / 1000).alias("avg_duration_sec"),
+        F.avg("completion_pct").alias("avg_completion_pct"),
         F.sum("updates").alias("updates"),
         F.sum("failed_updates").alias("failed_updates"),
         coverage_pct().alias("coverage_pct"),
         F.max("start_time").alias("last_start"),
     )
-    return totals.join(mean_completion(runs), "server", "left").select(
-        "server",
-        "total_runs",
-        "killed_runs",
-        "time_limit_runs",
-        "by_design_stops",
-        "avg_duration_sec",
-        "avg_completion_pct",
-        "updates",
-        "failed_updates",
-        "coverage_pct",
-        "last_start",
-    )
 
 
 def weekly_health_trend(runs: DataFrame) -> DataFrame:
@@ -193,28 +187,25 @@ def silent_noop_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
     judged = materialize(runs.select(*RUN, verdict.alias("verdict"), *evidence, "end_time", worked.alias("worked")))
 
     is_suspect = F.col("verdict") == "SILENT_NOOP_RUN"
-    activity = union_all(
-        [
-            judged.where("worked").select("server", "start_time", "end_time"),
-            updates.select("server", "start_time", F.col("start_time").alias("end_time")),
-        ]
-    )
-    confirmed = _untouched(judged.where(is_suspect), activity)
+    confirmed = _untouched(judged.where(is_suspect), judged.where("worked"), updates)
     return union_all([confirmed, judged.where(~is_suspect)]).select(*RUN, "verdict", *evidence)
 
 
-def _untouched(suspects: DataFrame, activity: DataFrame) -> DataFrame:
+def _untouched(suspects: DataFrame, working_runs: DataFrame, updates: DataFrame) -> DataFrame:
     """The suspects before whose start all activity had ended that began no later than their end."""
-    nearby = spread_join(activity, suspects.select("server").distinct(), ["server"], "left_semi")
-    timeline = union_all(
-        [
-            nearby.select("server", F.col("start_time").alias("time"), F.col("end_time").alias("busy_until")),
-            suspects.select(*RUN, F.col("end_time").alias("time")),
-        ]
+
+    def hour(time: str) -> Column:
+        return quotient(epoch_us(time), _HOUR_US)
+
+    hours = suspects.select("server", F.explode(F.sequence(hour("start_time"), hour("end_time"))).alias("hour"))
+    nearby = spread_join(updates.withColumn("hour", hour("start_time")), hours.distinct(), ["server", "hour"])
+    activity = union_all([working_runs, nearby.select("server", "start_time")]).select(
+        "server", F.col("start_time").alias("time"), F.coalesce("end_time", "start_time").alias("busy_until")
     )
-    order = ["time", F.asc_nulls_first("run_label")]
-    swept = scan(timeline, ["server"], order, last_busy=max_before("busy_until")).select(*RUN, "last_busy")
-    return suspects.join(swept, RUN).where(~holds(F.col("last_busy") >= F.col("start_time")))
+    timeline = union_all([activity.distinct(), suspects.withColumn("time", F.col("end_time"))])
+    order = ["time", F.asc_nulls_first("run_label"), "busy_until"]
+    swept = scan(timeline, ["server"], order, last_busy=max_before("busy_until"))
+    return swept.where(F.col("run_label").isNotNull() & ~holds(F.col("last_busy") >= F.col("start_time")))
 
 
 def stale_backlog(runs: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -107,13 +107,13 @@ def run_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_dashboard(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Grade every server A to F for completion, reliability, speed, workload focus and overall."""
-    return dashboard.executive_dashboard(*_runs_and_updates(spark, data_dir), limits)
+    return dashboard.executive_dashboard(health.measure_runs(*_runs_and_updates(spark, data_dir)), limits)
 
 
 def management_dashboard(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The grades with plain-language headlines, under each server's own overrides and weights."""
     servers = read_table(spark, data_dir, "fleet_servers")
-    return dashboard.management_dashboard(servers, *_runs_and_updates(spark, data_dir), limits)
+    return dashboard.management_dashboard(servers, health.measure_runs(*_runs_and_updates(spark, data_dir)), limits)
 
 
 def run_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's runs, kills, completion and workload coverage."""
-    return health.run_health_summary(*_runs_and_updates(spark, data_dir))
+    return health.run_health_summary(health.measure_runs(*_runs_and_updates(spark, data_dir)))
 
 
 def weekly_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,14 +251,15 @@ def failure_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def efficacy_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week over week, whether high-CPU statistics are reached early and how coverage drifts."""
-    return efficacy.efficacy_weekly_trend(*_runs_and_updates(spark, data_dir))
+    return efficacy.efficacy_weekly_trend(efficacy.with_high_cpu_updates(*_runs_and_updates(spark, data_dir)))
 
 
 def efficacy_run_detail(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Per recent run, how soon its highest-workload statistics were refreshed."""
-    return efficacy.run_efficacy(*_runs_and_updates(spark, data_dir), as_of, limits).drop("start_time", "recency")
+    runs = efficacy.with_high_cpu_updates(*_runs_and_updates(spark, data_dir))
+    return efficacy.run_efficacy(runs, as_of, limits).drop("start_time", "recency")
 
 
 def high_cpu_positions(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -97,7 +97,7 @@ def open_run_progress(runs: DataFrame, updates: DataFrame, as_of: datetime, hour
     closed = or_zero("closed_updates")
     done = F.greatest(closed, F.when(F.col("is_parallel"), F.col("done_by_all_workers")))
     can_estimate = (closed >= MIN_UPDATES_FOR_ETA) & F.col("total").isNotNull()
-    return spread_join(open_runs, so_far, RUN, "left").select(
+    return open_runs.join(so_far, RUN, "left").select(
         *RUN,
         duration_ms("start_time", instant(as_of)).alias("elapsed_ms"),
         closed.alias("closed_updates"),

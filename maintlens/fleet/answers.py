@@ -5,6 +5,7 @@ the columns it has, and a cell is found by name, without regard to case.
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,7 @@ def _set_name(lower_names: Column) -> Column:
     return first_that_applies({name: has_all(signature) for name, signature in SIGNATURES.items()})
 
 
+@cache
 def _routed_tables() -> Column:
     def normalized(table: Column) -> Column:
         names = F.coalesce(table["column_names"], F.array())
@@ -166,9 +168,10 @@ def records(answered: DataFrame) -> DataFrame:
     )
 
 
-def findings_of(recommendations: ColumnOrName) -> Column:
-    """A Recommendations table as an array of findings, with null cells read as empty text."""
-    table = column(recommendations)
+@cache
+def findings_of(recommendations: str) -> Column:
+    """The Recommendations table in the named column as an array of findings, with null cells as empty text."""
+    table = F.col(recommendations)
 
     def finding(row: Column) -> Column:
         cells = {name: cell(row, table["lower_names"], title) for name, title in FINDING_CELLS.items()}

@@ -1,5 +1,7 @@
 """Null-safe tests and arithmetic. An unknown value is never mistaken for zero."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,5 +60,11 @@ def first_that_applies(tests: dict[str, Column], otherwise: str | None = None) -
 
 def lookup(key: ColumnOrName, values: dict) -> Column:
     """The constant or column listed for the key; null for any other key."""
-    key = column(key)
-    return F.coalesce(*[F.when(key == name, value) for name, value in values.items()])
+    if any(isinstance(value, Column) for value in values.values()):
+        return F.coalesce(*[F.when(column(key) == name, value) for name, value in values.items()])
+    return F.try_element_at(_constant_map(tuple(values.items())), key)
+
+
+@cache
+def _constant_map(entries: tuple[tuple, ...]) -> Column:
+    return F.create_map(*[F.lit(part) for entry in entries for part in entry])

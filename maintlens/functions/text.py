@@ -33,7 +33,9 @@ def keyword(text: ColumnOrName) -> Column:
 
 def entries(text: ColumnOrName, separator: str = ",") -> Column:
     """The trimmed, non-blank entries of a delimited list. A null or blank list has none."""
-    return F.array_remove(F.transform(F.split(or_empty(text), re.escape(separator)), trim), "")
+    inner = f"[^{re.escape(separator)}]"
+    outer = f"[^{re.escape(separator)}{WHITE_SPACE}]"
+    return F.regexp_extract_all(or_empty(text), F.lit(f"{outer}(?:{inner}*{outer})?"), 0)
 
 
 def folded_entries(text: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Arithmetic on timestamps without a zone. No result depends on the session's time zone."""
 
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ MAX_DURATION_MS = 2_147_483_647
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 
 
+@cache
 def instant(moment: datetime) -> Column:
     """A literal timestamp without a zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
+@cache
 def interval(length: timedelta) -> Column:
     """A literal length of time."""
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")

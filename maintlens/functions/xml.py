@@ -7,12 +7,13 @@ Here a document is read whole or not at all, and what is absent stays null.
 
 import re
 import string
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import ColumnOrName, column, holds
+from maintlens.functions.basics import holds
 from maintlens.functions.text import WHITE_SPACE
 
 _SPACE = f"[{WHITE_SPACE}]"
@@ -25,7 +26,7 @@ _FILLER = f"(?:{_SPACE}|<{_COMMENT}|<{_INSTRUCTION})*+"
 _ATTRIBUTES = f"""(?:{_SPACE}(?:[^<>"'/]++|"[^"]*+"|'[^']*+')*+)?"""
 
 # Characters that need no second look. Listed one by one, Java tests each with a single table lookup.
-_PLAIN_TEXT = "[" + re.escape("".join(c for c in string.printable if c not in '<>&\r\x0b\x0c')) + "]*"
+_PLAIN_TEXT = "[" + re.escape("".join(c for c in string.printable if c not in "<>&\r\x0b\x0c")) + "]*"
 _PLAIN_NAME = f"[{string.ascii_letters}]+"
 _PLAIN_ATTRIBUTE = r'(?: [a-z]+(?::[a-z]+)?="[\w:/.-]*")?'
 
@@ -55,33 +56,36 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def is_well_formed(document: ColumnOrName) -> Column:
-    """Whether the text is one complete XML document, under any root. Null is not."""
-    document = column(document)
-    parsed = _parse(document, _ANY_NAME, "_unused string").dropFields("_unused")
-    return holds(_is_flat(document, _PLAIN_NAME) | (parsed == F.struct(F.lit(None).cast("string"))))
+@cache
+def is_well_formed(document: str) -> Column:
+    """Whether the named column holds one complete XML document, under any root. Null is not one."""
+    outcome = _parse(F.col(document), _ANY_NAME, "_unused string").dropFields("_unused")
+    unbroken = F.struct(F.lit(None).cast("string"))
+    return holds(_is_flat(F.col(document), _PLAIN_NAME) | (outcome == unbroken))
 
 
-def with_document(rows: DataFrame, name: str, document: ColumnOrName, root: str, schema: str) -> DataFrame:
+def with_document(rows: DataFrame, name: str, document: str, root: str, schema: str) -> DataFrame:
     """Add the parsed document as a struct, which is null unless it is well-formed and has that root."""
-    parsed = rows.withColumn(name, _evaluated_once(_parse(column(document), root, schema)))
+    parsed = rows.withColumn(name, _evaluated_once(_parse(F.col(document), root, schema)))
     return parsed.withColumn(name, F.when(F.col(f"{name}._broken").isNull(), F.col(name)))
 
 
-def _flattened(document: Column, root: str, elements: Iterable[str]) -> Column:
-    """Any document parsed and written again as a flat one with just these children; null or empty if broken."""
+@cache
+def _as_flat(name: str, root: str, elements: tuple[str, ...]) -> Column:
+    """The document if it is flat, else parsed and written again with just these children; empty if broken."""
+    document = F.col(name)
     writable = F.when(~document.rlike(_FORBIDDEN_CHARACTER), document)
     parsed = _parse(writable, root, ", ".join(f"{element} array<string>" for element in elements))
     # The text of a broken document would be written as an attribute of the root.
-    flat = F.regexp_extract(F.to_xml(parsed, {"rowTag": "flat"}), r"(?s)\A<flat>.*", 0)
+    rewritten = F.regexp_extract(F.to_xml(parsed, {"rowTag": "flat"}), r"(?s)\A<flat>.*", 0)
     for character, escape in reversed(_ESCAPES.items()):
-        flat = F.replace(flat, F.lit(escape), F.lit(_LESS_THAN if character == "<" else character))
-    return flat
+        rewritten = F.replace(rewritten, F.lit(escape), F.lit(_LESS_THAN if character == "<" else character))
+    return _evaluated_once(F.when(_is_flat(document, root), document).otherwise(rewritten))
 
 
 def with_fields(
     rows: DataFrame,
-    document: ColumnOrName,
+    document: str,
     root: str,
     fields: Mapping[str, str],
     integers: Collection[str] = (),
@@ -95,17 +99,16 @@ def with_fields(
     Nearly all log documents are flat. Those are checked by one pattern, at about a third of the cost of
     parsing, and only the fields that a query uses are cut out. All others go through the parser first.
     """
-    document = column(document)
-    flat = F.when(_is_flat(document, root), document).otherwise(_flattened(document, root, fields.values()))
+    flat = _as_flat(document, root, tuple(fields.values()))
     added = [f"coalesce(_flat != '', false) AS {readable}"] if readable else []
     for name, element in fields.items():
         text = rf"nullif(regexp_extract(_flat, r'<{element}(?:>\s*+([^<]*[^<\s])?|[ /])', 1), '')"
         value = f"try_cast({text} AS bigint)" if name in integers else f"replace({text}, '{_LESS_THAN}', '<')"
         added.append(f"{value} AS {name}")
-    return rows.withColumn("_flat", _evaluated_once(flat)).selectExpr("* EXCEPT (_flat)", *added)
+    return rows.withColumn("_flat", flat).selectExpr("* EXCEPT (_flat)", *added)
 
 
-def attributes_of(document: ColumnOrName, element: str, names: list[str]) -> Column:
+def attributes_of(document: str, element: str, names: list[str]) -> Column:
     """The named attributes of each such element, at any depth of a well-formed document.
 
     Gives an array of structs whose fields are the names with a leading underscore, null where an element

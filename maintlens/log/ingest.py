@@ -79,7 +79,7 @@ def _rejected_rows(wanted: DataFrame) -> DataFrame:
     rows, unlabelled = wanted, {}
     for kind in _LABELLED_KINDS:
         label = f"_label_of_{kind.root}"
-        rows = with_fields(rows, F.when(kind.matches(), F.col("extended_info")), kind.root, {label: "RunLabel"})
+        rows = with_fields(rows.withColumn(kind.root, kind.own_document()), kind.root, kind.root, {label: "RunLabel"})
         unlabelled[kind.command_type] = F.col(label).isNull()
     # A document that yields a label is well-formed, so only the others need checking.
     rejected = rows.where(F.coalesce(lookup("command_type", unlabelled), _is_broken()))

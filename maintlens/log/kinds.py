@@ -27,6 +27,10 @@ class RowKind:
         """Whether a log row is of this kind."""
         return F.col("command_type") == self.command_type
 
+    def own_document(self) -> Column:
+        """A log row's document if the row is of this kind, else null."""
+        return F.expr(f"if(command_type = '{self.command_type}', extended_info, NULL)")
+
     def parse(self, rows: DataFrame) -> DataFrame:
         """Add the typed fields to log rows of this kind, and ``has_fields``: whether the document is usable."""
         parsed = with_fields(rows, "extended_info", self.root, self.fields, self.integers, readable="has_fields")

@@ -42,20 +42,21 @@ def markers(log: DataFrame, *kept: str) -> DataFrame:
     Parameters are still text.
     """
     rows = log.where(F.col("command_type").isin(START.command_type, END.command_type))
+    rows = rows.withColumns({kind.root: kind.own_document() for kind in (START, END)})
     for kind, label in ((START, "start_label"), (END, "end_label")):
         fields = {label if name == "run_label" else name: element for name, element in kind.fields.items()}
-        rows = with_fields(rows, F.when(kind.matches(), F.col("extended_info")), kind.root, fields, END.integers)
-    return rows.select(
+        rows = with_fields(rows, kind.root, kind.root, fields, END.integers)
+    return rows.selectExpr(
         "server",
-        F.coalesce("start_label", "end_label").alias("run_label"),
-        F.when(START.matches(), F.col("log_id")).alias("start_log_id"),
-        F.when(START.matches(), F.col("start_time")).alias("start_time"),
+        "coalesce(start_label, end_label) AS run_label",
+        "if(command_type = 'RUN_START', log_id, NULL) AS start_log_id",
+        "if(command_type = 'RUN_START', start_time, NULL) AS start_time",
         *START_FIELDS,
-        F.when(END.matches(), F.col("log_id")).alias("end_log_id"),
-        F.when(END.matches(), F.col("end_time")).alias("end_time"),
+        "if(command_type = 'RUN_END', log_id, NULL) AS end_log_id",
+        "if(command_type = 'RUN_END', end_time, NULL) AS end_time",
         *END_FIELDS,
         *kept,
-    ).where(F.col("run_label").isNotNull())
+    ).where("run_label IS NOT NULL")
 
 
 def settle_markers(partial_runs: DataFrame, *totals: Column) -> DataFrame:
@@ -76,7 +77,7 @@ def settle_markers(partial_runs: DataFrame, *totals: Column) -> DataFrame:
 
 def is_killed() -> Column:
     """Whether a run wrote no END, or got one only from cleanup."""
-    return F.col("end_log_id").isNull() | F.col("stop_reason").eqNullSafe("KILLED")
+    return F.expr("end_log_id IS NULL OR stop_reason <=> 'KILLED'")
 
 
 def assemble_runs(log: DataFrame) -> DataFrame:
@@ -88,21 +89,20 @@ def assemble_runs(log: DataFrame) -> DataFrame:
     * ``is_parallel``: one of several workers that share a queue
     * ``is_gradable``: not a by-design stop on a secondary replica, where there is nothing to maintain
     """
-    settled = settle_markers(markers(log)).where(F.col("start_log_id").isNotNull())
+    settled = settle_markers(markers(log)).where("start_log_id IS NOT NULL")
     typed = settled.withColumns(
         {
-            **{name: F.col(name).try_cast("bigint") for name in START.integers},
-            "parameters": F.array(*PARAMETERS),
+            **{name: F.expr(f"try_cast({name} AS bigint)") for name in START.integers},
+            "parameters": F.expr(f"array({', '.join(PARAMETERS)})"),
             "duration_ms": duration_ms("start_time", "end_time"),
             "is_killed": is_killed(),
         }
     )
-    return typed.withColumns(
-        {
-            "is_timed": ~F.col("is_killed") & F.col("duration_ms").isNotNull(),
-            "is_parallel": F.col("stats_in_parallel").eqNullSafe("Y"),
-            "is_gradable": ~holds((F.col("stop_reason") == "AG_SECONDARY") & (F.col("stats_found") == 0)),
-        }
+    return typed.selectExpr(
+        "*",
+        "NOT is_killed AND duration_ms IS NOT NULL AS is_timed",
+        "stats_in_parallel <=> 'Y' AS is_parallel",
+        "NOT (stop_reason <=> 'AG_SECONDARY' AND stats_found <=> 0) AS is_gradable",
     )
 
 

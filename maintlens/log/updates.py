@@ -1,9 +1,11 @@
 """Statistics updates: the log's fact rows, and how they relate to their runs."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import ColumnOrName, column, first_that_applies, holds, or_zero, percent
+from maintlens.functions.basics import ColumnOrName, column, first_that_applies, holds, percent
 from maintlens.functions.timing import duration_ms
 from maintlens.functions.versions import LOGS_IDLE_TIME_AND_PASS, at_least
 from maintlens.log.kinds import UPDATE
@@ -16,7 +18,13 @@ SKIP_PREFIXES = ("SKIPPED:", "TOCTOU_SKIP")
 
 UPDATE_ORDER = ["start_time", "log_id"]
 
-RUN_TOTALS = ["updates", "failed_updates", "scored_updates", "timed_updates", "update_ms"]
+RUN_TOTALS = {
+    "updates": "count(*)",
+    "failed_updates": "count_if(failed)",
+    "scored_updates": "count_if(scored)",
+    "timed_updates": "count(duration_ms)",
+    "update_ms": "coalesce(sum(duration_ms), 0)",
+}
 
 
 def update_order() -> Column:
@@ -24,6 +32,7 @@ def update_order() -> Column:
     return F.struct(*UPDATE_ORDER)
 
 
+@cache
 def is_skip_marker() -> Column:
     """Whether a log row only records that a statistic was passed over."""
     first, second = (F.col("error_message").startswith(prefix) for prefix in SKIP_PREFIXES)
@@ -57,22 +66,13 @@ def parse_updates(log: DataFrame) -> DataFrame:
 
 def run_totals(updates: DataFrame) -> DataFrame:
     """The additive ``RUN_TOTALS`` per server and label."""
-    return (
-        updates.where(F.col("run_label").isNotNull())
-        .groupBy(*RUN)
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_if("failed").alias("failed_updates"),
-            F.count_if("scored").alias("scored_updates"),
-            F.count("duration_ms").alias("timed_updates"),
-            or_zero(F.sum("duration_ms")).alias("update_ms"),
-        )
-    )
+    totals = [F.expr(f"{total} AS {name}") for name, total in RUN_TOTALS.items()]
+    return updates.where("run_label IS NOT NULL").groupBy(*RUN).agg(*totals)
 
 
 def with_update_totals(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """Add ``RUN_TOTALS`` to each run, 0 if it has no updates, and ``coverage_pct``, the share scored."""
-    joined = spread_join(runs, run_totals(updates), RUN, "left").fillna(0, RUN_TOTALS)
+    joined = runs.join(run_totals(updates), RUN, "left").fillna(0, list(RUN_TOTALS))
     return joined.withColumn("coverage_pct", percent("scored_updates", "updates"))
 
 

@@ -8,8 +8,7 @@ from maintlens.operators.budget import first_fit
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import OrderedGroups, row_number, scan, sum_before, sum_so_far
 from maintlens.plans.ordering import most_urgent_first, urgency
-from maintlens.plans.sampling import update_command, with_sample_rates
-from maintlens.plans.track_record import with_costs
+from maintlens.plans.sampling import update_command
 from maintlens.sources.store import Publication, write_tables
 from maintlens.workspace import materialize
 
@@ -24,14 +23,14 @@ def _budget_ms() -> Column:
     return (F.col("budget_seconds") * 1000).alias("budget_ms")
 
 
-def plan_jobs(qualified: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Rank each job's qualified statistics and fit them into its batch limit and time budget.
+def plan_jobs(qualified: DataFrame) -> DataFrame:
+    """Rank each job's qualified statistics, given with cost and sample rate, and fit them into its limits.
 
     A statistic whose estimate exceeds what is left is DEFERRED, and the job goes on to cheaper ones.
     PLANNED rows get a sequence number, their expected start within the window and their command.
     """
     drifted = (F.col("filtered_mode") == "PRIORITY") & (F.col("reason") == "FILTERED_DRIFT")
-    entries = with_costs(with_sample_rates(qualified, outcomes), outcomes).select(
+    entries = qualified.select(
         "job_id",
         "stat_id",
         "reason",
@@ -106,20 +105,15 @@ def publish_plan(jobs: DataFrame, plan: DataFrame, output_dir: str) -> DataFrame
     return stored
 
 
-def plan_mop_up(
-    scope: DataFrame, qualifies: Column, outcomes: DataFrame, min_seconds: int = MOP_UP_MIN_SECONDS
-) -> DataFrame:
+def plan_mop_up(scope: DataFrame, qualifies: Column, min_seconds: int = MOP_UP_MIN_SECONDS) -> DataFrame:
     """For jobs whose priority pass gets through with time to spare, queue all other modified statistics.
 
     A priority pass gets through exactly if its count and its total cost are within the job's limits,
     so it doesn't have to be planned here.
     """
     relevant = scope.withColumn("qualifies", qualifies).where("qualifies OR modification_counter > 0")
-    entries = materialize(
-        with_costs(relevant, outcomes).select(
-            "job_id", "stat_id", "qualifies", "modification_counter", "cost_ms", "batch_limit", _budget_ms()
-        )
-    )
+    needed = ["job_id", "stat_id", "qualifies", "modification_counter", "cost_ms", "batch_limit", _budget_ms()]
+    entries = materialize(relevant.select(*needed))
     over_batch_limit = (F.col("found") > 0) & (F.col("found") > F.col("batch_limit"))
     with_time_left = (
         entries.groupBy("job_id", "batch_limit", "budget_ms")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from maintlens.functions.timing import instant
 from maintlens.log.updates import parse_updates, update_outcomes
-from maintlens.names import fold_names
 from maintlens.plans import dry_run, jobs, ordering, qualification, risks, sampling, scope, track_record
 from maintlens.plans.duration_model import SIZE_COLUMNS, DurationModel, training_examples
+from maintlens.plans.planner import Planner
 from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
-from maintlens.workload.scores import DEFAULT_SELECTION, PlanSelection, table_scores
+from maintlens.workload.scores import DEFAULT_SELECTION, PlanSelection
 from maintlens.workspace import materialize, scratch_folder
 
 
@@ -23,20 +23,23 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_outcomes(read_table(spark, data_dir, "command_log"))
 
 
-def _scope_with_counters(spark: SparkSession, data_dir: str, chosen_jobs: DataFrame, as_of: datetime) -> DataFrame:
-    catalog, log = read_tables(spark, data_dir, "stat_catalog", "command_log")
-    return track_record.with_effective_counters(scope.candidate_scope(chosen_jobs, catalog), parse_updates(log), as_of)
+def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scope.statistics_of(read_table(spark, data_dir, "stat_catalog"))
 
 
-def _catalog_with_counters(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    catalog, log = read_tables(spark, data_dir, "stat_catalog", "command_log")
-    return track_record.with_effective_counters(fold_names(catalog), parse_updates(log), as_of)
+def _statistics_with_counters(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    updates = parse_updates(read_table(spark, data_dir, "command_log"))
+    return track_record.with_effective_counters(_statistics(spark, data_dir), updates, as_of)
 
 
-def _qualified(spark: SparkSession, data_dir: str, as_of: datetime, selection: PlanSelection) -> DataFrame:
-    in_scope = _scope_with_counters(spark, data_dir, _jobs(spark, data_dir).where("valid"), as_of)
-    scores = table_scores(*read_tables(spark, data_dir, "query_plans", "plan_runtime"), as_of, selection=selection)
-    return qualification.qualify(in_scope, scores, as_of)
+def _scope(spark: SparkSession, data_dir: str, chosen_jobs: DataFrame, statistics: DataFrame) -> DataFrame:
+    requests = scope.requests_of(materialize(chosen_jobs), read_table(spark, data_dir, "stat_catalog"))
+    return scope.candidate_scope(requests, statistics)
+
+
+def _planner(spark: SparkSession, data_dir: str, as_of: datetime, selection: PlanSelection) -> Planner:
+    tables = ("maintenance_jobs", "stat_catalog", "command_log", "query_plans", "plan_runtime")
+    return Planner(*read_tables(spark, data_dir, *tables), as_of, selection)
 
 
 def maintenance_plan(
@@ -47,8 +50,8 @@ def maintenance_plan(
     selection: PlanSelection = DEFAULT_SELECTION,
 ) -> DataFrame:
     """Plan every job's next run within its limits, and publish commands, summaries and invalid jobs."""
-    plan = dry_run.plan_jobs(_qualified(spark, data_dir, as_of, selection), _outcomes(spark, data_dir))
-    stored = dry_run.publish_plan(_jobs(spark, data_dir), plan, output_dir or scratch_folder(spark, "plan"))
+    planner = _planner(spark, data_dir, as_of, selection)
+    stored = dry_run.publish_plan(planner.jobs, planner.plan(), output_dir or scratch_folder(spark, "plan"))
     return stored.drop("reason", "command")
 
 
@@ -56,16 +59,17 @@ def maintenance_plan_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, selection: PlanSelection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Per valid job, how much its next run would find, do and leave, and why it would stop."""
-    plan = dry_run.plan_jobs(_qualified(spark, data_dir, as_of, selection), _outcomes(spark, data_dir))
-    return dry_run.summarize_plan(_jobs(spark, data_dir), plan)
+    planner = _planner(spark, data_dir, as_of, selection)
+    return dry_run.summarize_plan(planner.jobs, planner.plan())
 
 
 def mop_up_plan(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, min_seconds: int = dry_run.MOP_UP_MIN_SECONDS
 ) -> DataFrame:
     """Spend the time that a job's priority pass leaves on all other modified statistics."""
-    in_scope = _scope_with_counters(spark, data_dir, _jobs(spark, data_dir).where("valid AND mop_up_pass = 'Y'"), as_of)
-    return dry_run.plan_mop_up(in_scope, qualification.needs_update(as_of), _outcomes(spark, data_dir), min_seconds)
+    statistics = track_record.with_costs(_statistics_with_counters(spark, data_dir, as_of), _outcomes(spark, data_dir))
+    in_scope = _scope(spark, data_dir, _jobs(spark, data_dir).where("valid AND mop_up_pass = 'Y'"), statistics)
+    return dry_run.plan_mop_up(in_scope, qualification.needs_update(as_of), min_seconds)
 
 
 def job_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +84,13 @@ def job_database_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_candidate_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that each job's filters allow it to touch."""
-    in_scope = scope.candidate_scope(_jobs(spark, data_dir), read_table(spark, data_dir, "stat_catalog"))
+    in_scope = _scope(spark, data_dir, _jobs(spark, data_dir), _statistics(spark, data_dir))
     return in_scope.select("job_id", "stat_id", "source")
 
 
 def effective_counters(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each statistic's modifications since its last logged update, and their rate per hour."""
-    return _catalog_with_counters(spark, data_dir, as_of).select(
+    return _statistics_with_counters(spark, data_dir, as_of).select(
         "stat_id", "baseline_log_id", "logged_counter", "effective_counter", "modifications_per_hour"
     )
 
@@ -95,7 +99,7 @@ def candidate_qualification(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, selection: PlanSelection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Which statistics in each job's scope need an update, and why."""
-    qualified = _qualified(spark, data_dir, as_of, selection)
+    qualified = _planner(spark, data_dir, as_of, selection).qualified()
     return qualified.select("job_id", "stat_id", "effective_counter", "workload_score", "reason")
 
 
@@ -106,7 +110,7 @@ def tiered_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_rankings(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every server's statistics ranked under each catalog-based sort order, side by side."""
-    return ordering.rank_under_every_order(_catalog_with_counters(spark, data_dir, as_of))
+    return ordering.rank_under_every_order(_statistics_with_counters(spark, data_dir, as_of))
 
 
 def duration_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +120,14 @@ def duration_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rate_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample rate for every statistic of every valid job, and the rule that chose it."""
-    in_scope = scope.candidate_scope(_jobs(spark, data_dir).where("valid"), read_table(spark, data_dir, "stat_catalog"))
-    rated = sampling.with_sample_rates(in_scope, _outcomes(spark, data_dir))
+    statistics = track_record.with_successes(_statistics(spark, data_dir), _outcomes(spark, data_dir))
+    rated = sampling.with_sample_rates(_scope(spark, data_dir, _jobs(spark, data_dir).where("valid"), statistics))
     return rated.select("job_id", "stat_id", "is_critical", "rule", "rate")
 
 
 def table_fanout_priority(spark: SparkSession, data_dir: str, threshold: int = jobs.DEFAULT_THRESHOLD) -> DataFrame:
     """The order in which parallel workers should claim each server's tables."""
-    catalog = read_table(spark, data_dir, "stat_catalog")
-    candidates = fold_names(catalog.where(F.col("modification_counter") >= threshold))
+    candidates = _statistics(spark, data_dir).where(F.col("modification_counter") >= threshold)
     return ordering.table_priorities(candidates, _outcomes(spark, data_dir))
 
 

@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import clamp, first_that_applies, lookup, quotient
-from maintlens.names import STATISTIC
-from maintlens.operators.joins import spread_join
 from maintlens.plans.scope import is_critical
 
 FULL_SCAN = 100
@@ -20,18 +18,13 @@ def _reduced_rate() -> Column:
     return clamp(affordable, 1, REDUCED_PERCENT).cast("int")
 
 
-def with_sample_rates(scope: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add ``is_critical``, the sample ``rate`` and the ``rule`` that chose it to statistics in a job's scope.
+def with_sample_rates(scope: DataFrame) -> DataFrame:
+    """Add ``is_critical``, the sample ``rate`` and the ``rule`` that chose it to a scope ``with_successes``.
 
     In order: CRITICAL tables get their own rate. A statistic that has been slow is sampled less
     (ADAPTIVE), and so is a huge table that is about to get its first full scan (FIRST_TIME_CAP).
     Otherwise the JOB's rate applies, where null leaves it to the engine.
     """
-    history = (
-        outcomes.where("succeeded")
-        .groupBy(*STATISTIC)
-        .agg(F.count("*").alias("past_updates"), F.max("duration_ms").alias("longest_ms"))
-    )
     first_full_scan = (F.col("sample_percent") == FULL_SCAN) & F.col("past_updates").isNull()
     rule = first_that_applies(
         {
@@ -48,10 +41,9 @@ def with_sample_rates(scope: DataFrame, outcomes: DataFrame) -> DataFrame:
         "JOB": F.col("sample_percent"),
     }
     return (
-        spread_join(scope.withColumn("is_critical", is_critical()), history, STATISTIC, "left")
+        scope.withColumn("is_critical", is_critical())
         .withColumn("rule", rule)
         .withColumn("rate", lookup("rule", rates))
-        .drop("past_updates", "longest_ms")
     )
 
 

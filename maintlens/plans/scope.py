@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from maintlens.functions.basics import holds, labels_that_apply, lookup
 from maintlens.functions.text import fits_any
 from maintlens.names import DATABASE, STATISTIC_NAMES, fold_names, schema_and_object
+from maintlens.operators.joins import spread_join
 from maintlens.operators.matching import like_join
 from maintlens.workspace import materialize
 
@@ -51,21 +52,21 @@ def select_databases(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
     return included.where(~excluded).select("job_id", "database_name", "server", "statistics").distinct()
 
 
-def _quoted_target() -> Column:
-    """The statistic as a command names it, in its original spelling."""
+def statistics_of(catalog: DataFrame) -> DataFrame:
+    """The catalog with folded names, and ``target``: each statistic as a command names it, as it is spelled."""
     names = [F.replace(name, F.lit("]"), F.lit("]]")) for name in STATISTIC_NAMES]
-    return F.format_string("[%s].[%s].[%s] ([%s])", *names)
+    return fold_names(catalog.withColumn("target", F.format_string("[%s].[%s].[%s] ([%s])", *names)))
 
 
 def _tagged(kind: str, name: Column) -> Column:
     return F.concat(F.lit(f"{kind}:"), name)
 
 
-def candidate_scope(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each resolved job with each statistic that passes its filters, with all columns of both.
+def requests_of(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each resolved job with each thing it asks for in each of its databases: a statistic, a table or anything.
 
-    Adds ``source``: DIRECT for statistics that the job lists by name, which skips its table list but none
-    of its other filters, else DISCOVERY; and ``target``, the statistic's quoted name.
+    ``source`` is DIRECT if the job lists statistics by name, which skips its table list but none of its
+    other filters, and otherwise DISCOVERY.
     """
     is_direct = F.size("statistics_list") > 0
     asked_for = (
@@ -73,19 +74,22 @@ def candidate_scope(jobs: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.size("table_list") > 0, F.transform("table_list", lambda name: _tagged("table", name)))
         .otherwise(F.lit(["any"]))
     )
-    requests = (
-        select_databases(jobs, catalog)
-        .select("job_id", "database_name")
-        .join(jobs, "job_id")
+    return (
+        spread_join(select_databases(jobs, catalog).select("job_id", "database_name"), jobs, ["job_id"])
         .withColumn("source", F.when(is_direct, "DIRECT").otherwise("DISCOVERY"))
         .withColumn("request", F.explode(asked_for))
+        .drop("database_list", "table_list", "statistics_list")
     )
+
+
+def candidate_scope(requests: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Each job with each statistic that it asks for and that passes its filters, with all columns of both."""
     answers_to = F.array(
         F.lit("any"),
         _tagged("table", schema_and_object()),
         _tagged("statistic", F.concat_ws(".", schema_and_object(), "statistics_name")),
     )
-    offers = fold_names(catalog.withColumn("target", _quoted_target())).withColumn("request", F.explode(answers_to))
+    offers = statistics.withColumn("request", F.explode(answers_to))
 
     is_filtered = F.col("stat_filter").isNotNull()
     ruled_out = (

@@ -40,6 +40,16 @@ def with_effective_counters(statistics: DataFrame, updates: DataFrame, as_of: da
     return spread_join(statistics, baselines, STATISTIC, "left").withColumns(added).drop("baseline")
 
 
+def with_successes(statistics: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add how many successful updates each statistic had, as ``past_updates``, and ``longest_ms``; null if none."""
+    successes = (
+        outcomes.where("succeeded")
+        .groupBy(*STATISTIC)
+        .agg(F.count("*").alias("past_updates"), F.max("duration_ms").alias("longest_ms"))
+    )
+    return spread_join(statistics, successes, STATISTIC, "left")
+
+
 def duration_estimates(outcomes: DataFrame, samples: int = ESTIMATE_SAMPLES) -> DataFrame:
     """Per statistic, the longest of its latest successful updates. One outlier can blow a window, so it counts."""
     measured = outcomes.where(F.col("succeeded") & F.col("duration_ms").isNotNull())

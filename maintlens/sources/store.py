@@ -118,11 +118,9 @@ class _ParquetTable(_Committed):
     def _shaped(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the table's columns and types; a column that they lack is null."""
         present = set(rows.columns)
-        return rows.select(
-            *[
-                (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in self.schema
-            ]
+        values = [name if name in present else "NULL" for name in self.schema.names]
+        return rows.selectExpr(
+            *[f"{value}::{field.dataType.simpleString()} AS {field.name}" for value, field in zip(values, self.schema)]
         )
 
     def _write(self, rows: DataFrame, kind: str, source_version: int = 0) -> None:

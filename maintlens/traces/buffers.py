@@ -3,6 +3,8 @@
 Consecutive polls overlap and events carry no id, so an event is identified by all of its values.
 """
 
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from maintlens.functions.timing import parse_iso_time
 from maintlens.functions.xml import is_well_formed, with_document
 from maintlens.sources.store import AppendTable, KeyedTable
 from maintlens.traces.capture import SHOWN_TEXT, SPILL_EVENTS, whole_ms
+from maintlens.workspace import concurrently
 
 EVENTS = "events"
 SIGHTINGS = "sightings"
@@ -55,11 +58,15 @@ def _typed_event(event: Column) -> Column:
     )
 
 
+@cache
+def _distinct_events() -> Column:
+    return F.array_distinct(F.transform("document.event", _typed_event))
+
+
 def sightings(polls: DataFrame) -> DataFrame:
     """One row per poll and distinct event in it. A cut-off document gives none, not even before the cut."""
     parsed = with_document(polls, "document", "target_data", "RingBufferTarget", _SCHEMA)
-    events = F.array_distinct(F.transform("document.event", _typed_event))
-    return parsed.select("buffer_id", "server", "polled_at", F.inline(events))
+    return parsed.select("buffer_id", "server", "polled_at", F.inline(_distinct_events()))
 
 
 def buffered_events(polls: DataFrame) -> DataFrame:
@@ -100,11 +107,12 @@ def load_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     """
     spark = polls.sparkSession
     broken = polls.where(F.col("target_data").isNotNull() & ~is_well_formed("target_data"))
-    AppendTable(spark, f"{output_dir}/{QUARANTINE}", polls.schema).append_unseen(broken, ["buffer_id"])
-
+    quarantine = AppendTable(spark, f"{output_dir}/{QUARANTINE}", polls.schema)
     seen = sightings(polls)
     ledger = AppendTable(spark, f"{output_dir}/{SIGHTINGS}", seen.schema)
-    ledger.append_unseen(seen, ["buffer_id"])
+    loads = {quarantine: broken, ledger: seen}
+    concurrently(spark, [partial(table.append_unseen, rows, ["buffer_id"]) for table, rows in loads.items()])
+
     events = KeyedTable(spark, f"{output_dir}/{EVENTS}", _as_events(seen).schema, ["event_key"])
     events.catch_up(ledger, _as_events, _count_polls)
     return events.read().drop("event_key")

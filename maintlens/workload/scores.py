@@ -84,22 +84,24 @@ def table_scores(
     as_of: datetime,
     metrics: Sequence[str] = METRICS,
     selection: PlanSelection = DEFAULT_SELECTION,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Per table and metric: ``plan_count``, and the exact ``total`` and the ``score`` over those plans.
 
     Plans are ranked on their numbers alone. Only those that make the top under some metric have their
-    XML parsed, and each only once for all metrics.
+    XML parsed, and each only once for all metrics. ``only`` narrows the work to pairs of server and metric.
     """
-    kept = _plan_metrics(runtime, as_of, metrics, selection)
+    contenders = (
+        fold_names(plans.select("plan_id", *DATABASE))
+        .join(_plan_metrics(runtime, as_of, metrics, selection), "plan_id")
+        .select("plan_id", *DATABASE, F.inline("metrics"))
+    )
+    if only is not None:
+        contenders = spread_join(contenders, only.distinct(), ["server", "metric"], "left_semi")
     if selection.top_plans is not None:
-        located = fold_names(plans.select("plan_id", *DATABASE)).join(kept, "plan_id")
         order = [_value(F.col("total"), F.col("divisor")).desc(), "plan_id"]
-        contenders = located.select("plan_id", *DATABASE, F.inline("metrics"))
-        kept = (
-            top_n(contenders, [*DATABASE, "metric"], order, selection.top_plans, "place")
-            .groupBy("plan_id")
-            .agg(F.collect_list(F.struct("metric", "total", "divisor")).alias("metrics"))
-        )
+        contenders = top_n(contenders, [*DATABASE, "metric"], order, selection.top_plans, "place")
+    kept = contenders.groupBy("plan_id").agg(F.collect_list(F.struct("metric", "total", "divisor")).alias("metrics"))
     return (
         plans.join(kept, "plan_id")
         .select("server", "metrics", F.inline(referenced_tables("plan_xml")))
@@ -129,7 +131,8 @@ def cached_scores(
     whole = F.round("score").cast("bigint") if metric in AVERAGED_METRICS else F.col("total")
     live = live_scores.where(F.col("metric") == metric).select(*TABLE, whole.alias("live"))
     source = first_that_applies({"CACHE": F.col("hit").isNotNull(), "LIVE": F.col("live").isNotNull()}, "NONE")
-    return spread_join(fold_names(catalog).join(logged, STATISTIC, "left"), live, TABLE, "left").select(
+    with_hits = spread_join(fold_names(catalog), logged, STATISTIC, "left")
+    return spread_join(with_hits, live, TABLE, "left").select(
         "stat_id",
         source.alias("source"),
         F.coalesce("hit.workload_score", "live", F.lit(0)).alias("score"),

@@ -65,6 +65,17 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A result for several concurrent steps: the first to ask stages it, and the others wait for it."""
+    lock, staged = Lock(), cache(lambda: stage(build(), "shared"))
+
+    def get() -> DataFrame:
+        with lock:
+            return staged()
+
+    return get
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that short ones don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maintlens import plain_sql
-from maintlens.diagnostics import dashboard, envelope, history, queries
+from maintlens.diagnostics import dashboard, envelope, health, history, queries
 from maintlens.diagnostics.catalog import ADVISORY_CHECKS
 from maintlens.diagnostics.findings import HealthChecks
 from maintlens.diagnostics.recommended import recommended_config
@@ -93,9 +93,8 @@ def test_the_management_dashboard_shows_overrides_and_a_capped_budget(spark):
     servers = frame(
         spark, "fleet_servers", [server(grade_overrides="completion=b, SPEED=IGNORE", grade_weights="WORKLOAD=0")]
     )
-    found = by_key(
-        dashboard.management_dashboard(servers, log.runs, log.updates), "category", "score", "grade", "headline"
-    )
+    lines = dashboard.management_dashboard(servers, health.measure_runs(log.runs, log.updates))
+    found = by_key(lines, "category", "score", "grade", "headline")
     assert found["COMPLETION"] == (
         20,
         "B",

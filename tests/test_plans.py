@@ -80,7 +80,8 @@ def test_direct_statistics_skip_the_table_list_but_not_the_exclusions(spark):
         job(2, table_list="ops.T, dbo.%"),
         job(3, skip_cci=True, target_norecompute="both"),
     ]
-    found = scope.candidate_scope(resolved(spark, rows), frame(spark, "stat_catalog", catalog))
+    catalog = frame(spark, "stat_catalog", catalog)
+    found = scope.candidate_scope(scope.requests_of(resolved(spark, rows), catalog), scope.statistics_of(catalog))
     assert values(found, "job_id", "stat_id", "source") == [
         (1, 1, "DIRECT"),
         (2, 3, "DISCOVERY"),
