@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from maintlens.session import build_session
-from tests.support import settings
+from tests.support import AS_ON_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +37,5 @@ def sample_dir(data_root: Path) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs behave like large ones: they span many partitions, and nothing is small enough to broadcast."""
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -1,17 +1,39 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from maintlens.sources.schemas import SCHEMAS
 
+# Small inputs behave like large ones: they span many partitions, and nothing is small enough to broadcast.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``check`` on the ``name`` of every selected test that uses it, a few at a time.
+
+    One query on small data keeps few cores busy, so this shortens the suite a good deal.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -76,6 +98,4 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints: the final plan if the rows have been collected, else the initial one."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()

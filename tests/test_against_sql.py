@@ -4,22 +4,23 @@ import pytest
 
 from maintlens import plain_sql
 from maintlens.registry import all_queries
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql, side_by_side
 
 QUERIES = all_queries()
 STATEMENTS = {name: sql for name, sql in plain_sql.statements().items() if name in QUERIES}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_agrees_on_the_sample(spark, sample_dir, name):
-    expected = run_sql(sample_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir):
+    def compare(name):
+        expected = run_sql(sample_dir, STATEMENTS[name])
+        assert expected.num_rows > 0
+        assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+
+    with side_by_side(request, compare) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_agrees_on_odd_rows_spread_over_partitions_in_another_time_zone(spark, data_root, as_on_a_cluster, name):
-    odd = data_root / "odd"
-    data_dir = str(odd if odd.exists() else data_root / "sf0.001")
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+def test_agrees_on_the_sample(comparisons, name):
+    comparisons[name].result()

@@ -12,7 +12,7 @@ import pytest
 
 from maintlens.sources.schemas import SCHEMAS
 from tests.builders import deliver
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, run_sql, settings, side_by_side
 from tests.test_against_sql import QUERIES, STATEMENTS
 
 NEVER_NULL = re.compile(
@@ -81,6 +81,16 @@ def crowded_dir(spark, sample_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, crowded_dir):
+    def compare(name):
+        assert_same_rows(QUERIES[name](spark, crowded_dir), run_sql(crowded_dir, STATEMENTS[name]))
+
+    with_daylight_saving = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+    with settings(spark, AS_ON_A_CLUSTER | with_daylight_saving), side_by_side(request, compare) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_agrees_on_crowded_rows(spark, crowded_dir, as_on_a_cluster, name):
-    assert_same_rows(QUERIES[name](spark, crowded_dir), run_sql(crowded_dir, STATEMENTS[name]))
+def test_agrees_on_crowded_rows_in_many_partitions(comparisons, name):
+    comparisons[name].result()

@@ -3,17 +3,19 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from maintlens.diagnostics import queries as diagnostics
 from maintlens.registry import all_queries
 from maintlens.sources.schemas import SCHEMAS
 from tests.builders import deliver
-from tests.support import physical_plan
+from tests.support import physical_plan, side_by_side
 
 QUERIES = all_queries()
 
-DOES_NOT_SCALE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Exchange SinglePartition")
+# Sending everything to one task is fine only for a partial aggregate without keys, which is one row per task.
+DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Exchange SinglePartition.*\n(?!.*Aggregate\(keys=\[\])"
+)
 
 
 @pytest.fixture(scope="module")
@@ -24,31 +26,30 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def intermediate_plans(spark, monkeypatch):
-    """The plans of everything that is checkpointed or written as Parquet during a test."""
-    plans = []
-    frame_class = type(spark.range(0))
-    checkpoint, write = frame_class.checkpoint, DataFrameWriter.parquet
+def assert_scales(rows):
+    assert not DOES_NOT_SCALE.findall(physical_plan(rows))
+    return rows
+
 
-    def recording_checkpoint(rows):
-        plans.append(physical_plan(rows))
-        return checkpoint(rows)
+@pytest.fixture(scope="module")
+def runs_on_empty_tables(request, spark, empty_dir):
+    """Runs each query, checking the plan of its result and of all that it checkpoints or writes on the way."""
+    frame_class = type(spark.range(0))
+    checkpoint, writer = frame_class.checkpoint, frame_class.write.fget
 
-    def recording_write(writer, *arguments, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
+    def run(name):
+        assert assert_scales(QUERIES[name](spark, empty_dir)).collect() == []
 
-    monkeypatch.setattr(frame_class, "checkpoint", recording_checkpoint)
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    return plans
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(assert_scales(rows)))
+        patch.setattr(frame_class, "write", property(lambda rows: writer(assert_scales(rows))))
+        with side_by_side(request, run) as started:
+            yield started
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_by_a_plan_that_scales(spark, empty_dir, intermediate_plans, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not DOES_NOT_SCALE.findall("".join([*intermediate_plans, physical_plan(result)]))
-    assert result.collect() == []
+def test_empty_tables_give_no_rows_by_plans_that_scale(runs_on_empty_tables, name):
+    runs_on_empty_tables[name].result()
 
 
 def test_reports_that_need_no_xml_do_not_read_it(spark, sample_dir):
