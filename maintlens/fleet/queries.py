@@ -1,11 +1,16 @@
 """Fleet reports and exports over a data folder. Jobs write to ``output_dir``, or else to scratch space."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maintlens.fleet import answers, csv_export, issues, json_report, scoreboard, status
-from maintlens.sources.tables import read_table
+from maintlens.diagnostics.findings import UPDATE_COLUMNS
+from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
+from maintlens.fleet import answers, csv_export, issues, json_report, own_diagnostic, scoreboard, status
+from maintlens.log.parsed import ParsedLog
+from maintlens.sources.store import Publication
+from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
 from maintlens.workspace import materialize, scratch_folder
 
 
@@ -38,6 +43,24 @@ def fleet_json_report(
     return json_report.publish_json(_calls(spark, data_dir), output_dir, servers_per_page)
 
 
+def diagnostic_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    sweep_id: int = 1,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Diagnose every server from its log, publish the results as a sweep, and rank the servers worst first.
+
+    The published edition is itself a data folder, on which the other fleet reports and exports run.
+    """
+    log, servers = read_tables(spark, data_dir, "command_log", "fleet_servers")
+    calls = own_diagnostic.as_sweep(ParsedLog.of(log, UPDATE_COLUMNS), servers, sweep_id, as_of, limits)
+    stored = Publication(spark, output_dir or scratch_folder(spark, "sweep")).publish({"sweep_calls.parquet": calls})
+    return scoreboard.scoreboard(answers.answers(stored["sweep_calls.parquet"]))
+
+
 def result_set_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unnamed result table classified by its columns, as used, replaced or unknown."""
     return answers.routing(_calls(spark, data_dir))

@@ -5,9 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maintlens.diagnostics.envelope import ENVELOPE
+from maintlens.diagnostics.queries import server_diagnostic
+from maintlens.fleet.own_diagnostic import as_records
 from maintlens.functions.timing import instant
+from maintlens.log.remainders import parse_remainders
 from maintlens.sharing import export, free_text, token_map
 from maintlens.sharing.tokens import EXAMPLE_SEED, Tokenizer
+from maintlens.sources.store import Publication
 from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
 from maintlens.workspace import scratch_folder
 
@@ -21,9 +26,38 @@ def safe_to_share_export(
     with_csv: bool = False,
 ) -> DataFrame:
     """Write the fleet's result sets twice, with real names and with tokens, plus the map between them."""
+    tokenizer = Tokenizer(seed)
     calls, catalog = read_tables(spark, data_dir, "sweep_calls", "stat_catalog")
+    rows, names = export.sweep_records(calls), free_text.catalog_names(catalog)
+    output_dir = output_dir or scratch_folder(spark, "export")
+    return export.tokenized_cells(export.publish_copies(rows, names, output_dir, tokenizer, strict, with_csv))
+
+
+def diagnostic_safe_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: str = EXAMPLE_SEED,
+    diagnostic_dir: str | None = None,
+    strict: bool = False,
+    with_csv: bool = False,
+) -> DataFrame:
+    """Write the library's own diagnostic twice, with real names and with tokens, plus the map between them.
+
+    It is the one that ``server_diagnostic`` published to ``diagnostic_dir``, or else a new one with its defaults.
+    """
+    tokenizer = Tokenizer(seed)
+    if not diagnostic_dir:
+        diagnostic_dir = scratch_folder(spark, "diagnostic")
+        server_diagnostic(spark, data_dir, diagnostic_dir)
+    rows = as_records(Publication(spark, diagnostic_dir).read(ENVELOPE), sweep_id=1)
+    log = read_table(spark, data_dir, "command_log")
+    # Findings can name a statistic that was never updated, and only ever waited in a queue.
+    queued = free_text.catalog_names(parse_remainders(log).select("server", F.inline("queue")))
+    names = token_map.logged_names(log, ["critical_tables", "databases"]).unionByName(queued)
     output_dir = output_dir or scratch_folder(spark, "export")
-    return export.tokenized_cells(export.publish_copies(calls, catalog, output_dir, seed, strict, with_csv))
+    safe = export.publish_copies(rows, names, output_dir, tokenizer, strict, with_csv, export.DIAGNOSTIC_TEXT_CELLS)
+    return export.tokenized_cells(safe)
 
 
 def obfuscation_map_append(

@@ -2,9 +2,9 @@ import csv
 import json
 from pathlib import Path
 
-from maintlens.fleet import answers, csv_export, issues, json_report, scoreboard, status
+from maintlens.fleet import answers, csv_export, issues, json_report, queries, scoreboard, status
 from maintlens.sources.store import Publication
-from tests.builders import call, frame, result_table, server
+from tests.builders import at, call, deliver, frame, result_table, run, server, start
 from tests.support import by_key, values
 
 DASHBOARD = "Category,Grade,Score,Headline"
@@ -194,3 +194,13 @@ def test_json_documents_keep_nulls_and_paging_loses_nothing(spark, tmp_path):
     assert sorted(
         (page["Page"], page["Pages"], len(page["ServerDetails"])) for page in documents()
     ) == [(1, 2, 2), (2, 2, 1)]
+
+
+def test_the_fleet_reports_run_on_the_librarys_own_diagnostic(spark, tmp_path):
+    healthy = run("a", at(0), at(1), {"Version": "3.10"}, StatsFound=1, StatsProcessed=1)
+    deliver(tmp_path, "command_log", [*healthy, start("a", at(0)) | {"server": "s2"}])
+    deliver(tmp_path, "fleet_servers", [server(grade_weights="SPEED=0, WORKLOAD=0")])
+    ranked = queries.diagnostic_sweep(spark, str(tmp_path), f"{tmp_path}/out")
+    assert values(ranked, "position", "server", "score", "critical") == [(1, "s2", 38, 1), (2, "s1", 100, 0)]
+    differences = queries.cross_server_findings(spark, Publication(spark, tmp_path / "out").current())
+    assert values(differences, "evidence") == ["s1: 3.10, s2: 3.9"]

@@ -1,13 +1,15 @@
 import hashlib
+import re
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
-from maintlens.sharing import export, free_text, token_map
+from maintlens.sharing import export, free_text, queries, token_map
 from maintlens.sharing.tokens import Tokenizer
 from maintlens.sources.store import Publication
 from tests.builders import at, call, frame, result_table, start, statistic, update
-from tests.support import by_key, values
+from tests.support import by_key, run_sql, values
 
 # Made up for the tests; it protects nothing.
 SEED = "test-seed"
@@ -23,6 +25,12 @@ def server_token(upper_name):
     return "SRV_" + hashlib.sha256(f"{SEED}|{upper_name}".encode()).hexdigest()[:8].upper()
 
 
+def publish(spark, calls, catalog, folder, **options):
+    rows = export.sweep_records(frame(spark, "sweep_calls", calls))
+    names = free_text.catalog_names(frame(spark, "stat_catalog", catalog))
+    return export.publish_copies(rows, names, folder, Tokenizer(SEED), **options)
+
+
 def test_tokens_follow_the_documented_recipe(spark):
     expected = {
         ("SERVER", "größe\\sql"): server_token("GRÖßE\\SQL"),
@@ -37,9 +45,9 @@ def test_tokens_follow_the_documented_recipe(spark):
 
 
 @pytest.mark.parametrize("seed", ["", " \t", None])
-def test_a_blank_seed_is_refused_before_anything_is_written(spark, tmp_path, seed):
+def test_a_blank_seed_is_refused_before_anything_is_written(spark, sample_dir, tmp_path, seed):
     with pytest.raises(ValueError, match="seed"):
-        export.publish_copies(frame(spark, "sweep_calls", []), frame(spark, "stat_catalog", []), tmp_path, seed)
+        queries.safe_to_share_export(spark, sample_dir, str(tmp_path), seed)
     assert not any(tmp_path.iterdir())
 
 
@@ -109,9 +117,7 @@ def test_the_safe_copy_has_the_same_rows_and_decodes_back(spark, tmp_path):
         ),
         call("s1", sweep_id=2, error='Login to "rate" on S1 refused.'),
     ]
-    safe = export.publish_copies(
-        frame(spark, "sweep_calls", calls), frame(spark, "stat_catalog", catalog), tmp_path, SEED, with_csv=True
-    )
+    safe = publish(spark, calls, catalog, tmp_path, with_csv=True)
 
     records = {(row["set_name"], row["row_num"]): row["record"] for row in safe.collect()}
     database, table = token("DB_", "rate"), token("TBL_", "rate card")
@@ -146,14 +152,40 @@ def test_the_safe_copy_has_the_same_rows_and_decodes_back(spark, tmp_path):
 
 
 def test_a_name_in_an_unscrubbed_cell_warns_or_in_strict_mode_stops_the_export(spark, tmp_path, caplog):
-    calls = frame(spark, "sweep_calls", [call("s1", result_table(FINDINGS, ["INFO", "f", "e", "Rebuild Orders."]))])
-    catalog = frame(spark, "stat_catalog", [statistic(1, "Db.dbo.Orders.s")])
+    calls = [call("s1", result_table(FINDINGS, ["INFO", "f", "e", "Rebuild Orders."]))]
+    catalog = [statistic(1, "Db.dbo.Orders.s")]
     with pytest.raises(export.LeakError):
-        export.publish_copies(calls, catalog, tmp_path, SEED, strict=True)
+        publish(spark, calls, catalog, tmp_path, strict=True)
     assert not (tmp_path / export.SAFE_TO_SHARE).exists()
     leaks = Publication(spark, tmp_path / export.CONFIDENTIAL).read(export.LEAKS)
     assert values(leaks, "column_name", "original_name") == [("recommendation", "orders")]
 
-    safe = export.publish_copies(calls, catalog, tmp_path, SEED)
+    safe = publish(spark, calls, catalog, tmp_path)
     assert safe.select(F.col("record")["Recommendation"]).first()[0] == "Rebuild Orders."
     assert "1 unchanged cell(s)" in caplog.text
+
+
+@pytest.mark.parametrize("job", [queries.safe_to_share_export, queries.diagnostic_safe_export])
+def test_no_row_of_an_export_of_the_sample_holds_a_name_of_its_server(spark, sample_dir, tmp_path, job):
+    job(spark, sample_dir, str(tmp_path), SEED, strict=True)
+    listed = "SELECT server, flatten(list([server, database_name, schema_name, object_name, statistics_name]))"
+    names = dict(zip(*run_sql(sample_dir, f"{listed} FROM stat_catalog GROUP BY server").to_pydict().values()))
+
+    def copy(side):
+        rows = Publication(spark, tmp_path / side).read(export.RESULT_SETS).collect()
+        return {(row["call_id"], row["set_name"], row["row_num"]): row for row in rows}
+
+    @cache
+    def any_name_of(server):
+        return re.compile(
+            rf"(?<!\w)({'|'.join(map(re.escape, {server, *names.get(server, [])}))})(?!\w)", re.IGNORECASE
+        )
+
+    def leaks(row, server):
+        return any_name_of(server).findall(" ".join(filter(None, [row["server"], *row["record"].values()])))
+
+    confidential, safe = copy(export.CONFIDENTIAL), copy(export.SAFE_TO_SHARE)
+    assert safe.keys() == confidential.keys()
+    for key, row in confidential.items():
+        assert leaks(row, row["server"])
+        assert not leaks(safe[key], row["server"])
