@@ -10,7 +10,7 @@ from maintlens.log.updates import UPDATE_ORDER, update_order
 from maintlens.names import STATISTIC, STATISTIC_NAMES, TABLE, TABLE_NAMES, by_name
 from maintlens.operators.groups import top_n, with_group_totals
 from maintlens.operators.ordered import last_before, scan
-from maintlens.workspace import materialize
+from maintlens.workspace import stage
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -114,7 +114,7 @@ def sample_rate_degradation(updates: DataFrame) -> DataFrame:
     """Statistics whose latest successful update sampled less than their first."""
     rate = F.col("sample_percent")
     sampled = updates.where(F.col("succeeded") & rate.isNotNull()).select(*STATISTIC, *UPDATE_ORDER, rate)
-    steps = scan(materialize(sampled), STATISTIC, UPDATE_ORDER, previous=last_before(rate))
+    steps = scan(stage(sampled, "updates"), STATISTIC, UPDATE_ORDER, previous=last_before(rate))
     statistics = steps.groupBy(*STATISTIC).agg(
         F.count("*").alias("updates"),
         F.min_by(rate, update_order()).alias("first_pct"),

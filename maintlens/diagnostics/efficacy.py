@@ -15,7 +15,7 @@ from maintlens.names import RUN, STATISTIC_NAMES
 from maintlens.operators.groups import first_per_group, top_n
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import last_before, recency, scan
-from maintlens.workspace import materialize
+from maintlens.workspace import materialize, stage
 
 HIGH_CPU_UPDATES = 10
 WORKLOAD_ORDER = "QUERY_STORE"
@@ -30,17 +30,9 @@ def _most_cpu_first() -> list[Column]:
 
 def with_high_cpu_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """Add update totals to each run, and ``high_cpu``: its ten scored updates with the most query CPU."""
-    facts = materialize(
-        updates.where(F.col("run_label").isNotNull()).select(
-            *RUN,
-            "log_id",
-            "position",
-            "cpu_ms",
-            "scored",
-            "duration_ms",
-            F.when(F.col("succeeded"), F.col("end_time")).alias("refreshed_at"),
-        )
-    )
+    refreshed_at = F.when(F.col("succeeded"), F.col("end_time")).alias("refreshed_at")
+    needed = [*RUN, "log_id", "position", "cpu_ms", "scored", "duration_ms", refreshed_at]
+    facts = stage(updates.where(F.col("run_label").isNotNull()).select(*needed), "updates")
     totals = facts.groupBy(*RUN).agg(
         F.count("*").alias("updates"),
         F.count_if("scored").alias("scored_updates"),
@@ -120,7 +112,9 @@ def high_cpu_positions(runs: DataFrame, updates: DataFrame, limits: Thresholds =
     ``deprioritized`` only if the run was ordered by workload and still reached it in its second half.
     """
     shown = ["log_id", *STATISTIC_NAMES, "cpu_ms"]
-    facts = materialize(updates.select(*RUN, "position", F.when(F.col("scored"), F.struct(*shown)).alias("scored")))
+    facts = stage(
+        updates.select(*RUN, "position", F.when(F.col("scored"), F.struct(*shown)).alias("scored")), "updates"
+    )
     extents = facts.groupBy(*RUN).agg(F.max("position").alias("last_position"), F.count("scored").alias("found"))
     latest = first_per_group(runs.join(extents.where("found > 0"), RUN), ["server"], latest_runs_first()).select(
         *RUN, "last_position", F.col("sort_order").eqNullSafe(WORKLOAD_ORDER).alias("workload_order")

@@ -19,7 +19,7 @@ from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.fleet.answers import SIGNATURES
 from maintlens.functions.basics import ColumnOrName, first_that_applies, or_zero
 from maintlens.functions.timing import in_last
-from maintlens.log.parsed import ParsedLog
+from maintlens.log.parsed import ParsedLog, RawLog
 from maintlens.names import STATISTIC_NAMES
 from maintlens.operators.groups import union_all
 from maintlens.operators.joins import spread_join
@@ -137,7 +137,7 @@ def publish_diagnostic(
         )
     spark = log.sparkSession
     set_names = list(SET_IDS if expert_mode else MANAGEMENT_SETS)
-    parsed = ParsedLog.of(log.where(in_last("start_time", timedelta(days=days_back), as_of)), _UPDATE_COLUMNS)
+    parsed = RawLog(log.where(in_last("start_time", timedelta(days=days_back), as_of))).parsed(_UPDATE_COLUMNS)
     with_runs = parsed.runs.select("server", F.lit(True).alias("has_runs")).distinct()
     registered = materialize(servers.select("server").join(with_runs, "server", "left").fillna(False))
 

@@ -11,7 +11,7 @@ from maintlens.names import RUN, STATISTIC, STATISTIC_NAMES, TABLE, TABLE_NAMES,
 from maintlens.operators.groups import top_n, with_group_totals
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import PLACE, OrderedGroups, count_so_far, group_sum, row_number, scan
-from maintlens.workspace import materialize
+from maintlens.workspace import stage
 
 LOCK_TIMEOUT_ERROR = 1222
 CONTENDED_TABLES = 3
@@ -47,7 +47,7 @@ def failure_streaks(runs: DataFrame, updates: DataFrame, limits: Thresholds = DE
     The failures of one streak have the same number of other updates before them. A long streak is
     ``elevated`` unless the run already stopped because of it.
     """
-    attempts = materialize(updates.where(F.col("run_label").isNotNull()).select(*RUN, *UPDATE_ORDER, "failed"))
+    attempts = stage(updates.where(F.col("run_label").isNotNull()).select(*RUN, *UPDATE_ORDER, "failed"), "updates")
     troubled = spread_join(attempts, attempts.where("failed").select(*RUN).distinct(), RUN, "left_semi")
     streaks = (
         OrderedGroups.of(troubled, RUN, UPDATE_ORDER)

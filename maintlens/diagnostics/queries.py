@@ -22,24 +22,12 @@ from maintlens.diagnostics import (
 from maintlens.diagnostics.advisories import AdvisoryChecks
 from maintlens.diagnostics.findings import UPDATE_COLUMNS, HealthChecks
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from maintlens.log.parsed import ParsedLog
-from maintlens.log.remainders import parse_remainders
-from maintlens.log.runs import assemble_runs
-from maintlens.log.updates import parse_updates, update_outcomes
+from maintlens.log.parsed import open_log
 from maintlens.sources.store import Publication
-from maintlens.sources.tables import DEFAULT_AS_OF, read_table
+from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
 from maintlens.workspace import scratch_folder
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "command_log")
-
-
-def _runs_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    log = _log(spark, data_dir)
-    return assemble_runs(log), parse_updates(log)
-
-
 def server_diagnostic(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +39,7 @@ def server_diagnostic(
 ) -> DataFrame:
     """Publish all result sets of every server as one envelope of JSON rows, and count the rows in each."""
     output_dir = output_dir or scratch_folder(spark, "diagnostic")
-    log, servers = _log(spark, data_dir), read_table(spark, data_dir, "fleet_servers")
+    log, servers = read_tables(spark, data_dir, "command_log", "fleet_servers")
     return envelope.publish_diagnostic(log, servers, output_dir, as_of, days_back, expert_mode, limits)
 
 
@@ -63,7 +51,7 @@ def diagnostic_findings(
     limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Run the health checks on every server and publish the findings with evidence and advice."""
-    findings = HealthChecks(ParsedLog.of(_log(spark, data_dir), UPDATE_COLUMNS), as_of, limits).findings()
+    findings = HealthChecks(open_log(spark, data_dir).parsed(UPDATE_COLUMNS), as_of, limits).findings()
     publication = Publication(spark, output_dir or scratch_folder(spark, "findings"))
     return publication.publish({"findings": findings.sortWithinPartitions("server", "severity_rank")})["findings"]
 
@@ -72,14 +60,14 @@ def advisory_findings(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Run the advisory checks: sampling, overhead, churn, contention, trends and workload notes."""
-    return AdvisoryChecks(ParsedLog.of(_log(spark, data_dir)), as_of, limits).findings()
+    return AdvisoryChecks(open_log(spark, data_dir).parsed(), as_of, limits).findings()
 
 
 def recommended_config(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """One ready-to-run configuration per server, reconciled from its findings."""
-    checks = HealthChecks(ParsedLog.of(_log(spark, data_dir), UPDATE_COLUMNS), as_of, limits)
+    checks = HealthChecks(open_log(spark, data_dir).parsed(UPDATE_COLUMNS), as_of, limits)
     return recommended.recommended_config(checks)
 
 
@@ -96,228 +84,248 @@ def health_history_append(
     """
     stored = history.history_table(spark, output_dir or scratch_folder(spark, "health-history"))
     for days in days_ago:
-        history.capture(_log(spark, data_dir), stored, as_of - timedelta(days=days))
+        history.capture(read_table(spark, data_dir, "command_log"), stored, as_of - timedelta(days=days))
     return stored.read()
 
 
 def run_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's health score and grade, and the change from the server's run before."""
-    return history.run_score_trend(history.score_runs(*_runs_and_updates(spark, data_dir)))
+    log = open_log(spark, data_dir)
+    return history.run_score_trend(history.score_runs(log.runs, log.updates))
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Grade every server A to F for completion, reliability, speed, workload focus and overall."""
-    return dashboard.executive_dashboard(health.measure_runs(*_runs_and_updates(spark, data_dir)), limits)
+    log = open_log(spark, data_dir)
+    return dashboard.executive_dashboard(health.measure_runs(log.runs, log.updates), limits)
 
 
 def management_dashboard(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The grades with plain-language headlines, under each server's own overrides and weights."""
     servers = read_table(spark, data_dir, "fleet_servers")
-    return dashboard.management_dashboard(servers, health.measure_runs(*_runs_and_updates(spark, data_dir)), limits)
+    log = open_log(spark, data_dir)
+    return dashboard.management_dashboard(servers, health.measure_runs(log.runs, log.updates), limits)
 
 
 def run_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run with its duration, settings and update totals."""
-    return run_reports.run_detail(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return run_reports.run_detail(log.runs, log.updates)
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SUCCESS, WARNING or ERROR line of each finished run, for alerting."""
-    return run_reports.run_outcomes(assemble_runs(_log(spark, data_dir)))
+    return run_reports.run_outcomes(open_log(spark, data_dir).runs)
 
 
 def run_overhead(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each run's time split into update work, measured idle time and unattributed overhead."""
-    return run_reports.run_overhead(*_runs_and_updates(spark, data_dir), limits)
+    log = open_log(spark, data_dir)
+    return run_reports.run_overhead(log.runs, log.updates, limits)
 
 
 def open_run_progress(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Progress, current statistic and estimated remaining time of the runs in progress."""
-    return run_reports.open_run_progress(*_runs_and_updates(spark, data_dir), as_of)
+    log = open_log(spark, data_dir)
+    return run_reports.open_run_progress(log.runs, log.updates, as_of)
 
 
 def open_updates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Updates without an end time: those running now, and those their run abandoned."""
-    return run_reports.open_updates(*_runs_and_updates(spark, data_dir), as_of)
+    log = open_log(spark, data_dir)
+    return run_reports.open_updates(log.runs, log.updates, as_of)
 
 
 def worker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of overlapping parallel runs that drained one queue."""
-    return concurrency.worker_groups(assemble_runs(_log(spark, data_dir)))
+    return concurrency.worker_groups(open_log(spark, data_dir).runs)
 
 
 def run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's completion percentage, with parallel workers judged by their group."""
-    return concurrency.run_completion(assemble_runs(_log(spark, data_dir)))
+    return concurrency.run_completion(open_log(spark, data_dir).runs)
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of runs that were active on one server at the same time."""
-    return concurrency.overlapping_runs(assemble_runs(_log(spark, data_dir)))
+    return concurrency.overlapping_runs(open_log(spark, data_dir).runs)
 
 
 def run_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's runs, kills, completion and workload coverage."""
-    return health.run_health_summary(health.measure_runs(*_runs_and_updates(spark, data_dir)))
+    log = open_log(spark, data_dir)
+    return health.run_health_summary(health.measure_runs(log.runs, log.updates))
 
 
 def weekly_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's runs, kills, work done and backlog, week over week."""
-    return health.weekly_health_trend(assemble_runs(_log(spark, data_dir)))
+    return health.weekly_health_trend(open_log(spark, data_dir).runs)
 
 
 def stop_reason_shares(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Why each server's runs stop, and whether that is a problem."""
-    return health.stop_reason_shares(assemble_runs(_log(spark, data_dir)), limits)
+    return health.stop_reason_shares(open_log(spark, data_dir).runs, limits)
 
 
 def recurring_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning codes that recur across a server's runs."""
-    return health.recurring_warnings(assemble_runs(_log(spark, data_dir)))
+    return health.recurring_warnings(open_log(spark, data_dir).runs)
 
 
 def degrading_throughput(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Each server's seconds per statistic against the immediately preceding window."""
-    return health.degrading_throughput(assemble_runs(_log(spark, data_dir)), as_of, limits)
+    return health.degrading_throughput(open_log(spark, data_dir).runs, as_of, limits)
 
 
 def silent_noop_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that reported normal completion while doing nothing."""
-    return health.silent_noop_runs(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return health.silent_noop_runs(log.runs, log.updates)
 
 
 def stale_backlog(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Whether each server leaves qualifying statistics unprocessed run after run."""
-    return health.stale_backlog(assemble_runs(_log(spark, data_dir)), limits)
+    return health.stale_backlog(open_log(spark, data_dir).runs, limits)
 
 
 def perpetually_skipped(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Statistics left in the queue by every one of a server's latest runs."""
-    log = _log(spark, data_dir)
-    return health.perpetually_skipped(assemble_runs(log), parse_remainders(log), limits)
+    log = open_log(spark, data_dir)
+    return health.perpetually_skipped(log.runs, log.remainders, limits)
 
 
 def top_tables(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The tables that consume the most maintenance time on each server."""
-    return costs.top_tables(parse_updates(_log(spark, data_dir)), limits)
+    return costs.top_tables(open_log(spark, data_dir).updates, limits)
 
 
 def long_running_statistics(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The statistics whose updates take longest on average, beyond the long-running threshold."""
-    return costs.long_running_statistics(parse_updates(_log(spark, data_dir)), limits)
+    return costs.long_running_statistics(open_log(spark, data_dir).updates, limits)
 
 
 def heap_time_share(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """How much of each server's maintenance time goes to heaps."""
-    return costs.heap_time_share(parse_updates(_log(spark, data_dir)), limits)
+    return costs.heap_time_share(open_log(spark, data_dir).updates, limits)
 
 
 def sample_rate_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics whose sample rate has fallen across their updates."""
-    return costs.sample_rate_degradation(parse_updates(_log(spark, data_dir)))
+    return costs.sample_rate_degradation(open_log(spark, data_dir).updates)
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate update-duration percentiles per server and for the fleet."""
-    return costs.duration_percentiles(update_outcomes(_log(spark, data_dir)))
+    return costs.duration_percentiles(open_log(spark, data_dir).outcomes)
 
 
 def maintained_statistics_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different statistics and tables are refreshed per day, per week and in all."""
-    return costs.maintained_statistics_estimate(update_outcomes(_log(spark, data_dir)))
+    return costs.maintained_statistics_estimate(open_log(spark, data_dir).outcomes)
 
 
 def failing_statistics(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The statistics that fail most often on each server, with their last error."""
-    return failures.failing_statistics(update_outcomes(_log(spark, data_dir)), limits)
+    return failures.failing_statistics(open_log(spark, data_dir).outcomes, limits)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The longest streak of consecutive failed updates in each run."""
-    return failures.failure_streaks(*_runs_and_updates(spark, data_dir), limits)
+    log = open_log(spark, data_dir)
+    return failures.failure_streaks(log.runs, log.updates, limits)
 
 
 def lock_timeout_contention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables on which updates most often run into the configured lock timeout."""
-    return failures.lock_timeout_contention(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return failures.lock_timeout_contention(log.runs, log.updates)
 
 
 def failure_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a server's failures cluster on one error, hour of the day or table."""
-    return failures.failure_clustering(update_outcomes(_log(spark, data_dir)))
+    return failures.failure_clustering(open_log(spark, data_dir).outcomes)
 
 
 def efficacy_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week over week, whether high-CPU statistics are reached early and how coverage drifts."""
-    return efficacy.efficacy_weekly_trend(efficacy.with_high_cpu_updates(*_runs_and_updates(spark, data_dir)))
+    log = open_log(spark, data_dir)
+    return efficacy.efficacy_weekly_trend(efficacy.with_high_cpu_updates(log.runs, log.updates))
 
 
 def efficacy_run_detail(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Per recent run, how soon its highest-workload statistics were refreshed."""
-    runs = efficacy.with_high_cpu_updates(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    runs = efficacy.with_high_cpu_updates(log.runs, log.updates)
     return efficacy.run_efficacy(runs, as_of, limits).drop("start_time", "recency")
 
 
 def high_cpu_positions(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Where the top-workload statistics stood in each server's most recent run."""
-    return efficacy.high_cpu_positions(*_runs_and_updates(spark, data_dir), limits)
+    log = open_log(spark, data_dir)
+    return efficacy.high_cpu_positions(log.runs, log.updates, limits)
 
 
 def priority_inflection(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each server switched to workload ordering, and its results before and after."""
-    return efficacy.priority_inflection(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return efficacy.priority_inflection(log.runs, log.updates)
 
 
 def workload_priority_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether workload ordering has any effect where it is switched on."""
-    return efficacy.workload_priority_effect(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return efficacy.workload_priority_effect(log.runs, log.updates)
 
 
 def mop_up_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mop-up pass adds to each run."""
-    return efficacy.mop_up_effectiveness(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return efficacy.mop_up_effectiveness(log.runs, log.updates)
 
 
 def cpu_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statistic's query CPU, memory grant and spills at its first and its latest update."""
-    return query_impact.cpu_correlation(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return query_impact.cpu_correlation(log.runs, log.updates)
 
 
 def cpu_trend_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every registered server, whether queries got cheaper, or why that can't be told."""
     servers = read_table(spark, data_dir, "fleet_servers")
-    return query_impact.cpu_trend_status(servers, *_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return query_impact.cpu_trend_status(servers, log.runs, log.updates)
 
 
 def workload_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each server's query CPU is concentrated on few statistics."""
-    return query_impact.workload_concentration(parse_updates(_log(spark, data_dir)))
+    return query_impact.workload_concentration(open_log(spark, data_dir).updates)
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which versions of the maintenance tool each server ran, and when."""
-    return configuration.version_history(assemble_runs(_log(spark, data_dir)))
+    return configuration.version_history(open_log(spark, data_dir).runs)
 
 
 def parameter_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How parameters changed from run to run on each server."""
-    return configuration.parameter_change_history(assemble_runs(_log(spark, data_dir)))
+    return configuration.parameter_change_history(open_log(spark, data_dir).runs)
 
 
 def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each server never used."""
-    return configuration.unused_features(assemble_runs(_log(spark, data_dir)))
+    return configuration.unused_features(open_log(spark, data_dir).runs)
 
 
 def suboptimal_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poor parameter choices per server, with how often they were made and what to do instead."""
-    return configuration.suboptimal_parameters(assemble_runs(_log(spark, data_dir)))
+    return configuration.suboptimal_parameters(open_log(spark, data_dir).runs)
 
 
 def critical_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether critical-table patterns match anything, and how early their statistics are processed."""
-    return configuration.critical_table_coverage(*_runs_and_updates(spark, data_dir))
+    log = open_log(spark, data_dir)
+    return configuration.critical_table_coverage(log.runs, log.updates)

@@ -8,7 +8,7 @@ from maintlens.log.updates import UPDATE_ORDER, update_order
 from maintlens.names import RUN, STATISTIC, STATISTIC_NAMES
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import group_size, group_sum, row_number, scan, sum_before
-from maintlens.workspace import materialize
+from maintlens.workspace import stage
 
 # Baselines below which a relative change is noise.
 CPU_FLOOR_MS = 100
@@ -76,7 +76,7 @@ def cpu_trend_status(servers: DataFrame, runs: DataFrame, updates: DataFrame) ->
 
     A majority of statistics moving one way decides, even if the median change is small.
     """
-    observations = materialize(_observations(runs, updates))
+    observations = stage(_observations(runs, updates), "updates")
     cpu_runs = observations.groupBy("server").agg(F.count_distinct("run_label").alias("cpu_runs"))
     changes = _correlate(observations).where(F.col("cpu_change_pct").isNotNull())
     ranked = scan(

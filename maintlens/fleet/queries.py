@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from maintlens.diagnostics.findings import UPDATE_COLUMNS
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.fleet import answers, csv_export, issues, json_report, own_diagnostic, scoreboard, status
-from maintlens.log.parsed import ParsedLog
+from maintlens.log.parsed import open_log
 from maintlens.sources.store import Publication
-from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
+from maintlens.sources.tables import DEFAULT_AS_OF, read_table
 from maintlens.workspace import materialize, scratch_folder
 
 
@@ -55,8 +55,8 @@ def diagnostic_sweep(
 
     The published edition is itself a data folder, on which the other fleet reports and exports run.
     """
-    log, servers = read_tables(spark, data_dir, "command_log", "fleet_servers")
-    calls = own_diagnostic.as_sweep(ParsedLog.of(log, UPDATE_COLUMNS), servers, sweep_id, as_of, limits)
+    log = open_log(spark, data_dir).parsed(UPDATE_COLUMNS)
+    calls = own_diagnostic.as_sweep(log, read_table(spark, data_dir, "fleet_servers"), sweep_id, as_of, limits)
     stored = Publication(spark, output_dir or scratch_folder(spark, "sweep")).publish({"sweep_calls.parquet": calls})
     return scoreboard.scoreboard(answers.answers(stored["sweep_calls.parquet"]))
 

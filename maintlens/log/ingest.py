@@ -10,10 +10,13 @@ from maintlens.functions.timing import in_last
 from maintlens.functions.xml import is_well_formed, with_fields
 from maintlens.log.kinds import DENIED, END, REMAINING, START, UPDATE, RowKind
 from maintlens.log.remainders import parse_remainders
+from maintlens.log.runs import END_FIELDS, PARAMETERS, runs_from_markers, typed_parameters
 from maintlens.log.updates import is_skip_marker, update_outcomes, with_context
+from maintlens.names import RUN
 from maintlens.operators.groups import union_all
 from maintlens.sources.store import Publication, write_tables
 from maintlens.sources.tables import conform
+from maintlens.workspace import stage
 
 TYPED_TABLES = {
     "updates": UPDATE,
@@ -46,8 +49,10 @@ def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int =
         }
     )
     wanted = log.where(in_last("start_time", timedelta(days=days_back), as_of) & passed_over.isNull())
-    tables = {name: _typed_rows(wanted, kind) for name, kind in TYPED_TABLES.items()}
-    tables[QUARANTINE] = _rejected_rows(wanted)
+    # Sound updates are the bulk of the log. Setting the rest aside once spares five more scans of it.
+    rest = stage(wanted.where(~UPDATE.matches() | _is_broken()), "markers")
+    tables = {name: _typed_rows(wanted if kind is UPDATE else rest, kind) for name, kind in TYPED_TABLES.items()}
+    tables[QUARANTINE] = _rejected_rows(rest)
     unwritten = log.withColumn("disposition", passed_over).where(F.col("disposition").isNotNull())
 
     with Publication(spark, output_dir).new_edition() as folder:
@@ -60,19 +65,31 @@ def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int =
         return write_tables(spark, folder, {LOAD_REPORT: report})[LOAD_REPORT]
 
 
+def loaded_runs(loaded: Publication) -> DataFrame:
+    """The runs of a published load, assembled without parsing any XML."""
+    texts = [f"parameters[{index}] AS {name}" for index, name in enumerate(PARAMETERS)]
+    starts = loaded.read("run_starts").selectExpr(*RUN, "log_id AS start_log_id", "start_time", "version", *texts)
+    ends = loaded.read("run_ends").selectExpr(*RUN, "log_id AS end_log_id", "end_time", *END_FIELDS)
+    return runs_from_markers(union_all([starts, ends]))
+
+
 def _is_broken() -> Column:
     return F.col("extended_info").isNotNull() & ~is_well_formed("extended_info")
 
 
 def _typed_rows(wanted: DataFrame, kind: RowKind) -> DataFrame:
     rows = wanted.where(kind.matches())
+    logged = ["log_id", "server", "start_time", "end_time"]
     is_labelled = F.col("run_label").isNotNull()
+    is_sound = F.col("has_fields") | ~_is_broken()
+    if kind is UPDATE:
+        return with_context(update_outcomes(rows)).where(is_sound).drop("command_type", "extended_info", "has_fields")
     if kind is REMAINING:
         return parse_remainders(rows).where(is_labelled)
-    accepted = is_labelled if kind in _LABELLED_KINDS else F.col("has_fields") | ~_is_broken()
-    if kind is UPDATE:
-        return with_context(update_outcomes(rows)).where(accepted).drop("command_type", "extended_info", "has_fields")
-    return kind.parse(rows).where(accepted).select("log_id", "server", "start_time", "end_time", *kind.fields)
+    if kind is START:
+        texts = with_fields(rows, "extended_info", kind.root, kind.fields)
+        return texts.where(is_labelled).select(*logged, *kind.fields).withColumns(typed_parameters())
+    return kind.parse(rows).where(is_labelled if kind is END else is_sound).select(*logged, *kind.fields)
 
 
 def _rejected_rows(wanted: DataFrame) -> DataFrame:

@@ -1,31 +1,70 @@
-"""The three views of a command log that the diagnostics work from."""
+"""The views of a command log that reports work from, over the raw log or over typed tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from maintlens.log import ingest
 from maintlens.log.remainders import parse_remainders
 from maintlens.log.runs import assemble_runs
-from maintlens.log.updates import parse_updates
+from maintlens.log.updates import parse_updates, update_outcomes
+from maintlens.sources.store import Publication
+from maintlens.sources.tables import read_table
 from maintlens.workspace import concurrently, stage
 
 
 @dataclass(frozen=True)
 class ParsedLog:
-    """Runs, updates and leftover queues, for jobs that read them many times."""
+    """Runs, updates and leftover queues that are cheap to read many times."""
 
     runs: DataFrame
     updates: DataFrame
     remainders: DataFrame
 
-    @classmethod
-    def of(cls, log: DataFrame, update_columns: list[str] | None = None) -> "ParsedLog":
-        """Parse the XML once, into narrow scratch tables. Naming the update columns saves parsing the rest."""
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.updates
+
+    def parsed(self, update_columns: list[str] | None = None) -> "ParsedLog":
+        return self
+
+
+@dataclass
+class RawLog:
+    """The same views straight over log rows. Each parses only the XML fields that its reader uses."""
+
+    rows: DataFrame
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return assemble_runs(self.rows)
+
+    @cached_property
+    def updates(self) -> DataFrame:
+        return parse_updates(self.rows)
+
+    @cached_property
+    def remainders(self) -> DataFrame:
+        return parse_remainders(self.rows)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """The updates without their XML fields."""
+        return update_outcomes(self.rows)
+
+    def parsed(self, update_columns: list[str] | None = None) -> ParsedLog:
+        """Parse once, into scratch tables. Naming the update columns needed saves parsing the rest."""
         runs, updates = concurrently(
-            log.sparkSession,
-            [
-                lambda: stage(assemble_runs(log), "runs"),
-                lambda: stage(parse_updates(log).select(update_columns or "*"), "updates"),
-            ],
+            self.rows.sparkSession,
+            [lambda: stage(self.runs, "runs"), lambda: stage(self.updates.select(update_columns or "*"), "updates")],
         )
-        return cls(runs, updates, parse_remainders(log))
+        return ParsedLog(runs, updates, self.remainders)
+
+
+def open_log(spark: SparkSession, data_dir: str) -> RawLog | ParsedLog:
+    """The raw log of a data folder or, if the load job has published to that folder, its typed tables."""
+    loaded = Publication(spark, data_dir)
+    if not loaded.version():
+        return RawLog(read_table(spark, data_dir, "command_log"))
+    return ParsedLog(ingest.loaded_runs(loaded), loaded.read("updates"), loaded.read("remainders"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from maintlens.log import ingest, orphans, remainders, runs, updates
+from maintlens.log.parsed import open_log
 from maintlens.sources.store import AppendTable
 from maintlens.sources.tables import DEFAULT_AS_OF, declared_schema, read_checked, read_table, table_path
 from maintlens.workspace import scratch_folder
@@ -49,10 +50,10 @@ def denied_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table of statistics updates."""
-    log = read_table(spark, data_dir, "command_log")
-    return updates.update_facts(runs.assemble_runs(log), updates.parse_updates(log))
+    log = open_log(spark, data_dir)
+    return updates.update_facts(log.runs, log.updates)
 
 
 def remaining_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that each run left unprocessed, with their depth in its queue."""
-    return remainders.queued_statistics(remainders.parse_remainders(read_table(spark, data_dir, "command_log")))
+    return remainders.queued_statistics(open_log(spark, data_dir).remainders)

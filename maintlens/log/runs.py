@@ -80,6 +80,12 @@ def is_killed() -> Column:
     return F.expr("end_log_id IS NULL OR stop_reason <=> 'KILLED'")
 
 
+def typed_parameters() -> dict[str, Column]:
+    """A START's numeric parameters as integers, beside ``parameters``, which keeps all of them as text."""
+    integers = {name: F.expr(f"try_cast({name} AS bigint)") for name in START.integers}
+    return {**integers, "parameters": F.expr(f"array({', '.join(PARAMETERS)})")}
+
+
 def assemble_runs(log: DataFrame) -> DataFrame:
     """One row per run, with the typed fields of both markers and these columns:
 
@@ -89,14 +95,14 @@ def assemble_runs(log: DataFrame) -> DataFrame:
     * ``is_parallel``: one of several workers that share a queue
     * ``is_gradable``: not a by-design stop on a secondary replica, where there is nothing to maintain
     """
-    settled = settle_markers(markers(log)).where("start_log_id IS NOT NULL")
+    return runs_from_markers(markers(log))
+
+
+def runs_from_markers(partial_runs: DataFrame) -> DataFrame:
+    """What ``assemble_runs`` gives, from markers that are parsed already."""
+    settled = settle_markers(partial_runs).where("start_log_id IS NOT NULL")
     typed = settled.withColumns(
-        {
-            **{name: F.expr(f"try_cast({name} AS bigint)") for name in START.integers},
-            "parameters": F.expr(f"array({', '.join(PARAMETERS)})"),
-            "duration_ms": duration_ms("start_time", "end_time"),
-            "is_killed": is_killed(),
-        }
+        {**typed_parameters(), "duration_ms": duration_ms("start_time", "end_time"), "is_killed": is_killed()}
     )
     return typed.selectExpr(
         "*",

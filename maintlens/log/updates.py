@@ -11,7 +11,7 @@ from maintlens.functions.versions import LOGS_IDLE_TIME_AND_PASS, at_least
 from maintlens.log.kinds import UPDATE
 from maintlens.names import RUN, STATISTIC, fold_names
 from maintlens.operators.joins import spread_join
-from maintlens.workspace import materialize
+from maintlens.workspace import stage
 
 # Beginnings of the messages that mark a statistic as passed over, not as attempted.
 SKIP_PREFIXES = ("SKIPPED:", "TOCTOU_SKIP")
@@ -110,7 +110,7 @@ def update_facts(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """The typed fact table: identity, outcome, position quartile and pass of every update."""
     status = first_that_applies({"FAILED": F.col("failed"), "SUCCEEDED": F.col("succeeded")}, "OPEN")
     shown = ["log_id", *STATISTIC, "start_time", "run_label", "position", "duration_ms"]
-    facts = materialize(updates.select(*shown, status.alias("status"), "from_mop_up", "qualify_reason"))
+    facts = stage(updates.select(*shown, status.alias("status"), "from_mop_up", "qualify_reason"), "updates")
     extents = facts.groupBy(*RUN).agg(F.max("position").alias("last_position"))
     per_run = runs.select(*RUN, logs_pass().alias("logs_pass")).join(extents, RUN)
     return spread_join(facts, per_run, RUN, "left").select(

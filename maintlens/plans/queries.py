@@ -12,7 +12,7 @@ from maintlens.plans.duration_model import SIZE_COLUMNS, DurationModel, training
 from maintlens.plans.planner import Planner
 from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
 from maintlens.workload.scores import DEFAULT_SELECTION, PlanSelection
-from maintlens.workspace import materialize, scratch_folder
+from maintlens.workspace import materialize, scratch_folder, stage
 
 
 def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +142,8 @@ def duration_model(
     """Learn update durations from table size and sample rate, and predict those of the held-out last days."""
     examples = training_examples(parse_updates(read_table(spark, data_dir, "command_log")))
     is_held_out = F.col("start_time") >= instant(as_of - timedelta(days=held_out_days))
-    examples = materialize(
-        examples.select("log_id", "server", "duration_ms", *SIZE_COLUMNS, is_held_out.alias("is_held_out"))
+    examples = stage(
+        examples.select("log_id", "server", "duration_ms", *SIZE_COLUMNS, is_held_out.alias("is_held_out")), "examples"
     )
     predictions = DurationModel.fit(examples.where("NOT is_held_out")).predict(examples.where("is_held_out"))
     return predictions.select("log_id", "server", F.col("duration_ms").alias("actual_ms"), "predicted_ms")

@@ -13,7 +13,7 @@ from maintlens.diagnostics.findings import HealthChecks
 from maintlens.diagnostics.recommended import recommended_config
 from maintlens.diagnostics.scores import WEIGHTS, category_scores, letter_grade
 from maintlens.diagnostics.thresholds import Thresholds
-from maintlens.log.parsed import ParsedLog
+from maintlens.log.parsed import RawLog
 from maintlens.sources.store import Publication
 from tests.builders import NOW, at, deliver, frame, run, server, start, update
 from tests.support import by_key, run_sql, values
@@ -61,7 +61,7 @@ ADVISORY_HITS = {
 
 
 def checks_of(spark, rows, limits=Thresholds()):
-    return HealthChecks(ParsedLog.of(frame(spark, "command_log", rows)), NOW, limits)
+    return HealthChecks(RawLog(frame(spark, "command_log", rows)).parsed(), NOW, limits)
 
 
 def test_scores_never_fall_as_their_measure_improves(spark):
@@ -87,7 +87,7 @@ def test_the_overall_score_is_the_weighted_mean_rounded_half_up(spark, sample_di
 
 
 def test_the_management_dashboard_shows_overrides_and_a_capped_budget(spark):
-    log = ParsedLog.of(
+    log = RawLog(
         frame(spark, "command_log", run("a", at(0), at(1), StopReason="TIME_LIMIT", StatsFound=10, StatsProcessed=2))
     )
     servers = frame(

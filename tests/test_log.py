@@ -2,6 +2,7 @@ from datetime import timedelta
 
 import pytest
 
+from maintlens.diagnostics import queries as diagnostics
 from maintlens.log import ingest, orphans, queries
 from maintlens.log.remainders import parse_remainders, queued_statistics
 from maintlens.log.runs import assemble_runs, denied_runs, run_history
@@ -9,7 +10,7 @@ from maintlens.log.updates import parse_updates, update_facts
 from maintlens.sources.store import AppendTable, Publication
 from maintlens.sources.tables import SchemaError, declared_schema
 from tests.builders import NOW, at, document, end, frame, log_row, run, start, update
-from tests.support import by_key, values
+from tests.support import assert_same_rows, by_key, physical_plan, values
 
 # Made up for the tests: a document that was cut off while being written.
 CUT_OFF = "<Parameters><RunLabel>a</RunLabel><Vers"
@@ -137,6 +138,13 @@ def test_the_load_accounts_for_every_row_and_can_be_repeated(spark, tmp_path):
     ]
 
 
+def test_reports_on_the_typed_tables_match_those_on_the_raw_log(spark, sample_dir, tmp_path):
+    queries.command_log_ingest(spark, sample_dir, str(tmp_path), days_back=365)
+    for report in (diagnostics.run_detail, diagnostics.parameter_change_history, diagnostics.perpetually_skipped):
+        assert_same_rows(report(spark, str(tmp_path)), report(spark, sample_dir).toArrow())
+    assert "from_xml" not in physical_plan(diagnostics.run_overhead(spark, str(tmp_path)))
+
+
 def test_the_load_refuses_a_log_with_another_schema(spark, tmp_path):
     log_of(spark, [start("a", at(0))]).drop("end_time").write.parquet(f"{tmp_path}/command_log.parquet")
     with pytest.raises(SchemaError, match="end_time is missing"):
