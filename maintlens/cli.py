@@ -22,7 +22,7 @@ _HELP = {
     "data_dir": "folder that holds the input tables",
     "output_dir": "folder that the job writes to, and resumes from",
     "as_of": "the moment to report on, in ISO form, or 'now'",
-    "every": "keep running, with a batch at this interval, such as '1 minute'",
+    "every": "keep running, with a batch at this interval, such as '15 minutes'",
     "seed": "secret that makes tokens stable and unguessable",
 }
 

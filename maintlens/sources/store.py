@@ -192,13 +192,12 @@ class KeyedTable(_ParquetTable):
         base, changes = self._scan(commits[:1]), self._scan(commits[1:])
         if len(commits) <= 1:
             return base.drop("commit")
-        return base.join(changes, self.keys, "left_anti").unionByName(self._newest(changes)).select(
-            *self.schema.names
-        )
+        unchanged = base.join(changes, self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(changes)).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows with the keys that occur in ``wanted``."""
-        versions = self._scan(self.commits()).join(wanted, self.keys, "left_semi")
+        versions = self._scan(self.commits()).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
         return self._newest(versions).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, source_version: int = 0) -> None:

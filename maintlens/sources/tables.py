@@ -13,6 +13,9 @@ DEFAULT_AS_OF = datetime(2025, 4, 1)
 
 BATCH_BYTES = 256 * 1024**3
 
+# By default a file stream silently skips files that are a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -60,6 +63,6 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a table as files are added to it. A backlog is taken ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
     # The file source takes a lone file only through a glob, so the name is put in braces.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))

@@ -2,8 +2,8 @@
 
 Rows arrive hours or weeks late and none may be dropped, which rules out watermarks; and state that is
 never evicted would grow without bound in executor state stores. So each job keeps its state in its stored
-tables, and a batch reads back only the keys or days that it touches. Applying a batch twice, or batches
-in another order, gives the same tables, so a job can be stopped at any point and resumed.
+tables, and a batch writes only the rows that it changes. Applying a batch twice, or batches in another
+order, gives the same tables, so a job can be stopped at any point and resumed.
 """
 
 from abc import ABC, abstractmethod
@@ -31,7 +31,7 @@ class StreamJob(ABC):
         """The current result, from the stored tables."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``"1 minute"``, or else until it has no more input."""
+        """Follow the stream at an interval such as ``"15 minutes"``, or else until it has no more input."""
         writer = self.prepare(stream).writeStream.foreachBatch(lambda batch, _: self.apply(batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output_dir}/progress").start()

@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder.
 
 Each takes whatever files have arrived since it last ran with the same ``output_dir`` and then returns its
-stored result. With ``every``, such as ``"1 minute"``, it keeps following the table until it is stopped.
+stored result. With ``every``, such as ``"15 minutes"``, it keeps following the table until it is stopped.
 """
 
 from datetime import datetime, timedelta

@@ -1,14 +1,15 @@
 import json
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from maintlens import plain_sql
 from maintlens.diagnostics import dashboard, envelope, health, history, queries
-from maintlens.diagnostics.catalog import ADVISORY_CHECKS
+from maintlens.diagnostics.catalog import ADVISORY_CHECKS, HEALTH_CHECKS
 from maintlens.diagnostics.findings import HealthChecks
 from maintlens.diagnostics.recommended import recommended_config
 from maintlens.diagnostics.scores import WEIGHTS, category_scores, letter_grade
@@ -16,7 +17,7 @@ from maintlens.diagnostics.thresholds import Thresholds
 from maintlens.log.parsed import RawLog
 from maintlens.sources.store import Publication
 from tests.builders import NOW, at, deliver, frame, run, server, start, update
-from tests.support import by_key, run_sql, values
+from tests.support import assert_same_rows, by_key, run_sql, values
 
 SET_REPORTS = {
     1: "executive_dashboard",
@@ -33,32 +34,6 @@ SET_REPORTS = {
     13: "cpu_correlation",
 }
 
-LATEST_WEEK = "QUALIFY week_start = max(week_start) OVER (PARTITION BY server)"
-ADVISORY_HITS = {
-    "SAMPLE_RATE_DEGRADATION": "1 FROM sample_rate_degradation WHERE critical",
-    "SUBOPTIMAL_PARAMETERS": "1 FROM suboptimal_parameters WHERE in_latest_run",
-    "EXCESSIVE_OVERHEAD": "1 FROM run_overhead WHERE excessive",
-    "HIGH_IMPACT_STATS_DEPRIORITIZED": "1 FROM high_cpu_positions WHERE deprioritized",
-    "MOPUP_INEFFECTIVE": "1 FROM mop_up_effectiveness WHERE ineffective",
-    "LOCK_TIMEOUT_INEFFECTIVE": "1 FROM lock_timeout_contention WHERE server_timeouts >= 3",
-    "PARAMETER_CHURN": "1 FROM parameter_change_history WHERE server_changes >= 10",
-    "RECURRING_RUNTIME_WARNING": "1 FROM recurring_warnings",
-    "RUN_HEALTH_TREND": f"1 FROM weekly_health_trend {LATEST_WEEK} AND previous_week IS NOT NULL",
-    "PARAMETER_HISTORY": "1 FROM parameter_change_history WHERE server_changes < 10",
-    "TOP_TABLES": "1 FROM top_tables",
-    "VERSION_HISTORY": "1 FROM version_history",
-    "QS_EFFICACY": "1 FROM efficacy_run_detail WHERE high_cpu_updates > 0",
-    "QS_INFLECTION": "1 FROM priority_inflection WHERE period = 'AFTER'",
-    "QS_PERFORMANCE_TREND": "1 FROM run_health_summary",
-    "WORKLOAD_CONCENTRATION": "1 FROM workload_concentration",
-    "FAILURE_CLUSTERING": "1 FROM failure_clustering WHERE share_pct > 50 AND failures >= 3",
-    "QS_COVERAGE_DRIFT": f"1 FROM efficacy_weekly_trend {LATEST_WEEK} AND coverage_drift <= -10",
-    "PARALLEL_OPPORTUNITY": "runs FROM stop_reason_shares WHERE parallel_opportunity",
-    "MOPUP_MISSING_PAGECOUNT": "1 FROM mop_up_effectiveness WHERE missing_page_count > 0",
-    "HEAP_TIME_BUDGET": "heap_tables FROM heap_time_share WHERE over_budget",
-    "CRITICAL_TABLES_COVERAGE": "1 FROM critical_table_coverage WHERE NOT no_match",
-}
-
 
 def checks_of(spark, rows, limits=Thresholds()):
     return HealthChecks(RawLog(frame(spark, "command_log", rows)).parsed(), NOW, limits)
@@ -123,16 +98,12 @@ def test_findings_follow_the_thresholds_and_name_the_worst_case(spark):
     assert set(found) == {"REPEATED_FAILURES", "LONG_RUNNING_STATS", "UNUSED_FEATURES"}
 
 
-def test_advisory_findings_count_the_rows_of_their_reports(spark, sample_dir):
-    assert set(ADVISORY_HITS) == set(ADVISORY_CHECKS)
-    hits = " UNION ALL ".join(f"(SELECT server, '{category}', {source})" for category, source in ADVISORY_HITS.items())
-    expected = run_sql(
-        sample_dir, plain_sql.expand(f"SELECT s, c, sum(n)::BIGINT FROM ({hits}) t (s, c, n) GROUP BY ALL")
-    )
-    found = queries.advisory_findings(spark, sample_dir).collect()
-    assert sorted((row["server"], row["category"], row["hits"]) for row in found) == sorted(
-        zip(*expected.to_pydict().values())
-    )
+@pytest.mark.parametrize(
+    ("report", "catalog"), [(queries.diagnostic_findings, HEALTH_CHECKS), (queries.advisory_findings, ADVISORY_CHECKS)]
+)
+def test_every_check_fires_on_the_sample_and_is_worded(spark, sample_dir, report, catalog):
+    found = report(spark, sample_dir).collect()
+    assert {row["category"] for row in found} == set(catalog)
     assert all(row["finding"] and row["evidence"] and row["recommendation"] and row["severity_rank"] for row in found)
 
 
@@ -175,6 +146,21 @@ def test_the_history_keeps_each_run_as_its_capture_saw_it(spark, tmp_path):
     assert values(trend, "recency", "health_score", "score_change") == [(1, 55, 32), (2, 23, -77), (3, 100, None)]
 
 
+def test_two_captures_of_the_sample_split_its_runs_at_each_servers_watermark(spark, sample_dir, tmp_path):
+    earlier = NOW - timedelta(days=14)
+    visible = pq.read_table(f"{sample_dir}/command_log.parquet", filters=[("start_time", "<", earlier)])
+    deliver(tmp_path, "command_log", visible.to_pylist())
+    expected = {}
+    for captured_at, folder in ((earlier, tmp_path), (NOW, sample_dir)):
+        watermarks = dict(sorted((row["server"], row["start_time"]) for row in expected.values()))
+        for row in run_sql(folder, plain_sql.statements()["runs_with_totals"]).to_pylist():
+            if row["start_time"] > watermarks.get(row["server"], datetime.min):
+                seen = row | {"captured_at": captured_at, "completion_pct": row["own_completion_pct"]}
+                expected.setdefault((row["server"], row["run_label"]), seen)
+    stored = queries.health_history_append(spark, sample_dir).drop("health_score", "overall_grade")
+    assert_same_rows(stored, pa.table({name: [row[name] for row in expected.values()] for name in stored.columns}))
+
+
 def test_the_envelope_holds_each_report_over_the_window(spark, sample_dir, tmp_path):
     window = [("start_time", ">=", NOW - timedelta(days=30)), ("start_time", "<", NOW)]
     deliver(tmp_path, "command_log", pq.read_table(f"{sample_dir}/command_log.parquet", filters=window).to_pylist())

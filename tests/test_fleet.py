@@ -166,6 +166,14 @@ def test_csv_files_unite_the_columns_and_keep_every_character(spark, tmp_path, c
     assert measured[5] == (11, 8, sum(map(len, awkward)))
 
 
+def test_csv_headers_survive_awkward_column_names(spark, tmp_path):
+    names = ["TotalRuns", "", " padded ", None, 'a,"b"', "two\nlines"]
+    table = {"column_names": names, "cells": [["1", "nul\0byte", "x", "unnamed", "y", "z", "surplus"]]}
+    profile = csv_export.publish_csv(calls_of(spark, [call("a", table)]), tmp_path)
+    found = list(by_key(profile, "position", "column_name", "characters").values())
+    assert found[2:] == [("TotalRuns", 1), ("", 8), (" padded ", 1), ('a,"b"', 1), ("two\nlines", 1)]
+
+
 def test_json_documents_keep_nulls_and_paging_loses_nothing(spark, tmp_path):
     rows = [
         call("b", result_table(FINDINGS, ["Critical", "X", None]), latest_run("1", "5")),
