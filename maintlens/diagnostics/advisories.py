@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.diagnostics import configuration, costs, efficacy, failures, health, query_impact, run_reports
+from maintlens.diagnostics import configuration, costs, efficacy, failures, findings, health, query_impact, run_reports
 from maintlens.diagnostics.catalog import ADVISORY_CHECKS
 from maintlens.diagnostics.findings import STATISTIC_TEXT, TABLE_TEXT, hits, run_checks
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -15,6 +15,9 @@ from maintlens.log.parsed import ParsedLog
 from maintlens.operators.groups import first_per_group
 from maintlens.workspace import shared
 
+# The update columns that the advisory checks read.
+UPDATE_COLUMNS = [*findings.UPDATE_COLUMNS, "end_time", "succeeded", "is_heap", *query_impact.MEASURES]
+
 # A bucket holding more than this share of a server's failures is a cluster.
 CLUSTER_PCT = 50
 

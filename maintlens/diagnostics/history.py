@@ -1,6 +1,7 @@
 """The persistent health history, which outlives the log's retention."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +10,22 @@ from pyspark.sql.types import StructType
 from maintlens.diagnostics.scores import category_scores, letter_grade, overall_score
 from maintlens.functions.basics import holds
 from maintlens.functions.timing import instant
-from maintlens.log.runs import assemble_runs, own_completion_pct
+from maintlens.log.runs import RUN_ORDER, is_killed, markers, own_completion_pct, settle_markers
 from maintlens.log.updates import parse_updates, with_update_totals
 from maintlens.names import RUN
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import last_before, recency, scan
 from maintlens.sources.store import AppendTable
-from maintlens.workspace import materialize
+from maintlens.workspace import concurrently, materialize, stage
 
 HISTORY_SCHEMA = """
     server string, run_label string, captured_at timestamp_ntz, start_time timestamp_ntz, is_killed boolean,
     completion_pct double, coverage_pct double, health_score int, overall_grade string
 """
 
+_MARKER_COLUMNS = [*RUN, *RUN_ORDER, "logged_at", "end_log_id", "stop_reason", "stats_found", "stats_processed"]
+_UPDATE_COLUMNS = [*RUN, "logged_at", "failed", "scored", "duration_ms"]
+
 
 def history_table(spark: SparkSession, path: str) -> AppendTable:
     """The history stored at a path. The first capture creates it."""
@@ -46,23 +50,31 @@ def score_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def capture(log: DataFrame, history: AppendTable, captured_at: datetime) -> DataFrame:
-    """Append the runs, as logged before ``captured_at``, that the history hasn't seen; return them.
+def capture(log: DataFrame, history: AppendTable, *moments: datetime) -> None:
+    """For each moment in turn, append the runs, as logged before it, that the history hasn't seen.
 
     A run is new if it started after its server's latest stored run and its label isn't stored yet.
+    The log is parsed once for all moments.
     """
-    visible = log.where(F.col("start_time") < instant(captured_at))
-    stored = history.read()
+    dated = log.where(F.col("start_time") < instant(max(moments))).withColumn("logged_at", F.col("start_time"))
+    parts = [markers(dated, "logged_at").select(*_MARKER_COLUMNS), parse_updates(dated).select(*_UPDATE_COLUMNS)]
+    all_markers, all_updates = concurrently(log.sparkSession, [partial(stage, rows, "history") for rows in parts])
+
+    for moment in moments:
+        visible = F.col("logged_at") < instant(moment)
+        unseen = materialize(_unseen_runs(settle_markers(all_markers.where(visible)), history.read()))
+        if not unseen.isEmpty():
+            history.append(score_runs(unseen, all_updates.where(visible)).withColumn("captured_at", instant(moment)))
+
+
+def _unseen_runs(settled: DataFrame, stored: DataFrame) -> DataFrame:
+    unlisted = settled.where(F.col("start_log_id").isNotNull()).join(stored, RUN, "left_anti")
     watermarks = stored.groupBy("server").agg(F.max("start_time").alias("watermark"))
-    unseen = materialize(
-        spread_join(assemble_runs(visible).join(stored, RUN, "left_anti"), watermarks, ["server"], "left")
+    return (
+        spread_join(unlisted, watermarks, ["server"], "left")
         .where(~holds(F.col("start_time") <= F.col("watermark")))
-        .select(*RUN, "start_time", "is_killed", "stats_found", "stats_processed")
-        .withColumn("captured_at", instant(captured_at))
+        .withColumn("is_killed", is_killed())
     )
-    if unseen.isEmpty():
-        return stored.limit(0)
-    return history.append(score_runs(unseen, parse_updates(visible)))
 
 
 def run_score_trend(scored_runs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from maintlens.diagnostics import (
+    advisories,
     concurrency,
     configuration,
     costs,
@@ -19,7 +20,6 @@ from maintlens.diagnostics import (
     recommended,
     run_reports,
 )
-from maintlens.diagnostics.advisories import AdvisoryChecks
 from maintlens.diagnostics.findings import UPDATE_COLUMNS, HealthChecks
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.log.parsed import open_log
@@ -60,14 +60,16 @@ def advisory_findings(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Run the advisory checks: sampling, overhead, churn, contention, trends and workload notes."""
-    return AdvisoryChecks(open_log(spark, data_dir).parsed(), as_of, limits).findings()
+    return advisories.AdvisoryChecks(
+        open_log(spark, data_dir).parsed(advisories.UPDATE_COLUMNS), as_of, limits
+    ).findings()
 
 
 def recommended_config(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """One ready-to-run configuration per server, reconciled from its findings."""
-    checks = HealthChecks(open_log(spark, data_dir).parsed(UPDATE_COLUMNS), as_of, limits)
+    checks = HealthChecks(open_log(spark, data_dir).parsed(recommended.UPDATE_COLUMNS), as_of, limits)
     return recommended.recommended_config(checks)
 
 
@@ -83,8 +85,8 @@ def health_history_append(
     By default that is a backfill as of two weeks ago, today's capture, and a repeat that adds nothing.
     """
     stored = history.history_table(spark, output_dir or scratch_folder(spark, "health-history"))
-    for days in days_ago:
-        history.capture(read_table(spark, data_dir, "command_log"), stored, as_of - timedelta(days=days))
+    moments = [as_of - timedelta(days=days) for days in days_ago]
+    history.capture(read_table(spark, data_dir, "command_log"), stored, *moments)
     return stored.read()
 
 

@@ -9,8 +9,12 @@ from maintlens.diagnostics.findings import HealthChecks, sql_text
 from maintlens.functions.basics import holds
 from maintlens.functions.versions import QUALIFIES_RELIABLY, at_least
 from maintlens.log.runs import run_order
+from maintlens.names import RUN
 from maintlens.plans.jobs import DEFAULT_THRESHOLD
 
+# The update columns that the checks behind a recommendation read.
+UPDATE_COLUMNS = [*RUN, "start_time", "duration_ms", "scored", "from_mop_up", "qualify_reason", "page_count"]
+
 _BASELINE = [
     "run_label",
     "version",

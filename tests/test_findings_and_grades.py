@@ -132,8 +132,8 @@ def test_the_history_keeps_each_run_as_its_capture_saw_it(spark, tmp_path):
     stored = history.history_table(spark, tmp_path)
     history.capture(frame(spark, "command_log", rows), stored, at(60))
     rows += [start("arrived late", at(20)), start("arrived late", at(20)) | {"server": "s2"}]
-    history.capture(frame(spark, "command_log", rows), stored, NOW)
-    assert history.capture(frame(spark, "command_log", rows), stored, NOW).count() == 0
+    history.capture(frame(spark, "command_log", rows), stored, NOW, NOW)
+    assert stored.version() == 2
 
     shown = ["server", "run_label", "captured_at", "is_killed", "completion_pct", "coverage_pct", "overall_grade"]
     assert values(stored.read(), *shown) == [
