@@ -101,6 +101,8 @@ def management_dashboard(
         F.lit(100).alias("weight_pct"),
     )
     summaries = {name: sentence(text, measure=F.col(f"{name}.measure")) for name, text in _HEADLINES.items()}
+    scored = sentence("Statistics maintenance scores {score} out of 100.")
+    verdict = F.when(F.col("score").isNull(), "Every category is ignored.").otherwise(scored)
     notes = {
         "COMPLETION": F.when(F.col("budget_capped"), "[!] budget-capped, not workload-complete"),
         "OVERALL": F.when(F.col("overrides_active"), "[Overrides active]"),
@@ -108,7 +110,7 @@ def management_dashboard(
     headline = F.concat_ws(
         " ",
         lookup("state", {"IGNORED": "[IGNORED]", "OVERRIDE": sentence("[OVERRIDE: {grade}]")}),
-        lookup("category", {**summaries, "OVERALL": sentence("Statistics maintenance scores {score} out of 100.")}),
+        lookup("category", {**summaries, "OVERALL": verdict}),
         lookup("category", notes),
     )
     return regraded.select("*", F.inline(F.array_prepend("regraded", overall))).select(

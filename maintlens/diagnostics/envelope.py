@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from maintlens.diagnostics import configuration, costs, dashboard, efficacy, failures, findings, health, query_impact
 from maintlens.diagnostics.run_reports import run_detail
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from maintlens.fleet.answers import SIGNATURES
 from maintlens.functions.basics import ColumnOrName, first_that_applies, or_zero
 from maintlens.functions.timing import in_last
 from maintlens.log.parsed import ParsedLog, RawLog
@@ -24,10 +23,10 @@ from maintlens.names import STATISTIC_NAMES
 from maintlens.operators.groups import union_all
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import numbered
+from maintlens.result_sets import SET_IDS
 from maintlens.sources.store import Publication
 from maintlens.workspace import concurrently, materialize, shared
 
-SET_IDS = {name: set_id for set_id, name in enumerate(SIGNATURES, start=1)}
 MANAGEMENT_SETS = ("Dashboard", "Recommendations")
 
 ENVELOPE = "envelope"

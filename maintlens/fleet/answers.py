@@ -13,26 +13,7 @@ from pyspark.sql import functions as F
 from maintlens.functions.basics import ColumnOrName, column, first_that_applies
 from maintlens.functions.text import or_empty, trim_to_null
 from maintlens.operators.groups import first_per_group
-
-# The result sets in their numbered order, with the columns that identify each. The first match wins.
-SIGNATURES = {
-    "Dashboard": ("Grade", "Score", "Headline"),
-    "Recommendations": ("Finding", "Recommendation", "Severity"),
-    "RunHealth": ("TotalRuns",),
-    "RunDetail": ("RunLabel", "StopReason", "IsKilled"),
-    "TopTables": ("TotalDurationSec",),
-    "FailingStats": ("FailCount",),
-    "LongRunning": ("AvgDurationSec",),
-    "ParamHistory": ("TieredThresholds",),
-    "ObfuscationMap": ("OriginalName", "ObfuscatedName"),
-    "EfficacyTrend": ("WeekLabel", "TrendDirection"),
-    "EfficacyDetail": ("DeltaVsPrior",),
-    "HighCpuPositions": ("ProcessingPosition", "WorkloadRank"),
-    "QSCorrelation": ("CpuTrend", "CpuChangePct"),
-}
-
-# The sets that reports show. A server's own decode map never leaves with them.
-REPORTED_SETS = tuple(name for name in SIGNATURES if name != "ObfuscationMap")
+from maintlens.result_sets import REPORTED_SETS, SIGNATURES
 
 # The cells of a Recommendations row.
 FINDING_CELLS = {

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.diagnostics.scores import TITLES, grading_profiles, regrade
-from maintlens.fleet.answers import ANSWER, REPORTED_SETS, cell, findings_of, first_row_of_category, table_of
+from maintlens.fleet.answers import ANSWER, cell, findings_of, first_row_of_category, table_of
 from maintlens.functions.basics import ColumnOrName, first_that_applies, lookup
 from maintlens.functions.text import or_empty
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import last_before, numbered, recency, scan
+from maintlens.result_sets import REPORTED_SETS
 
 # Ranks a server without a score behind all that have one.
 UNSCORED = 999

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from maintlens.log.updates import parse_updates, update_outcomes
 from maintlens.plans import dry_run, qualification, sampling, scope, track_record
 from maintlens.plans.jobs import resolve_jobs
-from maintlens.workload.scores import DEFAULT_SELECTION, PlanSelection, table_scores
+from maintlens.workload.scores import DEFAULT_SELECTION, METRICS, PlanSelection, table_scores
 from maintlens.workspace import concurrently, materialize
 
 
@@ -47,16 +47,11 @@ class Planner:
     def _qualify(self, statistics: DataFrame) -> DataFrame:
         jobs = self.jobs.where("valid")
         asked_for = jobs.selectExpr("server", "query_store AS metric")
-        requests, statistics, scores = concurrently(
-            jobs.sparkSession,
-            [
-                lambda: materialize(scope.requests_of(jobs, self.stat_catalog)),
-                lambda: materialize(statistics),
-                lambda: materialize(
-                    table_scores(
-                        self.query_plans, self.plan_runtime, self.as_of, selection=self.selection, only=asked_for
-                    )
-                ),
-            ],
-        )
+        scores = table_scores(self.query_plans, self.plan_runtime, self.as_of, METRICS, self.selection, asked_for)
+        independent = [
+            lambda: materialize(scope.requests_of(jobs, self.stat_catalog)),
+            partial(materialize, statistics),
+            partial(materialize, scores),
+        ]
+        requests, statistics, scores = concurrently(jobs.sparkSession, independent)
         return qualification.qualify(scope.candidate_scope(requests, statistics), scores, self.as_of)

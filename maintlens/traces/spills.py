@@ -11,6 +11,7 @@ from maintlens.log.kinds import UPDATE
 from maintlens.names import DATABASE, STATISTIC, TABLE, TABLE_NAMES, fold_names
 from maintlens.operators.joins import interval_join, spread_join
 from maintlens.traces.capture import SPILL_EVENTS, is_statistics_statement
+from maintlens.workspace import materialize
 
 SHOWN_COMMAND = 300
 
@@ -26,11 +27,15 @@ def attribute_spills(events: DataFrame, log: DataFrame, servers: DataFrame, as_o
         .select("event_id", F.col("event_name").alias("spill_event"), "event_time", "session_id", *DATABASE)
         .distinct()
     )
-    local_spills = spread_join(spills, servers.select("server", "utc_offset_minutes"), ["server"]).withColumn(
-        "event_time_local", F.col("event_time") + F.make_dt_interval(mins=F.col("utc_offset_minutes"))
-    )
-    commands = fold_names(log.where(UPDATE.matches()))
+    local_time = F.col("event_time") + F.make_dt_interval(mins=F.col("utc_offset_minutes"))
+    offsets = servers.select("server", "utc_offset_minutes")
+    local_spills = materialize(spread_join(spills, offsets, ["server"]).withColumn("event_time_local", local_time))
+
+    # A trace covers days and the log months, so most commands need never be shuffled.
+    traced = local_spills.agg(F.min("event_time_local"), F.max("event_time_local")).first()
+    first, last = (instant(time or as_of) for time in traced)
     running_until = F.coalesce("end_time", instant(as_of))
+    commands = fold_names(log.where(UPDATE.matches() & (F.col("start_time") <= last) & (running_until >= first)))
     return interval_join(local_spills, commands, DATABASE, "event_time_local", "start_time", running_until).select(
         "event_id",
         "log_id",

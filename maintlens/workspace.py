@@ -40,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = _local_folder()
         if not in_use or urlsplit(folder).path.strip("./") not in in_use:
