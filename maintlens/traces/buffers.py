@@ -3,7 +3,7 @@
 Consecutive polls overlap and events carry no id, so an event is identified by all of its values.
 """
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,34 +44,28 @@ _VALUES = {
 _IDENTITY = ["server", "event_name", "event_time", *_VALUES]
 
 
-def _value(event: Column, name: str) -> Column:
+def _value(name: str) -> Column:
     kind, field, data_type = _VALUES[name]
-    child = F.get(event[kind], F.array_position(event[kind]["_name"], name).cast("int") - 1)
-    return trim_to_null(F.get(child[field], 0)).try_cast(data_type).alias(name)
+    text = F.expr(f"get(get({kind}, int(array_position({kind}._name, '{name}')) - 1).{field}, 0)")
+    return trim_to_null(text).try_cast(data_type).alias(name)
 
 
-def _typed_event(event: Column) -> Column:
-    return F.struct(
-        event["_name"].alias("event_name"),
-        parse_iso_time(event["_timestamp"]).alias("event_time"),
-        *[_value(event, name) for name in _VALUES],
-    )
-
-
-@cache
-def _distinct_events() -> Column:
-    return F.array_distinct(F.transform("document.event", _typed_event))
+def _shred(polls: DataFrame) -> DataFrame:
+    """One row per event element. A cut-off document gives none, not even before the cut."""
+    poll = ["buffer_id", "server", "polled_at"]
+    parsed = with_document(polls, "document", "target_data", "RingBufferTarget", _SCHEMA)
+    header = [F.col("_name").alias("event_name"), parse_iso_time("_timestamp").alias("event_time")]
+    return parsed.select(*poll, F.inline("document.event")).select(*poll, *header, *map(_value, _VALUES))
 
 
 def sightings(polls: DataFrame) -> DataFrame:
-    """One row per poll and distinct event in it. A cut-off document gives none, not even before the cut."""
-    parsed = with_document(polls, "document", "target_data", "RingBufferTarget", _SCHEMA)
-    return parsed.select("buffer_id", "server", "polled_at", F.inline(_distinct_events()))
+    """One row per poll and distinct event in it."""
+    return _shred(polls).distinct()
 
 
 def buffered_events(polls: DataFrame) -> DataFrame:
     """Each event once, however many polls saw it."""
-    return sightings(polls).select(*_IDENTITY).distinct()
+    return _shred(polls).select(*_IDENTITY).distinct()
 
 
 def _as_events(seen: DataFrame) -> DataFrame:
