@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maintlens.registry import all_queries
 from maintlens.session import build_session
 from maintlens.sharing import token_map
+from maintlens.sharing.export import LeakError
 
 # A job that is run by hand or by a scheduler must say where its output goes and which secret it uses.
 _REQUIRED = ("output_dir", "seed")
@@ -100,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments = _arguments(options)
         result = options.query(build_session(), **arguments)
-    except ValueError as refusal:
+    except (ValueError, LeakError) as refusal:
         parser.exit(2, f"maintlens: {refusal}\n")
     if options.save:
         result.write.options(header=True, escape='"').save(options.save, format=options.format)

@@ -6,9 +6,8 @@ SELECT *, CASE WHEN cpu_runs = 0 THEN 'UNAVAILABLE' WHEN tracked_stats = 0 THEN
             ELSE 'STABLE' END AS trend
 FROM (
     SELECT s.server,
-           (SELECT count(DISTINCT run_label) FROM updates u WHERE u.server = s.server AND scored AND succeeded
-               AND has_run)
-               AS cpu_runs,
+           (SELECT count(DISTINCT run_label) FROM updates u
+            WHERE u.server = s.server AND scored AND succeeded AND has_run) AS cpu_runs,
            count(cpu_change_pct) AS tracked_stats, count(*) FILTER (cpu_trend = 'IMPROVING') AS improving,
            count(*) FILTER (cpu_trend = 'DEGRADING') AS degrading, median(cpu_change_pct) AS median_change_pct
     FROM fleet_servers s LEFT JOIN cpu_correlation c ON c.server = s.server GROUP BY s.server

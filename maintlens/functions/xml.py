@@ -74,7 +74,10 @@ def with_document(rows: DataFrame, name: str, document: str, root: str, schema:
 def _as_flat(name: str, root: str, elements: tuple[str, ...]) -> Column:
     """The document if it is flat, else parsed and written again with just these children; empty if broken."""
     document = F.col(name)
-    writable = F.when(~document.rlike(_FORBIDDEN_CHARACTER), document)
+    # The parser ignores the case of names, so elements that differ from a wanted one only in case are renamed.
+    wanted = rf"(?:{'|'.join(elements)})(?=[\s/>])"
+    unambiguous = F.regexp_replace(document, f"</?(?!{wanted})(?i:{wanted})", "$0.other")
+    writable = F.when(~document.rlike(_FORBIDDEN_CHARACTER), unambiguous)
     parsed = _parse(writable, root, ", ".join(f"{element} array<string>" for element in elements))
     # The text of a broken document would be written as an attribute of the root.
     rewritten = F.regexp_extract(F.to_xml(parsed, {"rowTag": "flat"}), r"(?s)\A<flat>.*", 0)

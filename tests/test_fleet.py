@@ -199,9 +199,8 @@ def test_json_documents_keep_nulls_and_paging_loses_nothing(spark, tmp_path):
     assert document["ServerDetails"]["b"]["Recommendations"][0]["Finding"] is None
 
     assert json_report.publish_json(calls_of(spark, rows), tmp_path, servers_per_page=2).collect() == summary
-    assert sorted(
-        (page["Page"], page["Pages"], len(page["ServerDetails"])) for page in documents()
-    ) == [(1, 2, 2), (2, 2, 1)]
+    pages = [(page["Page"], page["Pages"], len(page["ServerDetails"])) for page in documents()]
+    assert sorted(pages) == [(1, 2, 2), (2, 2, 1)]
 
 
 def test_the_fleet_reports_run_on_the_librarys_own_diagnostic(spark, tmp_path):

@@ -72,6 +72,5 @@ def test_versions_compare_as_numbers(spark):
     rows = [("3.10.0",), ("3.8.5",), ("3.08.5.0",), ("3.8.4.9999",), ("3.8",), ("v4",), ("4..1",), (None,)]
     assert evaluate(spark, "v string", rows, at_least("v", "3.8.5")) == [True] * 3 + [False] * 5
     pairs = [("3.10", "3.10.0.0"), ("3.10", "3.1"), ("0", "beta"), ("beta", None)]
-    assert evaluate(
-        spark, "a string, b string", pairs, version_key("a") == version_key("b")
-    ) == [True, False, False, True]
+    are_equal = version_key("a") == version_key("b")
+    assert evaluate(spark, "a string, b string", pairs, are_equal) == [True, False, False, True]

@@ -78,9 +78,8 @@ def test_update_facts_tell_outcome_quartile_and_pass(spark):
         update("unknown", at(6), ProcessingPosition=1) | {"error_number": None, "error_message": "not SKIPPED:"},
     ]
     log = log_of(spark, rows)
-    assert by_key(
-        update_facts(assemble_runs(log), parse_updates(log)), "position", "status", "quartile", "is_mop_up"
-    ) == {
+    facts = update_facts(assemble_runs(log), parse_updates(log))
+    assert by_key(facts, "position", "status", "quartile", "is_mop_up") == {
         2: ("SUCCEEDED", 1, False),
         3: ("OPEN", 2, True),
         8: ("FAILED", 4, True),

@@ -147,7 +147,7 @@ def random_texts(seed: int, alphabet: str, count: int, longest: int) -> list[tup
 
 
 def test_like_join_agrees_with_testing_all_pairs(spark):
-    texts, patterns = random_texts(4, "ab_.\\ü", 150, 5), random_texts(5, "ab%%_.\\ü", 300, 5)
+    texts, patterns = random_texts(4, "ab_.\\ü😀", 150, 5), random_texts(5, "ab%%_.\\ü😀", 300, 5)
     joined = like_join(
         frame(spark, "t int, key string, text string", texts),
         frame(spark, "p int, key string, pattern string", patterns),

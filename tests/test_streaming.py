@@ -100,9 +100,8 @@ def test_pairs_are_corrected_as_nearer_completions_arrive(spark, tmp_path):
     starting, completed = "sp_statement_starting", "sp_statement_completed"
     starts = [event(1, starting, at(-1)), event(2, starting, at(-2)), event(3, starting, at(-1), session_id=None)]
     assert pairs_after(*starts) == {1: None, 2: None, 3: None}
-    assert pairs_after(
-        event(9, completed, at(299)), event(8, completed, at(0), session_id=None)
-    ) == {1: 9, 2: None, 3: None}
+    ends = [event(9, completed, at(299)), event(8, completed, at(0), session_id=None)]
+    assert pairs_after(*ends) == {1: 9, 2: None, 3: None}
     assert pairs_after(event(7, completed, at(5)), event(4, starting, at(6))) == {1: 7, 2: 7, 3: None, 4: 9}
 
 

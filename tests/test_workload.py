@@ -46,9 +46,8 @@ def test_an_unreadable_plan_still_takes_its_place_among_the_top(spark):
     plans = [plan(1) | {"plan_xml": plan(1, "a")["plan_xml"][:-3], "database_name": "DB"}, plan(2, "b"), plan(3, "c")]
     intervals = [runtime(1, 100, 9), runtime(2, 100, 5), runtime(3, 100, 5)]
     for top_plans, tables in ((2, ["b"]), (None, ["b", "c"])):
-        assert values(
-            table_scores(spark, plans, intervals, top_plans=top_plans).where("metric = 'CPU'"), "object_name"
-        ) == tables
+        found = table_scores(spark, plans, intervals, top_plans=top_plans)
+        assert values(found.where("metric = 'CPU'"), "object_name") == tables
 
 
 def test_the_cache_matches_metric_and_schema(spark):

@@ -25,6 +25,7 @@ HAND_WRITTEN = [
     "<R><B>a &amp;lt; b &lt;A&gt;5 &#65;&#x42;&#13;&quot;&apos; ]]&gt;</B></R>",
     "<R a='>' b=\"/\"><A c='1'>2</A></R>",
     "<R/>",
+    "<R><a>wrong case, ü</a><A>1</A><b/></R>",
     "<Other><A>1</A></Other>",
     "<r><A>1</A></r>",
     "<R><A>1</A>",
