@@ -10,7 +10,6 @@ from maintlens.log.updates import UPDATE_ORDER, update_order
 from maintlens.names import STATISTIC, STATISTIC_NAMES, TABLE, TABLE_NAMES, by_name
 from maintlens.operators.groups import top_n, with_group_totals
 from maintlens.operators.ordered import last_before, scan
-from maintlens.workspace import stage
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -20,6 +19,9 @@ QUANTILE_ACCURACY = 5_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+# The update columns that the sampling report reads. Sorting reads them twice, so store them first.
+SAMPLING_COLUMNS = [*STATISTIC, *UPDATE_ORDER, "succeeded", "sample_percent"]
+
 # A sample this thin, after at least halving, no longer yields a trustworthy histogram.
 THIN_SAMPLE_PCT = 10
 
@@ -113,8 +115,8 @@ def heap_time_share(updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS)
 def sample_rate_degradation(updates: DataFrame) -> DataFrame:
     """Statistics whose latest successful update sampled less than their first."""
     rate = F.col("sample_percent")
-    sampled = updates.where(F.col("succeeded") & rate.isNotNull()).select(*STATISTIC, *UPDATE_ORDER, rate)
-    steps = scan(stage(sampled, "updates"), STATISTIC, UPDATE_ORDER, previous=last_before(rate))
+    sampled = updates.where(F.col("succeeded") & rate.isNotNull()).select(SAMPLING_COLUMNS)
+    steps = scan(sampled, STATISTIC, UPDATE_ORDER, previous=last_before(rate))
     statistics = steps.groupBy(*STATISTIC).agg(
         F.count("*").alias("updates"),
         F.min_by(rate, update_order()).alias("first_pct"),

@@ -11,11 +11,24 @@ from maintlens.functions.basics import first_that_applies, holds, or_zero, perce
 from maintlens.functions.timing import duration_ms, in_last, interval, week_start
 from maintlens.log.runs import RUN_ORDER, latest_runs_first, own_completion_pct
 from maintlens.log.updates import coverage_pct, is_mop_up, logs_pass, mean_update_ms, quartile
-from maintlens.names import RUN, STATISTIC_NAMES
+from maintlens.names import RUN, STATISTIC, STATISTIC_NAMES
 from maintlens.operators.groups import first_per_group, top_n
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import last_before, recency, scan
-from maintlens.workspace import materialize, stage
+from maintlens.workspace import materialize
+
+# The update columns that the reports on high-CPU updates read. They read them twice, so store them first.
+HIGH_CPU_COLUMNS = [
+    *STATISTIC,
+    "run_label",
+    "log_id",
+    "position",
+    "cpu_ms",
+    "scored",
+    "succeeded",
+    "end_time",
+    "duration_ms",
+]
 
 HIGH_CPU_UPDATES = 10
 WORKLOAD_ORDER = "QUERY_STORE"
@@ -30,9 +43,8 @@ def _most_cpu_first() -> list[Column]:
 
 def with_high_cpu_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """Add update totals to each run, and ``high_cpu``: its ten scored updates with the most query CPU."""
-    refreshed_at = F.when(F.col("succeeded"), F.col("end_time")).alias("refreshed_at")
-    needed = [*RUN, "log_id", "position", "cpu_ms", "scored", "duration_ms", refreshed_at]
-    facts = stage(updates.where(F.col("run_label").isNotNull()).select(*needed), "updates")
+    refreshed_at = F.when(F.col("succeeded"), F.col("end_time"))
+    facts = updates.where(F.col("run_label").isNotNull()).withColumn("refreshed_at", refreshed_at)
     totals = facts.groupBy(*RUN).agg(
         F.count("*").alias("updates"),
         F.count_if("scored").alias("scored_updates"),
@@ -112,15 +124,12 @@ def high_cpu_positions(runs: DataFrame, updates: DataFrame, limits: Thresholds =
     ``deprioritized`` only if the run was ordered by workload and still reached it in its second half.
     """
     shown = ["log_id", *STATISTIC_NAMES, "cpu_ms"]
-    facts = stage(
-        updates.select(*RUN, "position", F.when(F.col("scored"), F.struct(*shown)).alias("scored")), "updates"
-    )
-    extents = facts.groupBy(*RUN).agg(F.max("position").alias("last_position"), F.count("scored").alias("found"))
+    extents = updates.groupBy(*RUN).agg(F.max("position").alias("last_position"), F.count_if("scored").alias("found"))
     latest = first_per_group(runs.join(extents.where("found > 0"), RUN), ["server"], latest_runs_first()).select(
         *RUN, "last_position", F.col("sort_order").eqNullSafe(WORKLOAD_ORDER).alias("workload_order")
     )
-    scored = facts.where(F.col("scored").isNotNull()).select(*RUN, "position", "scored.*")
-    ranked = top_n(spread_join(scored, latest, RUN), ["server"], _most_cpu_first(), limits.top_n, "workload_rank")
+    scored = spread_join(updates.where("scored"), latest, RUN)
+    ranked = top_n(scored, ["server"], _most_cpu_first(), limits.top_n, "workload_rank")
     came_late = (F.col("workload_rank") <= HIGH_CPU_UPDATES) & (quartile("position") > 2)
     return ranked.select(
         "server",

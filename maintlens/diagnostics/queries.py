@@ -215,7 +215,7 @@ def heap_time_share(spark: SparkSession, data_dir: str, limits: Thresholds = DEF
 
 def sample_rate_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics whose sample rate has fallen across their updates."""
-    return costs.sample_rate_degradation(open_log(spark, data_dir).updates)
+    return costs.sample_rate_degradation(open_log(spark, data_dir).stored_updates(costs.SAMPLING_COLUMNS))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,8 @@ def failure_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def efficacy_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week over week, whether high-CPU statistics are reached early and how coverage drifts."""
     log = open_log(spark, data_dir)
-    return efficacy.efficacy_weekly_trend(efficacy.with_high_cpu_updates(log.runs, log.updates))
+    runs = efficacy.with_high_cpu_updates(log.runs, log.stored_updates(efficacy.HIGH_CPU_COLUMNS))
+    return efficacy.efficacy_weekly_trend(runs)
 
 
 def efficacy_run_detail(
@@ -261,20 +262,20 @@ def efficacy_run_detail(
 ) -> DataFrame:
     """Per recent run, how soon its highest-workload statistics were refreshed."""
     log = open_log(spark, data_dir)
-    runs = efficacy.with_high_cpu_updates(log.runs, log.updates)
+    runs = efficacy.with_high_cpu_updates(log.runs, log.stored_updates(efficacy.HIGH_CPU_COLUMNS))
     return efficacy.run_efficacy(runs, as_of, limits).drop("start_time", "recency")
 
 
 def high_cpu_positions(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Where the top-workload statistics stood in each server's most recent run."""
     log = open_log(spark, data_dir)
-    return efficacy.high_cpu_positions(log.runs, log.updates, limits)
+    return efficacy.high_cpu_positions(log.runs, log.stored_updates(efficacy.HIGH_CPU_COLUMNS), limits)
 
 
 def priority_inflection(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each server switched to workload ordering, and its results before and after."""
     log = open_log(spark, data_dir)
-    return efficacy.priority_inflection(log.runs, log.updates)
+    return efficacy.priority_inflection(log.runs, log.stored_updates(efficacy.HIGH_CPU_COLUMNS))
 
 
 def workload_priority_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,10 @@ class ParsedLog:
     def outcomes(self) -> DataFrame:
         return self.updates
 
-    def parsed(self, update_columns: list[str] | None = None) -> "ParsedLog":
+    def stored_updates(self, columns: list[str]) -> DataFrame:
+        return self.updates.select(columns)
+
+    def parsed(self, update_columns: list[str]) -> "ParsedLog":
         return self
 
 
@@ -53,13 +56,14 @@ class RawLog:
         """The updates without their XML fields."""
         return update_outcomes(self.rows)
 
-    def parsed(self, update_columns: list[str] | None = None) -> ParsedLog:
-        """Parse once, into scratch tables. Naming the update columns needed saves parsing the rest."""
-        runs, updates = concurrently(
-            self.rows.sparkSession,
-            [lambda: stage(self.runs, "runs"), lambda: stage(self.updates.select(update_columns or "*"), "updates")],
-        )
-        return ParsedLog(runs, updates, self.remainders)
+    def stored_updates(self, columns: list[str]) -> DataFrame:
+        """These columns of the updates, parsed once into a scratch table, for a report that reads them twice."""
+        return stage(self.updates.select(columns), "updates")
+
+    def parsed(self, update_columns: list[str]) -> ParsedLog:
+        """Runs and updates parsed once, for a job that feeds them to many reports."""
+        steps = [lambda: stage(self.runs, "runs"), lambda: self.stored_updates(update_columns)]
+        return ParsedLog(*concurrently(self.rows.sparkSession, steps), self.remainders)
 
 
 def open_log(spark: SparkSession, data_dir: str) -> RawLog | ParsedLog:

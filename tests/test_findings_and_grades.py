@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from maintlens import plain_sql
 from maintlens.diagnostics import dashboard, envelope, health, history, queries
 from maintlens.diagnostics.catalog import ADVISORY_CHECKS, HEALTH_CHECKS
-from maintlens.diagnostics.findings import HealthChecks
+from maintlens.diagnostics.findings import UPDATE_COLUMNS, HealthChecks
 from maintlens.diagnostics.recommended import recommended_config
 from maintlens.diagnostics.scores import WEIGHTS, category_scores, letter_grade
 from maintlens.diagnostics.thresholds import Thresholds
@@ -36,7 +36,7 @@ SET_REPORTS = {
 
 
 def checks_of(spark, rows, limits=Thresholds()):
-    return HealthChecks(RawLog(frame(spark, "command_log", rows)).parsed(), NOW, limits)
+    return HealthChecks(RawLog(frame(spark, "command_log", rows)).parsed(UPDATE_COLUMNS), NOW, limits)
 
 
 def test_scores_never_fall_as_their_measure_improves(spark):
