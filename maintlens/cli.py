@@ -9,8 +9,10 @@ from datetime import datetime
 from types import NoneType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from maintlens.fleet.csv_export import CSV_OPTIONS
 from maintlens.registry import all_queries
 from maintlens.session import build_session
 from maintlens.sharing import token_map
@@ -19,6 +21,8 @@ from maintlens.sharing.export import LeakError
 # A job that is run by hand or by a scheduler must say where its output goes and which secret it uses.
 _REQUIRED = ("output_dir", "seed")
 
+_SAVE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
+
 _HELP = {
     "data_dir": "folder that holds the input tables",
     "output_dir": "folder that the job writes to, and resumes from",
@@ -47,19 +51,21 @@ def _parser_for(annotation: type) -> Callable[[str], object]:
     return value
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object, meaning: str) -> None:
     flag = "--" + name.replace("_", "-")
     if dataclasses.is_dataclass(default):
         for field in dataclasses.fields(default):
-            _add_option(command, field.name, field.type, getattr(default, field.name))
+            _add_option(
+                command, field.name, field.type, getattr(default, field.name), field.metadata.get("meaning", "")
+            )
     elif name in _REQUIRED or default is inspect.Parameter.empty:
-        command.add_argument(flag, required=True, help=_HELP.get(name))
+        command.add_argument(flag, required=True, help=meaning)
     else:
         if annotation is bool:
             parsing = {"action": argparse.BooleanOptionalAction}
         else:
             parsing = {"type": _parser_for(annotation), "nargs": "+" if get_origin(annotation) is Sequence else None}
-        command.add_argument(flag, default=default, help=f"{_HELP.get(name, '')} (default: %(default)s)", **parsing)
+        command.add_argument(flag, default=default, help=f"{meaning} (default: %(default)s)", **parsing)
 
 
 def _parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -74,9 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(query):
-            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            _add_option(command, parameter.name, parameter.annotation, parameter.default, _HELP.get(parameter.name, ""))
         command.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
-        command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="for --save")
+        command.add_argument("--format", choices=_SAVE_OPTIONS, default="parquet", help="for --save")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
         command.set_defaults(query=query)
     return parser
@@ -103,7 +109,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = options.query(build_session(), **arguments)
     except (ValueError, LeakError) as refusal:
         parser.exit(2, f"maintlens: {refusal}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(2, f"maintlens: there is no {error.getMessageParameters()['path']}\n")
     if options.save:
-        result.write.options(header=True, escape='"').save(options.save, format=options.format)
+        result.write.options(**_SAVE_OPTIONS[options.format]).save(options.save, format=options.format)
     else:
         result.show(options.show, truncate=100)

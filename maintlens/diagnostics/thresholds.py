@@ -1,41 +1,34 @@
 """The tunable limits of the diagnostic."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
+from typing import Any
+
+
+def _limit(default: float, meaning: str) -> Any:
+    return field(default=default, metadata={"meaning": meaning})
 
 
 @dataclass(frozen=True)
 class Thresholds:
     """What the reports and checks count as too many, too long or too slow."""
 
-    # Rows per server in each ranked report.
-    top_n: int = 20
-    # Failures of one statistic that make it a repeat offender.
-    repeated_failures: int = 3
-    # Failures in a row that make a run's streak elevated.
-    failure_streak: int = 3
-    # Mean duration above which a statistic is long-running.
-    long_running_minutes: float = 10
-    # Share of runs stopped by the time limit above which the budget is exhausted.
-    exhaustion_pct: float = 80
-    # Length of each of the two adjacent throughput windows, and the slowdown between them that is a finding.
-    throughput_days: int = 7
-    throughput_ratio: float = 1.5
-    # Latest runs in a row with leftovers that make a backlog stale.
-    backlog_runs: int = 3
-    # Latest runs that must all leave a statistic behind for it to be perpetually skipped.
-    skipped_runs: int = 3
-    # How far back the per-run efficacy report looks.
-    efficacy_detail_days: int = 14
-    # Unattributed share of a run that is excessive. Shorter runs are mostly fixed cost and never flagged.
-    overhead_pct: float = 40
-    overhead_min_run_minutes: float = 5
-    # Share of maintenance time that heaps may take.
-    heap_pct: float = 30
-    # Parameter changes per server that count as churn.
-    churn_changes: int = 10
+    top_n: int = _limit(20, "rows per server in each ranked report")
+    repeated_failures: int = _limit(3, "failures of one statistic that make it a repeat offender")
+    failure_streak: int = _limit(3, "failures in a row that make a run's streak elevated")
+    long_running_minutes: float = _limit(10, "mean duration above which a statistic is long-running")
+    exhaustion_pct: float = _limit(80, "share of runs stopped by the time limit above which the budget is exhausted")
+    throughput_days: int = _limit(7, "length of each of the two adjacent throughput windows")
+    throughput_ratio: float = _limit(1.5, "slowdown between those windows above which throughput is degrading")
+    backlog_runs: int = _limit(3, "latest runs in a row with leftovers that make a backlog stale")
+    skipped_runs: int = _limit(3, "latest runs that must all leave a statistic for it to be perpetually skipped")
+    efficacy_detail_days: int = _limit(14, "how far back the per-run efficacy report looks")
+    overhead_pct: float = _limit(40, "unattributed share of a run above which its overhead is excessive")
+    overhead_min_run_minutes: float = _limit(5, "shorter runs are mostly fixed cost, and never flagged for overhead")
+    heap_pct: float = _limit(30, "share of maintenance time that heaps may take")
+    churn_changes: int = _limit(10, "parameter changes per server that count as churn")
 
     def __post_init__(self) -> None:
-        not_positive = [field.name for field in fields(self) if getattr(self, field.name) <= 0]
+        not_positive = [limit.name for limit in fields(self) if getattr(self, limit.name) <= 0]
         if not_positive:
             raise ValueError(f"Thresholds must be above 0: {', '.join(not_positive)}")
 

@@ -40,9 +40,10 @@ def test_options_are_parsed_by_the_type_of_their_parameter():
         (["safe_to_share_export"], "--seed"),
         (["obfuscation_map_append", "--seed", " "], "A seed is required"),
         (["diagnostic_findings", "--repeated-failures", "0"], "must be above 0"),
+        (["fleet_sweep_status"], "there is no"),
     ],
 )
-def test_unsafe_or_senseless_options_are_refused(spark, data_dir, capsys, arguments, complaint):
+def test_bad_options_and_missing_tables_are_refused(spark, data_dir, capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="2"):
         cli.main([*arguments, "--data-dir", data_dir, "--output-dir", f"{data_dir}/out"])
     assert complaint in capsys.readouterr().err
