@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel
-from maintlens.llm.rows import WORD, bound, or_empty, unused_name
+from maintlens.llm.rows import WORD, or_empty, unused_name
 from maintlens.llm.scratch import keep
 
 # The model is fitted on the counts of vote patterns, of which so many rules can make 3 ** 12 at most.
 MAX_RULES = 12
 
+# Marks are the characters of words that aren't letters: punctuation, digits and symbols.
+_MARKS = r"[^\p{L}\s\p{M}]+"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -35,10 +38,10 @@ class Rule:
 # None depends on a language's vocabulary. The limits follow published web-corpus filters where those have one.
 RULES = (
     Rule("symbols", junk="n_symbols > 0.1 * n_words", good="n_symbols <= 0.03 * n_words"),
-    Rule("letters", junk="n_letters < 0.75 * word_chars", good="n_letters >= 0.88 * word_chars"),
-    Rule("plain_words", junk="n_plain_words < 0.7 * n_words", good="n_plain_words >= 0.85 * n_words"),
+    Rule("letters", junk="n_marks > 0.25 * word_chars", good="n_marks <= 0.1 * word_chars"),
+    Rule("plain_words", junk="n_mark_runs > 0.7 * n_words", good="n_mark_runs <= 0.4 * n_words"),
     Rule("function_words", junk="n_short_words < 0.06 * n_words", good="n_short_words >= 0.15 * n_words"),
-    Rule("capitals", junk="n_capitals > 0.5 * n_letters", good="n_capitals < 0.15 * n_letters"),
+    Rule("capitals", junk="n_capitals > 0.4 * word_chars", good="n_capitals < 0.15 * word_chars"),
     Rule("exclamations", junk="n_exclamations > 0.2 * n_words", good="n_exclamations <= 0.05 * n_words"),
     Rule(
         "word_length",
@@ -61,30 +64,35 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     Words end at ASCII white space and lines at line feeds. A null, empty or blank text has all counts 0.
     """
     text = or_empty("text")
-    words_name, windows_name = unused_name(docs, "words"), unused_name(docs, "windows")
-    words, windows = F.col(words_name), F.col(windows_name)
+    names = [unused_name(docs, name) for name in ("words", "lines", "marks", "windows", "neighbours")]
+    words, lines, marks, windows, neighbours = map(F.col, names)
+    parts = [
+        _found(text, WORD),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        _found(text, _MARKS),
+        _sorted_windows(words),
+        _with_successors(windows),
+    ]
     # Generated columns are computed once. Plain ones might be folded into the lambdas that read them.
-    split = docs.withColumn(words_name, F.explode(F.array(F.regexp_extract_all(text, F.lit(WORD), 0))))
-    split = split.withColumn(windows_name, F.explode(F.array(_sorted_windows(words))))
+    for name, part in zip(names, parts):
+        docs = docs.withColumn(name, F.explode(F.array(part)))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    word_chars = F.length(F.array_join(words, ""))
+    all_marks = F.array_join(marks, "")
     counts = {
         "n_words": F.size(words),
-        "word_chars": word_chars,
-        "n_symbols": _matches(text, r"[#*$%&|<>]"),
-        "n_dup_lines": bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _words_in_repeated_windows(windows),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.size(_found(all_marks, r"[#*$%&|<>]")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _words_in_repeated_windows(neighbours),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_letters": word_chars - _matches(text, r"[^a-z\s\p{L}\p{M}]"),
-        "n_capitals": _matches(text, r"\p{Lu}"),
-        "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-        "n_plain_words": _matches(text, r"""(?<!\S)[("'«“„¿¡]?\p{L}[\p{L}\p{M}'’-]*+[)"»”“]?[.,;:!?]?[)"»”“]?(?!\S)"""),
-        "n_short_words": _matches(text, r"(?<!\S)\p{L}{1,3}+(?!\S)"),
+        "n_short_words": F.size(_found(text, r" \p{L}{1,3}+(?= )")),
+        "n_capitals": F.length(F.array_join(_found(text, r"\p{Lu}+"), "")),
+        "n_marks": F.length(all_marks),
+        "n_mark_runs": F.size(marks),
+        "n_exclamations": F.size(_found(all_marks, "!")),
     }
-    measured = split.withColumns({name: count.cast("bigint") for name, count in counts.items()})
-    return measured.drop(words_name, windows_name)
+    return docs.withColumns({name: count.cast("bigint") for name, count in counts.items()}).drop(*names)
 
 
 def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
@@ -125,8 +133,8 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality
     return judged.where("kept").select(*by_place).toDF(*docs.columns)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
+def _found(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def _sorted_windows(words: Column) -> Column:
@@ -136,17 +144,19 @@ def _sorted_windows(words: Column) -> Column:
     return F.sort_array(F.arrays_zip(*parts, F.slice(F.sequence(F.lit(0), count), 1, count).alias("place")))
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    def equals_next(rank: Column) -> Column:
-        one, following = windows[rank], windows[rank + 1]
-        return (
-            (one["third"] == following["third"])
-            & (one["second"] == following["second"])
-            & (one["first"] == following["first"])
-        )
+def _with_successors(windows: Column) -> Column:
+    """Each window beside the next. Lambdas are interpreted, so the words that they compare first lie on top."""
+    following = F.slice(windows, 2, F.size(windows))
+    ends = windows["third"].alias("end"), following["third"].alias("next_end")
+    return F.arrays_zip(*ends, windows.alias("one"), following.alias("next"))
+
+
+def _words_in_repeated_windows(neighbours: Column) -> Column:
+    def equal(pair: Column) -> Column:
+        first, second = (pair["one"][word] == pair["next"][word] for word in ("first", "second"))
+        return (pair["end"] == pair["next_end"]) & second & first
 
-    def covered(rank: Column) -> Column:
-        return F.array(*[windows[rank + step]["place"] + shift for step in (0, 1) for shift in (0, 1, 2)])
+    def covered(pair: Column) -> Column:
+        return F.concat(*[F.sequence(pair[side]["place"], pair[side]["place"] + 2) for side in ("one", "next")])
 
-    repeated = F.filter(F.sequence(F.lit(0), F.size(windows) - 2), equals_next)
-    return F.when(F.size(windows) > 1, F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))).otherwise(0)
+    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(neighbours, equal), covered))))

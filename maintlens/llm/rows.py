@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from maintlens.functions.basics import ColumnOrName, column
 
-WORD = r"[^\x20\x09-\x0D]+"
+# For Spark's regular expressions, in which white space is only the space and the codes 9 to 13.
+WORD = r"\S+"
 
 
 def or_empty(text: ColumnOrName) -> Column:
