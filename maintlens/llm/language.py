@@ -5,28 +5,26 @@ Any other word costs the mean of its longest n-grams that some language knows. A
 which its words cost least.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.llm.rows import unused_name, utf8
+from maintlens.llm.rows import or_empty, unused_name
 from maintlens.llm.scratch import Scratch
-from maintlens.llm.workers import Memo, per_value, prepare_workers
+from maintlens.llm.workers import per_batch, prepare_workers
 from maintlens.operators import ordered
 
 UNDETERMINED = "und"
 
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _WHOLE_WORD = 0
-_TOKENS_PER_FLUSH = 500_000
-_TOKENS_AT_ONCE = 8192
+_COUNTS_PER_FLUSH = 1_000_000
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # What a language doesn't know costs this much more than the rarest feature of that size in any language.
 _PENALTY_MARGIN = 1.0
@@ -43,50 +41,54 @@ class LanguageModel:
     languages: tuple
     features: pa.Table
 
-    def identify(self, data: bytes) -> tuple[str, float]:
-        """The language of a text in UTF-8, and its share of the languages' likelihoods for a mean word."""
-        width, tokens = len(self.languages) + 1, data.split()
-        totals = np.zeros(width)
-        for start in range(0, len(tokens), _TOKENS_AT_ONCE):
-            rows = b"".join(map(self._token_costs.__getitem__, tokens[start : start + _TOKENS_AT_ONCE]))
-            totals += np.frombuffer(rows, np.float32).reshape(-1, width).sum(axis=0, dtype=np.float64)
-        costs, words = totals[:-1], totals[-1]
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        return self.languages[costs.argmin()], 1 / np.exp((costs.min() - costs) / words).sum()
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``lang_pred``, and as ``score`` its share of the languages' likelihoods for a mean word."""
+        split = pc.ascii_split_whitespace(texts)
+        tokens = split.flatten().dictionary_encode()
+        words, token_of_word = _words_in(tokens.dictionary)
+        text_of_use, token_of_use = split.value_parent_indices().to_numpy(), tokens.indices.to_numpy()
+
+        def per_text(per_word: np.ndarray) -> np.ndarray:
+            per_token = np.bincount(token_of_word, per_word, len(tokens.dictionary))
+            return np.bincount(text_of_use, per_token[token_of_use], len(texts))
+
+        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        if self.languages:
+            counts = per_text(np.ones(len(words)))
+            worded = counts > 0
+            means = np.array([per_text(costs)[worded] for costs in self._word_costs(words)]) / counts[worded]
+            best[worded], score[worded] = means.argmin(axis=0), 1 / np.exp(means.min(axis=0) - means).sum(axis=0)
+        names = pa.array([*self.languages, UNDETERMINED]).take(best)
+        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+
+    def _word_costs(self, words: pa.Array) -> np.ndarray:
+        """Per language and word. A word of which no level knows anything costs nothing in any language."""
+        costs, unscored = np.zeros((len(self.languages), len(words)), np.float32), np.arange(len(words))
+        for size, keys, level, penalty in self._levels:
+            sought = words.take(unscored)
+            features, owners = _ngram_hashes(sought, size, size > 1) if size else (sought, np.arange(len(sought)))
+            rows = pc.index_in(features, value_set=keys)
+            owners = owners[rows.is_valid().to_numpy(zero_copy_only=False)]
+            known, entries = np.bincount(owners, minlength=len(sought)), level.take(rows.drop_null())
+
+            owners = owners[entries["places"].value_parent_indices().to_numpy()]
+            savings = (penalty - entries["costs"].flatten().to_numpy()) / known[owners]
+            costs[:, unscored[known > 0]] = penalty
+            cells = entries["places"].flatten().to_numpy().astype(np.int64) * len(words) + unscored[owners]
+            np.subtract.at(costs.reshape(-1), cells, savings.astype(np.float32))
+            unscored = unscored[known == 0]
+        return costs
 
     @cached_property
-    def _token_costs(self) -> Memo:
-        return Memo(self._cost_of_token, max_bytes=96 << 20)
-
-    def _cost_of_token(self, token: bytes) -> bytes:
-        """What the words in a run of non-blank bytes cost in each language, and then their number."""
-        levels, ends, places, costs = self._index
-        totals, unknown = [0.0] * len(self.languages), 0.0
-        words = _words(token)
-        for word in words:
-            for size, row_of, penalty in levels:
-                features = _ngrams(word, size) if size else [word]
-                if known := [row for row in map(row_of.get, features) if row is not None]:
-                    unknown += penalty
-                    for row in known:
-                        for entry in range(ends[row], ends[row + 1]):
-                            totals[places[entry]] += (costs[entry] - penalty) / len(known)
-                    break
-        return np.array([total + unknown for total in totals] + [len(words)], np.float32).tobytes()
-
-    @cached_property
-    def _index(self) -> tuple[list[tuple[int, dict[str, int], float]], memoryview, memoryview, memoryview]:
-        """Per size in order of backoff, the row of each feature and the penalty; then the rows' entries."""
-        sizes = self.features["size"].to_numpy()
-        places, costs = (self.features[name].combine_chunks() for name in ("places", "costs"))
+    def _levels(self) -> list[tuple[int, pa.Array, pa.RecordBatch, float]]:
+        """In order of backoff: a size, its features as they are looked up, their entries, and the penalty."""
         levels = []
-        for size in sorted(set(sizes.tolist()), key=lambda size: (size != _WHOLE_WORD, -size)):
-            rows = np.flatnonzero(sizes == size)
-            row_of = dict(zip(self.features["feature"].take(rows).to_numpy(), rows.tolist()))
-            levels.append((size, row_of, float(costs.take(rows).flatten().to_numpy().max()) + _PENALTY_MARGIN))
-        ends = np.append(0, np.cumsum(places.value_lengths().to_numpy()))
-        return levels, memoryview(ends), memoryview(places.flatten().to_numpy()), memoryview(costs.flatten().to_numpy())
+        for size in sorted(self.features["size"].unique().to_pylist(), key=lambda size: (size != _WHOLE_WORD, -size)):
+            (level,) = self.features.filter(pc.equal(self.features["size"], size)).combine_chunks().to_batches()
+            keys = _ngram_hashes(level["feature"], size, padded=False)[0] if size else level["feature"]
+            penalty = pc.max(level["costs"].flatten()).as_py() + _PENALTY_MARGIN
+            levels.append((size, keys, level.select(["places", "costs"]), penalty))
+        return levels
 
 
 def train_language_model(labelled: DataFrame, max_ngram: int = 5, max_entries: int = 600_000) -> LanguageModel:
@@ -98,8 +100,8 @@ def train_language_model(labelled: DataFrame, max_ngram: int = 5, max_entries: i
     """
     spark = labelled.sparkSession
     prepare_workers(spark)
-    texts = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), utf8("text"))
-    partial_counts = texts.toDF("lang", "data").mapInArrow(_count_words, "lang string, feature string, count bigint")
+    texts = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _valid_text())
+    partial_counts = texts.toDF("lang", "text").mapInArrow(_count_words, "lang string, feature string, count bigint")
     with Scratch(spark, "language") as scratch:
         words = scratch.stage(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
         names = words.select("lang").distinct().limit(max_entries // (2 * max_ngram) + 1).collect()
@@ -133,28 +135,41 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(model.languages, model.features))
 
-    def identified(data: bytes) -> tuple[str, float]:
-        return shared.value.identify(data)
+    def identified(texts: pa.Array) -> pa.Array:
+        return shared.value.identify(texts)
 
     name = unused_name(docs, "verdict")
-    verdict = per_value(identified, "struct<lang_pred: string, score: double>", utf8("text"))
+    verdict = per_batch(identified, "struct<lang_pred: string, score: double>", _valid_text())
     judged = docs.withColumn(name, F.explode(F.array(verdict)))
     return judged.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
 
 
-def _words(token: bytes) -> list[str]:
-    text = token.decode(errors="replace").lower()
-    return [text] if text.isalpha() else _WORD.findall(text)
+def _valid_text() -> Column:
+    return F.make_valid_utf8(or_empty("text"))
+
+
+def _words_in(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased runs of letters and their accents in each token, and which token each is from."""
+    runs = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+")
+    is_word = pc.match_substring_regex(runs.flatten(), r"\pL")
+    return runs.flatten().filter(is_word), runs.value_parent_indices().filter(is_word).to_numpy()
 
 
-def _ngrams(word: str, size: int) -> list[str]:
-    """Spaces mark the word's ends, except in single characters, where they would say nothing."""
-    padded = f" {word} " if size > 1 else word
-    return [padded[start : start + size] for start in range(len(padded) - size + 1)]
+def _ngram_hashes(words: pa.Array, size: int, padded: bool) -> tuple[pa.Array, np.ndarray]:
+    """A hash of each n-gram of the words, which spaces enclose if ``padded``, and which word each is from."""
+    words = pc.binary_join_element_wise(" ", words, " ", "") if padded else words
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy())
+    hashes = np.zeros(max(0, len(points) - size + 1), np.uint64)
+    for place in range(size):
+        hashes = (hashes + points[place : place + len(hashes)]) * _MULTIPLIER
+    within_word = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
+    return pa.array(hashes[within_word]), owners[within_word]
 
 
 def _ngram_counts(words: DataFrame, max_ngram: int) -> DataFrame:
-    """How often each language uses the ``_ngrams`` of its words. Shorter ones are counted as starts of longer ones."""
+    """How often each language uses each n-gram. Shorter ones are counted as the starts of longer ones."""
     padded = F.concat(F.lit(" "), "feature", F.lit(" "))
     stretches = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{max_ngram}}}))."), 1)
     longest = words.select("lang", "count", F.explode(stretches).alias("stretch"))
@@ -166,21 +181,21 @@ def _ngram_counts(words: DataFrame, max_ngram: int) -> DataFrame:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count within the task, handing the counts on whenever there are too many to hold."""
-    tokens: dict[str, Counter] = defaultdict(Counter)
+    pending = []
     for batch in batches:
-        for language, data in zip(*(column.to_pylist() for column in batch.columns)):
-            tokens[language].update(data.split())
-        if sum(map(len, tokens.values())) > _TOKENS_PER_FLUSH:
-            yield from _flushed(tokens)
-    yield from _flushed(tokens)
-
-
-def _flushed(tokens: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-    while tokens:
-        language, counts = tokens.popitem()
-        words = defaultdict(int)
-        for token, count in counts.items():
-            for word in _words(token):
-                words[word] += count
-        if words:
-            yield pa.record_batch({"lang": [language] * len(words), "feature": [*words], "count": [*words.values()]})
+        for language in batch["lang"].unique():
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            tokens, counts = pc.ascii_split_whitespace(texts).flatten().value_counts().flatten()
+            words, source = _words_in(tokens)
+            languages = pa.repeat(language, len(words))
+            pending.append(pa.table({"lang": languages, "feature": words, "count": counts.take(source)}))
+        if sum(map(len, pending)) > _COUNTS_PER_FLUSH:
+            yield from _added_up(pending)
+            pending = []
+    if pending:
+        yield from _added_up(pending)
+
+
+def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    totals = pa.concat_tables(counts).group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
+    return totals.select(["lang", "feature", "count_sum"]).rename_columns({"count_sum": "count"}).to_batches()
