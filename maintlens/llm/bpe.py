@@ -5,109 +5,21 @@ boundaries may be wrong, but from a boundary that the chunk before it has too, t
 at that seam, and the pre-tokens between seams are encoded. Decoding concatenates the tokens' bytes.
 """
 
-import base64
-import heapq
-from array import array
-from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import ColumnOrName
+from maintlens.llm.byte_vocabulary import Vocabulary
 from maintlens.llm.rows import content_key, or_empty
 from maintlens.llm.scratch import Scratch, keep
-from maintlens.llm.workers import Memo, per_batch, per_value
-
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from maintlens.llm.workers import per_batch, per_value
 
 # A boundary this close to a chunk's end may be owed to the cut: a match could have read on beyond it.
 _UNSURE_CHARS = 8
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The id of each token, which is also its rank in merging, and the pattern that finds pre-tokens.
-
-    The pattern must match at every place, never look behind, and look only a few characters beyond a match.
-    """
-
-    ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
-
-    def __post_init__(self):
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for every byte.")
-
-    @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read lines of a token in base64 and its rank."""
-        lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
-
-    def boundaries(self, text: str) -> np.ndarray:
-        """Where the pre-tokens of a text begin."""
-        lengths = np.fromiter(map(len, self._splitter.findall(text)), np.int32)
-        return np.cumsum(lengths, dtype=np.int32) - lengths
-
-    def encode_between(self, text: str, start: int, end: int | None) -> np.ndarray:
-        """The ids of the pre-tokens from one boundary to another. What follows ``end`` decides how they split."""
-        pieces = self._splitter.findall(text, start)
-        if end is not None:
-            del pieces[np.cumsum(np.fromiter(map(len, pieces), np.int64)).searchsorted(end - start, "right") :]
-        return np.frombuffer(b"".join(map(self._encoded.__getitem__, pieces)), np.int32)
-
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The bytes of each list of ids; null for a null list or one with an unknown id."""
-        ids = id_lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
-        tokens = self._tokens.take(pc.if_else(known, ids, None))
-        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
-        lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), tokens, mask=id_lists.is_null())
-        return pc.binary_join(lists, b"")
-
-    @cached_property
-    def _splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
-
-    @cached_property
-    def _encoded(self) -> Memo:
-        return Memo(self._merge)
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def _merge(self, piece: str) -> bytes:
-        """Join the neighbours of lowest rank, leftmost first, until none make a token. A heap keeps it n log n."""
-        data, rank_of = piece.encode(), self.ranks.get
-        if data in self.ranks:
-            return array("i", [self.ranks[data]]).tobytes()
-        size = len(data)
-        # Each part is known by its start. Its end is 0 once it has joined the part before it.
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, end = heapq.heappop(pairs)
-            middle = ends[start]
-            if not 0 < middle < end or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(data[previous[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, previous[start], end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, ends[end]))
-        return array("i", [rank_of(data[start:end]) for start, end in enumerate(ends) if end]).tobytes()
-
-
 class Codec:
     """Encodes and decodes with a vocabulary, which is broadcast once. Chunks overlap by ``overlap`` characters."""
 
@@ -144,10 +56,11 @@ class Codec:
     def _encoded(self, text: Column, start: Column, end: Column) -> Column:
         vocabulary = self._vocabulary
 
-        def encoded(chunk: str, first: int, last: int | None) -> np.ndarray:
-            return vocabulary.value.encode_between(chunk, first, last)
+        def encoded(*columns: pa.Array) -> pa.Array:
+            pieces = map(vocabulary.value.pre_tokens, *(column.to_pylist() for column in columns))
+            return vocabulary.value.encode(list(pieces))
 
-        return per_value(encoded, "array<int>", text, start, end)
+        return per_batch(encoded, "array<int>", text, start, end)
 
     def _pre_tokenised(self, texts: DataFrame) -> DataFrame:
         """The chunks, spread over tasks, with their boundaries in the overlaps at their ``head`` and ``tail``."""

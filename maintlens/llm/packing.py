@@ -4,11 +4,11 @@ Only the number of pieces of each length leaves the executors. The plan made fro
 and the n-th piece of a length takes the n-th seat, so the packing is as good as one made on a single machine.
 """
 
+import os
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,14 +20,13 @@ from maintlens.functions.basics import quotient
 from maintlens.llm.bin_plan import Pattern, plan_sequences
 from maintlens.llm.rows import attach, unused_name, utf8
 from maintlens.llm.scratch import keep
-from maintlens.llm.workers import per_batch
+from maintlens.llm.workers import WordCache, per_batch
 from maintlens.operators.ordered import numbered
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 4096
-_SPACING_PROBE = "It's  one\ttwo,\n\nthree 45 (six) ."
+_TEXTS_AT_ONCE = 256
+_SPACING_PROBE = b"It's  one\ttwo,\n\nthree 45 (six) ."
 _SEAT_COLUMNS = ("length", "first_rank", "seats", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -39,33 +38,27 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _drops_spacing(self) -> bool:
-        whole, *words = self._encode([_SPACING_PROBE.encode(), *_SPACING_PROBE.encode().split()])
-        return whole == b"".join(words)
-
-    def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
-        if not self._drops_spacing:
-            return self._encode(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        unseen = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(unseen, self._encode(unseen)))
-        return (b"".join(map(self._known.__getitem__, words)) for words in split)
+    def _words(self) -> WordCache | None:
+        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        return WordCache(self._encode) if whole == b"".join(words) else None
+
+    def __call__(self, texts: list[bytes]) -> Iterable[bytes]:
+        return self._words.joined([text.split() for text in texts]) if self._words else self._encode(texts)
 
     def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            batch = [text.decode(errors="replace") for text in texts[start : start + _WORDS_AT_ONCE]]
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            batch = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maintlens.llm import bpe, embeddings, language, lines, minhash, packing, quality, repeats, sharding, warc
+from maintlens.llm.byte_vocabulary import Vocabulary
 from maintlens.llm.rows import utf8
 from maintlens.llm.scratch import keep
 from maintlens.operators.joins import spread_join
@@ -84,7 +85,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of what they decode to."""
-    codec = bpe.Codec(spark, bpe.Vocabulary.from_file(tokenizer_path(BYTE_VOCABULARY, tokenizer_dir)))
+    codec = bpe.Codec(spark, Vocabulary.from_file(tokenizer_path(BYTE_VOCABULARY, tokenizer_dir)))
     return codec.encode(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

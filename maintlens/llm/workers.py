@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Iterable
+from itertools import chain, filterfalse
 from pathlib import Path
 from threading import Lock
 
@@ -71,19 +72,24 @@ def _name(function: Callable) -> str:
     return getattr(function, "func", function).__name__
 
 
-class Memo(dict):
-    """What ``compute`` gave for the words seen lately. It starts afresh on reaching about ``max_bytes``."""
+class WordCache:
+    """Encodes texts word by word, and only the words that it hasn't seen lately.
 
-    _ENTRY_OVERHEAD = 150
+    ``encode`` gives the bytes for each of a list of words. The cache starts afresh at about ``max_bytes``.
+    """
 
-    def __init__(self, compute: Callable[[Hashable], bytes], max_bytes: int = 128 << 20):
-        super().__init__()
-        self._compute, self._max_bytes, self._used = compute, max_bytes, 0
+    _ENTRY_OVERHEAD = 140
 
-    def __missing__(self, word: str | bytes) -> bytes:
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], max_bytes: int = 160 << 20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._known, self._used = {}, 0
+
+    def joined(self, texts: list[list]) -> list[bytes]:
+        """For each list of words, their bytes end to end."""
         if self._used > self._max_bytes:
-            self.clear()
-            self._used = 0
-        value = self[word] = self._compute(word)
-        self._used += len(word) + len(value) + self._ENTRY_OVERHEAD
-        return value
+            self._known, self._used = {}, 0
+        unseen = list(set(filterfalse(self._known.__contains__, chain.from_iterable(texts))))
+        encoded = list(self._encode(unseen))
+        self._known.update(zip(unseen, encoded, strict=True))
+        self._used += sum(map(len, chain(unseen, encoded))) + self._ENTRY_OVERHEAD * len(unseen)
+        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
