@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from maintlens.functions.basics import ColumnOrName
 from maintlens.llm.byte_vocabulary import Vocabulary
-from maintlens.llm.rows import content_key, or_empty
+from maintlens.llm.rows import content_key, valid_text
 from maintlens.llm.scratch import Scratch, keep
 from maintlens.llm.workers import per_batch, per_value
 
@@ -36,7 +36,7 @@ class Codec:
         invalid UTF-8 is read as the replacement character. ``doc_id`` is only carried, so null ids, repeated ids
         and repeated rows each get their row. No other column is read, and no rows give no rows.
         """
-        texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
+        texts = docs.select("doc_id", valid_text("text").alias("text"))
         one_chunk = F.length("text") <= self._chunk_chars + self._overlap
         whole = self._encoded(F.col("text"), F.lit(0), F.lit(None).cast("int"))
         with Scratch(docs.sparkSession, "bpe") as scratch:

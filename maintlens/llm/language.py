@@ -12,10 +12,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.llm.rows import or_empty, unused_name
+from maintlens.llm.rows import unused_name, valid_text
 from maintlens.llm.scratch import Scratch
 from maintlens.llm.workers import per_batch, prepare_workers
 from maintlens.operators import ordered
@@ -100,7 +100,7 @@ def train_language_model(labelled: DataFrame, max_ngram: int = 5, max_entries: i
     """
     spark = labelled.sparkSession
     prepare_workers(spark)
-    texts = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _valid_text())
+    texts = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), valid_text("text"))
     partial_counts = texts.toDF("lang", "text").mapInArrow(_count_words, "lang string, feature string, count bigint")
     with Scratch(spark, "language") as scratch:
         words = scratch.stage(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
@@ -139,15 +139,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return shared.value.identify(texts)
 
     name = unused_name(docs, "verdict")
-    verdict = per_batch(identified, "struct<lang_pred: string, score: double>", _valid_text())
+    verdict = per_batch(identified, "struct<lang_pred: string, score: double>", valid_text("text"))
     judged = docs.withColumn(name, F.explode(F.array(verdict)))
     return judged.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(or_empty("text"))
-
-
 def _words_in(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters and their accents in each token, and which token each is from."""
     runs = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+")

@@ -16,6 +16,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: ColumnOrName) -> Column:
+    """The same, with the replacement character for whatever isn't UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def utf8(text: ColumnOrName) -> Column:
     """The text's bytes; none for null."""
     return or_empty(text).cast("binary")
