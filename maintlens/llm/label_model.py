@@ -27,12 +27,14 @@ class LabelModel:
     accuracy_on_junk: np.ndarray
 
     @classmethod
-    def fit(cls, pattern_counts: Mapping[tuple[int, ...], int], rules: int) -> "LabelModel":
+    def fit(
+        cls, pattern_counts: Mapping[tuple[int, ...], int], rules: int, prior_weight: float = _PRIOR_WEIGHT
+    ) -> "LabelModel":
         """The most probable model, given how many documents got each pattern of votes. Abstaining says nothing."""
         patterns = sorted(pattern_counts)
         votes = np.array(patterns, int).reshape(-1, rules)
         counts = np.array([pattern_counts[pattern] for pattern in patterns], float)
-        prior_rows = max(_LEAST_PRIOR_ROWS, _PRIOR_WEIGHT * counts.sum())
+        prior_rows = max(_LEAST_PRIOR_ROWS, prior_weight * counts.sum())
 
         def share(part: np.ndarray, whole: np.ndarray, believed: float) -> np.ndarray:
             return (part + believed * prior_rows) / (whole + prior_rows)
