@@ -33,7 +33,8 @@ _BIGRAMS_PER_EDIT = 4
 class LineMatch:
     """Lines match within ``max_edits`` edits of code points, not counting white space at their ends.
 
-    Lines under ``min_chars`` are left alone, since short ones resemble each other by chance.
+    Lines under ``min_chars`` match only if equal, since short ones resemble each other by chance. Blank lines
+    match nothing.
     """
 
     max_edits: int = 2
@@ -70,7 +71,7 @@ class LineMatch:
 
 
 def line_classes(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and ``class_id`` of every line that is long enough to be compared."""
+    """``doc_id``, ``line_no`` (from 0) and ``class_id`` of every line that isn't blank."""
     with Scratch(docs.sparkSession, "lines") as scratch:
         classified = _classified(docs, match, scratch)
         return keep(classified.select("key.doc_id", "line_no", F.col("component").alias("class_id")), "line-classes")
@@ -110,13 +111,13 @@ def _joined_without(lines: Column, removed: Column) -> Column:
     return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
 
 
-def _lines(docs: DataFrame, match: LineMatch) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(_document_key().alias("key"), "text")
     split = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # As generated columns the trimmed line and its length are computed once, and not again for the filter.
     trimmed = split.select("key", "line_no", F.explode(F.array(_stripped(F.col("line")))).alias("line"))
     measured = trimmed.withColumn("length", F.explode(F.array(F.length("line"))))
-    return measured.where(F.col("length") >= match.min_chars).withColumn("node", F.xxhash64("line"))
+    return measured.where("length > 0").withColumn("node", F.xxhash64("line"))
 
 
 def _stripped(line: Column) -> Column:
@@ -128,8 +129,8 @@ def _stripped(line: Column) -> Column:
 
 def _classified(docs: DataFrame, match: LineMatch, scratch: Scratch) -> DataFrame:
     """``key``, ``line_no`` and ``component`` of every line. Only lines that met another are held as text."""
-    lines = _lines(docs, match)
-    probes = match.probes(F.col("line"), F.col("length")).alias("probes")
+    lines, length = _lines(docs), F.col("length")
+    probes = F.when(length >= match.min_chars, match.probes(F.col("line"), length)).alias("probes")
     occurrences = scratch.stage(lines.select("key", "line_no", "node", probes))
     hits = scratch.stage(_hits(occurrences.select("node", "probes").distinct(), match))
 

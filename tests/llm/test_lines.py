@@ -46,7 +46,7 @@ def test_classes_equal_brute_force_where_many_lines_share_segments(spark, max_ed
 def test_the_first_line_of_a_class_stays_and_odd_rows_have_their_stated_results(spark):
     notice, long = "All rights are reserved here.", prose(1, 30_000)
     cases = [
-        (2, f"short\n{notice}\n\n {notice}\r\nshort\n", f"short\n{notice}\n\nshort\n", 1),
+        (2, f"short\n{notice}\n\n {notice}\r\nshort\nshore\n", f"short\n{notice}\n\nshore\n", 2),
         (3, "All right are reserved here!\nAll rights are revoked here.", "All rights are revoked here.", 1),
         (None, notice, "", 1),
         (4, None, None, 0),
