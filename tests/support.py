@@ -11,8 +11,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from maintlens.sources.schemas import SCHEMAS
-
 # Small inputs behave like large ones: they span many partitions, and nothing is small enough to broadcast.
 AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -75,10 +73,9 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -96,6 +93,22 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
+@contextmanager
+def plans_written(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of everything that is written or checkpointed within the block."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint, writer = frame_class.checkpoint, frame_class.write.fget
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        patch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        patch.setattr(frame_class, "write", property(lambda rows: writer(noted(rows))))
+        yield plans
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints: the final plan if the rows have been collected, else the initial one."""
     return rows._jdf.queryExecution().executedPlan().toString()
