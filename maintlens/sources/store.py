@@ -7,9 +7,11 @@ and nothing is ever deleted or overwritten. One job at a time may write to a pat
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +23,44 @@ from maintlens.workspace import concurrently, materialize
 
 _logger = logging.getLogger(__name__)
 
+# What Spark names the partition of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+
+def write_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], partition_by: str | None = None
+) -> dict[str, DataFrame]:
     """Write Parquet tables side by side into a new folder, and return them as stored."""
-    concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
-    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}
+
+    def written(path: str, rows: DataFrame) -> DataFrame:
+        _save(rows, path, partition_by)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        if partition_by and not stored.inputFiles():
+            # Without a partition there would be no file from which a reader could learn the columns.
+            stored.write.parquet(path, mode="append")
+        return stored
+
+    writes = [partial(written, f"{folder}/{name}", rows) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, writes)))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def _save(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    # Few files per partition, while adaptive execution still splits a large one among tasks.
+    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``full`` commit supersedes all earlier ones, a ``part`` adds to them."""
+    """One finished write.
+
+    A ``part`` adds to the earlier ones, a ``full`` one supersedes them, and a ``compact`` one supersedes them in the
+    partitions that it holds.
+    """
 
     number: int
     kind: str
@@ -124,19 +155,38 @@ class _ParquetTable(_Committed):
         )
 
     def _write(self, rows: DataFrame, kind: str, source_version: int = 0) -> None:
-        rows = self._shaped(rows)
-        if self.partition_by:
-            # Few files per partition, while adaptive execution still splits a large one among tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         with self._committing(kind, source_version) as folder:
-            rows.write.parquet(folder, partitionBy=self.partition_by)
+            _save(self._shaped(rows), folder, self.partition_by)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", StringType())])
-        reader = self.spark.read.schema(schema)
-        if not commits:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*map(self._folder, commits))
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("commit", StringType())]))
+        folders = list(folders)
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet().limit(0)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The names of the partitions in which these rows belong; None if the table has no partitions."""
+        if not self.partition_by:
+            return None
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return {row[0] for row in rows.select(name).distinct().collect()}
+
+    def _layers(self, partitions: set[str] | None = None) -> dict[str, list[str]]:
+        """Per partition, or for these only, the folders in force that hold its rows, oldest first."""
+        commits = {self._FOLDER_PREFIX + commit.name: commit for commit in self.commits()}
+        if not self.partition_by:
+            return {"": [self._folder(commit) for commit in commits.values()]} if commits else {}
+        if not commits or partitions == set():
+            return {}
+        wanted = "*" if partitions is None else f"{{{','.join(partitions)}}}"
+        pattern = self._hadoop_path(f"{self.path}/{self._FOLDER_PREFIX}*/{self.partition_by}={wanted}")
+        layers = defaultdict(list)
+        for *_, name, part in sorted(item.getPath().toString().split("/") for item in self._files.globStatus(pattern)):
+            if name in commits:
+                folders = layers[part.partition("=")[2]]
+                if commits[name].kind == "compact":
+                    folders.clear()
+                folders.append(f"{self.path}/{name}/{part}")
+        return layers
 
 
 class AppendTable(_ParquetTable):
@@ -145,14 +195,11 @@ class AppendTable(_ParquetTable):
     def read(self, after_version: int = 0) -> DataFrame:
         """All rows, or only those appended after that version."""
         commits = [commit for commit in self.commits() if commit.number > after_version]
-        return self._scan(commits).select(*self.schema.names)
+        return self._scan(map(self._folder, commits)).select(*self.schema.names)
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """The rows of those partitions that occur in ``wanted``; no other file is opened."""
-        if not self.partition_by:
-            return self.read()
-        partitions = [row[0] for row in wanted.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(partitions))
+        return self._scan(chain(*self._layers(self._partitions_of(wanted)).values())).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, and return them as stored."""
@@ -175,37 +222,42 @@ class AppendTable(_ParquetTable):
 class KeyedTable(_ParquetTable):
     """A Parquet table with one current row per key. Keys are never null.
 
-    An upsert writes only the rows that change, and reading prefers a key's newest row. After
-    ``compact_after`` upserts the current rows are written out in full again.
+    An upsert writes only the rows that change, and reading prefers a key's newest row. A partition that has
+    had ``compact_after`` upserts is written out in full again. A row's partition, an integer or a date, must
+    follow from its key. A batch then neither reads nor rewrites the partitions that it doesn't touch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        compact_after: int = 32,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self.commits()
-        base, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        if len(commits) <= 1:
-            return base.drop("commit")
-        unchanged = base.join(changes, self.keys, "left_anti")
-        return unchanged.unionByName(self._newest(changes)).select(*self.schema.names)
+        return self._current(self._layers().values())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows with the keys that occur in ``wanted``."""
-        versions = self._scan(self.commits()).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The current rows with the keys that occur in ``wanted``, which must have their partitions too."""
+        versions = self._scan(chain(*self._layers(self._partitions_of(wanted)).values()))
+        versions = versions.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
         return self._newest(versions).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, source_version: int = 0) -> None:
         """Put rows with distinct keys in place of any stored rows with those keys."""
-        earlier = len(self.commits())
-        self._write(rows, "part" if earlier else "full", source_version)
-        if earlier >= self.compact_after:
-            self._write(self.read(), "full", self._source_version())
+        self._write(rows, "part", source_version)
+        if len(self.commits()) <= self.compact_after:
+            return
+        layers = self._layers().values()
+        if deep := [folders for folders in layers if len(folders) > self.compact_after]:
+            self._write(self._current(deep), "full" if len(deep) == len(layers) else "compact", self._source_version())
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], source_version: int = 0) -> None:
         """Upsert what ``combine`` makes of the rows together with the stored rows of the same keys."""
@@ -235,6 +287,15 @@ class KeyedTable(_ParquetTable):
         else:
             self.upsert(rows, latest)
 
+    def _current(self, layers: Collection[list[str]]) -> DataFrame:
+        changed = [folders for folders in layers if len(folders) > 1]
+        rows = self._scan(folders[0] for folders in layers if len(folders) == 1)
+        if changed:
+            changes = self._scan(chain(*(folders[1:] for folders in changed)))
+            unchanged = self._scan(folders[0] for folders in changed).join(changes, self.keys, "left_anti")
+            rows = rows.unionByName(unchanged).unionByName(self._newest(changes))
+        return rows.select(*self.schema.names)
+
     def _source_version(self) -> int:
         return max((commit.source_version for commit in self.commits()), default=0)
 

@@ -1,35 +1,50 @@
 """Keeping a stored command log current from its change feed."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from maintlens.functions.basics import holds
+from maintlens.functions.basics import holds, quotient
 from maintlens.operators.groups import first_per_group
 from maintlens.sources.schemas import SCHEMAS
-from maintlens.sources.store import KeyedTable
+from maintlens.sources.store import KeyedTable, Publication
 from maintlens.streaming.job import StreamJob
 
-_SCHEMA = f"{SCHEMAS['command_log']}, origin string, change_id bigint, is_purged boolean"
+_SCHEMA = f"{SCHEMAS['command_log']}, origin string, change_id bigint, is_purged boolean, id_range bigint"
+
+ROWS_PER_RANGE = 2_000_000
 
 
 class LogMerge(StreamJob):
     """Inserts, closes and purges log rows. For each row the highest ``change_id`` decides.
 
     A stored row remembers the change that wrote it and a purge leaves a tombstone, so an older change
-    that arrives late neither reopens a closed row nor revives a purged one.
+    that arrives late neither reopens a closed row nor revives a purged one. A purge names only the id, so
+    the log is partitioned by ranges of ids, and a batch opens only the ranges that it changes.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(output_dir)
-        self.log = KeyedTable(spark, f"{self.output_dir}/command_log", StructType.fromDDL(_SCHEMA), ["log_id"])
+        path = f"{self.output_dir}/command_log"
+        self.log = KeyedTable(spark, path, StructType.fromDDL(_SCHEMA), ["log_id"], "id_range")
+        self.layout = Publication(spark, f"{self.output_dir}/layout")
+
+    def start_from(self, snapshot: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> None:
+        """Store the log that the feed continues, unless that has been done before.
 
-    def start_from(self, snapshot: DataFrame) -> None:
-        """Store the log that the feed continues, unless that has been done before."""
-        if not self.log.version():
-            self.log.upsert(snapshot.withColumns({"origin": F.lit("KEPT"), "is_purged": F.lit(False)}))
+        The spacing of its ids fixes for good how wide a range must be to hold about ``rows_per_range``.
+        """
+        if self.log.version():
+            return
+        spacing = F.try_divide(F.max("log_id").cast("double") - F.min("log_id"), F.count("*"))
+        width = F.least(F.greatest(spacing, F.lit(1.0)) * rows_per_range, F.lit(2.0**62)).cast("bigint")
+        self.layout.publish({"id_ranges": snapshot.agg(width.alias("width"))})
+        self.log.upsert(self._ranged(snapshot).withColumns({"origin": F.lit("KEPT"), "is_purged": F.lit(False)}))
 
     def apply(self, batch: DataFrame) -> None:
+        batch = self._ranged(batch)
         stored = self.log.lookup(batch).select("log_id", "origin", F.col("change_id").alias("stored_change_id"))
         newer = (
             first_per_group(batch, ["log_id"], [F.desc("change_id")])
@@ -41,4 +56,11 @@ class LogMerge(StreamJob):
 
     def read(self) -> DataFrame:
         """The log with ``origin``: whether a row was KEPT from the snapshot, REPLACED in it or ADDED."""
-        return self.log.read().where(~F.col("is_purged")).drop("change_id", "is_purged")
+        return self.log.read().where(~F.col("is_purged")).drop("change_id", "is_purged", "id_range")
+
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("id_range", quotient("log_id", self._range_width))
+
+    @cached_property
+    def _range_width(self) -> int:
+        return self.layout.read("id_ranges").first()["width"]

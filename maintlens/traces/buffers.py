@@ -14,7 +14,7 @@ from maintlens.functions.timing import parse_iso_time
 from maintlens.functions.xml import is_well_formed, with_document
 from maintlens.sources.store import AppendTable, KeyedTable
 from maintlens.traces.capture import SHOWN_TEXT, SPILL_EVENTS, whole_ms
-from maintlens.workspace import concurrently
+from maintlens.workspace import concurrently, stage
 
 EVENTS = "events"
 SIGHTINGS = "sightings"
@@ -50,22 +50,20 @@ def _value(name: str) -> Column:
     return trim_to_null(text).try_cast(data_type).alias(name)
 
 
-def _shred(polls: DataFrame) -> DataFrame:
+def _parsed(polls: DataFrame) -> DataFrame:
+    return with_document(polls, "document", "target_data", "RingBufferTarget", _SCHEMA)
+
+
+def _shred(parsed: DataFrame) -> DataFrame:
     """One row per event element. A cut-off document gives none, not even before the cut."""
     poll = ["buffer_id", "server", "polled_at"]
-    parsed = with_document(polls, "document", "target_data", "RingBufferTarget", _SCHEMA)
     header = [F.col("_name").alias("event_name"), parse_iso_time("_timestamp").alias("event_time")]
     return parsed.select(*poll, F.inline("document.event")).select(*poll, *header, *map(_value, _VALUES))
 
 
-def sightings(polls: DataFrame) -> DataFrame:
-    """One row per poll and distinct event in it."""
-    return _shred(polls).distinct()
-
-
 def buffered_events(polls: DataFrame) -> DataFrame:
     """Each event once, however many polls saw it."""
-    return _shred(polls).select(*_IDENTITY).distinct()
+    return _shred(_parsed(polls)).select(*_IDENTITY).distinct()
 
 
 def _as_events(seen: DataFrame) -> DataFrame:
@@ -85,6 +83,7 @@ def _as_events(seen: DataFrame) -> DataFrame:
         F.substring("sql_text", 1, SHOWN_TEXT).alias("sql_text"),
         F.lit(1).cast("bigint").alias("polls"),
         F.col("polled_at").alias("first_polled_at"),
+        F.col("event_time").cast("date").alias("day"),
     )
 
 
@@ -97,19 +96,23 @@ def _count_polls(events: DataFrame) -> DataFrame:
 def load_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     """Merge new polls into the stored event table and quarantine broken documents; return the events.
 
-    Polls that were loaded before are recognised by their id and change nothing.
+    Polls that were loaded before are recognised by their id and change nothing. Each document is parsed once,
+    and of the stored tables only the days of these polls and their events are opened.
     """
     spark = polls.sparkSession
-    broken = polls.where(F.col("target_data").isNotNull() & ~is_well_formed("target_data"))
+    is_broken = F.col("document").isNull() & ~is_well_formed("target_data")
+    parsed = stage(_parsed(polls).withColumn("target_data", F.when(is_broken, F.col("target_data"))), "polls")
+    broken = parsed.where(F.isnotnull("target_data")).select(polls.columns)
+    seen = _shred(parsed).distinct().withColumn("day", F.col("polled_at").cast("date"))
+
     quarantine = AppendTable(spark, f"{output_dir}/{QUARANTINE}", polls.schema)
-    seen = sightings(polls)
-    ledger = AppendTable(spark, f"{output_dir}/{SIGHTINGS}", seen.schema)
+    ledger = AppendTable(spark, f"{output_dir}/{SIGHTINGS}", seen.schema, "day")
     loads = {quarantine: broken, ledger: seen}
     concurrently(spark, [partial(table.append_unseen, rows, ["buffer_id"]) for table, rows in loads.items()])
 
-    events = KeyedTable(spark, f"{output_dir}/{EVENTS}", _as_events(seen).schema, ["event_key"])
+    events = KeyedTable(spark, f"{output_dir}/{EVENTS}", _as_events(seen).schema, ["event_key"], "day")
     events.catch_up(ledger, _as_events, _count_polls)
-    return events.read().drop("event_key")
+    return events.read().drop("event_key", "day")
 
 
 def _place_on_server(measure: str, tie_break: str) -> Column:

@@ -59,10 +59,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` now, as a scratch Parquet table from which each reader takes only its columns."""
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, as a scratch Parquet table from which each reader takes only what it needs."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

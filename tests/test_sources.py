@@ -91,3 +91,17 @@ def test_catching_up_counts_each_appended_row_once(spark, tmp_path):
         totals = KeyedTable(spark, tmp_path / "totals", schema, ["id"], compact_after=1)
         totals.catch_up(ledger, lambda rows: rows, add_up)
     assert values(totals.read(), "id", "amount") == [(1, 111)]
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_partitions_that_it_does_not_touch(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, StructType.fromDDL(COLUMNS), ["id"], "day", compact_after=2)
+    table.upsert(frame(spark, COLUMNS, [(1, 10, MONDAY), (2, 20, TUESDAY), (3, 30, None)]))
+    for amount in range(4):
+        batch = frame(spark, COLUMNS, [(2, amount, TUESDAY)])
+        table.upsert(batch)
+        found = table.lookup(batch)
+        assert values(found, "amount") == [amount]
+        assert 1 <= len(found.inputFiles()) <= 2 and all(f"day={TUESDAY}" in file for file in found.inputFiles())
+    assert len(list(tmp_path.glob(f"*/day={MONDAY}"))) == 1
+    assert values(table.read(), "id", "amount") == [(1, 10), (2, 3), (3, 30)]
+    assert values(table.lookup(frame(spark, COLUMNS, [(3, 0, None)])), "amount") == [30]
