@@ -33,7 +33,7 @@ _STATEMENTS = """
 """
 _PAIRS = """
     start_event_id bigint, server string, start_time timestamp_ntz, end_event_id bigint, duration_ms bigint,
-    status string
+    status string, day date
 """
 
 _WINDOW = ["server", "wait_type", "window_start"]
@@ -127,7 +127,8 @@ class StatementPairing(_EventJob):
     def __init__(self, spark: SparkSession, output_dir: str, max_duration: timedelta = timedelta(hours=5)):
         super().__init__(spark, output_dir, _STATEMENTS)
         self.max_duration = max_duration
-        self.pairs = KeyedTable(spark, f"{self.output_dir}/pairs", StructType.fromDDL(_PAIRS), ["start_event_id"])
+        path = f"{self.output_dir}/pairs"
+        self.pairs = KeyedTable(spark, path, StructType.fromDDL(_PAIRS), ["start_event_id"], "day")
 
     def _wanted(self, events: DataFrame) -> DataFrame:
         return statement_events(events)
@@ -137,21 +138,25 @@ class StatementPairing(_EventJob):
         self.pairs.catch_up(self.events, self._pair_anew)
 
     def read(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.read().drop("day")
 
     def _pair_anew(self, arrived: DataFrame) -> DataFrame:
-        """Pair the starts that new events can affect: those from ``max_duration`` before them up to them."""
+        """Pair the starts that new events can affect: those from ``max_duration`` before them up to them.
+
+        The spans are taken day by day. A single one from a statement's first arrival to its last would take in
+        starts whose completions lie in days that no arrival is near, and that therefore aren't read.
+        """
         reach = interval(self.max_duration)
         # As one struct the keys match in a join even without a session.
         statement = F.struct(*STATEMENT)
-        affected = arrived.groupBy(statement.alias("key")).agg(
-            (F.min("event_time") - reach).alias("first_start"), F.max("event_time").alias("last_start")
-        )
-        margin = self.max_duration.days + 1
-        days = arrived.select(F.explode(F.sequence(F.date_sub("day", margin), F.date_add("day", margin))).alias("day"))
-        nearby = spread_join(self.events.read_partitions(days).withColumn("key", statement), affected, ["key"]).where(
-            F.col("event_time").between(F.col("first_start"), F.col("last_start") + reach)
+        earliest, latest = F.col("event_time") - reach, F.col("event_time") + reach
+        spans = (
+            arrived.withColumn("day", F.explode(F.sequence(earliest.cast("date"), latest.cast("date"))))
+            .groupBy(statement.alias("key"), "day")
+            .agg(F.min(earliest).alias("first_start"), F.max("event_time").alias("last_start"))
         )
+        nearby = spread_join(self.events.read_partitions(spans).withColumn("key", statement), spans, ["key", "day"])
+        nearby = nearby.where(F.col("event_time").between(F.col("first_start"), F.col("last_start") + reach))
         starts = nearest_completions(nearby.drop("key")).where(F.col("event_time") <= F.col("last_start"))
         in_time = holds(F.col("nearest.event_time") <= F.col("event_time") + reach)
         return starts.select(
@@ -161,4 +166,5 @@ class StatementPairing(_EventJob):
             F.when(in_time, F.col("nearest.event_id")).alias("end_event_id"),
             F.when(in_time, elapsed_ms("event_time", "nearest.event_time")).alias("duration_ms"),
             F.when(in_time, "COMPLETED").otherwise("UNMATCHED").alias("status"),
+            "day",
         )

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,11 @@ from maintlens import plain_sql
 from maintlens.sources.store import KeyedTable
 from maintlens.sources.tables import read_stream
 from maintlens.streaming import queries
+from maintlens.streaming.events import StatementPairing
+from maintlens.streaming.log_merge import LogMerge
 from maintlens.streaming.runs import RunStatus
-from tests.builders import NOW, at, deliver, end, event, run, server, start, update
-from tests.support import assert_same_rows, by_key, run_sql, values
+from tests.builders import NOW, at, deliver, end, event, frame, run, server, start, update
+from tests.support import assert_same_rows, by_key, plans_written, run_sql, values
 
 STREAMED_TABLES = {
     "command_log_merge": "log_changes",
@@ -119,3 +122,37 @@ def test_a_wait_that_arrives_weeks_late_counts_in_its_own_window(spark, tmp_path
         at(0, days_ago=30): (2, 2001),
         at(0): (1, 1000),
     }
+
+
+def test_arrivals_days_apart_leave_the_pairs_between_them_alone(spark, tmp_path):
+    job, starting = StatementPairing(spark, tmp_path), "sp_statement_starting"
+    first = [event(1, starting, at(-10)), event(2, "sp_statement_completed", at(10))]
+    for batch in (first, [event(3, starting, at(600, days_ago=5)), event(4, starting, at(600, days_ago=1))]):
+        job.apply(job.prepare(frame(spark, "engine_events", batch)))
+    assert by_key(job.read(), "start_event_id", "end_event_id") == {1: 2, 3: None, 4: None}
+
+
+def test_small_batches_around_midnights_pair_as_brute_force_does(spark, tmp_path):
+    dice, names = random.Random(4), ["sp_statement_starting", "sp_statement_completed"]
+    events = [event(n, names[n % 2], at(dice.uniform(-400, 400), dice.choice([1, 3, 4, 9, 14]))) for n in range(36)]
+    job = StatementPairing(spark, tmp_path)
+    for first in range(0, len(events), 6):
+        job.apply(job.prepare(frame(spark, "engine_events", events[first : first + 6])))
+
+    def completion(began):
+        waits = sorted((ended["event_time"] - began["event_time"], ended["event_id"]) for ended in events[1::2])
+        return next((event_id for wait, event_id in waits if timedelta(0) <= wait <= job.max_duration), None)
+
+    expected = {began["event_id"]: completion(began) for began in events[::2]}
+    assert by_key(job.read(), "start_event_id", "end_event_id") == expected
+
+
+def test_a_change_opens_only_its_range_of_ids_however_sparse_they_are(spark, tmp_path):
+    rows = [update("a", at(0), ms=None) | {"log_id": number * 10**12} for number in range(12)]
+    job = LogMerge(spark, tmp_path)
+    job.start_from(frame(spark, "command_log", rows), rows_per_range=5)
+    assert len(list(tmp_path.glob("command_log/*/id_range=*"))) == 3
+    with plans_written(spark) as plans:
+        job.apply(frame(spark, "log_changes", [rows[0] | {"change_id": 1, "operation": "UPDATE", "end_time": at(5)}]))
+    assert [f"id_range={number}" in "".join(plans) for number in range(3)] == [True, False, False]
+    assert values(job.read(), "origin") == ["KEPT"] * 11 + ["REPLACED"]
