@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import holds
+from maintlens.functions.basics import ColumnOrName, column, holds
 from maintlens.functions.text import WHITE_SPACE
 
 _SPACE = f"[{WHITE_SPACE}]"
@@ -24,6 +24,12 @@ _CDATA = r"(?>!\[CDATA\[.*?\]\]>)"
 _FORBIDDEN_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 _FILLER = f"(?:{_SPACE}|<{_COMMENT}|<{_INSTRUCTION})*+"
 _ATTRIBUTES = f"""(?:{_SPACE}(?:[^<>"'/]++|"[^"]*+"|'[^']*+')*+)?"""
+_QUOTED = """(?:"[^"]*+"|'[^']*+')"""
+_DOCTYPE = rf"""<!DOCTYPE{_SPACE}(?:[^<>\["']|{_QUOTED}|\[(?:<{_COMMENT}|[^\]"']|{_QUOTED})*+\])*+>"""
+_PROLOG = rf"\A\uFEFF?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
+
+# Looks ahead to the next delimiter of a CDATA section, which mustn't be one that ends it.
+_OUTSIDE_CDATA = r"(?!(?:[^<\]]++|<(?!!\[CDATA\[)|\](?!\]>))*+\]\]>)"
 
 # Characters that need no second look. Listed one by one, Java tests each with a single table lookup.
 _PLAIN_TEXT = "[" + re.escape("".join(c for c in string.printable if c not in "<>&\r\x0b\x0c")) + "]*"
@@ -46,12 +52,12 @@ def _is_flat(document: Column, root: str) -> Column:
 def _parse(document: Column, root: str, schema: str) -> Column:
     """Parse with the outermost tags renamed, so that a second root shows up as a mismatched tag."""
     content = rf"(?:/>(?={_FILLER}\z)|>.*(?=</\1{_SPACE}*>{_FILLER}\z))"
-    body = F.regexp_extract(document, rf"(?s)\A\uFEFF?{_FILLER}<({root})({_ATTRIBUTES}{content})", 2)
+    body = F.regexp_extract(document, f"(?s){_PROLOG}<({root})({_ATTRIBUTES}{content})", 2)
     renamed = F.concat(F.lit("<outermost.element"), F.nullif(body, F.lit("")), F.lit("</outermost.element>"))
     return F.from_xml(renamed, f"{schema}, _broken string", _OPTIONS)
 
 
-def _evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column) -> Column:
     """Pass a value through a generator, which stops Catalyst from copying it into later filters."""
     return F.explode(F.array(value))
 
@@ -64,26 +70,52 @@ def is_well_formed(document: str) -> Column:
     return holds(_is_flat(F.col(document), _PLAIN_NAME) | (outcome == unbroken))
 
 
-def with_document(rows: DataFrame, name: str, document: str, root: str, schema: str) -> DataFrame:
-    """Add the parsed document as a struct, which is null unless it is well-formed and has that root."""
-    parsed = rows.withColumn(name, _evaluated_once(_parse(F.col(document), root, schema)))
+def _exact_case(document: Column, elements: Collection[str], attributes: Collection[str] = ()) -> Column:
+    """The parser ignores the case of names, so those that differ from a wanted one only in case are renamed."""
+    tag = rf"(?:{'|'.join(sorted(elements))})(?=[\s/>])"
+    patterns = [f"</?(?!{tag})(?i:{tag})"]
+    if attributes:
+        name = rf"(?:{'|'.join(sorted(attributes))})(?=\s*=)"
+        rest_of_tag = rf"\s*=\s*{_QUOTED}(?:\s+{_ANY_NAME}\s*=\s*{_QUOTED})*+\s*/?>"
+        patterns.append(rf"\s(?!{name})(?i:{name})(?={rest_of_tag})")
+    for pattern in patterns:
+        document = F.regexp_replace(document, pattern + _OUTSIDE_CDATA, "$0.other")
+    return document
+
+
+def with_document(rows: DataFrame, name: str, document: ColumnOrName, root: str, schema: str) -> DataFrame:
+    """Add the parsed document as a struct, which is null unless it is well-formed and has that root.
+
+    In ``schema`` the names of attributes begin with an underscore. All names must match in case.
+    """
+    names = set(re.findall(r"(\w+):?\s+(?:array|struct|string)\b", schema))
+    attributes = {name for name in names if name.startswith("_")}
+    unambiguous = _exact_case(column(document), names - attributes, [name[1:] for name in attributes])
+    parsed = rows.withColumn(name, evaluated_once(_parse(unambiguous, root, schema)))
     return parsed.withColumn(name, F.when(F.col(f"{name}._broken").isNull(), F.col(name)))
 
 
 @cache
-def _as_flat(name: str, root: str, elements: tuple[str, ...]) -> Column:
+def as_flat(name: str, root: str, elements: tuple[str, ...]) -> Column:
     """The document if it is flat, else parsed and written again with just these children; empty if broken."""
     document = F.col(name)
-    # The parser ignores the case of names, so elements that differ from a wanted one only in case are renamed.
-    wanted = rf"(?:{'|'.join(elements)})(?=[\s/>])"
-    unambiguous = F.regexp_replace(document, f"</?(?!{wanted})(?i:{wanted})", "$0.other")
-    writable = F.when(~document.rlike(_FORBIDDEN_CHARACTER), unambiguous)
+    writable = F.when(~document.rlike(_FORBIDDEN_CHARACTER), _exact_case(document, elements))
     parsed = _parse(writable, root, ", ".join(f"{element} array<string>" for element in elements))
     # The text of a broken document would be written as an attribute of the root.
     rewritten = F.regexp_extract(F.to_xml(parsed, {"rowTag": "flat"}), r"(?s)\A<flat>.*", 0)
     for character, escape in reversed(_ESCAPES.items()):
         rewritten = F.replace(rewritten, F.lit(escape), F.lit(_LESS_THAN if character == "<" else character))
-    return _evaluated_once(F.when(_is_flat(document, root), document).otherwise(rewritten))
+    return F.when(_is_flat(document, root), document).otherwise(rewritten)
+
+
+def fields_of(flat: str, fields: Mapping[str, str], integers: Collection[str] = ()) -> list[str]:
+    """SQL that cuts each field out of the named column, which holds what ``as_flat`` gave."""
+    selected = []
+    for name, element in fields.items():
+        text = rf"nullif(regexp_extract({flat}, r'<{element}(?:>\s*+([^<]*[^<\s])?|[ /])', 1), '')"
+        value = f"try_cast({text} AS bigint)" if name in integers else f"replace({text}, '{_LESS_THAN}', '<')"
+        selected.append(f"{value} AS {name}")
+    return selected
 
 
 def with_fields(
@@ -102,13 +134,9 @@ def with_fields(
     Nearly all log documents are flat. Those are checked by one pattern, at about a third of the cost of
     parsing, and only the fields that a query uses are cut out. All others go through the parser first.
     """
-    flat = _as_flat(document, root, tuple(fields.values()))
+    flat = evaluated_once(as_flat(document, root, tuple(fields.values())))
     added = [f"coalesce(_flat != '', false) AS {readable}"] if readable else []
-    for name, element in fields.items():
-        text = rf"nullif(regexp_extract(_flat, r'<{element}(?:>\s*+([^<]*[^<\s])?|[ /])', 1), '')"
-        value = f"try_cast({text} AS bigint)" if name in integers else f"replace({text}, '{_LESS_THAN}', '<')"
-        added.append(f"{value} AS {name}")
-    return rows.withColumn("_flat", flat).selectExpr("* EXCEPT (_flat)", *added)
+    return rows.withColumn("_flat", flat).selectExpr("* EXCEPT (_flat)", *added, *fields_of("_flat", fields, integers))
 
 
 def attributes_of(document: str, element: str, names: list[str]) -> Column:

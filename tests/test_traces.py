@@ -107,3 +107,8 @@ def test_a_spill_matches_every_command_running_on_its_servers_clock(spark):
         frame(spark, "engine_events", events), frame(spark, "command_log", log), servers, NOW
     )
     assert values(found, "statistics_name") == ["ends then", "never closed", "starts then"]
+
+
+def test_an_element_in_another_case_is_no_event(spark):
+    polls = [poll(1, buffered("real"), buffered("shouted").replace("event", "EVENT"))]
+    assert values(buffers.buffered_events(frame(spark, "trace_buffers", polls)), "event_name") == ["real"]
