@@ -108,12 +108,12 @@ class AdvisoryChecks:
         )
 
     def lock_timeouts(self) -> DataFrame:
-        contended = failures.lock_timeout_contention(self.runs, self.updates)
+        contended = failures.contended_tables(self.runs, self.updates)
         return hits(
             contended.where(F.col("server_timeouts") >= self.limits.repeated_failures),
             "LOCK_TIMEOUT_INEFFECTIVE",
             sentence(TABLE_TEXT + " had {timeouts} of the server's {server_timeouts} timeouts"),
-            weight=-F.col("contention_rank"),
+            weight="timeouts",
         )
 
     def parameter_changes(self) -> DataFrame:

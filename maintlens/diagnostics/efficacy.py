@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from maintlens.functions.basics import first_that_applies, holds, or_zero, percent, sum_if
+from maintlens.functions.basics import first_that_applies, holds, percent
 from maintlens.functions.timing import duration_ms, in_last, interval, week_start
 from maintlens.log.runs import RUN_ORDER, latest_runs_first, own_completion_pct
-from maintlens.log.updates import coverage_pct, is_mop_up, logs_pass, mean_update_ms, quartile
+from maintlens.log.updates import coverage_pct, mean_update_ms, quartile, with_pass_totals, with_totals
 from maintlens.names import RUN, STATISTIC, STATISTIC_NAMES
 from maintlens.operators.groups import first_per_group, top_n
 from maintlens.operators.joins import spread_join
@@ -45,19 +45,13 @@ def with_high_cpu_updates(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """Add update totals to each run, and ``high_cpu``: its ten scored updates with the most query CPU."""
     refreshed_at = F.when(F.col("succeeded"), F.col("end_time"))
     facts = updates.where(F.col("run_label").isNotNull()).withColumn("refreshed_at", refreshed_at)
-    totals = facts.groupBy(*RUN).agg(
-        F.count("*").alias("updates"),
-        F.count_if("scored").alias("scored_updates"),
-        F.count("duration_ms").alias("timed_updates"),
-        F.sum("duration_ms").alias("update_ms"),
-        F.max("position").alias("last_position"),
-    )
     high_cpu = (
         top_n(facts.where("scored"), RUN, _most_cpu_first(), HIGH_CPU_UPDATES, "rank")
         .groupBy(*RUN)
         .agg(F.collect_list(F.struct("position", "refreshed_at")).alias("high_cpu"))
     )
-    joined = runs.join(totals, RUN, "left").join(high_cpu, RUN, "left")
+    totals = ["updates", "scored_updates", "timed_updates", "update_ms", "last_position"]
+    joined = with_totals(runs, updates, *totals).join(high_cpu, RUN, "left")
     return joined.withColumn("high_cpu", F.coalesce("high_cpu", F.array()))
 
 
@@ -124,8 +118,8 @@ def high_cpu_positions(runs: DataFrame, updates: DataFrame, limits: Thresholds =
     ``deprioritized`` only if the run was ordered by workload and still reached it in its second half.
     """
     shown = ["log_id", *STATISTIC_NAMES, "cpu_ms"]
-    extents = updates.groupBy(*RUN).agg(F.max("position").alias("last_position"), F.count_if("scored").alias("found"))
-    latest = first_per_group(runs.join(extents.where("found > 0"), RUN), ["server"], latest_runs_first()).select(
+    with_workload = with_totals(runs, updates, "last_position", "scored_updates").where("scored_updates > 0")
+    latest = first_per_group(with_workload, ["server"], latest_runs_first()).select(
         *RUN, "last_position", F.col("sort_order").eqNullSafe(WORKLOAD_ORDER).alias("workload_order")
     )
     scored = spread_join(updates.where("scored"), latest, RUN)
@@ -177,35 +171,6 @@ def priority_inflection(runs: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _with_pass_totals(runs: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add to each run what its priority pass and its mop-up pass did.
-
-    Which pass an update belongs to depends on its run's version. The updates are therefore totalled
-    under both readings, and the run picks one; no update row is shuffled to its run.
-    """
-
-    def totals(pass_is_logged: bool) -> dict[str, Column]:
-        mop_up = is_mop_up(F.lit(pass_is_logged))
-        return {
-            "mop_up_updates": F.count_if(mop_up),
-            "priority_updates": F.count_if(~mop_up),
-            "scored_updates": F.count_if(~mop_up & F.col("scored")),
-            "mop_up_ms": sum_if(mop_up, "duration_ms"),
-            "missing_page_count": F.count_if(mop_up & F.col("page_count").isNull()),
-        }
-
-    tagged, inferred = totals(True), totals(False)
-    per_run = updates.groupBy(*RUN).agg(
-        *[total.alias(f"tagged_{name}") for name, total in tagged.items()],
-        *[total.alias(f"inferred_{name}") for name, total in inferred.items()],
-    )
-    chosen = {
-        name: or_zero(F.when(F.col("logs_pass"), F.col(f"tagged_{name}")).otherwise(F.col(f"inferred_{name}")))
-        for name in tagged
-    }
-    return runs.withColumn("logs_pass", logs_pass()).join(per_run, RUN, "left").withColumns(chosen)
-
-
 def workload_priority_effect(runs: DataFrame, updates: DataFrame) -> DataFrame:
     """Whether workload ordering does anything on the servers that use it.
 
@@ -213,7 +178,7 @@ def workload_priority_effect(runs: DataFrame, updates: DataFrame) -> DataFrame:
     such runs are parallel the effect can't be confirmed either.
     """
     servers = (
-        _with_pass_totals(runs.where(F.col("sort_order") == WORKLOAD_ORDER), updates)
+        with_pass_totals(runs.where(F.col("sort_order") == WORKLOAD_ORDER), updates)
         .groupBy("server")
         .agg(
             F.count("*").alias("runs"),
@@ -245,7 +210,7 @@ def mop_up_effectiveness(runs: DataFrame, updates: DataFrame) -> DataFrame:
     unused_ms = F.try_multiply("time_limit", F.lit(1000)) - F.col("duration_ms")
     mopped_up = F.col("mop_up_updates") > 0
     had_time = (F.col("stop_reason") == "COMPLETED") & (unused_ms >= MOP_UP_MIN_MS)
-    return _with_pass_totals(with_mop_up, updates).select(
+    return with_pass_totals(with_mop_up, updates).select(
         *RUN,
         "mop_up_updates",
         "priority_updates",

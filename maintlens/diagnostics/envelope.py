@@ -7,19 +7,29 @@ one marker row in every set, and one whose query CPU can't be compared yet gets
 
 import json
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maintlens.diagnostics import configuration, costs, dashboard, efficacy, failures, findings, health, query_impact
+from maintlens.diagnostics import (
+    advisories,
+    configuration,
+    costs,
+    dashboard,
+    efficacy,
+    failures,
+    findings,
+    health,
+    query_impact,
+)
 from maintlens.diagnostics.run_reports import run_detail
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.functions.basics import ColumnOrName, first_that_applies, or_zero
-from maintlens.functions.timing import in_last
 from maintlens.log.parsed import ParsedLog, RawLog
-from maintlens.names import STATISTIC_NAMES
+from maintlens.names import RUN, STATISTIC_NAMES
 from maintlens.operators.groups import union_all
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import numbered
@@ -35,10 +45,25 @@ ENVELOPE_SCHEMA = "server string, set_name string, row_num bigint, row_data stri
 NO_RUNS = "NO_COMMANDLOG_DATA"
 NO_CORRELATION = "[NO DATA] No statistic has query CPU logged in two runs. Order by workload to collect it."
 
-_UPDATE_COLUMNS = [*findings.UPDATE_COLUMNS, "end_time", "succeeded", *query_impact.MEASURES]
 
+@dataclass(frozen=True)
+class Contents:
+    """What a diagnostic covers."""
 
-def _result_sets(log: ParsedLog, as_of: datetime, limits: Thresholds) -> dict[str, Callable[[], DataFrame]]:
+    days_back: int = field(default=30, metadata={"meaning": "days of log to diagnose"})
+    expert_mode: bool = field(default=True, metadata={"meaning": "all sets, not only dashboard and recommendations"})
+    with_advisories: bool = field(default=False, metadata={"meaning": "run the advisory checks as well"})
+    custom_grading: bool = field(default=False, metadata={"meaning": "apply each server's overrides and weights"})
+    unregistered: bool = field(default=False, metadata={"meaning": "include servers that only the log knows"})
+
+
+DEFAULT_CONTENTS = Contents()
+EVERYTHING = Contents(with_advisories=True, custom_grading=True, unregistered=True)
+
+
+def _result_sets(
+    log: ParsedLog, servers: DataFrame, as_of: datetime, contents: Contents, limits: Thresholds
+) -> dict[str, Callable[[], DataFrame]]:
     """How to build each set with its ``row_num``. The obfuscation map keeps its id and stays empty."""
     runs, updates = log.runs, log.updates
     measured = shared(lambda: health.measure_runs(runs, updates))
@@ -54,19 +79,31 @@ def _result_sets(log: ParsedLog, as_of: datetime, limits: Thresholds) -> dict[st
     def many(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
         return numbered(rows, ["server"], order, "row_num")
 
+    def grades() -> DataFrame:
+        if contents.custom_grading:
+            rows = dashboard.management_dashboard(servers, measured(), limits)
+            return few(rows, F.col("category") != "OVERALL", F.desc("weight_pct"), "category")
+        return few(dashboard.executive_dashboard(measured(), limits), F.desc("weight"), "category")
+
+    def recommendations() -> DataFrame:
+        checks = [findings.HealthChecks, *([advisories.AdvisoryChecks] if contents.with_advisories else [])]
+        return few(union_all(kind(log, as_of, limits).findings() for kind in checks), "severity_rank", "category")
+
+    def parameter_changes() -> DataFrame:
+        changes = configuration.parameter_change_history(runs).join(runs.select(*RUN, "tiered_thresholds"), RUN)
+        return many(changes, F.desc("changed_at"), "run_label", "parameter")
+
     return {
-        "Dashboard": lambda: few(dashboard.executive_dashboard(measured(), limits), F.desc("weight"), "category"),
-        "Recommendations": lambda: few(
-            findings.HealthChecks(log, as_of, limits).findings(), "severity_rank", "category"
-        ),
+        "Dashboard": grades,
+        "Recommendations": recommendations,
         "RunHealth": lambda: health.run_health_summary(measured()).withColumn("row_num", F.lit(1)),
         "RunDetail": lambda: ranked(run_detail(runs, updates), "recency"),
-        "TopTables": lambda: ranked(costs.top_tables(updates, limits), "cost_rank"),
+        "TopTables": lambda: ranked(
+            costs.top_tables(updates, limits).withColumn("total_duration_sec", F.col("total_ms") / 1000), "cost_rank"
+        ),
         "FailingStats": lambda: ranked(failures.failing_statistics(updates, limits), "fail_rank"),
         "LongRunning": lambda: ranked(costs.long_running_statistics(updates, limits), "slow_rank"),
-        "ParamHistory": lambda: many(
-            configuration.parameter_change_history(runs), F.desc("changed_at"), "run_label", "parameter"
-        ),
+        "ParamHistory": parameter_changes,
         "EfficacyTrend": lambda: few(efficacy.efficacy_weekly_trend(with_high_cpu()), F.desc("week_start")),
         "EfficacyDetail": lambda: ranked(efficacy.run_efficacy(with_high_cpu(), as_of, limits), "recency"),
         "HighCpuPositions": lambda: ranked(efficacy.high_cpu_positions(runs, updates, limits), "workload_rank"),
@@ -97,12 +134,21 @@ def _write_set(folder: str, name: str, build: Callable[[], DataFrame] | None, se
     envelope.write.parquet(f"{folder}/set_id={SET_IDS[name]}")
 
 
+def read_envelope(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The envelope that was last published to a folder."""
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{Publication(spark, output_dir).current()}/{ENVELOPE}")
+
+
+def is_marker() -> Column:
+    """Whether a row of an envelope stands in for missing data."""
+    return F.col("row_data").startswith('{"DataStatus":')
+
+
 def summarize_envelope(envelope: DataFrame, servers: DataFrame, set_names: list[str]) -> DataFrame:
     """Per registered server and set, how many data rows an envelope holds, or why it holds none."""
-    is_marker = F.col("row_data").startswith('{"DataStatus":')
-    reason = F.when(is_marker, F.get_json_object("row_data", "$.Reason"))
+    reason = F.when(is_marker(), F.get_json_object("row_data", "$.Reason"))
     counts = envelope.groupBy("server", "set_id").agg(
-        F.count_if(~is_marker).alias("data_rows"), F.bool_or(reason == NO_RUNS).alias("no_runs")
+        F.count_if(~is_marker()).alias("data_rows"), F.bool_or(reason == NO_RUNS).alias("no_runs")
     )
     expected = servers.select("server", F.explode(F.lit([SET_IDS[name] for name in set_names])).alias("set_id"))
     status = first_that_applies({"UNAVAILABLE": F.col("no_runs"), "AVAILABLE": F.col("data_rows") > 0}, "EMPTY")
@@ -117,31 +163,28 @@ def summarize_envelope(envelope: DataFrame, servers: DataFrame, set_names: list[
 
 
 def publish_diagnostic(
-    log: DataFrame,
+    log: RawLog | ParsedLog,
     servers: DataFrame,
     output_dir: str,
     as_of: datetime,
-    days_back: int = 30,
-    expert_mode: bool = True,
+    contents: Contents = DEFAULT_CONTENTS,
     limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Publish the envelope for the last ``days_back`` days in place of the previous one, and summarize it.
-
-    Without ``expert_mode`` only the dashboard and the recommendations are computed.
-    """
-    if days_back < 2 * limits.throughput_days:
+    """Publish the envelope for a log of the last ``days_back`` days in place of the previous one, and summarize it."""
+    if contents.days_back < 2 * limits.throughput_days:
         raise ValueError(
-            f"days_back is {days_back}, but comparing two windows of {limits.throughput_days} days "
+            f"days_back is {contents.days_back}, but comparing two windows of {limits.throughput_days} days "
             f"needs at least {2 * limits.throughput_days}."
         )
-    spark = log.sparkSession
-    set_names = list(SET_IDS if expert_mode else MANAGEMENT_SETS)
-    parsed = RawLog(log.where(in_last("start_time", timedelta(days=days_back), as_of))).parsed(_UPDATE_COLUMNS)
+    spark = servers.sparkSession
+    set_names = list(SET_IDS if contents.expert_mode else MANAGEMENT_SETS)
+    parsed = log.parsed(advisories.UPDATE_COLUMNS)
     with_runs = parsed.runs.select("server", F.lit(True).alias("has_runs")).distinct()
-    registered = materialize(servers.select("server").join(with_runs, "server", "left").fillna(False))
+    registered = servers.select("server").join(with_runs, "server", "full" if contents.unregistered else "left")
+    registered = materialize(registered.fillna(False))
 
-    builders = _result_sets(parsed, as_of, limits)
+    builders = _result_sets(parsed, servers, as_of, contents, limits)
     with Publication(spark, output_dir).new_edition() as edition:
         folder = f"{edition}/{ENVELOPE}"
         concurrently(spark, [partial(_write_set, folder, name, builders.get(name), registered) for name in set_names])
-    return summarize_envelope(spark.read.schema(ENVELOPE_SCHEMA).parquet(folder), servers, set_names)
+    return summarize_envelope(spark.read.schema(ENVELOPE_SCHEMA).parquet(folder), registered, set_names)

@@ -70,8 +70,8 @@ def failure_streaks(runs: DataFrame, updates: DataFrame, limits: Thresholds = DE
     )
 
 
-def lock_timeout_contention(runs: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each server's tables with the most lock timeouts, in runs that don't wait for locks forever."""
+def contended_tables(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every table with lock timeouts, in runs that don't wait for locks forever."""
     impatient = runs.where(F.col("lock_timeout") >= 0).select(*RUN)
     timed_out = F.col("error_number") == LOCK_TIMEOUT_ERROR
     tables = (
@@ -85,7 +85,12 @@ def lock_timeout_contention(runs: DataFrame, updates: DataFrame) -> DataFrame:
         .where(F.col("timeouts") > 0)
         .withColumn("timeout_pct", percent("timeouts", "attempts"))
     )
-    tables = with_group_totals(tables, ["server"], server_timeouts=F.sum("timeouts"))
+    return with_group_totals(tables, ["server"], server_timeouts=F.sum("timeouts"))
+
+
+def lock_timeout_contention(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each server's most contended tables."""
+    tables = contended_tables(runs, updates)
     order = [F.desc("timeouts"), *by_name(TABLE_NAMES)]
     ranked = top_n(tables, ["server"], order, CONTENDED_TABLES, "contention_rank")
     return ranked.select("server", "contention_rank", *tables.drop("server").columns)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from maintlens.diagnostics.concurrency import with_completion
 from maintlens.diagnostics.scores import category_scores, letter_grade, overall_score
-from maintlens.functions.basics import holds
+from maintlens.functions.basics import holds, lookup
 from maintlens.functions.timing import instant
-from maintlens.log.runs import RUN_ORDER, is_killed, markers, own_completion_pct, settle_markers
+from maintlens.log.runs import markers, own_completion_pct, runs_from_markers
 from maintlens.log.updates import parse_updates, with_update_totals
 from maintlens.names import RUN
 from maintlens.operators.joins import spread_join
@@ -23,7 +24,6 @@ HISTORY_SCHEMA = """
     completion_pct double, coverage_pct double, health_score int, overall_grade string
 """
 
-_MARKER_COLUMNS = [*RUN, *RUN_ORDER, "logged_at", "end_log_id", "stop_reason", "stats_found", "stats_processed"]
 _UPDATE_COLUMNS = [*RUN, "logged_at", "failed", "scored", "duration_ms"]
 
 
@@ -33,17 +33,22 @@ def history_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def score_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
-    """Score each run on its own, always under the default weights, so that scores stay comparable."""
+    """Score each run, always under the default weights, so that scores stay comparable.
+
+    Completion is credited as in ``run_completion``, so a parallel worker isn't marked down for its share of the
+    queue, and a by-design stop has left nothing undone. ``completion_pct`` stays the run's own share.
+    """
+    credited = lookup("basis", {"KILLED": 0.0, "BY_DESIGN": 100.0})
     scores = category_scores(
         {
-            "COMPLETION": F.when(F.col("is_killed"), 0.0).otherwise(own_completion_pct()),
+            "COMPLETION": F.coalesce(credited, "completion_pct"),
             "RELIABILITY": F.when(F.col("is_killed"), 0.0).otherwise(100.0),
             "SPEED": F.try_divide("update_ms", "timed_updates") / 1000,
             "WORKLOAD": F.col("coverage_pct"),
         }
     )
     return (
-        with_update_totals(runs, updates)
+        with_update_totals(with_completion(runs), updates)
         .withColumns({"completion_pct": own_completion_pct(), **scores})
         .withColumn("health_score", overall_score({name: F.col(name) for name in scores}))
         .withColumn("overall_grade", letter_grade("health_score"))
@@ -57,38 +62,36 @@ def capture(log: DataFrame, history: AppendTable, *moments: datetime) -> None:
     The log is parsed once for all moments.
     """
     dated = log.where(F.col("start_time") < instant(max(moments))).withColumn("logged_at", F.col("start_time"))
-    parts = [markers(dated, "logged_at").select(*_MARKER_COLUMNS), parse_updates(dated).select(*_UPDATE_COLUMNS)]
+    parts = [markers(dated, "logged_at"), parse_updates(dated).select(*_UPDATE_COLUMNS)]
     all_markers, all_updates = concurrently(log.sparkSession, [partial(stage, rows, "history") for rows in parts])
 
     for moment in moments:
         visible = F.col("logged_at") < instant(moment)
-        unseen = materialize(_unseen_runs(settle_markers(all_markers.where(visible)), history.read()))
+        runs = runs_from_markers(all_markers.where(visible))
+        unseen = materialize(_unseen_runs(runs.select(*RUN, "start_time"), history.read()))
         if not unseen.isEmpty():
-            history.append(score_runs(unseen, all_updates.where(visible)).withColumn("captured_at", instant(moment)))
+            scored = score_runs(runs, all_updates.where(visible)).join(unseen, RUN, "left_semi")
+            history.append(scored.withColumn("captured_at", instant(moment)))
 
 
-def _unseen_runs(settled: DataFrame, stored: DataFrame) -> DataFrame:
-    unlisted = settled.where(F.col("start_log_id").isNotNull()).join(stored, RUN, "left_anti")
+def _unseen_runs(runs: DataFrame, stored: DataFrame) -> DataFrame:
     watermarks = stored.groupBy("server").agg(F.max("start_time").alias("watermark"))
-    return (
-        spread_join(unlisted, watermarks, ["server"], "left")
-        .where(~holds(F.col("start_time") <= F.col("watermark")))
-        .withColumn("is_killed", is_killed())
-    )
+    marked = spread_join(runs.join(stored, RUN, "left_anti"), watermarks, ["server"], "left")
+    return marked.where(~holds(F.col("start_time") <= F.col("watermark"))).select(*RUN)
 
 
 def run_score_trend(scored_runs: DataFrame) -> DataFrame:
-    """Each scored or stored run's health against the server's run before it; ``recency`` 1 is the newest."""
-    shown = scored_runs.select(*RUN, "start_time", "health_score", "overall_grade", "completion_pct", "coverage_pct")
+    """Each scored or stored run's health against the server's run before it; ``recency`` 1 is the newest.
+
+    Runs that start together are in the order of their STARTs, or of their labels in the history, which has no ids.
+    """
+    shown = [*RUN, "start_time", "health_score", "overall_grade", "completion_pct", "coverage_pct"]
+    tie_break = F.col("start_log_id" if "start_log_id" in scored_runs.columns else "run_label")
     steps = scan(
-        shown,
+        scored_runs.select(*shown, tie_break.alias("tie_break")),
         ["server"],
-        ["start_time", "run_label"],
+        ["start_time", "tie_break"],
         previous_score=last_before("health_score"),
         recency=recency(),
     )
-    return steps.select(
-        *shown.columns,
-        (F.col("health_score") - F.col("previous_score")).alias("score_change"),
-        "recency",
-    )
+    return steps.select(*shown, (F.col("health_score") - F.col("previous_score")).alias("score_change"), "recency")

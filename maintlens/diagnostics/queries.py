@@ -1,4 +1,7 @@
-"""Diagnostic reports and jobs over a data folder. Jobs write to ``output_dir``, or else to scratch space."""
+"""Diagnostic reports and jobs over a data folder. Jobs write to ``output_dir``, or else to scratch space.
+
+Where ``days_back`` may be None, that stands for the whole log.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -24,7 +27,7 @@ from maintlens.diagnostics.findings import UPDATE_COLUMNS, HealthChecks
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.log.parsed import open_log
 from maintlens.sources.store import Publication
-from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
+from maintlens.sources.tables import DEFAULT_AS_OF, read_table
 from maintlens.workspace import scratch_folder
 
 
@@ -33,14 +36,18 @@ def server_diagnostic(
     data_dir: str,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    days_back: int = 30,
-    expert_mode: bool = True,
+    contents: envelope.Contents = envelope.DEFAULT_CONTENTS,
     limits: Thresholds = DEFAULT_THRESHOLDS,
+    log_dir: str | None = None,
 ) -> DataFrame:
-    """Publish all result sets of every server as one envelope of JSON rows, and count the rows in each."""
+    """Publish all result sets of every server as one envelope of JSON rows, and count the rows in each.
+
+    The log is that of the data folder, unless ``log_dir`` names another or, as ``loaded:FOLDER``, typed tables.
+    """
     output_dir = output_dir or scratch_folder(spark, "diagnostic")
-    log, servers = read_tables(spark, data_dir, "command_log", "fleet_servers")
-    return envelope.publish_diagnostic(log, servers, output_dir, as_of, days_back, expert_mode, limits)
+    log = open_log(spark, log_dir or data_dir, as_of, contents.days_back)
+    servers = read_table(spark, data_dir, "fleet_servers")
+    return envelope.publish_diagnostic(log, servers, output_dir, as_of, contents, limits)
 
 
 def diagnostic_findings(
@@ -49,28 +56,37 @@ def diagnostic_findings(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     limits: Thresholds = DEFAULT_THRESHOLDS,
+    days_back: int | None = None,
 ) -> DataFrame:
     """Run the health checks on every server and publish the findings with evidence and advice."""
-    findings = HealthChecks(open_log(spark, data_dir).parsed(UPDATE_COLUMNS), as_of, limits).findings()
+    log = open_log(spark, data_dir, as_of, days_back).parsed(UPDATE_COLUMNS)
+    findings = HealthChecks(log, as_of, limits).findings()
     publication = Publication(spark, output_dir or scratch_folder(spark, "findings"))
     return publication.publish({"findings": findings.sortWithinPartitions("server", "severity_rank")})["findings"]
 
 
 def advisory_findings(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    days_back: int | None = None,
 ) -> DataFrame:
     """Run the advisory checks: sampling, overhead, churn, contention, trends and workload notes."""
-    return advisories.AdvisoryChecks(
-        open_log(spark, data_dir).parsed(advisories.UPDATE_COLUMNS), as_of, limits
-    ).findings()
+    log = open_log(spark, data_dir, as_of, days_back).parsed(advisories.UPDATE_COLUMNS)
+    return advisories.AdvisoryChecks(log, as_of, limits).findings()
 
 
 def recommended_config(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limits: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    days_back: int | None = None,
 ) -> DataFrame:
     """One ready-to-run configuration per server, reconciled from its findings."""
-    checks = HealthChecks(open_log(spark, data_dir).parsed(recommended.UPDATE_COLUMNS), as_of, limits)
-    return recommended.recommended_config(checks)
+    log = open_log(spark, data_dir, as_of, days_back).parsed(recommended.UPDATE_COLUMNS)
+    return recommended.recommended_config(HealthChecks(log, as_of, limits))
 
 
 def health_history_append(
@@ -91,21 +107,33 @@ def health_history_append(
 
 
 def run_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's health score and grade, and the change from the server's run before."""
+    """Every gradable run's health score and grade, and the change from the server's one before."""
     log = open_log(spark, data_dir)
-    return history.run_score_trend(history.score_runs(log.runs, log.updates))
+    return history.run_score_trend(history.score_runs(log.runs, log.updates).where("is_gradable"))
 
 
-def executive_dashboard(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def executive_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    as_of: datetime = DEFAULT_AS_OF,
+    days_back: int | None = None,
+) -> DataFrame:
     """Grade every server A to F for completion, reliability, speed, workload focus and overall."""
-    log = open_log(spark, data_dir)
+    log = open_log(spark, data_dir, as_of, days_back)
     return dashboard.executive_dashboard(health.measure_runs(log.runs, log.updates), limits)
 
 
-def management_dashboard(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def management_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    as_of: datetime = DEFAULT_AS_OF,
+    days_back: int | None = None,
+) -> DataFrame:
     """The grades with plain-language headlines, under each server's own overrides and weights."""
     servers = read_table(spark, data_dir, "fleet_servers")
-    log = open_log(spark, data_dir)
+    log = open_log(spark, data_dir, as_of, days_back)
     return dashboard.management_dashboard(servers, health.measure_runs(log.runs, log.updates), limits)
 
 
@@ -153,15 +181,19 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return concurrency.overlapping_runs(open_log(spark, data_dir).runs)
 
 
-def run_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_health_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int | None = None
+) -> DataFrame:
     """Each server's runs, kills, completion and workload coverage."""
-    log = open_log(spark, data_dir)
+    log = open_log(spark, data_dir, as_of, days_back)
     return health.run_health_summary(health.measure_runs(log.runs, log.updates))
 
 
-def weekly_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_health_trend(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int | None = None
+) -> DataFrame:
     """Each server's runs, kills, work done and backlog, week over week."""
-    return health.weekly_health_trend(open_log(spark, data_dir).runs)
+    return health.weekly_health_trend(open_log(spark, data_dir, as_of, days_back).runs)
 
 
 def stop_reason_shares(spark: SparkSession, data_dir: str, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -250,9 +282,11 @@ def failure_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.failure_clustering(open_log(spark, data_dir).outcomes)
 
 
-def efficacy_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def efficacy_weekly_trend(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int | None = None
+) -> DataFrame:
     """Week over week, whether high-CPU statistics are reached early and how coverage drifts."""
-    log = open_log(spark, data_dir)
+    log = open_log(spark, data_dir, as_of, days_back)
     runs = efficacy.with_high_cpu_updates(log.runs, log.stored_updates(efficacy.HIGH_CPU_COLUMNS))
     return efficacy.efficacy_weekly_trend(runs)
 
@@ -313,9 +347,11 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return configuration.version_history(open_log(spark, data_dir).runs)
 
 
-def parameter_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def parameter_change_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int | None = None
+) -> DataFrame:
     """How parameters changed from run to run on each server."""
-    return configuration.parameter_change_history(open_log(spark, data_dir).runs)
+    return configuration.parameter_change_history(open_log(spark, data_dir, as_of, days_back).runs)
 
 
 def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:

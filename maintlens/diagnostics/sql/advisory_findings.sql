@@ -5,7 +5,7 @@ WITH hit AS (
     UNION ALL SELECT server, 'EXCESSIVE_OVERHEAD', 1 FROM run_overhead WHERE excessive
     UNION ALL SELECT server, 'HIGH_IMPACT_STATS_DEPRIORITIZED', 1 FROM high_cpu_positions WHERE deprioritized
     UNION ALL SELECT server, 'MOPUP_INEFFECTIVE', 1 FROM mop_up_effectiveness WHERE ineffective
-    UNION ALL SELECT server, 'LOCK_TIMEOUT_INEFFECTIVE', 1 FROM lock_timeout_contention WHERE server_timeouts >= 3
+    UNION ALL SELECT server, 'LOCK_TIMEOUT_INEFFECTIVE', 1 FROM contended_tables WHERE server_timeouts >= 3
     UNION ALL SELECT server, 'PARAMETER_CHURN', 1 FROM parameter_change_history WHERE server_changes >= 10
     UNION ALL SELECT server, 'RECURRING_RUNTIME_WARNING', 1 FROM recurring_warnings
     UNION ALL SELECT server, 'RUN_HEALTH_TREND', 1 FROM weekly_health_trend

@@ -2,16 +2,16 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import first_that_applies, lookup
-from maintlens.functions.timing import in_last
-from maintlens.functions.xml import is_well_formed, with_fields
+from maintlens.functions.basics import first_that_applies, holds, lookup
+from maintlens.functions.timing import in_last, parse_iso_time
+from maintlens.functions.xml import as_flat, evaluated_once, fields_of, is_well_formed
 from maintlens.log.kinds import DENIED, END, REMAINING, START, UPDATE, RowKind
-from maintlens.log.remainders import parse_remainders
+from maintlens.log.remainders import with_remainder
 from maintlens.log.runs import END_FIELDS, PARAMETERS, runs_from_markers, typed_parameters
-from maintlens.log.updates import is_skip_marker, update_outcomes, with_context
+from maintlens.log.updates import is_scored, is_skip_marker, with_outcomes
 from maintlens.names import RUN
 from maintlens.operators.groups import union_all
 from maintlens.sources.store import Publication, write_tables
@@ -27,8 +27,10 @@ TYPED_TABLES = {
 }
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
+DAY = "day"
 
 _LABELLED_KINDS = (START, END, REMAINING)
+_REJECTED = ("BAD_XML", "NO_LABEL")
 
 
 def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int = 30) -> DataFrame:
@@ -37,70 +39,83 @@ def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int =
     Other tools' rows, rows outside the window and skip markers are counted and passed over. Rows with
     broken XML, and markers without a run label, go to the quarantine unchanged, with the reason. The
     report accounts for every input row, and its figures for written rows are read back from the tables.
-    Loading again replaces the previous load as a whole.
+    The log is read once, and the tables are partitioned by ``day``. Loading again replaces them as a whole.
     """
     spark = log.sparkSession
     log = conform(log, "command_log")
-    passed_over = first_that_applies(
-        {
-            "FOREIGN": ~F.col("command_type").isin([kind.command_type for kind in TYPED_TABLES.values()]),
-            "OUTSIDE_WINDOW": ~in_last("start_time", timedelta(days=days_back), as_of),
-            "SKIP_MARKER": is_skip_marker(),
-        }
-    )
-    wanted = log.where(in_last("start_time", timedelta(days=days_back), as_of) & passed_over.isNull())
-    # Sound updates are the bulk of the log. Setting the rest aside once spares five more scans of it.
-    rest = stage(wanted.where(~UPDATE.matches() | _is_broken()), "markers")
-    tables = {name: _typed_rows(wanted if kind is UPDATE else rest, kind) for name, kind in TYPED_TABLES.items()}
-    tables[QUARANTINE] = _rejected_rows(rest)
-    unwritten = log.withColumn("disposition", passed_over).where(F.col("disposition").isNotNull())
+    rows = stage(_classified(log, as_of, days_back), "classified-log").withColumn(DAY, F.col("start_time").cast("date"))
+    disposition = F.col("disposition")
+    tables = {
+        name: _typed_rows(rows.where((disposition == "LOADED") & kind.matches()), kind)
+        for name, kind in TYPED_TABLES.items()
+    }
+    tables[QUARANTINE] = rows.where(disposition.isin(*_REJECTED)).select(*log.columns, disposition, DAY)
 
     with Publication(spark, output_dir).new_edition() as folder:
-        stored = write_tables(spark, folder, tables)
+        stored = write_tables(spark, folder, tables, DAY)
         loaded = [
             stored[name].withColumns({"command_type": F.lit(kind.command_type), "disposition": F.lit("LOADED")})
             for name, kind in TYPED_TABLES.items()
         ]
-        report = _report([unwritten, stored[QUARANTINE], *loaded])
+        report = _report([rows.where(~disposition.isin("LOADED", *_REJECTED)), stored[QUARANTINE], *loaded])
         return write_tables(spark, folder, {LOAD_REPORT: report})[LOAD_REPORT]
 
 
-def loaded_runs(loaded: Publication) -> DataFrame:
-    """The runs of a published load, assembled without parsing any XML."""
+def loaded_runs(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The runs in the typed tables of a load, assembled without parsing any XML."""
     texts = [f"parameters[{index}] AS {name}" for index, name in enumerate(PARAMETERS)]
-    starts = loaded.read("run_starts").selectExpr(*RUN, "log_id AS start_log_id", "start_time", "version", *texts)
-    ends = loaded.read("run_ends").selectExpr(*RUN, "log_id AS end_log_id", "end_time", *END_FIELDS)
+    starts = starts.selectExpr(*RUN, "log_id AS start_log_id", "start_time", "version", *texts)
+    ends = ends.selectExpr(*RUN, "log_id AS end_log_id", "end_time", *END_FIELDS)
     return runs_from_markers(union_all([starts, ends]))
 
 
-def _is_broken() -> Column:
-    return F.col("extended_info").isNotNull() & ~is_well_formed("extended_info")
-
+def _classified(log: DataFrame, as_of: datetime, days_back: int) -> DataFrame:
+    """Every row with its one ``disposition`` and what its document holds.
 
-def _typed_rows(wanted: DataFrame, kind: RowKind) -> DataFrame:
-    rows = wanted.where(kind.matches())
-    logged = ["log_id", "server", "start_time", "end_time"]
-    is_labelled = F.col("run_label").isNotNull()
-    is_sound = F.col("has_fields") | ~_is_broken()
+    Updates, the bulk of the log, get their fields, and other kinds their checked ``flat`` document or their
+    ``remainder``. Only a document that couldn't be read is looked at again, to tell a wrong root from damage.
+    """
+    passed_over = first_that_applies(
+        {
+            "FOREIGN": ~holds(F.col("command_type").isin([kind.command_type for kind in TYPED_TABLES.values()])),
+            "OUTSIDE_WINDOW": ~holds(in_last("start_time", timedelta(days=days_back), as_of)),
+            "SKIP_MARKER": is_skip_marker(),
+        }
+    )
+    flattened = {
+        kind.command_type: as_flat("extended_info", kind.root, tuple(kind.fields.values()))
+        for kind in (UPDATE, START, END, DENIED)
+    }
+    wanted = F.isnull("passed_over")
+    rows = log.withColumn("passed_over", passed_over)
+    rows = with_remainder(rows, F.when(wanted, REMAINING.own_document()))
+    rows = rows.withColumn("flat", evaluated_once(F.when(wanted, lookup("command_type", flattened))))
+    rows = rows.selectExpr("*", *fields_of("flat", UPDATE.fields, UPDATE.integers))
+
+    unread = F.isnotnull("extended_info") & F.isnull("remainder") & ~holds(F.col("flat") != "")
+    needs_label = F.col("command_type").isin([kind.command_type for kind in _LABELLED_KINDS])
+    faults = {
+        "BAD_XML": unread & ~is_well_formed("extended_info"),
+        "NO_LABEL": needs_label & F.coalesce("run_label", "remainder.run_label").isNull(),
+    }
+    rows = rows.withColumn("disposition", F.coalesce("passed_over", first_that_applies(faults, "LOADED")))
+    still_needed = {
+        "extended_info": F.when(F.col("disposition").isin(*_REJECTED), F.col("extended_info")),
+        "flat": F.when(~UPDATE.matches(), F.col("flat")),
+    }
+    return rows.withColumns(still_needed).drop("passed_over")
+
+
+def _typed_rows(rows: DataFrame, kind: RowKind) -> DataFrame:
     if kind is UPDATE:
-        return with_context(update_outcomes(rows)).where(is_sound).drop("command_type", "extended_info", "has_fields")
+        typed = with_outcomes(rows).withColumn("scored", is_scored())
+        return typed.drop("command_type", "extended_info", "flat", "remainder", "disposition")
     if kind is REMAINING:
-        return parse_remainders(rows).where(is_labelled)
-    if kind is START:
-        texts = with_fields(rows, "extended_info", kind.root, kind.fields)
-        return texts.where(is_labelled).select(*logged, *kind.fields).withColumns(typed_parameters())
-    return kind.parse(rows).where(is_labelled if kind is END else is_sound).select(*logged, *kind.fields)
-
-
-def _rejected_rows(wanted: DataFrame) -> DataFrame:
-    rows, unlabelled = wanted, {}
-    for kind in _LABELLED_KINDS:
-        label = f"_label_of_{kind.root}"
-        rows = with_fields(rows.withColumn(kind.root, kind.own_document()), kind.root, kind.root, {label: "RunLabel"})
-        unlabelled[kind.command_type] = F.col(label).isNull()
-    # A document that yields a label is well-formed, so only the others need checking.
-    rejected = rows.where(F.coalesce(lookup("command_type", unlabelled), _is_broken()))
-    return rejected.select(*wanted.columns, F.when(_is_broken(), "BAD_XML").otherwise("NO_LABEL").alias("disposition"))
+        return rows.select("log_id", "server", "start_time", "remainder.*", DAY)
+    fields = fields_of("flat", kind.fields, () if kind is START else kind.integers)
+    typed = rows.selectExpr("log_id", "server", "start_time", "end_time", *fields, DAY)
+    times = {name: parse_iso_time(name) for name in kind.times}
+    return typed.withColumns(typed_parameters() if kind is START else times)
 
 
 def _report(parts: list[DataFrame]) -> DataFrame:

@@ -1,17 +1,35 @@
-"""The views of a command log that reports work from, over the raw log or over typed tables."""
+"""The views of a command log that reports work from, over the raw log or over the typed tables of a load."""
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from maintlens.functions.timing import in_last
 from maintlens.log import ingest
+from maintlens.log.kinds import END, REMAINING, START, UPDATE
 from maintlens.log.remainders import parse_remainders
 from maintlens.log.runs import assemble_runs
-from maintlens.log.updates import parse_updates, update_outcomes
+from maintlens.log.updates import (
+    TOTALLED,
+    carrying_totals,
+    is_skip_marker,
+    parse_updates,
+    update_outcomes,
+    with_context,
+    with_outcomes,
+)
 from maintlens.sources.store import Publication
-from maintlens.sources.tables import read_table
-from maintlens.workspace import concurrently, stage
+from maintlens.sources.tables import DEFAULT_AS_OF, read_table
+from maintlens.workspace import stage
+
+# Put before the output folder of a load, it asks for the typed tables there. They lack the rows that were outside
+# the load's window or quarantined, so they are never taken unasked.
+LOADED = "loaded:"
+
+_MARKER_COLUMNS = ["log_id", "server", "command_type", "start_time", "end_time", "extended_info"]
 
 
 @dataclass(frozen=True)
@@ -30,7 +48,8 @@ class ParsedLog:
         return self.updates.select(columns)
 
     def parsed(self, update_columns: list[str]) -> "ParsedLog":
-        return self
+        """For a job with many reports: the runs are stored with all totals of their updates, taken in one pass."""
+        return ParsedLog(stage(carrying_totals(self.runs, self.updates), "runs"), self.updates, self.remainders)
 
 
 @dataclass
@@ -61,14 +80,33 @@ class RawLog:
         return stage(self.updates.select(columns), "updates")
 
     def parsed(self, update_columns: list[str]) -> ParsedLog:
-        """Runs and updates parsed once, for a job that feeds them to many reports."""
-        steps = [lambda: stage(self.runs, "runs"), lambda: self.stored_updates(update_columns)]
-        return ParsedLog(*concurrently(self.rows.sparkSession, steps), self.remainders)
-
-
-def open_log(spark: SparkSession, data_dir: str) -> RawLog | ParsedLog:
-    """The raw log of a data folder or, if the load job has published to that folder, its typed tables."""
-    loaded = Publication(spark, data_dir)
-    if not loaded.version():
-        return RawLog(read_table(spark, data_dir, "command_log"))
-    return ParsedLog(ingest.loaded_runs(loaded), loaded.read("updates"), loaded.read("remainders"))
+        """For a job with many reports: one scan of the log parses the updates and sets the few markers aside."""
+        is_marker = F.col("command_type").isin([kind.command_type for kind in (START, END, REMAINING)])
+        rows = self.rows.where(is_marker | (UPDATE.matches() & ~is_skip_marker())).withColumns(
+            {"marker": F.when(is_marker, F.struct(*_MARKER_COLUMNS)), "extended_info": UPDATE.own_document()}
+        )
+        columns = list(dict.fromkeys([*update_columns, *TOTALLED]))
+        both = stage(with_context(with_outcomes(rows)).select(*columns, "marker"), "log")
+        markers = both.select("marker.*")
+        updates = both.where("marker.command_type IS NULL").select(columns)
+        return ParsedLog(assemble_runs(markers), updates, parse_remainders(markers)).parsed(columns)
+
+
+def open_log(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int | None = None
+) -> RawLog | ParsedLog:
+    """The log of a data folder, or the typed tables at ``loaded:FOLDER``; all of it, or its last ``days_back``."""
+
+    def recent(rows: DataFrame) -> DataFrame:
+        if days_back is None:
+            return rows
+        length = timedelta(days=days_back)
+        if ingest.DAY in rows.columns:
+            rows = rows.where(F.col(ingest.DAY).between((as_of - length).date(), as_of.date()))
+        return rows.where(in_last("start_time", length, as_of))
+
+    if not str(data_dir).startswith(LOADED):
+        return RawLog(recent(read_table(spark, data_dir, "command_log")))
+    loaded = Publication(spark, data_dir.removeprefix(LOADED))
+    starts, ends, *rest = (recent(loaded.read(name)) for name in ("run_starts", "run_ends", "updates", "remainders"))
+    return ParsedLog(ingest.loaded_runs(starts, ends), *rest)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from maintlens.log import ingest, orphans, remainders, runs, updates
 from maintlens.log.parsed import open_log
+from maintlens.operators.groups import union_all
 from maintlens.sources.store import AppendTable
 from maintlens.sources.tables import DEFAULT_AS_OF, declared_schema, read_checked, read_table, table_path
 from maintlens.workspace import scratch_folder
@@ -29,12 +30,12 @@ def orphan_run_cleanup(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = 24,
+    passes: int = 2,
 ) -> DataFrame:
     """Close runs without an END in a stored copy of the log. A second pass confirms that none is left."""
     stored = AppendTable(spark, output_dir or scratch_folder(spark, "log-copy"), declared_schema("command_log"))
     stored.append_unseen(read_table(spark, data_dir, "command_log"), ["log_id"])
-    closed = orphans.close_orphans(stored, as_of, hours)
-    return closed.unionByName(orphans.close_orphans(stored, as_of, hours))
+    return union_all(orphans.close_orphans(stored, as_of, hours) for _ in range(max(1, passes)))
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:

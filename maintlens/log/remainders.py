@@ -1,6 +1,6 @@
 """What runs left in their queue when they stopped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import holds
@@ -21,19 +21,23 @@ _SCHEMA = """
 
 def parse_remainders(log: DataFrame) -> DataFrame:
     """Each remainder row with ``run_label``, ``truncated`` and ``queue``, its statistics in order."""
-    parsed = with_document(log.where(REMAINING.matches()), "document", "extended_info", REMAINING.root, _SCHEMA)
+    parsed = with_remainder(log.where(REMAINING.matches()), F.col("extended_info"))
+    return parsed.select("log_id", "server", "start_time", "remainder.*")
+
+
+def with_remainder(rows: DataFrame, document: Column) -> DataFrame:
+    """Add those three as the struct ``remainder``, which is null unless the document is a well-formed one."""
     queue = F.transform(
-        "document.Stat",
+        "remainder.Stat",
         lambda stat: F.struct(*[F.lower(stat[attribute]).alias(name) for name, attribute in _ATTRIBUTES.items()]),
     )
-    return parsed.select(
-        "log_id",
-        "server",
-        "start_time",
-        trim_to_null(F.get("document.RunLabel", 0)).alias("run_label"),
-        trim_to_null(F.get("document.Truncated", 0)).try_cast("bigint").alias("truncated"),
+    fields = F.struct(
+        trim_to_null(F.get("remainder.RunLabel", 0)).alias("run_label"),
+        trim_to_null(F.get("remainder.Truncated", 0)).try_cast("bigint").alias("truncated"),
         queue.alias("queue"),
     )
+    parsed = with_document(rows, "remainder", document, REMAINING.root, _SCHEMA)
+    return parsed.withColumn("remainder", F.when(F.isnotnull("remainder"), fields))
 
 
 def queued_statistics(remainders: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Statistics updates: the log's fact rows, and how they relate to their runs."""
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import ColumnOrName, column, first_that_applies, holds, percent
+from maintlens.functions.basics import ColumnOrName, column, first_that_applies, holds, percent, sum_if
 from maintlens.functions.timing import duration_ms
 from maintlens.functions.versions import LOGS_IDLE_TIME_AND_PASS, at_least
 from maintlens.log.kinds import UPDATE
@@ -25,6 +26,10 @@ RUN_TOTALS = {
     "timed_updates": "count(duration_ms)",
     "update_ms": "coalesce(sum(duration_ms), 0)",
 }
+PASS_TOTALS = ("mop_up_updates", "priority_updates", "scored_updates", "mop_up_ms", "missing_page_count")
+
+# The update columns from which all totals of a run can be taken.
+TOTALLED = [*RUN, "failed", "scored", "duration_ms", "position", "from_mop_up", "qualify_reason", "page_count"]
 
 
 def update_order() -> Column:
@@ -40,12 +45,14 @@ def is_skip_marker() -> Column:
 
 
 def update_outcomes(log: DataFrame) -> DataFrame:
-    """One row per update with ``duration_ms``, ``failed`` and ``succeeded``. Its XML is left unread.
+    """One row per update, ``with_outcomes``. Its XML is left unread."""
+    return with_outcomes(log.where(UPDATE.matches() & ~is_skip_marker()))
 
-    An update that is still open has neither failed nor succeeded.
-    """
+
+def with_outcomes(updates: DataFrame) -> DataFrame:
+    """Fold the names, and add ``duration_ms``, ``failed`` and ``succeeded``. An open update has done neither."""
     failed = holds(F.col("error_number") != 0)
-    return fold_names(log.where(UPDATE.matches() & ~is_skip_marker())).withColumns(
+    return fold_names(updates).withColumns(
         {
             "duration_ms": duration_ms("start_time", "end_time"),
             "failed": failed,
@@ -54,9 +61,14 @@ def update_outcomes(log: DataFrame) -> DataFrame:
     )
 
 
+def is_scored() -> Column:
+    """Whether an update's table had query CPU."""
+    return holds(F.col("cpu_ms") > 0)
+
+
 def with_context(outcomes: DataFrame) -> DataFrame:
-    """Add the fields of each update's document, and ``scored``: whether its table had query CPU."""
-    return UPDATE.parse(outcomes).withColumn("scored", holds(F.col("cpu_ms") > 0))
+    """Add the fields of each update's document, and whether it is ``scored``."""
+    return UPDATE.parse(outcomes).withColumn("scored", is_scored())
 
 
 def parse_updates(log: DataFrame) -> DataFrame:
@@ -70,10 +82,46 @@ def run_totals(updates: DataFrame) -> DataFrame:
     return updates.where("run_label IS NOT NULL").groupBy(*RUN).agg(*totals)
 
 
+@cache
+def _counts_per_run() -> dict[str, Column]:
+    """``RUN_TOTALS``, and the ``PASS_TOTALS`` both as tagged and as inferred, of which a run's version picks one."""
+    counts = {name: F.expr(total) for name, total in RUN_TOTALS.items()}
+    for reading, mop_up in (("tagged", is_mop_up(F.lit(True))), ("inferred", is_mop_up(F.lit(False)))):
+        by_pass = [
+            F.count_if(mop_up),
+            F.count_if(~mop_up),
+            F.count_if(~mop_up & F.col("scored")),
+            sum_if(mop_up, "duration_ms"),
+            F.count_if(mop_up & F.col("page_count").isNull()),
+        ]
+        counts |= {f"{reading}_{name}": total for name, total in zip(PASS_TOTALS, by_pass, strict=True)}
+    return counts
+
+
+def carrying_totals(runs: DataFrame, updates: DataFrame, names: Collection[str] | None = None) -> DataFrame:
+    """Add the struct ``totals`` with these or all totals of each run's updates; null for a run without any."""
+    totals = {**_counts_per_run(), "last_position": F.max("position")}
+    packed = F.struct(*[totals[name].alias(name) for name in names or totals]).alias("totals")
+    return runs.join(updates.where("run_label IS NOT NULL").groupBy(*RUN).agg(packed), RUN, "left")
+
+
+def with_totals(runs: DataFrame, updates: DataFrame, *names: str) -> DataFrame:
+    """Add these totals as columns; counts are 0 without updates. Runs that carry their totals need no pass."""
+    carrying = runs if "totals" in runs.columns else carrying_totals(runs, updates, names)
+    values = [f"totals.{name}" if name == "last_position" else f"coalesce(totals.{name}, 0)" for name in names]
+    return carrying.selectExpr("* EXCEPT (totals)", *[f"{value} AS {name}" for value, name in zip(values, names)])
+
+
 def with_update_totals(runs: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add ``RUN_TOTALS`` to each run, 0 if it has no updates, and ``coverage_pct``, the share scored."""
-    joined = runs.join(run_totals(updates), RUN, "left").fillna(0, list(RUN_TOTALS))
-    return joined.withColumn("coverage_pct", percent("scored_updates", "updates"))
+    """Add ``RUN_TOTALS`` to each run, and ``coverage_pct``, the share of its updates that are scored."""
+    return with_totals(runs, updates, *RUN_TOTALS).withColumn("coverage_pct", percent("scored_updates", "updates"))
+
+
+def with_pass_totals(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add ``PASS_TOTALS`` to each run: what its priority pass and its mop-up pass did."""
+    both = [f"{reading}_{name}" for reading in ("tagged", "inferred") for name in PASS_TOTALS]
+    chosen = {name: F.expr(f"if(logs_pass, tagged_{name}, inferred_{name})") for name in PASS_TOTALS}
+    return with_totals(runs, updates, *both).withColumn("logs_pass", logs_pass()).withColumns(chosen)
 
 
 def coverage_pct() -> Column:

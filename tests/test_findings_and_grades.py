@@ -15,9 +15,10 @@ from maintlens.diagnostics.recommended import recommended_config
 from maintlens.diagnostics.scores import WEIGHTS, category_scores, letter_grade
 from maintlens.diagnostics.thresholds import Thresholds
 from maintlens.log.parsed import RawLog
+from maintlens.log.queries import command_log_ingest
 from maintlens.sources.store import Publication
 from tests.builders import NOW, at, deliver, frame, run, server, start, update
-from tests.support import assert_same_rows, by_key, run_sql, values
+from tests.support import assert_same_rows, by_key, plans_written, run_sql, values
 
 SET_REPORTS = {
     1: "executive_dashboard",
@@ -179,7 +180,7 @@ def test_the_envelope_holds_each_report_over_the_window(spark, sample_dir, tmp_p
 
 
 def test_markers_tell_missing_data_from_clean_results_and_a_rerun_replaces_them(spark, tmp_path):
-    log = frame(spark, "command_log", [*run("a", at(0), at(1)), update(None, at(0)) | {"server": "idle"}])
+    log = RawLog(frame(spark, "command_log", [*run("a", at(0), at(1)), update(None, at(0)) | {"server": "idle"}]))
     servers = frame(spark, "fleet_servers", [server(), server("idle")])
     summary = envelope.publish_diagnostic(log, servers, tmp_path, NOW)
     statuses = {row[:2]: row[2:] for row in values(summary, "server", "set_id", "data_rows", "data_status", "reason")}
@@ -196,7 +197,44 @@ def test_markers_tell_missing_data_from_clean_results_and_a_rerun_replaces_them(
     assert data["s1", 13]["Reason"].startswith("[NO DATA]")
     assert data["s1", 4]["stats_found"] is None
 
-    envelope.publish_diagnostic(log, servers, tmp_path, NOW, expert_mode=False)
+    envelope.publish_diagnostic(log, servers, tmp_path, NOW, envelope.Contents(expert_mode=False))
     assert set(values(Publication(spark, tmp_path).read(envelope.ENVELOPE), "set_id")) == {1, 2}
     with pytest.raises(ValueError, match="at least 14"):
-        envelope.publish_diagnostic(log, servers, tmp_path, NOW, days_back=13)
+        envelope.publish_diagnostic(log, servers, tmp_path, NOW, envelope.Contents(days_back=13))
+
+
+def test_one_diagnostic_has_all_checks_and_custom_grades_from_one_scan_or_from_typed_tables(spark, tmp_path):
+    timeouts = [update("a", at(1), name=f"Db.dbo.T{n}.s") | {"error_number": 1222} for n in range(5)]
+    deliver(tmp_path, "command_log", [*run("a", at(0), at(2), {"LockTimeout": 5}), *timeouts])
+    deliver(tmp_path, "fleet_servers", [server(grade_overrides="SPEED=D")])
+    command_log_ingest(spark, str(tmp_path), f"{tmp_path}/typed")
+    contents = envelope.Contents(expert_mode=False, with_advisories=True, custom_grading=True)
+
+    for log_dir, scans in ((None, 1), (f"loaded:{tmp_path}/typed", 0)):
+        with plans_written(spark) as plans:
+            queries.server_diagnostic(spark, str(tmp_path), f"{tmp_path}/out", contents=contents, log_dir=log_dir)
+        assert "".join(plans).count("command_log.parquet") == scans
+        rows = map(json.loads, values(envelope.read_envelope(spark, f"{tmp_path}/out"), "row_data"))
+        by_category = {row["category"]: row for row in rows}
+        assert by_category["LOCK_TIMEOUT_INEFFECTIVE"]["hits"] == 5
+        assert by_category["SPEED"]["headline"].startswith("[OVERRIDE: D]")
+
+
+def test_a_history_window_lets_an_old_kill_lapse(spark, tmp_path):
+    deliver(tmp_path, "command_log", [start("killed", at(days_ago=20)), *run("a", at(0), at(1))])
+    for days_back, reliability in ((None, 50.0), (20, 50.0), (19, 100.0)):
+        grades = queries.executive_dashboard(spark, str(tmp_path), days_back=days_back)
+        assert by_key(grades, "category", "measure")["RELIABILITY"] == reliability
+    assert queries.diagnostic_findings(spark, str(tmp_path), days_back=19).where("severity = 'CRITICAL'").count() == 0
+
+
+def test_a_drained_worker_gets_full_credit_and_a_by_design_stop_is_not_graded(spark, tmp_path):
+    drained = {"StopReason": "PARALLEL_COMPLETE", "StatsFound": 10, "StatsProcessed": 3, "StatsRemaining": 0}
+    rows = [
+        *run("z", at(0), at(1), StatsFound=10, StatsProcessed=10),
+        *run("worker", at(0), at(1), {"StatsInParallel": "Y"}, **drained),
+        *run("secondary", at(5), at(6), StopReason="AG_SECONDARY", StatsFound=0),
+    ]
+    deliver(tmp_path, "command_log", rows)
+    trend = queries.run_score_trend(spark, str(tmp_path))
+    assert by_key(trend, "run_label", "completion_pct", "score_change") == {"z": (100.0, None), "worker": (30.0, 0)}

@@ -9,8 +9,8 @@ from maintlens.log.runs import assemble_runs, denied_runs, run_history
 from maintlens.log.updates import parse_updates, update_facts
 from maintlens.sources.store import AppendTable, Publication
 from maintlens.sources.tables import SchemaError, declared_schema
-from tests.builders import NOW, at, document, end, frame, log_row, run, start, update
-from tests.support import assert_same_rows, by_key, physical_plan, values
+from tests.builders import NOW, at, deliver, document, end, frame, log_row, run, start, update
+from tests.support import assert_same_rows, by_key, physical_plan, plans_written, values
 
 # Made up for the tests: a document that was cut off while being written.
 CUT_OFF = "<Parameters><RunLabel>a</RunLabel><Vers"
@@ -140,8 +140,8 @@ def test_the_load_accounts_for_every_row_and_can_be_repeated(spark, tmp_path):
 def test_reports_on_the_typed_tables_match_those_on_the_raw_log(spark, sample_dir, tmp_path):
     queries.command_log_ingest(spark, sample_dir, str(tmp_path), days_back=365)
     for report in (diagnostics.run_detail, diagnostics.parameter_change_history, diagnostics.perpetually_skipped):
-        assert_same_rows(report(spark, str(tmp_path)), report(spark, sample_dir).toArrow())
-    assert "from_xml" not in physical_plan(diagnostics.run_overhead(spark, str(tmp_path)))
+        assert_same_rows(report(spark, f"loaded:{tmp_path}"), report(spark, sample_dir).toArrow())
+    assert "from_xml" not in physical_plan(diagnostics.run_overhead(spark, f"loaded:{tmp_path}"))
 
 
 def test_the_load_refuses_a_log_with_another_schema(spark, tmp_path):
@@ -167,3 +167,27 @@ def test_cleanup_closes_overdue_runs_once(spark, tmp_path):
     assert orphans.close_orphans(stored, NOW).count() == 0
     assert values(orphans.close_orphans(stored, NOW + timedelta(hours=1)), "run_label") == ["exactly a day old"]
     assert len(set(values(stored.read(), "log_id"))) == len(rows) + 2
+
+
+def test_odd_documents_get_one_disposition_from_one_scan_and_land_in_their_days(spark, tmp_path):
+    entry = 'db="d" schema="s" object="o" name="{}"'
+    queue = f'<stat {entry.format("x")}/><Stat {entry.format("a")} NAME="y"/><Stat DB="d" {entry[7:].format("z")}/>'
+    declared = '<?xml version="1.0"?><!DOCTYPE Summary [<!ELEMENT Summary ANY><!-- ] -->]>'
+    rows = [
+        log_row("RUN_REMAINING", at(0), "<Remaining><runlabel>a</runlabel></Remaining>"),
+        log_row("RUN_REMAINING", at(0), f"<Remaining><RunLabel><![CDATA[<stat>]]></RunLabel>{queue}</Remaining>"),
+        log_row("RUN_END", at(0), declared + document("Summary", RunLabel="a")),
+        log_row("RUN_END", at(days_ago=5), "<!DOCTYPE Summary>" + document("Summary", RunLabel="b")),
+    ]
+    deliver(tmp_path, "command_log", rows)
+    with plans_written(spark) as plans:
+        report = queries.command_log_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+    assert "".join(plans).count("command_log.parquet") == 1
+    assert values(report, "command_type", "disposition", "row_count") == [
+        ("RUN_END", "LOADED", 2),
+        ("RUN_REMAINING", "LOADED", 1),
+        ("RUN_REMAINING", "NO_LABEL", 1),
+    ]
+    assert sorted(path.name for path in tmp_path.glob("out/*/run_ends/day=*")) == ["day=2025-03-27", "day=2025-03-29"]
+    queued = queries.remaining_queue(spark, str(tmp_path))
+    assert values(queued, "run_label", "statistics_name", "depth") == [("<stat>", "a", 1)]
