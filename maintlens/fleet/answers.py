@@ -2,6 +2,9 @@
 
 Builds of the diagnostic return different tables with different columns, so a table is recognised by
 the columns it has, and a cell is found by name, without regard to case.
+
+A sweep that this library made itself has ``long_rows``: its sets as one record per row, beside calls without
+tables, so that no value has to hold all rows of a busy server.
 """
 
 from collections.abc import Iterable
@@ -10,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import ColumnOrName, column, first_that_applies
+from maintlens.functions.basics import ColumnOrName, column, first_that_applies, or_zero
 from maintlens.functions.text import or_empty, trim_to_null
 from maintlens.operators.groups import first_per_group
 from maintlens.result_sets import REPORTED_SETS, SIGNATURES
@@ -27,6 +30,9 @@ FINDING_CELLS = {
 
 ANSWER = ["sweep_id", "server"]
 
+# No report shows more rows of a server's set than this, except of its findings. Exports read the records.
+MOST_ROWS_SHOWN = 20
+
 
 def with_server(calls: DataFrame) -> DataFrame:
     """Add ``server``: the entry as typed, trimmed and lower-cased; null for a blank entry."""
@@ -48,6 +54,7 @@ def _routed_tables() -> Column:
             names.alias("column_names"),
             F.transform(names, lambda name: F.lower(name)).alias("lower_names"),
             F.coalesce(table["cells"], F.array()).alias("rows"),
+            or_zero(F.array_size(table["cells"])).alias("row_count"),
         )
 
     tables = F.transform(F.coalesce("result_tables", F.array()), normalized)
@@ -67,18 +74,36 @@ def _latest_successful(calls: DataFrame, tables: Column) -> DataFrame:
     )
 
 
-def answers(calls: DataFrame, sets: Iterable[str] = REPORTED_SETS) -> DataFrame:
+def answers(calls: DataFrame, sets: Iterable[str] = REPORTED_SETS, long_rows: DataFrame | None = None) -> DataFrame:
     """Each server's last successful call of a sweep, with ``tables``: its last table of each wanted set.
 
-    A table is a struct of ``set_name``, ``column_names``, ``lower_names`` and ``rows``. Other sets are
-    dropped before the calls are shuffled.
+    A table is a struct of ``set_name``, ``column_names``, ``lower_names``, ``row_count`` and ``rows``. Other sets
+    are dropped before the calls are shuffled. ``whole_fleet`` marks the answers that come from ``long_rows``.
     """
     wanted = list(sets)
+    if long_rows is not None:
+        return _nested(calls, long_rows.where(F.col("set_name").isin(wanted)))
     counts = F.filter(
         "tables",
         lambda table, index: table["set_name"].isin(wanted) & ~_is_replaced(table["set_name"], index).eqNullSafe(True),
     )
-    return _latest_successful(calls, counts)
+    return _latest_successful(calls, counts).withColumn("whole_fleet", F.lit(False))
+
+
+def _nested(calls: DataFrame, long_rows: DataFrame) -> DataFrame:
+    """Answers whose tables count all their records, and hold those that a report can show."""
+    is_shown = (F.col("row_num") <= MOST_ROWS_SHOWN) | (F.col("set_name") == "Recommendations")
+    shown = F.when(is_shown, F.struct("row_num", F.map_values("record").alias("cells")))
+    sets = long_rows.groupBy("call_id", "set_name").agg(
+        F.min_by(F.map_keys("record"), "row_num").alias("column_names"),
+        F.sort_array(F.collect_list(shown))["cells"].alias("rows"),
+        F.count("*").alias("row_count"),
+    )
+    lower_names = F.transform("column_names", lambda name: F.lower(name)).alias("lower_names")
+    table = F.struct("column_names", lower_names, "rows", "row_count", "set_name")
+    tables = sets.groupBy("call_id").agg(F.collect_list(table).alias("tables"))
+    answered = with_server(calls).join(tables, "call_id", "left").withColumn("tables", F.coalesce("tables", F.array()))
+    return answered.select(*ANSWER, "call_id", "called_at", "tables", F.lit(True).alias("whole_fleet"))
 
 
 def routing(calls: DataFrame) -> DataFrame:

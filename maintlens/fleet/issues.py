@@ -39,7 +39,11 @@ def _joined(sorted_by: Column, text: Column, separator: str) -> Column:
 
 
 def cross_server_findings(answered: DataFrame) -> DataFrame:
-    """Sweeps whose servers disagree in the version or the time limit of their latest run."""
+    """Sweeps whose servers disagree in the version or the time limit of their latest run.
+
+    The evidence lists each server's value. For a whole fleet it says how many servers have each, and the
+    RunDetail set tells which they are.
+    """
     run = F.get("run_detail.rows", 0)
     version = F.nullif(F.lower(cell(run, "run_detail.lower_names", "Version")), F.lit(""))
     seconds = cell(run, "run_detail.lower_names", "TimeLimit").try_cast("bigint")
@@ -51,12 +55,16 @@ def cross_server_findings(answered: DataFrame) -> DataFrame:
     )
     differing = (
         answered.withColumn("run_detail", table_of("RunDetail"))
+        .withColumn("server", F.when(~F.col("whole_fleet"), F.col("server")))
         .select(*ANSWER, F.explode(settings).alias("category", "setting"))
         .select(*ANSWER, "category", "setting.*")
         .where(F.col("shown").isNotNull())
+        .groupBy(*ANSWER, "category", "shown", "seconds")
+        .count()
+        .withColumn("server", F.coalesce("server", sentence("{count} server(s)")))
         .groupBy("sweep_id", "category")
         .agg(
-            F.count("*").alias("servers"),
+            F.sum("count").alias("servers"),
             F.count_distinct("shown").alias("distinct_values"),
             F.array_join(F.sort_array(F.collect_set("seconds")).cast("array<string>"), ", ").alias("limits"),
             _joined(F.col("server"), sentence("{server}: {shown}"), ", ").alias("evidence"),

@@ -1,105 +1,169 @@
-"""The consolidated JSON report of each sweep."""
+"""The consolidated JSON report of each sweep: one document, however large, that no value ever holds whole.
+
+A document is written as lines, each with one finding, one row or one bracket. The files in a sweep's folder, read
+in the order of their part numbers, are its document.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.diagnostics.catalog import SEVERITY_RANKS
-from maintlens.fleet.answers import ANSWER, FINDING_CELLS, answers, as_record, findings_of, table_of
+from maintlens.fleet.answers import ANSWER, FINDING_CELLS, answers, findings_of, records, table_of
 from maintlens.fleet.issues import cross_server_entries, sweep_summary
 from maintlens.fleet.status import server_counts
+from maintlens.functions.basics import sum_if
+from maintlens.operators.groups import union_all
 from maintlens.operators.joins import spread_join
-from maintlens.operators.ordered import numbered
 from maintlens.sources.store import Publication
 from maintlens.workspace import materialize
 
 REPORTS = "reports"
 
-# A document is built in one piece, so a larger sweep is continued on further pages of this size.
-SERVERS_PER_PAGE = 2_000
+_HEADER, _FINDINGS, _CROSS_SERVER, _BETWEEN, _DETAILS, _FOOTER = range(6)
+_ORDER = ["sweep_id", "section", "server", "part", "set_name", "row_num"]
+_AFTER_ALL_ROWS = 2**63 - 1
+
+# Indentation tells what a line holds, so a document can be checked without putting it together.
+_FINDING_INDENT, _SERVER_INDENT, _SET_INDENT, _ROW_INDENT = 1, 2, 4, 6
+
+_HEADER_SCHEMA = """
+    ServersAnalyzed bigint, Completed bigint, Failed bigint, Summary map<string, bigint>,
+    CrossServerFindings array<map<string, string>>
+"""
+
+
+def _json(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "false"})
 
 
 def _recommendation(server: Column, finding: Column) -> Column:
     return F.struct(server.alias("Server"), *[finding[name].alias(title) for name, title in FINDING_CELLS.items()])
 
 
-def _server_parts(answered: DataFrame) -> DataFrame:
-    """Each server's share of the report: its findings, and its non-empty sets with their rows."""
-    filled = F.filter("tables", lambda table: F.size(table["rows"]) > 0)
-    sets = F.transform(
-        filled, lambda table: F.struct(table["set_name"], F.transform(table["rows"], lambda row: as_record(table, row)))
-    )
-    listed = F.transform(findings_of("recommendations"), lambda finding: _recommendation(F.col("server"), finding))
-    part = F.struct("server", listed.alias("findings"), F.map_from_entries(sets).alias("sets"))
-    return answered.withColumn("recommendations", table_of("Recommendations")).select(*ANSWER, part.alias("part"))
+def _line(
+    section: int,
+    text: Column | str,
+    server: Column | str = "",
+    part: int = 0,
+    set_name: Column | str = "",
+    row_num: Column | int = 0,
+) -> Column:
+    """A line with its place in the document."""
+    place = [F.lit(section), F.lit(server), F.lit(part), F.lit(set_name), F.lit(row_num).cast("bigint")]
+    return F.struct(*[value.alias(name) for name, value in zip(_ORDER[1:], place)], F.lit(text).alias("value"))
 
 
-def build_documents(calls: DataFrame, servers_per_page: int = SERVERS_PER_PAGE) -> DataFrame:
-    """One row per document: the header, severity summary, findings and server details of a sweep.
+def _item(indent: int, is_first: Column, text: Column) -> Column:
+    return F.concat(F.lit(" " * indent), F.when(is_first, "").otherwise(","), text)
 
-    Every page repeats the sweep's header and summary; the first also carries the cross-server findings.
-    """
-    answered = materialize(answers(calls))
-    by_server = F.array_sort(
-        F.collect_list("part"), lambda left, right: F.when(left["server"] < right["server"], -1).otherwise(1)
-    )
-    places = numbered(answered.select(*ANSWER), ["sweep_id"], ["server"], "place")
-    pages = (
-        _server_parts(answered)
-        .join(places, ANSWER)
-        .groupBy("sweep_id", F.ceil(F.col("place") / servers_per_page).alias("page"))
-        .agg(by_server.alias("parts"))
-    )
-    pages = spread_join(pages, sweep_summary(server_counts(calls), answered), ["sweep_id"])
-    cross_server = (
-        cross_server_entries(answered)
-        .groupBy("sweep_id", F.lit(1).cast("bigint").alias("page"))
-        .agg(F.sort_array(F.collect_list(_recommendation(F.col("server"), F.struct(*FINDING_CELLS)))).alias("cross"))
-    )
+
+def _opening(name: Column, bracket: str) -> Column:
+    """A name, quoted and escaped, with the bracket that opens its value."""
+    return F.concat(F.regexp_replace(_json(F.array(name)), r"\A\[|\]\z", ""), F.lit(f":{bracket}"))
+
+
+def _sweep_lines(sweeps: DataFrame) -> DataFrame:
     cross = F.coalesce("cross", F.array())
-    return pages.join(cross_server, ["sweep_id", "page"], "left").select(
+    header = F.struct(
         F.col("sweep_id").alias("SweepId"),
-        F.col("page").alias("Page"),
-        F.ceil(F.col("completed") / servers_per_page).alias("Pages"),
         F.col("servers_analyzed").alias("ServersAnalyzed"),
         F.col("completed").alias("Completed"),
         F.col("failed").alias("Failed"),
         F.struct(*[F.col(name.lower()).alias(name.title()) for name in SEVERITY_RANKS]).alias("Summary"),
-        F.concat(F.flatten("parts.findings"), cross).alias("Recommendations"),
         cross.alias("CrossServerFindings"),
-        F.map_from_arrays("parts.server", "parts.sets").alias("ServerDetails"),
+    )
+    frame = F.array(
+        _line(_HEADER, F.regexp_replace(_json(header), r"\}\z", ',"Recommendations":[')),
+        _line(_BETWEEN, '],"ServerDetails":{'),
+        _line(_FOOTER, "}}"),
     )
 
+    def listed(finding: Column, index: Column) -> Column:
+        is_first = (index == 0) & F.isnull("first_with_findings")
+        return _line(_CROSS_SERVER, _item(_FINDING_INDENT, is_first, _json(finding)), row_num=index)
 
-def summarize_documents(documents: DataFrame) -> DataFrame:
-    """One line per sweep of parsed documents: its header, and how much the report holds."""
-    sets = F.flatten(F.transform(F.map_values("ServerDetails"), lambda server: F.map_values(server)))
-    cells = F.flatten(F.transform("rows", lambda row: F.map_values(row)))
-    header = {
-        "sweep_id": "SweepId",
-        "servers_analyzed": "ServersAnalyzed",
-        "completed": "Completed",
-        "failed": "Failed",
-        **{name.lower(): f"Summary.{name.title()}" for name in SEVERITY_RANKS},
-    }
-    counted = {
-        "recommendations": F.col("Recommendations"),
-        "cross_server": F.col("CrossServerFindings"),
-        "detail_sets": F.col("sets"),
-        "detail_rows": F.col("rows"),
-        "null_cells": F.filter(cells, lambda value: value.isNull()),
+    return sweeps.select("sweep_id", F.inline(F.concat(frame, F.transform(cross, listed))))
+
+
+def _server_lines(servers: DataFrame) -> DataFrame:
+    server = F.col("server")
+
+    def listed(finding: Column, index: Column) -> Column:
+        is_first = (index == 0) & (server == F.col("first_with_findings"))
+        text = _item(_FINDING_INDENT, is_first, _json(_recommendation(server, finding)))
+        return _line(_FINDINGS, text, server, row_num=index)
+
+    def brackets(name: Column, index: Column) -> Column:
+        return F.array(
+            _line(_DETAILS, _item(_SET_INDENT, index == 0, _opening(name, "[")), server, 1, name),
+            _line(_DETAILS, " " * _SET_INDENT + "]", server, 1, name, _AFTER_ALL_ROWS),
+        )
+
+    frame = F.array(
+        _line(_DETAILS, _item(_SERVER_INDENT, server == F.col("first_server"), _opening(server, "{")), server),
+        _line(_DETAILS, " " * _SERVER_INDENT + "}", server, 2),
+    )
+    lines = F.concat(F.transform("findings", listed), frame, F.flatten(F.transform("sets", brackets)))
+    return servers.select("sweep_id", F.inline(lines))
+
+
+def document_lines(calls: DataFrame, long_rows: DataFrame | None = None) -> DataFrame:
+    """Every line of every sweep's document as ``value``, with the columns that order them."""
+    answered = materialize(answers(calls, long_rows=long_rows))
+    servers = answered.withColumn("recommendations", table_of("Recommendations")).select(
+        *ANSWER,
+        findings_of("recommendations").alias("findings"),
+        F.sort_array(F.filter("tables", lambda table: table["row_count"] > 0)["set_name"]).alias("sets"),
+        F.when(F.col("recommendations.row_count") > 0, F.col("server")).alias("with_findings"),
+    )
+    firsts = servers.groupBy("sweep_id").agg(
+        F.min("server").alias("first_server"), F.min("with_findings").alias("first_with_findings")
+    )
+    cross = F.sort_array(F.collect_list(_recommendation(F.col("server"), F.struct(*FINDING_CELLS))))
+    sweeps = firsts.join(sweep_summary(server_counts(calls), answered), "sweep_id").join(
+        cross_server_entries(answered).groupBy("sweep_id").agg(cross.alias("cross")), "sweep_id", "left"
+    )
+    text = _item(_ROW_INDENT, F.col("row_num") == 1, _json(F.col("record")))
+    row = _line(_DETAILS, text, F.col("server"), 1, F.col("set_name"), F.col("row_num"))
+    rows = (records(answered) if long_rows is None else long_rows).select("sweep_id", F.inline(F.array(row)))
+    return union_all([_sweep_lines(sweeps), _server_lines(spread_join(servers, firsts, ["sweep_id"])), rows])
+
+
+def summarize_lines(lines: DataFrame) -> DataFrame:
+    """Parse written lines, and give one row per document: its header, and how much it holds."""
+    indent, item = F.length("value") - F.length(F.ltrim("value")), F.regexp_replace("value", r"\A *,?", "")
+
+    def parsed(test: Column, text: Column, schema: str) -> Column:
+        return F.from_json(F.when(test, text), schema, {"mode": "FAILFAST"})
+
+    read = lines.select(
+        "sweep_id",
+        parsed(F.col("value").startswith("{"), F.concat("value", F.lit("]}")), _HEADER_SCHEMA).alias("header"),
+        parsed(indent == _FINDING_INDENT, item, "map<string, string>").alias("finding"),
+        ((indent == _SET_INDENT) & F.col("value").endswith("[")).alias("opens_set"),
+        parsed(indent == _ROW_INDENT, item, "map<string, string>").alias("row"),
+    )
+    stated = {
+        "servers_analyzed": F.col("header.ServersAnalyzed"),
+        "completed": F.col("header.Completed"),
+        "failed": F.col("header.Failed"),
+        **{name.lower(): F.col("header.Summary")[name.title()] for name in SEVERITY_RANKS},
     }
-    return (
-        documents.withColumn("sets", sets)
-        .withColumn("rows", F.flatten("sets"))
-        .groupBy(*[F.col(source).alias(name) for name, source in header.items()])
-        .agg(*[F.sum(F.size(items)).alias(name) for name, items in counted.items()])
+    return read.groupBy("sweep_id").agg(
+        *[F.max(value).alias(name) for name, value in stated.items()],
+        F.count("finding").alias("recommendations"),
+        F.sum(F.array_size("header.CrossServerFindings")).alias("cross_server"),
+        F.count_if("opens_set").alias("detail_sets"),
+        F.count("row").alias("detail_rows"),
+        sum_if(F.isnotnull("row"), F.size("row") - F.size(F.array_compact(F.map_values("row")))).alias("null_cells"),
     )
 
 
-def publish_json(calls: DataFrame, output_dir: str, servers_per_page: int = SERVERS_PER_PAGE) -> DataFrame:
-    """Publish the documents, one per line with null cells kept; parse them back and summarize them."""
+def publish_json(calls: DataFrame, output_dir: str, long_rows: DataFrame | None = None) -> DataFrame:
+    """Publish one document per sweep with an answer, null cells kept; parse them back and summarize them."""
     spark = calls.sparkSession
-    documents = build_documents(calls, servers_per_page)
+    # Range partitioning would compute the lines twice, once for its sample.
+    lines = materialize(document_lines(calls, long_rows)).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     with Publication(spark, output_dir).new_edition() as folder:
-        documents.write.json(f"{folder}/{REPORTS}", ignoreNullFields=False)
-    return summarize_documents(spark.read.json(f"{folder}/{REPORTS}", schema=documents.schema, mode="FAILFAST"))
+        lines.select("sweep_id", "value").write.partitionBy("sweep_id").text(f"{folder}/{REPORTS}")
+    return summarize_lines(spark.read.schema("value string, sweep_id bigint").text(f"{folder}/{REPORTS}"))

@@ -1,24 +1,27 @@
-"""This library's own diagnostic in the form in which sweeps collect it, so that every fleet job runs on it."""
+"""This library's own diagnostic as a sweep, so that every fleet report and export runs on it."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.diagnostics.dashboard import management_dashboard
-from maintlens.diagnostics.findings import HealthChecks
-from maintlens.diagnostics.health import measure_runs, run_health_summary
-from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
+from maintlens.diagnostics.envelope import is_marker
 from maintlens.functions.basics import lookup
 from maintlens.functions.timing import instant
-from maintlens.log.parsed import ParsedLog
-from maintlens.log.runs import latest_runs_first
-from maintlens.operators.groups import first_per_group, union_all
-from maintlens.sources.tables import conform
-from maintlens.workspace import stage
+from maintlens.result_sets import REPORTED_SETS
+from maintlens.sources.tables import declared_schema
+
+# The table that holds such a sweep's rows, beside its ``sweep_calls``.
+SWEEP_RECORDS = "sweep_records"
 
 # The columns whose title in a collected table isn't just their name in capitalised words.
-_TITLES = {"object_name": "TableName", "last_error_message": "LastError"}
+_TITLES = {
+    "object_name": "TableName",
+    "last_error_message": "LastError",
+    "position": "ProcessingPosition",
+    "week_start": "WeekLabel",
+    "delta_vs_prior_ms": "DeltaVsPrior",
+}
 
 
 def _title(name: Column) -> Column:
@@ -30,44 +33,19 @@ def _call_columns(sweep_id: int) -> dict[str, Column]:
     return {"sweep_id": sweep, "call_id": F.xxhash64(sweep, "server")}
 
 
-def _as_table(rows: DataFrame, table_num: int) -> DataFrame:
-    """Nest a report that has only a few rows per server."""
-    names = rows.drop("server").columns
-    cells = F.sort_array(F.collect_list(F.array(*[F.col(name).cast("string") for name in names])))
-    table = F.struct(F.transform(F.lit(names), _title).alias("column_names"), cells.alias("cells"))
-    return rows.groupBy("server").agg(F.struct(F.lit(table_num), table.alias("table")).alias("numbered"))
-
-
-def as_sweep(
-    log: ParsedLog, servers: DataFrame, sweep_id: int, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """One ``sweep_calls`` row per server in the log: its dashboard, findings, run health and latest run."""
-    measured = stage(measure_runs(log.runs, log.updates), "measured-runs")
-    latest = first_per_group(log.runs, ["server"], latest_runs_first())
-    reports = [
-        management_dashboard(servers, measured, limits),
-        HealthChecks(log, as_of, limits).findings(),
-        run_health_summary(measured),
-        latest.select("server", "run_label", "stop_reason", "is_killed", "version", "time_limit"),
-    ]
-    call = {
-        **_call_columns(sweep_id),
-        "server_entry": F.col("server"),
-        "called_at": instant(as_of),
-        "elapsed_seconds": F.lit(None).cast("double"),
-        "error_text": F.lit(None).cast("string"),
-    }
-    calls = (
-        union_all(_as_table(rows, table_num) for table_num, rows in enumerate(reports))
-        .groupBy("server")
-        .agg(F.sort_array(F.collect_list("numbered"))["table"].alias("result_tables"))
-    )
-    return conform(calls.withColumns(call), "sweep_calls")
+def as_calls(envelope: DataFrame, sweep_id: int, as_of: datetime) -> DataFrame:
+    """A successful call without tables for every server of a published envelope, those without a log included."""
+    given = {**_call_columns(sweep_id), "server_entry": F.col("server"), "called_at": instant(as_of)}
+    fields = declared_schema("sweep_calls")
+    columns = [F.lit(given.get(field.name)).cast(field.dataType).alias(field.name) for field in fields]
+    return envelope.select("server").distinct().select(columns)
 
 
 def as_records(envelope: DataFrame, sweep_id: int) -> DataFrame:
-    """Every row of a published envelope as a record of a collected result set."""
+    """Every row of a published envelope as a record of a result set. A marker of missing data is no finding."""
     record = F.transform_keys(F.from_json("row_data", "map<string, string>"), lambda name, _: _title(name))
-    return envelope.withColumns(_call_columns(sweep_id)).select(
+    set_name = F.col("set_name")
+    reported = envelope.where(set_name.isin(*REPORTED_SETS) & ~(is_marker() & (set_name == "Recommendations")))
+    return reported.withColumns(_call_columns(sweep_id)).select(
         "sweep_id", F.lower("server").alias("server"), "call_id", "set_name", "row_num", record.alias("record")
     )

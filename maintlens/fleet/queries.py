@@ -5,12 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maintlens.diagnostics.findings import UPDATE_COLUMNS
+from maintlens.diagnostics.envelope import EVERYTHING, Contents, read_envelope
+from maintlens.diagnostics.queries import server_diagnostic
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.fleet import answers, csv_export, issues, json_report, own_diagnostic, scoreboard, status
-from maintlens.log.parsed import open_log
-from maintlens.sources.store import Publication
-from maintlens.sources.tables import DEFAULT_AS_OF, read_table
+from maintlens.sources.store import Publication, exists
+from maintlens.sources.tables import DEFAULT_AS_OF, read_table, table_path
 from maintlens.workspace import materialize, scratch_folder
 
 
@@ -18,8 +18,14 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sweep_calls")
 
 
+def _long_rows(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The records that belong to the calls, in a folder that ``diagnostic_sweep`` published."""
+    path = table_path(data_dir, own_diagnostic.SWEEP_RECORDS)
+    return spark.read.parquet(path) if exists(spark, path) else None
+
+
 def _answers(spark: SparkSession, data_dir: str, sets: Iterable[str]) -> DataFrame:
-    return answers.answers(_calls(spark, data_dir), sets)
+    return answers.answers(_calls(spark, data_dir), sets, _long_rows(spark, data_dir))
 
 
 def fleet_sweep_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,18 +35,14 @@ def fleet_sweep_status(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fleet_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every result set as CSV, united over the fleet, and profile the columns as read back."""
-    return csv_export.publish_csv(_calls(spark, data_dir), output_dir or scratch_folder(spark, "fleet-csv"))
+    output_dir = output_dir or scratch_folder(spark, "fleet-csv")
+    return csv_export.publish_csv(_calls(spark, data_dir), output_dir, _long_rows(spark, data_dir))
 
 
-def fleet_json_report(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    servers_per_page: int = json_report.SERVERS_PER_PAGE,
-) -> DataFrame:
+def fleet_json_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each sweep's consolidated JSON report, and summarize the documents as parsed back."""
     output_dir = output_dir or scratch_folder(spark, "fleet-json")
-    return json_report.publish_json(_calls(spark, data_dir), output_dir, servers_per_page)
+    return json_report.publish_json(_calls(spark, data_dir), output_dir, _long_rows(spark, data_dir))
 
 
 def diagnostic_sweep(
@@ -49,16 +51,23 @@ def diagnostic_sweep(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     sweep_id: int = 1,
+    contents: Contents = EVERYTHING,
     limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Diagnose every server from its log, publish the results as a sweep, and rank the servers worst first.
 
-    The published edition is itself a data folder, on which the other fleet reports and exports run.
+    The published edition holds every row of every set. It is itself a data folder, on which the other fleet
+    reports and exports run.
     """
-    log = open_log(spark, data_dir).parsed(UPDATE_COLUMNS)
-    calls = own_diagnostic.as_sweep(log, read_table(spark, data_dir, "fleet_servers"), sweep_id, as_of, limits)
-    stored = Publication(spark, output_dir or scratch_folder(spark, "sweep")).publish({"sweep_calls.parquet": calls})
-    return scoreboard.scoreboard(answers.answers(stored["sweep_calls.parquet"]))
+    diagnostic_dir = scratch_folder(spark, "diagnostic")
+    server_diagnostic(spark, data_dir, diagnostic_dir, as_of, contents, limits)
+    envelope = read_envelope(spark, diagnostic_dir)
+    tables = {
+        "sweep_calls.parquet": own_diagnostic.as_calls(envelope, sweep_id, as_of),
+        f"{own_diagnostic.SWEEP_RECORDS}.parquet": own_diagnostic.as_records(envelope, sweep_id),
+    }
+    calls, long_rows = Publication(spark, output_dir or scratch_folder(spark, "sweep")).publish(tables).values()
+    return scoreboard.scoreboard(answers.answers(calls, ["Dashboard", "Recommendations"], long_rows))
 
 
 def result_set_routing(spark: SparkSession, data_dir: str) -> DataFrame:

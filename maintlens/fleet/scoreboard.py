@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.diagnostics.scores import TITLES, grading_profiles, regrade
-from maintlens.fleet.answers import ANSWER, cell, findings_of, first_row_of_category, table_of
+from maintlens.fleet.answers import ANSWER, MOST_ROWS_SHOWN, cell, findings_of, first_row_of_category, table_of
 from maintlens.functions.basics import ColumnOrName, first_that_applies, lookup
 from maintlens.functions.text import or_empty
 from maintlens.operators.joins import spread_join
@@ -16,7 +16,7 @@ UNSCORED = 999
 
 # How many rows of each set a server's detail section shows.
 SECTION_ROWS = {name: 5 for name in REPORTED_SETS if name != "Recommendations"} | {
-    "Dashboard": 20,
+    "Dashboard": MOST_ROWS_SHOWN,
     "RunHealth": 1,
     "EfficacyTrend": 8,
 }
@@ -105,7 +105,7 @@ def detail_sections(answered: DataFrame) -> DataFrame:
     placeholder = F.when(F.col("set_name") == "RunHealth", "N/A").otherwise("")
     return (
         answered.select(*ANSWER, F.inline("tables"))
-        .withColumn("more_rows", F.greatest(F.size("rows") - shown, F.lit(0)).cast("bigint"))
+        .withColumn("more_rows", F.greatest(F.col("row_count") - shown, F.lit(0)).cast("bigint"))
         .select(*section, "column_names", F.posexplode(F.slice("rows", F.lit(1), shown)).alias("row_index", "row"))
         .select(*section, "row_index", "row", F.posexplode("column_names").alias("column_index", "column_name"))
         .select(

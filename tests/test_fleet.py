@@ -1,8 +1,11 @@
 import csv
 import json
+from collections import Counter
+from itertools import chain
 from pathlib import Path
 
 from maintlens.fleet import answers, csv_export, issues, json_report, queries, scoreboard, status
+from maintlens.result_sets import REPORTED_SETS
 from maintlens.sources.store import Publication
 from tests.builders import at, call, deliver, frame, result_table, run, server, start
 from tests.support import by_key, values
@@ -174,7 +177,12 @@ def test_csv_headers_survive_awkward_column_names(spark, tmp_path):
     assert found[2:] == [("TotalRuns", 1), ("", 8), (" padded ", 1), ('a,"b"', 1), ("two\nlines", 1)]
 
 
-def test_json_documents_keep_nulls_and_paging_loses_nothing(spark, tmp_path):
+def json_document(spark, output_dir, sweep_id=1):
+    folder = Path(Publication(spark, output_dir).current(), json_report.REPORTS, f"sweep_id={sweep_id}")
+    return json.loads("".join(path.read_text(encoding="utf-8") for path in sorted(folder.glob("part-*"))))
+
+
+def test_a_json_document_keeps_nulls_and_leaves_out_the_decode_map(spark, tmp_path):
     rows = [
         call("b", result_table(FINDINGS, ["Critical", "X", None]), latest_run("1", "5")),
         call("a", latest_run("2", "5"), result_table("OriginalName,ObfuscatedName", ["secret", "token"])),
@@ -185,11 +193,7 @@ def test_json_documents_keep_nulls_and_paging_loses_nothing(spark, tmp_path):
     summary = json_report.publish_json(calls_of(spark, rows), tmp_path).collect()
     assert [tuple(row) for row in summary] == [(1, 4, 3, 1, 1, 1, 0, 2, 1, 3, 5, 3)]
 
-    def documents():
-        files = Path(Publication(spark, tmp_path).current(), json_report.REPORTS).glob("*.json")
-        return [json.loads(line) for path in files for line in path.read_text(encoding="utf-8").splitlines()]
-
-    (document,) = documents()
+    document = json_document(spark, tmp_path)
     assert [entry["Server"] for entry in document["Recommendations"]] == ["b", "CROSS-SERVER"]
     assert {name: list(sets) for name, sets in document["ServerDetails"].items()} == {
         "a": ["RunDetail"],
@@ -198,16 +202,36 @@ def test_json_documents_keep_nulls_and_paging_loses_nothing(spark, tmp_path):
     }
     assert document["ServerDetails"]["b"]["Recommendations"][0]["Finding"] is None
 
-    assert json_report.publish_json(calls_of(spark, rows), tmp_path, servers_per_page=2).collect() == summary
-    pages = [(page["Page"], page["Pages"], len(page["ServerDetails"])) for page in documents()]
-    assert sorted(pages) == [(1, 2, 2), (2, 2, 1)]
+
+def test_a_sweep_of_thousands_is_one_json_document_written_by_many_tasks(spark, tmp_path, as_on_a_cluster):
+    # Made-up names and cells that would end a line or a value if they weren't escaped.
+    findings = result_table(FINDINGS, ["CRITICAL", "X", '"]}\r\n'], ["INFO", "Y", "{["])
+    rows = [call(f'"s{number}\\', *[findings][: number % 2]) for number in range(2001)]
+    (summary,) = json_report.publish_json(calls_of(spark, rows), tmp_path).collect()
+    document = json_document(spark, tmp_path)
+    assert len(list(tmp_path.rglob("part-*.txt"))) > 1
+    assert document["Summary"] == {"Critical": 1000, "Warning": 0, "Info": 1000}
+    assert Counter(entry["Severity"] for entry in document["Recommendations"]) == {"CRITICAL": 1000, "INFO": 1000}
+    assert (len(document["ServerDetails"]), summary.recommendations, summary.detail_rows) == (2001, 2000, 2000)
 
 
-def test_the_fleet_reports_run_on_the_librarys_own_diagnostic(spark, tmp_path):
-    healthy = run("a", at(0), at(1), {"Version": "3.10"}, StatsFound=1, StatsProcessed=1)
-    deliver(tmp_path, "command_log", [*healthy, start("a", at(0)) | {"server": "s2"}])
-    deliver(tmp_path, "fleet_servers", [server(grade_weights="SPEED=0, WORKLOAD=0")])
+def test_exports_of_the_librarys_own_diagnostic_hold_every_run_set_and_server(spark, tmp_path):
+    healthy = [run(f"r{n}", at(n), at(n), {"Version": "3.10"}, StatsFound=1, StatsProcessed=1) for n in range(30)]
+    deliver(tmp_path, "command_log", [*chain(*healthy), start("a", at(0)) | {"server": "s2"}])
+    deliver(tmp_path, "fleet_servers", [server(grade_weights="SPEED=0, WORKLOAD=0"), server("idle")])
     ranked = queries.diagnostic_sweep(spark, str(tmp_path), f"{tmp_path}/out")
-    assert values(ranked, "position", "server", "score", "critical") == [(1, "s2", 38, 1), (2, "s1", 100, 0)]
-    differences = queries.cross_server_findings(spark, Publication(spark, tmp_path / "out").current())
-    assert values(differences, "evidence") == ["s1: 3.10, s2: 3.9"]
+    expected = [(1, "s2", 38, 1), (2, "s1", 100, 0), (3, "idle", None, 0)]
+    assert values(ranked, "position", "server", "score", "critical") == expected
+
+    sweep = Publication(spark, tmp_path / "out").current()
+    sections = queries.fleet_detail_sections(spark, sweep).where("server = 's1' AND set_name = 'RunDetail'")
+    assert set(values(sections, "more_rows")) == {25}
+    profile = queries.fleet_csv_export(spark, sweep, f"{tmp_path}/csv").where("position = 1")
+    assert by_key(profile, "set_name", "row_count")["RunDetail"] == 32
+
+    queries.fleet_json_report(spark, sweep, f"{tmp_path}/json")
+    document = json_document(spark, tmp_path / "json")
+    details = document["ServerDetails"]
+    assert [row["RunLabel"] for row in details["s1"]["RunDetail"]] == [f"r{n}" for n in reversed(range(30))]
+    assert set(details["idle"]) == set(REPORTED_SETS) - {"Recommendations"}
+    assert [entry["Evidence"] for entry in document["CrossServerFindings"]] == ["1 server(s): 3.10, 1 server(s): 3.9"]
