@@ -15,6 +15,7 @@ from maintlens.workspace import materialize
 PLAN = "plan"
 JOB_SUMMARY = "job_summary"
 INVALID_JOBS = "invalid_jobs"
+MOP_UP = "mop_up"
 
 MOP_UP_MIN_SECONDS = 60
 
@@ -95,25 +96,30 @@ def summarize_plan(jobs: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def publish_plan(jobs: DataFrame, plan: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the plan, a summary per job and the list of invalid jobs; return the plan as stored."""
+def publish_plan(jobs: DataFrame, plan: DataFrame, output_dir: str, mop_up: DataFrame | None = None) -> DataFrame:
+    """Publish the plan, any mop-up queue, a summary per job and the invalid jobs; return the plan as stored."""
     spark = jobs.sparkSession
     invalid = jobs.where("NOT valid").select("job_id", "server", "job_name", "invalid_options")
+    tables = {PLAN: plan, INVALID_JOBS: invalid} | ({} if mop_up is None else {MOP_UP: mop_up})
     with Publication(spark, output_dir).new_edition() as folder:
-        stored = write_tables(spark, folder, {PLAN: plan, INVALID_JOBS: invalid})[PLAN]
+        stored = write_tables(spark, folder, tables)[PLAN]
         write_tables(spark, folder, {JOB_SUMMARY: summarize_plan(jobs, stored)})
     return stored
 
 
-def plan_mop_up(scope: DataFrame, qualifies: Column, min_seconds: int = MOP_UP_MIN_SECONDS) -> DataFrame:
+def plan_mop_up(
+    scope: DataFrame, qualifies: Column, min_seconds: int = MOP_UP_MIN_SECONDS, precedence: Column | None = None
+) -> DataFrame:
     """For jobs whose priority pass gets through with time to spare, queue all other modified statistics.
 
     A priority pass gets through exactly if its count and its total cost are within the job's limits,
-    so it doesn't have to be planned here.
+    so it doesn't have to be planned here. The queue is by highest ``precedence``, if given, and then by
+    most modifications. ``scope`` needs sample rates, for the commands of the entries that fit.
     """
     relevant = scope.withColumn("qualifies", qualifies).where("qualifies OR modification_counter > 0")
     needed = ["job_id", "stat_id", "qualifies", "modification_counter", "cost_ms", "batch_limit", _budget_ms()]
-    entries = materialize(relevant.select(*needed))
+    extras = [update_command().alias("command"), F.lit(0 if precedence is None else precedence).alias("precedence")]
+    entries = materialize(relevant.select(*needed, *extras))
     over_batch_limit = (F.col("found") > 0) & (F.col("found") > F.col("batch_limit"))
     with_time_left = (
         entries.groupBy("job_id", "batch_limit", "budget_ms")
@@ -125,9 +131,10 @@ def plan_mop_up(scope: DataFrame, qualifies: Column, min_seconds: int = MOP_UP_M
     queued = scan(
         spread_join(entries.where("NOT qualifies"), with_time_left, ["job_id"]),
         ["job_id"],
-        [F.desc("modification_counter"), "stat_id"],
+        [F.desc("precedence"), F.desc("modification_counter"), "stat_id"],
         position=row_number(),
         cumulative_ms=sum_so_far("cost_ms"),
     )
     fits = ~holds(F.col("cumulative_ms") > F.col("left_ms"))
-    return queued.select("job_id", "stat_id", "position", "cost_ms", "cumulative_ms", "left_ms", fits.alias("fits"))
+    shown = ["job_id", "stat_id", "position", "cost_ms", "cumulative_ms", "left_ms"]
+    return queued.select(*shown, fits.alias("fits"), F.when(fits, F.col("command")).alias("command"))

@@ -34,6 +34,9 @@ PRESETS = {
     "WAREHOUSE": Preset(None, "ROWS", "OFF", "N", 100, None),
 }
 
+# The presets whose threshold may adapt to a table's size, in a job that gives no threshold of its own.
+TIERED_PRESETS = ("DEFAULT", "NIGHTLY", "WEEKLY_FULL")
+
 _KEYWORDS = ("target_norecompute", "filtered_mode", "mop_up_pass", "sort_order", "query_store")
 _LISTS = ("database_list", "table_list", "statistics_list", "exclude_tables", "exclude_statistics", "critical_tables")
 _CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z"
@@ -53,16 +56,18 @@ def resolve_jobs(jobs: DataFrame) -> DataFrame:
     Adds ``budget_seconds`` (null is unlimited; a stop time wins over the time limit), ``valid``, and
     ``invalid_options``, the names of the options whose values aren't allowed.
     """
+    preset = F.coalesce(keyword("preset"), F.lit("DEFAULT"))
     canonical = jobs.withColumns(
         {
-            "preset": F.coalesce(keyword("preset"), F.lit("DEFAULT")),
+            "preset": preset,
+            "allows_tiers": preset.isin(*TIERED_PRESETS) & F.isnull("modification_threshold"),
             "modification_threshold": F.coalesce("modification_threshold", F.lit(DEFAULT_THRESHOLD)),
             **{name: keyword(name) for name in _KEYWORDS},
             **{name: folded_entries(name) for name in _LISTS},
         }
     )
     supplied = {
-        setting: lookup("preset", {name: getattr(preset, setting) for name, preset in PRESETS.items()})
+        setting: lookup("preset", {name: getattr(values, setting) for name, values in PRESETS.items()})
         for setting in Preset._fields
     }
     invalid = labels_that_apply(

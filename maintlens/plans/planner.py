@@ -1,18 +1,33 @@
 """The planning steps put together, from the five input tables to each job's plan."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from maintlens.log.updates import parse_updates, update_outcomes
+from maintlens.log.updates import parse_updates
 from maintlens.plans import dry_run, qualification, sampling, scope, track_record
 from maintlens.plans.jobs import resolve_jobs
 from maintlens.workload.scores import DEFAULT_SELECTION, METRICS, PlanSelection, table_scores
 from maintlens.workspace import concurrently, materialize
 
 
+@dataclass(frozen=True)
+class PlanRules:
+    """How statistics qualify, beyond what each job says."""
+
+    tiered: bool = field(default=False, metadata={"meaning": "adapt thresholds to table size where presets allow"})
+    drift_factor: float = field(
+        default=qualification.DRIFT_FACTOR,
+        metadata={"meaning": "table rows per covered row above which a filtered statistic has drifted"},
+    )
+
+
+DEFAULT_RULES = PlanRules()
+
+
 @dataclass
 class Planner:
     """What the log knows is attached to each statistic once, before statistics fan out to their jobs."""
@@ -24,6 +39,7 @@ class Planner:
     plan_runtime: DataFrame
     as_of: datetime
     selection: PlanSelection = DEFAULT_SELECTION
+    rules: PlanRules = DEFAULT_RULES
 
     @cached_property
     def jobs(self) -> DataFrame:
@@ -32,26 +48,34 @@ class Planner:
 
     def qualified(self) -> DataFrame:
         """The statistics that each valid job would want to update."""
-        return self._qualify(self._with_counters())
+        return qualification.qualify(*self._scope_and_scores, self.as_of, self.rules.drift_factor)
 
     def plan(self) -> DataFrame:
         """Each valid job's priority pass."""
-        outcomes = update_outcomes(self.command_log)
-        statistics = track_record.with_costs(track_record.with_successes(self._with_counters(), outcomes), outcomes)
-        return dry_run.plan_jobs(sampling.with_sample_rates(self._qualify(statistics)))
+        return dry_run.plan_jobs(sampling.with_sample_rates(self.qualified()))
 
-    def _with_counters(self) -> DataFrame:
-        statistics = scope.statistics_of(self.stat_catalog)
-        return track_record.with_effective_counters(statistics, parse_updates(self.command_log), self.as_of)
+    def mop_up(self) -> DataFrame:
+        """The mop-up queue of each job that has one. A job that is ordered by workload mops up in that order too."""
+        in_scope, scores = self._scope_and_scores
+        scored = qualification.with_workload_scores(in_scope.where("mop_up_pass = 'Y'"), scores)
+        workload = F.when(F.col("sort_order") == "QUERY_STORE", F.col("workload_score"))
+        qualifies = qualification.needs_update(self.as_of)
+        return dry_run.plan_mop_up(sampling.with_sample_rates(scored), qualifies, precedence=workload)
 
-    def _qualify(self, statistics: DataFrame) -> DataFrame:
+    @cached_property
+    def _scope_and_scores(self) -> tuple[DataFrame, DataFrame]:
         jobs = self.jobs.where("valid")
         asked_for = jobs.selectExpr("server", "query_store AS metric")
-        scores = table_scores(self.query_plans, self.plan_runtime, self.as_of, METRICS, self.selection, asked_for)
+        workload = (self.query_plans, self.plan_runtime, self.as_of, METRICS, self.selection, asked_for)
         independent = [
             lambda: materialize(scope.requests_of(jobs, self.stat_catalog)),
-            partial(materialize, statistics),
-            partial(materialize, scores),
+            lambda: materialize(self._statistics()),
+            lambda: materialize(table_scores(*workload)),
         ]
         requests, statistics, scores = concurrently(jobs.sparkSession, independent)
-        return qualification.qualify(scope.candidate_scope(requests, statistics), scores, self.as_of)
+        in_scope = scope.candidate_scope(requests, statistics)
+        return qualification.with_tiers(in_scope) if self.rules.tiered else in_scope, scores
+
+    def _statistics(self) -> DataFrame:
+        statistics = scope.statistics_of(self.stat_catalog)
+        return track_record.with_track_record(statistics, parse_updates(self.command_log), self.as_of)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import clamp, first_that_applies, holds, or_zero
+from maintlens.functions.basics import clamp, first_that_applies, holds
 from maintlens.functions.timing import instant, interval
 from maintlens.names import STATISTIC, TABLE, fold_names
 from maintlens.operators.joins import spread_join
@@ -36,6 +36,10 @@ def _never_updated() -> Column:
     return holds(F.col("last_updated").isNull() & (F.col("table_rows") > 0))
 
 
+def _table_size() -> Column:
+    return F.coalesce("table_rows", "row_count")
+
+
 def _reached_threshold() -> Column:
     return F.col("effective_counter") >= F.col("modification_threshold")
 
@@ -49,33 +53,34 @@ def needs_update(as_of: datetime) -> Column:
     return _never_updated() | holds((F.col("effective_counter") > 0) & (_reached_threshold() | stale))
 
 
+def with_workload_scores(scope: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add each statistic's ``workload_score`` under its job's metric, or 0."""
+    by_metric = scores.select(*TABLE, F.col("metric").alias("query_store"), F.col("score").alias("workload_score"))
+    return spread_join(scope, by_metric, [*TABLE, "query_store"], "left").fillna(0, "workload_score")
+
+
 def qualify(scope: DataFrame, scores: DataFrame, as_of: datetime, drift_factor: float = DRIFT_FACTOR) -> DataFrame:
-    """Keep the statistics that need an update, with ``workload_score`` under their job's metric and ``reason``."""
-    by_metric = scores.select(*TABLE, F.col("metric").alias("query_store"), "score")
+    """Keep the statistics that need an update, with their ``workload_score`` and ``reason``."""
     reason = first_that_applies(
         {
             "NEVER_UPDATED": _never_updated(),
             "FILTERED_DRIFT": filter_drift() > drift_factor,
-            "QUERY_STORE_PRIORITY": F.col("score") > 0,
+            "QUERY_STORE_PRIORITY": F.col("workload_score") > 0,
             "THRESHOLD": _reached_threshold(),
         },
         "STALE",
     )
-    return (
-        spread_join(scope.where(needs_update(as_of)), by_metric, [*TABLE, "query_store"], "left")
-        .withColumns({"workload_score": or_zero("score"), "reason": reason})
-        .drop("score")
-    )
+    return with_workload_scores(scope.where(needs_update(as_of)), scores).withColumn("reason", reason)
 
 
-def tiered_thresholds(catalog: DataFrame, tiers: tuple[Tier, ...] = TIERS) -> DataFrame:
-    """Judge every statistic by a threshold that adapts to its table's size, beside the flat default.
+def tiered_threshold(tiers: tuple[Tier, ...] = TIERS) -> Column:
+    """A threshold that adapts to the size of a statistic's table; null if that is unknown.
 
     A flat threshold lets a small table change completely unnoticed, and rescans a huge one for next to
     nothing. Here the share of rows that must change falls from tier to tier, and a square root caps it.
     Like tax brackets the tiers add up, so a larger table never has a lower threshold.
     """
-    size = F.coalesce("table_rows", "row_count")
+    size = _table_size()
     rows = F.greatest(size, F.lit(0)).cast("double")
     ceilings = [*[tier.above_rows for tier in tiers[1:]], math.inf]
     in_tiers = sum(
@@ -83,7 +88,18 @@ def tiered_thresholds(catalog: DataFrame, tiers: tuple[Tier, ...] = TIERS) -> Da
         for tier, ceiling in zip(tiers, ceilings)
     )
     capped = F.least(SMALLEST_THRESHOLD + in_tiers / 100, F.sqrt(rows * SQUARE_ROOT_FACTOR))
-    threshold = F.when(size.isNotNull(), F.ceil(F.greatest(capped, F.lit(SMALLEST_THRESHOLD))))
+    return F.when(size.isNotNull(), F.ceil(F.greatest(capped, F.lit(SMALLEST_THRESHOLD))))
+
+
+def with_tiers(scope: DataFrame) -> DataFrame:
+    """The scope with that threshold in place of the flat one, for the jobs that allow it."""
+    tiered = F.when(F.col("allows_tiers"), tiered_threshold())
+    return scope.withColumn("modification_threshold", F.coalesce(tiered, "modification_threshold"))
+
+
+def tiered_thresholds(catalog: DataFrame, tiers: tuple[Tier, ...] = TIERS) -> DataFrame:
+    """Judge every statistic by its tiered threshold, beside the flat default."""
+    size, threshold = _table_size(), tiered_threshold(tiers)
     number = 1 + sum((size > tier.above_rows).cast("int") for tier in tiers[1:])
     counter = F.col("modification_counter")
     return fold_names(catalog).select(

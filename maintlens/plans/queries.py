@@ -9,7 +9,7 @@ from maintlens.functions.timing import instant
 from maintlens.log.updates import parse_updates, update_outcomes
 from maintlens.plans import dry_run, jobs, ordering, qualification, risks, sampling, scope, track_record
 from maintlens.plans.duration_model import SIZE_COLUMNS, DurationModel, training_examples
-from maintlens.plans.planner import Planner
+from maintlens.plans.planner import DEFAULT_RULES, Planner, PlanRules
 from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
 from maintlens.workload.scores import DEFAULT_SELECTION, PlanSelection
 from maintlens.workspace import materialize, scratch_folder, stage
@@ -37,9 +37,11 @@ def _scope(spark: SparkSession, data_dir: str, chosen_jobs: DataFrame, statistic
     return scope.candidate_scope(requests, statistics)
 
 
-def _planner(spark: SparkSession, data_dir: str, as_of: datetime, selection: PlanSelection) -> Planner:
+def _planner(
+    spark: SparkSession, data_dir: str, as_of: datetime, selection: PlanSelection, rules: PlanRules
+) -> Planner:
     tables = ("maintenance_jobs", "stat_catalog", "command_log", "query_plans", "plan_runtime")
-    return Planner(*read_tables(spark, data_dir, *tables), as_of, selection)
+    return Planner(*read_tables(spark, data_dir, *tables), as_of, selection, rules)
 
 
 def maintenance_plan(
@@ -48,18 +50,24 @@ def maintenance_plan(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     selection: PlanSelection = DEFAULT_SELECTION,
+    rules: PlanRules = DEFAULT_RULES,
+    with_mop_up: bool = False,
 ) -> DataFrame:
     """Plan every job's next run within its limits, and publish commands, summaries and invalid jobs."""
-    planner = _planner(spark, data_dir, as_of, selection)
-    stored = dry_run.publish_plan(planner.jobs, planner.plan(), output_dir or scratch_folder(spark, "plan"))
-    return stored.drop("reason", "command")
+    planner = _planner(spark, data_dir, as_of, selection, rules)
+    output_dir, mop_up = output_dir or scratch_folder(spark, "plan"), planner.mop_up() if with_mop_up else None
+    return dry_run.publish_plan(planner.jobs, planner.plan(), output_dir, mop_up).drop("reason", "command")
 
 
 def maintenance_plan_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, selection: PlanSelection = DEFAULT_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    selection: PlanSelection = DEFAULT_SELECTION,
+    rules: PlanRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per valid job, how much its next run would find, do and leave, and why it would stop."""
-    planner = _planner(spark, data_dir, as_of, selection)
+    planner = _planner(spark, data_dir, as_of, selection, rules)
     return dry_run.summarize_plan(planner.jobs, planner.plan())
 
 
@@ -67,9 +75,11 @@ def mop_up_plan(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, min_seconds: int = dry_run.MOP_UP_MIN_SECONDS
 ) -> DataFrame:
     """Spend the time that a job's priority pass leaves on all other modified statistics."""
-    statistics = track_record.with_costs(_statistics_with_counters(spark, data_dir, as_of), _outcomes(spark, data_dir))
+    updates = parse_updates(read_table(spark, data_dir, "command_log"))
+    statistics = track_record.with_track_record(_statistics(spark, data_dir), updates, as_of)
     in_scope = _scope(spark, data_dir, _jobs(spark, data_dir).where("valid AND mop_up_pass = 'Y'"), statistics)
-    return dry_run.plan_mop_up(in_scope, qualification.needs_update(as_of), min_seconds)
+    queue = dry_run.plan_mop_up(sampling.with_sample_rates(in_scope), qualification.needs_update(as_of), min_seconds)
+    return queue.drop("command")
 
 
 def job_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +106,14 @@ def effective_counters(spark: SparkSession, data_dir: str, as_of: datetime = DEF
 
 
 def candidate_qualification(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, selection: PlanSelection = DEFAULT_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    selection: PlanSelection = DEFAULT_SELECTION,
+    rules: PlanRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Which statistics in each job's scope need an update, and why."""
-    qualified = _planner(spark, data_dir, as_of, selection).qualified()
+    qualified = _planner(spark, data_dir, as_of, selection, rules).qualified()
     return qualified.select("job_id", "stat_id", "effective_counter", "workload_score", "reason")
 
 

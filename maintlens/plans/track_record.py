@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import or_zero
@@ -10,23 +10,42 @@ from maintlens.functions.timing import elapsed, instant
 from maintlens.log.updates import UPDATE_ORDER
 from maintlens.names import STATISTIC
 from maintlens.operators.groups import top_n
-from maintlens.operators.joins import spread_join
+from maintlens.workspace import stage
 
 ESTIMATE_SAMPLES = 10
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def with_effective_counters(statistics: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
-    """Add to catalog rows with folded names the modifications since their last logged update, and their rate.
+def _baseline() -> Column:
+    """Aggregate over successful updates: the latest that logged its counter."""
+    logged = F.struct(*UPDATE_ORDER, "modification_counter")
+    return F.max(F.when(F.isnotnull("modification_counter"), logged)).alias("baseline")
+
+
+def _successes() -> list[Column]:
+    return [F.count("*").alias("past_updates"), F.max("duration_ms").alias("longest_ms")]
 
-    A counter below the logged one was reset in between, so all of it is new.
+
+def with_track_record(statistics: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the effective counters, the successes and the costs together.
+
+    The log is read once, and reduced to one row per statistic before it meets the catalog.
     """
-    baselines = (
-        updates.where(F.col("succeeded") & F.col("modification_counter").isNotNull())
-        .groupBy(*STATISTIC)
-        .agg(F.max(F.struct(*UPDATE_ORDER, "modification_counter")).alias("baseline"))
-    )
+    needed = [*STATISTIC, *UPDATE_ORDER, "succeeded", "modification_counter", "duration_ms"]
+    successes = stage(updates.where("succeeded").select(needed), "successes")
+    records = with_costs(successes.groupBy(*STATISTIC).agg(_baseline(), *_successes()), successes)
+    return _since_baseline(statistics.join(records, STATISTIC, "left"), as_of).withColumn("cost_ms", or_zero("cost_ms"))
+
+
+def with_effective_counters(statistics: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
+    """Add to catalog rows with folded names the modifications since their last logged update, and their rate."""
+    baselines = updates.where("succeeded").groupBy(*STATISTIC).agg(_baseline())
+    return _since_baseline(statistics.join(baselines, STATISTIC, "left"), as_of)
+
+
+def _since_baseline(statistics: DataFrame, as_of: datetime) -> DataFrame:
+    """A counter below the logged one was reset in between, so all of it is new."""
     counter, logged = F.col("modification_counter"), F.col("baseline.modification_counter")
     effective = F.when(counter >= logged, counter - logged).otherwise(counter)
     since = F.coalesce("baseline.start_time", "last_updated")
@@ -37,17 +56,12 @@ def with_effective_counters(statistics: DataFrame, updates: DataFrame, as_of: da
         "effective_counter": effective,
         "modifications_per_hour": F.when(hours > 0, effective / hours),
     }
-    return spread_join(statistics, baselines, STATISTIC, "left").withColumns(added).drop("baseline")
+    return statistics.withColumns(added).drop("baseline")
 
 
 def with_successes(statistics: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add how many successful updates each statistic had, as ``past_updates``, and ``longest_ms``; null if none."""
-    successes = (
-        outcomes.where("succeeded")
-        .groupBy(*STATISTIC)
-        .agg(F.count("*").alias("past_updates"), F.max("duration_ms").alias("longest_ms"))
-    )
-    return spread_join(statistics, successes, STATISTIC, "left")
+    return statistics.join(outcomes.where("succeeded").groupBy(*STATISTIC).agg(*_successes()), STATISTIC, "left")
 
 
 def duration_estimates(outcomes: DataFrame, samples: int = ESTIMATE_SAMPLES) -> DataFrame:
@@ -64,4 +78,4 @@ def duration_estimates(outcomes: DataFrame, samples: int = ESTIMATE_SAMPLES) ->
 def with_costs(statistics: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add ``cost_ms``: the statistic's estimated duration, or 0 without any history."""
     estimates = duration_estimates(outcomes).select(*STATISTIC, F.col("estimate_ms").alias("cost_ms"))
-    return spread_join(statistics, estimates, STATISTIC, "left").withColumn("cost_ms", or_zero("cost_ms"))
+    return statistics.join(estimates, STATISTIC, "left").withColumn("cost_ms", or_zero("cost_ms"))

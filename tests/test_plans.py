@@ -1,9 +1,10 @@
 from datetime import datetime, timedelta
 
 from maintlens.plans import dry_run, jobs, qualification, queries, scope
+from maintlens.plans.planner import PlanRules
 from maintlens.sources.store import Publication
 from tests.builders import NOW, at, deliver, frame, job, statistic, update
-from tests.support import by_key, values
+from tests.support import by_key, plans_written, values
 
 
 def resolved(spark, rows):
@@ -184,3 +185,32 @@ def test_tiered_thresholds_grow_with_the_table_but_ever_more_slowly(spark):
     assert tiers == (1, 1, 2, 2, 3, 3, 4, 4, 5, 5, None)
     assert thresholds == (500, 500, 501, 2400, 2401, 10_000, 10_001, 31_623, 31_623, 3_162_278, None)
     assert qualifies == (True,) * 5 + (False,) * 6
+
+
+def test_tiers_and_the_drift_factor_decide_what_qualifies_from_one_scan_of_the_log(spark, tmp_path):
+    catalog = [
+        statistic(1, "Db.dbo.Small.s", table_rows=1000, modification_counter=600),
+        statistic(2, "Db.dbo.Huge.s", table_rows=10**9, modification_counter=6000),
+        statistic(3, "Db.dbo.Part.s", stat_filter="x > 1", row_count=100, unfiltered_rows=150),
+    ]
+    job_rows = [job(1), job(2, preset="OLTP_LIGHT"), job(3, modification_threshold=5000)]
+    folder = data_folder(tmp_path, job_rows, catalog)
+    with plans_written(spark) as plans:
+        queries.maintenance_plan(spark, folder, f"{tmp_path}/out", rules=PlanRules(tiered=True, drift_factor=1.4))
+    assert "".join(plans).count("command_log.parquet") == 1
+    plan = Publication(spark, tmp_path / "out").read(dry_run.PLAN)
+    assert values(plan.where("reason = 'THRESHOLD'"), "job_id", "stat_id") == [(1, 1), (2, 2), (3, 2)]
+    assert values(plan.where("reason = 'FILTERED_DRIFT'"), "stat_id") == [3, 3, 3]
+
+
+def test_the_mop_up_queue_is_published_with_commands_and_in_workload_order(spark, tmp_path):
+    counters = {"Due": 9000, "Quiet": 90, "Busy": 9}
+    catalog = [statistic(n, f"Db.dbo.{name}.s", modification_counter=counters[name]) for n, name in enumerate(counters)]
+    folder = data_folder(tmp_path, [job(1, preset="NIGHTLY"), job(2, mop_up_pass="Y"), job(3)], catalog)
+    references = '<Plan><Object Database="[Db]" Schema="[dbo]" Table="[Busy]"/></Plan>'
+    deliver(tmp_path, "query_plans", [{"plan_id": 1, "server": "s1", "database_name": "Db", "plan_xml": references}])
+    deliver(tmp_path, "plan_runtime", [{"plan_id": 1, "last_execution_time": at(0), "executions": 500, "cpu_ms": 70}])
+    queries.maintenance_plan(spark, folder, f"{tmp_path}/out", with_mop_up=True)
+    quiet, busy = (f"UPDATE STATISTICS [Db].[dbo].[{name}] ([s]);" for name in ("Quiet", "Busy"))
+    queue = values(Publication(spark, tmp_path / "out").read(dry_run.MOP_UP), "job_id", "position", "command")
+    assert queue == [(1, 1, busy), (1, 2, quiet), (2, 1, quiet), (2, 2, busy)]
