@@ -174,7 +174,7 @@ def test_find_names_agrees_with_searching_for_each_name(spark, whole_words):
         "name",
         whole_words,
     )
-    around = r"(?<!\w)(?={}(?!\w))" if whole_words else "(?={})"
+    around = r"(?<![^\W_])(?={}(?![^\W_]))" if whole_words else "(?={})"
     assert Counter(values(found, "t", "n", "offset")) == Counter(
         (t, n, match.start())
         for t, key, text in texts
