@@ -5,14 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintlens.diagnostics.envelope import ENVELOPE
+from maintlens.diagnostics.envelope import DEFAULT_CONTENTS, Contents, read_envelope
 from maintlens.diagnostics.queries import server_diagnostic
+from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.fleet.own_diagnostic import as_records
 from maintlens.functions.timing import instant
-from maintlens.log.remainders import parse_remainders
 from maintlens.sharing import export, free_text, token_map
 from maintlens.sharing.tokens import EXAMPLE_SEED, Tokenizer
-from maintlens.sources.store import Publication
 from maintlens.sources.tables import DEFAULT_AS_OF, read_table, read_tables
 from maintlens.workspace import scratch_folder
 
@@ -22,15 +21,16 @@ def safe_to_share_export(
     data_dir: str,
     output_dir: str | None = None,
     seed: str = EXAMPLE_SEED,
-    strict: bool = False,
+    strict: bool = True,
     with_csv: bool = False,
+    map_dir: str | None = None,
 ) -> DataFrame:
     """Write the fleet's result sets twice, with real names and with tokens, plus the map between them."""
     tokenizer = Tokenizer(seed)
     calls, catalog = read_tables(spark, data_dir, "sweep_calls", "stat_catalog")
     rows, names = export.sweep_records(calls), free_text.catalog_names(catalog)
     output_dir = output_dir or scratch_folder(spark, "export")
-    return export.tokenized_cells(export.publish_copies(rows, names, output_dir, tokenizer, strict, with_csv))
+    return export.tokenized_cells(export.publish_copies(rows, names, output_dir, tokenizer, strict, with_csv, map_dir))
 
 
 def diagnostic_safe_export(
@@ -39,24 +39,25 @@ def diagnostic_safe_export(
     output_dir: str | None = None,
     seed: str = EXAMPLE_SEED,
     diagnostic_dir: str | None = None,
-    strict: bool = False,
+    strict: bool = True,
     with_csv: bool = False,
+    map_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    contents: Contents = DEFAULT_CONTENTS,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Write the library's own diagnostic twice, with real names and with tokens, plus the map between them.
 
-    It is the one that ``server_diagnostic`` published to ``diagnostic_dir``, or else a new one with its defaults.
+    It is the one that ``server_diagnostic`` published to ``diagnostic_dir``, or else a new one as of ``as_of``.
     """
     tokenizer = Tokenizer(seed)
     if not diagnostic_dir:
         diagnostic_dir = scratch_folder(spark, "diagnostic")
-        server_diagnostic(spark, data_dir, diagnostic_dir)
-    rows = as_records(Publication(spark, diagnostic_dir).read(ENVELOPE), sweep_id=1)
-    log = read_table(spark, data_dir, "command_log")
-    # Findings can name a statistic that was never updated, and only ever waited in a queue.
-    queued = free_text.catalog_names(parse_remainders(log).select("server", F.inline("queue")))
-    names = token_map.logged_names(log, ["critical_tables", "databases"]).unionByName(queued)
+        server_diagnostic(spark, data_dir, diagnostic_dir, as_of, contents, limits)
+    rows = as_records(read_envelope(spark, diagnostic_dir), sweep_id=1)
+    names = free_text.diagnosed_names(*read_tables(spark, data_dir, "command_log", "stat_catalog"))
     output_dir = output_dir or scratch_folder(spark, "export")
-    safe = export.publish_copies(rows, names, output_dir, tokenizer, strict, with_csv, export.DIAGNOSTIC_TEXT_CELLS)
+    safe = export.publish_copies(rows, names, output_dir, tokenizer, strict, with_csv, map_dir, export.DIAGNOSTIC_CELLS)
     return export.tokenized_cells(safe)
 
 
@@ -66,16 +67,16 @@ def obfuscation_map_append(
     output_dir: str | None = None,
     seed: str = EXAMPLE_SEED,
     as_of: datetime = DEFAULT_AS_OF,
-    recent_days: int = 14,
+    recent_days: int | None = 14,
 ) -> DataFrame:
     """Add the log's new names to the append-only token map, and flag tokens that collide.
 
-    A new map is first loaded without the last ``recent_days``, so ``load_num`` tells old names from new.
+    A new map is first loaded without the last ``recent_days``, if given, so ``load_num`` tells old names from new.
     """
     tokenizer = Tokenizer(seed)
     log = read_table(spark, data_dir, "command_log")
     stored = token_map.map_table(spark, output_dir or scratch_folder(spark, "token-map"))
-    if not stored.version():
+    if recent_days is not None and not stored.version():
         older = log.where(F.col("start_time") < instant(as_of - timedelta(days=recent_days)))
         token_map.load_names(older, stored, tokenizer)
     token_map.load_names(log, stored, tokenizer)

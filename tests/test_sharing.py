@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from maintlens.sharing import export, free_text, queries, token_map
 from maintlens.sharing.tokens import Tokenizer
 from maintlens.sources.store import Publication
-from tests.builders import at, call, frame, result_table, start, statistic, update
+from tests.builders import at, call, deliver, frame, result_table, server, start, statistic, update
 from tests.support import by_key, run_sql, values
 
 # Made up for the tests; it protects nothing.
@@ -69,12 +69,16 @@ def test_the_map_only_grows_and_decodes_a_reply(spark, tmp_path):
 
     # A made-up reply from a consultant.
     parts, orders = token("TBL_", "parts"), token("TBL_", "orders")
-    reply = f"On {server_token('S1')}, {parts.lower()} is slow; {server_token('S2')} has {orders}."
-    decoded = token_map.decode_tables(token_map.mentions_in(frame(spark, "value string", [(reply,)])), stored.read())
-    assert values(decoded, "server", "object_name", "ambiguous", "servers_with_token") == [
-        ("s1", "parts", False, 1),
-        ("s2", "orders", False, 2),
-    ]
+    unknown, index = token("DB_", "never seen"), token("STAT_", "s")
+    reply = [f"On {server_token('S1')},", f"{parts.lower()} and {orders}.{index} are slow;", f"{orders} in {unknown}"]
+    decoded = token_map.decode_text(frame(spark, "value string", zip(reply)), stored.read())
+    assert by_key(decoded, "original_name", "object_type", "mentions", "servers") == {
+        "s1": ("SERVER", 1, 1),
+        "parts": ("TABLE", 1, 1),
+        "orders": ("TABLE", 2, 2),
+        "s": ("STATISTIC", 1, 2),
+        None: ("DATABASE", 1, 0),
+    }
 
 
 def test_colliding_tokens_are_flagged_and_decode_to_every_reading(spark):
@@ -124,7 +128,8 @@ def test_the_safe_copy_has_the_same_rows_and_decodes_back(spark, tmp_path):
     assert records == {
         ("Recommendations", 1): {
             "Severity": "INFO",
-            "Finding": f"İİ [{database}].{token('SCH_', 'dbo')}.{table}, {token('STAT_', 'İz')}; rated_card",
+            "Finding": f"İİ [{database}].{token('SCH_', 'dbo')}.{table}, {token('STAT_', 'İz')}; "
+            f"rated_{token('TBL_', 'card')}",
             "Evidence": long_text + token("TBL_", "card"),
             "Recommendation": "Unchanged.",
         },
@@ -151,23 +156,23 @@ def test_the_safe_copy_has_the_same_rows_and_decodes_back(spark, tmp_path):
     assert not list((tmp_path / export.SAFE_TO_SHARE).rglob(export.DECODE_MAP))
 
 
-def test_a_name_in_an_unscrubbed_cell_warns_or_in_strict_mode_stops_the_export(spark, tmp_path, caplog):
+def test_a_name_in_an_unscrubbed_cell_stops_the_export_unless_it_is_let_through(spark, tmp_path, caplog):
     calls = [call("s1", result_table(FINDINGS, ["INFO", "f", "e", "Rebuild Orders."]))]
     catalog = [statistic(1, "Db.dbo.Orders.s")]
     with pytest.raises(export.LeakError):
-        publish(spark, calls, catalog, tmp_path, strict=True)
+        publish(spark, calls, catalog, tmp_path)
     assert not (tmp_path / export.SAFE_TO_SHARE).exists()
     leaks = Publication(spark, tmp_path / export.CONFIDENTIAL).read(export.LEAKS)
     assert values(leaks, "column_name", "original_name") == [("recommendation", "orders")]
 
-    safe = publish(spark, calls, catalog, tmp_path)
+    safe = publish(spark, calls, catalog, tmp_path, strict=False)
     assert safe.select(F.col("record")["Recommendation"]).first()[0] == "Rebuild Orders."
     assert "1 unchanged cell(s)" in caplog.text
 
 
 @pytest.mark.parametrize("job", [queries.safe_to_share_export, queries.diagnostic_safe_export])
 def test_no_row_of_an_export_of_the_sample_holds_a_name_of_its_server(spark, sample_dir, tmp_path, job):
-    job(spark, sample_dir, str(tmp_path), SEED, strict=True)
+    job(spark, sample_dir, str(tmp_path), SEED)
     listed = "SELECT server, flatten(list([server, database_name, schema_name, object_name, statistics_name]))"
     names = dict(zip(*run_sql(sample_dir, f"{listed} FROM stat_catalog GROUP BY server").to_pydict().values()))
 
@@ -189,3 +194,20 @@ def test_no_row_of_an_export_of_the_sample_holds_a_name_of_its_server(spark, sam
     for key, row in confidential.items():
         assert leaks(row, row["server"])
         assert not leaks(safe[key], row["server"])
+
+
+def test_the_diagnostic_of_any_year_hides_labels_and_catalog_names_and_can_be_decoded(spark, tmp_path):
+    label, then = "s1_PayrollDb_night", at(days_ago=900)
+    failure = {"error_number": 50000, "error_message": "Blocked by Salaries in PayrollDb_log."}
+    deliver(tmp_path, "command_log", [start(label, then), update(label, then, name="PayrollDb.dbo.Pay.st") | failure])
+    deliver(tmp_path, "stat_catalog", [statistic(1, "PayrollDb.dbo.Salaries.st")])
+    deliver(tmp_path, "fleet_servers", [server()])
+    options = {"map_dir": f"{tmp_path}/map", "as_of": at(days_ago=899)}
+    queries.diagnostic_safe_export(spark, str(tmp_path), f"{tmp_path}/out", SEED, **options)
+
+    safe = Publication(spark, tmp_path / "out" / export.SAFE_TO_SHARE).read(export.RESULT_SETS)
+    lines = safe.select(F.to_json(F.struct("*")).alias("value"))
+    assert not re.findall("payroll|salaries", " ".join(values(lines, "value")), re.IGNORECASE)
+    for folder in ("out", "map"):
+        decoded = token_map.decode_text(lines, export.read_map(spark, f"{tmp_path}/{folder}"))
+        assert set(values(decoded, "original_name")) == {label.lower(), *"s1 payrolldb dbo pay st salaries".split()}
