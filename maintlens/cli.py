@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import NoneType
 from typing import get_args, get_origin
@@ -16,15 +16,18 @@ from maintlens.fleet.csv_export import CSV_OPTIONS
 from maintlens.registry import all_queries
 from maintlens.session import build_session
 from maintlens.sharing import token_map
-from maintlens.sharing.export import LeakError
+from maintlens.sharing.export import LeakError, read_map
 
-# A job that is run by hand or by a scheduler must say where its output goes and which secret it uses.
-_REQUIRED = ("output_dir", "seed")
+# A job that is run by hand or by a scheduler must name its output folder, its secret and its moment.
+_REQUIRED = ("output_dir", "seed", "as_of")
+
+# From Python these jobs also backfill, or repeat themselves to show that nothing more happens. A command runs once.
+_ONE_PASS = {"days_ago": [0], "passes": 1, "recent_days": None}
 
 _SAVE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
 
 _HELP = {
-    "data_dir": "folder that holds the input tables",
+    "data_dir": "folder that holds the input tables; for reports on the log also loaded:FOLDER, the output of a load",
     "output_dir": "folder that the job writes to, and resumes from",
     "as_of": "the moment to report on, in ISO form, or 'now'",
     "every": "keep running, with a batch at this interval, such as '15 minutes'",
@@ -33,9 +36,8 @@ _HELP = {
 
 
 def decode_reply(spark: SparkSession, reply_path: str, map_dir: str) -> DataFrame:
-    """Decode the server and table tokens in a text file through a stored token map."""
-    mentions = token_map.mentions_in(spark.read.text(reply_path))
-    return token_map.decode_tables(mentions, token_map.map_table(spark, map_dir).read())
+    """Decode all tokens in a text file, through the map of an export's folder or a persistent one."""
+    return token_map.decode_text(spark.read.text(reply_path), read_map(spark, map_dir))
 
 
 def _parser_for(annotation: type) -> Callable[[str], object]:
@@ -59,12 +61,13 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
                 command, field.name, field.type, getattr(default, field.name), field.metadata.get("meaning", "")
             )
     elif name in _REQUIRED or default is inspect.Parameter.empty:
-        command.add_argument(flag, required=True, help=meaning)
+        command.add_argument(flag, required=True, type=_parser_for(annotation), help=meaning)
     else:
         if annotation is bool:
             parsing = {"action": argparse.BooleanOptionalAction}
         else:
             parsing = {"type": _parser_for(annotation), "nargs": "+" if get_origin(annotation) is Sequence else None}
+        default = _ONE_PASS.get(name, default)
         command.add_argument(flag, default=default, help=f"{meaning} (default: %(default)s)", **parsing)
 
 
@@ -72,11 +75,15 @@ def _parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[1:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="maintlens", description="Analytics for database statistics maintenance.")
+def build_parser(
+    queries: Mapping[str, Callable[..., DataFrame]] | None = None,
+    prog: str = "maintlens",
+    purpose: str = "Analytics for database statistics maintenance.",
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of the queries, by default for all maintenance reports and jobs."""
+    parser = argparse.ArgumentParser(prog=prog, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, query in {**all_queries(), "decode_reply": decode_reply}.items():
+    for name, query in (queries or {**all_queries(), "decode_reply": decode_reply}).items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(query):
@@ -98,9 +105,9 @@ def _arguments(options: argparse.Namespace) -> dict[str, object]:
     return {parameter.name: given(parameter) for parameter in _parameters(options.query)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one report or job, and print or save its result."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("maintlens").setLevel(logging.INFO)

@@ -30,16 +30,27 @@ def test_options_are_parsed_by_the_type_of_their_parameter():
     parse = cli.build_parser().parse_args
     options = parse(["table_workload_scores", "--data-dir", "d", "--top-plans", "none", "--as-of", "2025-03-29"])
     assert (options.top_plans, options.as_of, options.min_executions) == (None, at(0), 100)
-    assert parse(["health_history_append", "--data-dir", "d", "--output-dir", "o", "--days-ago", "0"]).days_ago == [0]
-    assert not parse(["server_diagnostic", "--data-dir", "d", "--output-dir", "o", "--no-expert-mode"]).expert_mode
+    job = ["--data-dir", "d", "--output-dir", "o", "--as-of", "now"]
+    assert parse(["health_history_append", *job, "--days-ago", "7", "0"]).days_ago == [7, 0]
+    assert not parse(["server_diagnostic", *job, "--no-expert-mode"]).expert_mode
+
+
+def test_a_command_needs_its_moment_and_makes_one_pass(capsys):
+    parse, job = cli.build_parser().parse_args, ["--data-dir", "d", "--output-dir", "o"]
+    with pytest.raises(SystemExit, match="2"):
+        parse(["command_log_ingest", *job])
+    assert "required: --as-of" in capsys.readouterr().err
+    assert parse(["health_history_append", *job, "--as-of", "now"]).days_ago == [0]
+    assert parse(["orphan_run_cleanup", *job, "--as-of", "now"]).passes == 1
+    assert parse(["obfuscation_map_append", *job, "--as-of", "now", "--seed", SEED]).recent_days is None
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["safe_to_share_export"], "--seed"),
-        (["obfuscation_map_append", "--seed", " "], "A seed is required"),
-        (["diagnostic_findings", "--repeated-failures", "0"], "must be above 0"),
+        (["obfuscation_map_append", "--seed", " ", "--as-of", "now"], "A seed is required"),
+        (["diagnostic_findings", "--repeated-failures", "0", "--as-of", "now"], "must be above 0"),
         (["fleet_sweep_status"], "there is no"),
     ],
 )
@@ -50,7 +61,8 @@ def test_bad_options_and_missing_tables_are_refused(spark, data_dir, capsys, arg
 
 
 def test_a_reply_is_decoded_through_a_stored_map(spark, data_dir, tmp_path, capsys):
-    cli.main(["obfuscation_map_append", "--data-dir", data_dir, "--output-dir", f"{data_dir}/map", "--seed", SEED])
+    folders = ["--data-dir", data_dir, "--output-dir", f"{data_dir}/map"]
+    cli.main(["obfuscation_map_append", *folders, "--seed", SEED, "--as-of", "now"])
     tokens = by_key(map_table(spark, f"{data_dir}/map").read(), "original_name", "token")
     # A made-up reply from a consultant.
     (tmp_path / "reply.txt").write_text(f"On {tokens['s1']}, look at {tokens['t30']}.\n")
