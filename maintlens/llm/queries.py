@@ -17,11 +17,24 @@ from maintlens.workspace import scratch_folder
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# What ``archived_pages`` must find in the archives, stated on the table itself in DuckDB SQL.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), linked AS (
+    SELECT *, nullif(min(page_id) FILTER (payload_bytes >= 100) OVER (PARTITION BY payload_digest), page_id) AS original
+    FROM payloads
+)
+SELECT * EXCLUDE (original), if(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to
+FROM linked
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table. One too small and in too few files to occupy every core is dealt out among them."""
     rows, cores = spark.read.parquet(table_path(data_dir, table)), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores > len(rows.inputFiles()) else rows
+    leaves_cores_idle = 2 * len(rows.inputFiles()) <= cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if leaves_cores_idle else rows
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
