@@ -189,4 +189,4 @@ def findings_of(recommendations: str) -> Column:
 def findings(answered: DataFrame) -> DataFrame:
     """One row per finding of each answer, repeats included."""
     tables = answered.withColumn("recommendations", table_of("Recommendations"))
-    return tables.select(*ANSWER, "call_id", F.inline(findings_of("recommendations")))
+    return tables.select(*ANSWER, "call_id", "whole_fleet", F.inline(findings_of("recommendations")))

@@ -38,6 +38,15 @@ def _joined(sorted_by: Column, text: Column, separator: str) -> Column:
     return F.array_join(ordered["text"], separator)
 
 
+def _named_server() -> Column:
+    """A whole fleet has too many servers to name in one value, so they are grouped under null and counted."""
+    return F.when(~F.col("whole_fleet"), F.col("server")).alias("named")
+
+
+def _who() -> Column:
+    return F.coalesce("named", sentence("{count} server(s)"))
+
+
 def cross_server_findings(answered: DataFrame) -> DataFrame:
     """Sweeps whose servers disagree in the version or the time limit of their latest run.
 
@@ -55,13 +64,12 @@ def cross_server_findings(answered: DataFrame) -> DataFrame:
     )
     differing = (
         answered.withColumn("run_detail", table_of("RunDetail"))
-        .withColumn("server", F.when(~F.col("whole_fleet"), F.col("server")))
-        .select(*ANSWER, F.explode(settings).alias("category", "setting"))
-        .select(*ANSWER, "category", "setting.*")
+        .select("sweep_id", _named_server(), F.explode(settings).alias("category", "setting"))
+        .select("sweep_id", "named", "category", "setting.*")
         .where(F.col("shown").isNotNull())
-        .groupBy(*ANSWER, "category", "shown", "seconds")
+        .groupBy("sweep_id", "named", "category", "shown", "seconds")
         .count()
-        .withColumn("server", F.coalesce("server", sentence("{count} server(s)")))
+        .withColumn("server", _who())
         .groupBy("sweep_id", "category")
         .agg(
             F.sum("count").alias("servers"),
@@ -130,11 +138,13 @@ def grouped_findings(answered: DataFrame, evidence_lines: int = EVIDENCE_LINES)
     """Fold findings that differ only in server and evidence into one issue each.
 
     Evidence that is the same everywhere is shown once; otherwise the first lines are shown by server.
+    For a whole fleet ``servers`` gives their number, and the merged list of findings names them.
     """
     folded = materialize(
         findings(answered)
         .select(
             *ANSWER,
+            "whole_fleet",
             F.upper("severity").alias("severity"),
             *[F.lower(name).alias(name) for name in _WORDING],
             F.nullif(F.lower("evidence"), F.lit("")).alias("evidence"),
@@ -142,10 +152,10 @@ def grouped_findings(answered: DataFrame, evidence_lines: int = EVIDENCE_LINES)
         .where(F.col("severity").isin(*SEVERITY_RANKS))
     )
     issues = (
-        folded.groupBy(*_ISSUE, "server")
-        .count()
+        folded.groupBy(*_ISSUE, _named_server())
+        .agg(F.count("*").alias("findings"), F.count_distinct("server").alias("count"))
         .groupBy(*_ISSUE)
-        .agg(F.sum("count").alias("finding_count"), _joined(F.col("server"), F.col("server"), ", ").alias("servers"))
+        .agg(F.sum("findings").alias("finding_count"), _joined(_who(), _who(), ", ").alias("servers"))
     )
     evidenced = folded.where(F.col("evidence").isNotNull())
     variety = evidenced.groupBy(*_ISSUE).agg(

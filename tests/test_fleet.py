@@ -226,6 +226,9 @@ def test_exports_of_the_librarys_own_diagnostic_hold_every_run_set_and_server(sp
     sweep = Publication(spark, tmp_path / "out").current()
     sections = queries.fleet_detail_sections(spark, sweep).where("server = 's1' AND set_name = 'RunDetail'")
     assert set(values(sections, "more_rows")) == {25}
+    assert values(queries.fleet_grouped_findings(spark, sweep).where("severity = 'CRITICAL'"), "servers") == [
+        "1 server(s)"
+    ]
     profile = queries.fleet_csv_export(spark, sweep, f"{tmp_path}/csv").where("position = 1")
     assert by_key(profile, "set_name", "row_count")["RunDetail"] == 32
 
