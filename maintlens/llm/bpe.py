@@ -29,20 +29,23 @@ class Codec:
         self._vocabulary = spark.sparkContext.broadcast(Vocabulary(vocabulary.ranks, vocabulary.pattern))
         self._chunk_chars, self._overlap = chunk_chars, overlap
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
         """``doc_id`` and ``ids`` of every row: those of its whole ``text``, without special tokens.
 
+        With ``round_trip`` the ids are also ``decoded`` at once, which spares them a second trip to Python.
+
         A text of one chunk has no seam and is encoded where it is read. Null and empty texts have no ids, and
         invalid UTF-8 is read as the replacement character. ``doc_id`` is only carried, so null ids, repeated ids
         and repeated rows each get their row. No other column is read, and no rows give no rows.
         """
         texts = docs.select("doc_id", valid_text("text").alias("text"))
         one_chunk = F.length("text") <= self._chunk_chars + self._overlap
-        whole = self._encoded(F.col("text"), F.lit(0), F.lit(None).cast("int"))
         with Scratch(docs.sparkSession, "bpe") as scratch:
             chunks = scratch.stage(self._pre_tokenised(texts.where(~one_chunk)))
             pieces = keep(self._encoded_chunks(chunks), "encoded-chunks")
-        return texts.where(one_chunk).select("doc_id", whole.alias("ids")).union(self._gathered(pieces))
+        unchunked = texts.where(one_chunk).select("doc_id", F.array().cast("array<int>"), "text")
+        finished = _gathered(pieces).union(unchunked).select("doc_id", F.inline(F.array(self._finished(round_trip))))
+        return finished if round_trip else finished.drop("decoded")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The raw bytes that the ids stand for, which need not be whole characters. Null if an id is unknown."""
@@ -53,14 +56,18 @@ class Codec:
 
         return per_batch(decoded, "binary", ids)
 
-    def _encoded(self, text: Column, start: Column, end: Column) -> Column:
+    def _finished(self, round_trip: bool) -> Column:
+        """A document's ``ids`` followed by those of the ``rest`` of its text, and perhaps what they decode to."""
         vocabulary = self._vocabulary
 
-        def encoded(*columns: pa.Array) -> pa.Array:
-            pieces = map(vocabulary.value.pre_tokens, *(column.to_pylist() for column in columns))
-            return vocabulary.value.encode(list(pieces))
+        def finished(stitched: pa.Array, rest: pa.Array) -> pa.Array:
+            following = vocabulary.value.encode(list(map(vocabulary.value.pre_tokens, rest.to_pylist())))
+            parts = zip(stitched.to_numpy(zero_copy_only=False), following.to_numpy(zero_copy_only=False))
+            ids = pa.array(list(map(np.concatenate, parts)), following.type)
+            decoded = vocabulary.value.decode(ids) if round_trip else pa.nulls(len(ids), pa.binary())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        return per_batch(encoded, "array<int>", text, start, end)
+        return per_batch(finished, "struct<ids: array<int>, decoded: binary>", "ids", "rest")
 
     def _pre_tokenised(self, texts: DataFrame) -> DataFrame:
         """The chunks, spread over tasks, with their boundaries in the overlaps at their ``head`` and ``tail``."""
@@ -79,11 +86,11 @@ class Codec:
         distinct = chunks.groupBy("document", "n", "chunk").agg(F.count("*").alias("copies"))
         return distinct.select("*", F.inline(F.array(boundaries)))
 
-    def _encoded_chunks(self, chunks: DataFrame) -> DataFrame:
-        """Each chunk's ``ids`` from its seam to the next one.
+    def _seams(self, chunks: DataFrame) -> DataFrame:
+        """Where each chunk's share of its text has its ``start`` and ``end``, and whether it is ``stitched`` at both.
 
         A pre-token longer than the overlap can leave two chunks without a seam. Nothing after it is then known to
-        be in step, so from there on the chunks hand on their text as the ``rest``, to be encoded in one piece.
+        be in step, so from there on a chunk's share simply runs to its ``own_end``.
         """
         in_order = Window.partitionBy("document").orderBy("n")
         seam = F.array_min(F.array_intersect("head", F.lag("tail").over(in_order)))
@@ -93,17 +100,27 @@ class Codec:
         end = F.lead("start").over(in_order) + self._chunk_chars
         is_last = F.lead("n").over(in_order).isNull()
         seams = seams.withColumns({"end": end, "stitched": F.isnotnull("start") & (is_last | end.isNotNull())})
-        seams = seams.withColumn("own_end", F.when(is_last, self._overlap).otherwise(0) + self._chunk_chars)
+        return seams.withColumn("own_end", F.when(is_last, self._overlap).otherwise(0) + self._chunk_chars)
+
+    def _encoded_chunks(self, chunks: DataFrame) -> DataFrame:
+        """The ``ids`` of each stitched chunk. The others hand on their text as ``rest``, to be encoded in one piece."""
+        vocabulary = self._vocabulary
+
+        def encoded(*columns: pa.Array) -> pa.Array:
+            pieces = map(vocabulary.value.pre_tokens, *(column.to_pylist() for column in columns))
+            return vocabulary.value.encode(list(pieces))
 
         stitched, start = F.col("stitched"), F.coalesce("start", F.lit(0))
-        ids = self._encoded(F.when(stitched, F.col("chunk")).otherwise(""), start, F.col("end"))
+        ids = per_batch(encoded, "array<int>", F.when(stitched, F.col("chunk")).otherwise(""), start, "end")
         rest = F.when(stitched, "").otherwise(F.substring("chunk", start + 1, F.col("own_end") - start))
-        joined = chunks.join(seams, ["document", "n"])
+        joined = chunks.join(self._seams(chunks), ["document", "n"])
         return joined.select("document", "copies", "n", ids.alias("ids"), rest.alias("rest"))
 
-    def _gathered(self, pieces: DataFrame) -> DataFrame:
-        parts = F.sort_array(F.collect_list(F.struct("n", "ids", "rest"))).alias("parts")
-        rest = self._encoded(F.array_join("parts.rest", ""), F.lit(0), F.lit(None).cast("int"))
-        documents = pieces.groupBy("document", "copies").agg(parts)
-        documents = documents.select("document.doc_id", "copies", F.concat(F.flatten("parts.ids"), rest).alias("ids"))
-        return documents.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")
+
+def _gathered(pieces: DataFrame) -> DataFrame:
+    """The ``ids`` and the ``rest`` of each document's chunks in order, once for each of its copies."""
+    parts = F.sort_array(F.collect_list(F.struct("n", "ids", "rest"))).alias("parts")
+    documents = pieces.groupBy("document", "copies").agg(parts)
+    return documents.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "document.doc_id", F.flatten("parts.ids").alias("ids"), F.array_join("parts.rest", "").alias("rest")
+    )

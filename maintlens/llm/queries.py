@@ -99,11 +99,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of what they decode to."""
     codec = bpe.Codec(spark, Vocabulary.from_file(tokenizer_path(BYTE_VOCABULARY, tokenizer_dir)))
-    return codec.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    return codec.encode(read_corpus_table(spark, data_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
