@@ -58,7 +58,7 @@ class Vocabulary:
 
     def encode(self, piece_lists: list[list[str]]) -> pa.Array:
         """The ids for each list of pre-tokens, every one of which is merged on its own."""
-        encoded = self._cache.joined(piece_lists)
+        encoded = self._cache.joined(pa.array(piece_lists, pa.list_(pa.string()))).to_pylist()
         return pa.array([np.frombuffer(ids, np.int32) for ids in encoded], pa.list_(pa.int32()))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -76,7 +76,7 @@ class Vocabulary:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._merged, max_bytes=96 << 20)
+        return WordCache(self._merged)
 
     @cached_property
     def _tokens(self) -> pa.Array:

@@ -12,13 +12,14 @@ from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from maintlens.functions.basics import quotient
 from maintlens.llm.bin_plan import Pattern, plan_sequences
-from maintlens.llm.rows import attach, unused_name, utf8
+from maintlens.llm.rows import attach, unused_name, valid_text
 from maintlens.llm.scratch import keep
 from maintlens.llm.workers import WordCache, per_batch
 from maintlens.operators.ordered import numbered
@@ -26,7 +27,7 @@ from maintlens.operators.ordered import numbered
 ID_BYTES = 4
 
 _TEXTS_AT_ONCE = 256
-_SPACING_PROBE = b"It's  one\ttwo,\n\nthree 45 (six) ."
+_SPACING_PROBE = "It's  one\ttwo,\n\nthree 45 (six) ."
 _SEAT_COLUMNS = ("length", "first_rank", "seats", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -53,12 +54,14 @@ class _Encoder:
         whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
         return WordCache(self._encode) if whole == b"".join(words) else None
 
-    def __call__(self, texts: list[bytes]) -> Iterable[bytes]:
-        return self._words.joined([text.split() for text in texts]) if self._words else self._encode(texts)
+    def __call__(self, texts: pa.Array) -> Iterable[bytes]:
+        if self._words:
+            return self._words.joined(pc.ascii_split_whitespace(texts)).to_pylist()
+        return self._encode(texts.to_pylist())
 
-    def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            batch = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
+            batch = texts[start : start + _TEXTS_AT_ONCE]
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 yield array("I", encoding.ids).tobytes()
 
@@ -77,11 +80,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     ending, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def tokenised(texts: pa.Array) -> pa.Array:
-        documents = (ids + ending for ids in encoder.value(texts.to_pylist()))
+        documents = (ids + ending for ids in encoder.value(texts))
         pieces = [[ids[start : start + size] for start in range(0, len(ids), size)] for ids in documents]
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    pieces = F.posexplode(per_batch(tokenised, "array<binary>", utf8("text"))).alias("piece", "ids")
+    pieces = F.posexplode(per_batch(tokenised, "array<binary>", valid_text("text"))).alias("piece", "ids")
     return docs.select("doc_id", pieces).select(
         "doc_id",
         "piece",

@@ -3,11 +3,11 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable
-from itertools import chain, filterfalse
 from pathlib import Path
 from threading import Lock
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -78,18 +78,25 @@ class WordCache:
     ``encode`` gives the bytes for each of a list of words. The cache starts afresh at about ``max_bytes``.
     """
 
-    _ENTRY_OVERHEAD = 140
-
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], max_bytes: int = 160 << 20):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 96 << 20):
         self._encode, self._max_bytes = encode, max_bytes
-        self._known, self._used = {}, 0
-
-    def joined(self, texts: list[list]) -> list[bytes]:
-        """For each list of words, their bytes end to end."""
-        if self._used > self._max_bytes:
-            self._known, self._used = {}, 0
-        unseen = list(set(filterfalse(self._known.__contains__, chain.from_iterable(texts))))
-        encoded = list(self._encode(unseen))
-        self._known.update(zip(unseen, encoded, strict=True))
-        self._used += sum(map(len, chain(unseen, encoded))) + self._ENTRY_OVERHEAD * len(unseen)
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
+        self._known = self._nothing()
+
+    def joined(self, texts: pa.ListArray) -> pa.BinaryArray:
+        """For each list of words, their bytes end to end. Only unseen words become Python objects."""
+        if self._known.get_total_buffer_size() > self._max_bytes:
+            self._known = self._nothing()
+        uses = texts.flatten().dictionary_encode()
+        wanted = self._known.filter(pc.is_in(self._known["word"], value_set=uses.dictionary))
+        unseen = uses.dictionary.filter(pc.invert(pc.is_in(uses.dictionary, value_set=wanted["word"])))
+        fresh = pa.table([unseen, list(self._encode(unseen.to_numpy(False).tolist()))], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known, fresh])
+
+        wanted = pa.concat_tables([wanted, fresh])
+        encoded = wanted["bytes"].combine_chunks().take(pc.index_in(uses.dictionary, value_set=wanted["word"]))
+        edges = pc.subtract(texts.offsets, texts.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(edges, encoded.take(uses.indices)), b"")
+
+    @staticmethod
+    def _nothing() -> pa.Table:
+        return pa.schema({"word": pa.string(), "bytes": pa.binary()}).empty_table()
