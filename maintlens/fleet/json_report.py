@@ -166,4 +166,6 @@ def publish_json(calls: DataFrame, output_dir: str, long_rows: DataFrame | None
     lines = materialize(document_lines(calls, long_rows)).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     with Publication(spark, output_dir).new_edition() as folder:
         lines.select("sweep_id", "value").write.partitionBy("sweep_id").text(f"{folder}/{REPORTS}")
-    return summarize_lines(spark.read.schema("value string, sweep_id bigint").text(f"{folder}/{REPORTS}"))
+    written = spark.read.text(f"{folder}/{REPORTS}")
+    sweep_id = F.col("sweep_id") if "sweep_id" in written.columns else F.lit(None)
+    return summarize_lines(written.withColumn("sweep_id", sweep_id.cast("bigint")))
