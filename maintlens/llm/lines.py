@@ -131,11 +131,10 @@ def _classified(docs: DataFrame, match: LineMatch, scratch: Scratch) -> DataFram
     """``key``, ``line_no`` and ``component`` of every line. Only lines that met another are held as text."""
     lines, length = _lines(docs), F.col("length")
     probes = F.when(length >= match.min_chars, match.probes(F.col("line"), length)).alias("probes")
-    occurrences = scratch.stage(lines.select("key", "line_no", "node", probes))
-    hits = scratch.stage(_hits(occurrences.select("node", "probes").distinct(), match))
+    hits = scratch.stage(_hits(scratch.stage(lines.select("node", probes).distinct()), match))
 
     involved = hits.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    suspects = spread_join(lines.select("node", "line"), involved, ["node"], "left_semi").distinct()
+    suspects = lines.groupBy("node").agg(F.first("line").alias("line")).join(involved, "node")
     suspects = scratch.stage(suspects.withColumn("sketch", per_value(_bigram_sketch, "array<bigint>", "line")))
 
     components = connected_components(_confirmed(hits.select("node", "other").distinct(), suspects, match), scratch)
@@ -144,7 +143,7 @@ def _classified(docs: DataFrame, match: LineMatch, scratch: Scratch) -> DataFram
     close = sketch_distance("a.sketch", "b.sketch", _SKETCH_WORDS) <= _BIGRAMS_PER_EDIT * match.max_edits
     further = _confirmed(crossing_pairs(members, F.expr("a.indexed OR b.indexed") & close), suspects, match)
     components = connected_components(components.union(further), scratch)
-    return with_components(occurrences.drop("probes"), components)
+    return with_components(scratch.stage(lines.select("key", "line_no", "node")), components)
 
 
 def _hits(lines: DataFrame, match: LineMatch) -> DataFrame:
