@@ -1,8 +1,8 @@
 """Finding the links within candidate buckets without listing all pairs of a bucket.
 
 The near-duplicate operators first compare each member of a bucket with its leader only, which joins a group
-of copies of any size in linear work. Pairs that are then in one component can add nothing. What is left is to
-compare members across components, which ``crossing_pairs`` does in tiles of bounded size.
+of copies of any size in linear work. Pairs that are then in one component can add nothing, and neither can a member
+too little of which occurs in any other component. ``crossing_pairs`` compares the rest, in tiles of bounded size.
 """
 
 from functools import reduce
@@ -28,6 +28,13 @@ def every_block(members: ColumnOrName, side: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.ceil(column(members) / side) - 1))
 
 
+def in_several_components(rows: DataFrame, value: str) -> DataFrame:
+    """The rows whose value occurs in another component too, with the number of its ``holders``."""
+    spans = (F.min("component") != F.max("component")).alias("spans")
+    values = rows.groupBy(value).agg(F.count("*").alias("holders"), spans).where("spans").drop("spans")
+    return spread_join(rows, values, [value])
+
+
 def crossing_pairs(members: DataFrame, may_link: Column, tile_side: int = TILE_SIDE) -> DataFrame:
     """The distinct pairs ``node``, ``other`` that share a bucket, differ in component and pass ``may_link``.
 

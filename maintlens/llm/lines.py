@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import quotient
-from maintlens.llm.buckets import crossing_pairs, parity_sketch, sketch_distance
+from maintlens.llm.buckets import crossing_pairs, in_several_components, parity_sketch, sketch_distance
 from maintlens.llm.components import connected_components, with_components
 from maintlens.llm.edit_distance import within_edits
 from maintlens.llm.rows import attach, bound
@@ -138,8 +138,8 @@ def _classified(docs: DataFrame, match: LineMatch, scratch: Scratch) -> DataFram
     suspects = scratch.stage(suspects.withColumn("sketch", per_value(_bigram_sketch, "array<bigint>", "line")))
 
     components = connected_components(_confirmed(hits.select("node", "other").distinct(), suspects, match), scratch)
-    labelled = with_components(suspects.drop("line"), components)
-    members = scratch.stage(spread_join(hits.drop("other"), labelled, ["node"]))
+    unsettled = _unsettled(with_components(suspects, components), match)
+    members = scratch.stage(spread_join(hits.drop("other"), unsettled, ["node"]))
     close = sketch_distance("a.sketch", "b.sketch", _SKETCH_WORDS) <= _BIGRAMS_PER_EDIT * match.max_edits
     further = _confirmed(crossing_pairs(members, F.expr("a.indexed OR b.indexed") & close), suspects, match)
     components = connected_components(components.union(further), scratch)
@@ -154,6 +154,37 @@ def _hits(lines: DataFrame, match: LineMatch) -> DataFrame:
     return spread_join(probes, index, ["bucket"]).where("node <> other")
 
 
+def _unsettled(labelled: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines that may yet link to another component, by the same argument on much finer segments.
+
+    All but ``max_edits`` of those must occur in another component, hardly shifted. That clears a bucket of lines
+    that only share a beginning or an end, in linear work and without losing a link.
+    """
+    length, edits = F.length("line"), match.max_edits
+
+    def width(line_length: Column) -> Column:
+        """A power of two, so that lines of nearly equal length mostly cut alike."""
+        return F.pow(2, F.floor(F.log2(F.greatest(line_length / (3 * match.segments), F.lit(1))))).cast("int")
+
+    widths = F.array_distinct(F.array(*[width(length + change) for change in range(-edits, edits + 1)]))
+    start = F.expr("slot * width + shift")
+    pieces = (
+        labelled.select("node", "component", "line", length.alias("length"), F.explode(widths).alias("width"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), quotient(F.col("length") + edits, F.col("width")) - 1)))
+        .withColumn("shift", F.explode(F.lit(list(range(-edits, edits + 1)))))
+        .where(start.between(0, F.expr("length - width")))
+        .select(
+            "node",
+            "component",
+            F.xxhash64("width", "slot", F.substring("line", start + 1, "width")).alias("piece"),
+            ((F.col("shift") == 0) & (F.col("width") == width(F.col("length")))).alias("own"),
+        )
+    )
+    found = in_several_components(pieces, "piece").where("own").groupBy("node").count()
+    enough = F.col("count") >= quotient(length, width(length)) - edits
+    return labelled.join(found, "node").where(enough).select("node", "component", "sketch")
+
+
 def _confirmed(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
     texts = suspects.select("node", "line")
     both = spread_join(spread_join(pairs, texts, ["node"]), texts.toDF("other", "other_line"), ["other"])

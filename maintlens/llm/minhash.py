@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.llm.buckets import crossing_pairs, parity_sketch, sketch_distance
+from maintlens.llm.buckets import crossing_pairs, in_several_components, parity_sketch, sketch_distance
 from maintlens.llm.components import connected_components, with_component_ids, with_components
 from maintlens.llm.rows import attach, content_key, has_words, unused_name, utf8
 from maintlens.llm.scratch import Scratch, keep
@@ -163,7 +163,7 @@ def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     halves = nodes.select("node", "component", F.posexplode("halves").alias("place", "half"))
     left = F.col("place") < similarity.halves
-    shared = _in_several_components(halves, "half").groupBy("node")
+    shared = in_several_components(halves, "half").groupBy("node")
     return shared.agg(
         F.collect_list(F.when(left, F.col("half"))).alias("lefts"),
         F.collect_list(F.when(~left, F.col("half"))).alias("rights"),
@@ -171,13 +171,6 @@ def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ).where("size(lefts) > 0 AND size(rights) > 0")
 
 
-def _in_several_components(rows: DataFrame, value: str) -> DataFrame:
-    """The rows whose value occurs in another component too, with the number of its ``holders``."""
-    spans = (F.min("component") != F.max("component")).alias("spans")
-    values = rows.groupBy(value).agg(F.count("*").alias("holders"), spans).where("spans").drop("spans")
-    return spread_join(rows, values, [value])
-
-
 def _with_full_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     full_set = per_value(similarity.full_set, "struct<shingles: array<bigint>, sketch: array<bigint>>", "data")
     distinct = texts.select("key", "data").dropDuplicates(["key"])
@@ -220,7 +213,7 @@ def _unsettled(labelled: DataFrame, similarity: Similarity, scratch: Scratch) ->
     colliding = _shared_halves(labelled.select("node", "component", "halves"), similarity)
     nodes = scratch.stage(labelled.join(colliding, "node", "left_semi").drop("lefts", "rights", "popularity"))
     shingles = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
-    counts = _in_several_components(shingles, "shingle").groupBy("node").agg(F.count("*").alias("elsewhere"))
+    counts = in_several_components(shingles, "shingle").groupBy("node").agg(F.count("*").alias("elsewhere"))
     counted = nodes.drop("shingles").join(counts, "node")
     return scratch.stage(counted.where(similarity.reached(F.col("elsewhere"), F.col("size"))))
 

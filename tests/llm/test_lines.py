@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from maintlens.llm.buckets import crossing_pairs
 from maintlens.llm.edit_distance import within_edits
 from maintlens.llm.lines import LineMatch, line_classes, remove_repeated_lines
 from tests.llm.corpus import clashing_columns_survived, documents, groups_by_brute_force, prose, with_clashing_columns
@@ -27,11 +28,11 @@ def test_the_banded_test_agrees_with_the_full_matrix(one, other):
     assert [within_edits(one, other, limit) for limit in range(8)] == [distance <= limit for limit in range(8)]
 
 
-@pytest.mark.parametrize("max_edits", [2, 3])
-def test_classes_equal_brute_force_where_many_lines_share_segments(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "length"), [(2, 36), (3, 22)])
+def test_classes_equal_brute_force_where_many_lines_share_segments(spark, max_edits, length):
     dice, lines = random.Random(max_edits), []
     for number in range(150):
-        line = prose(number % 3)[:22].replace(" ", "_")
+        line = prose(number % 3)[:length].replace(" ", "_")
         for _ in range(dice.randrange(1, 6)):
             place = dice.randrange(len(line) + 1)
             line = line[:place] + dice.choice(["", "a", "😀"]) + line[place + dice.randrange(2) :]
@@ -43,6 +44,19 @@ def test_classes_equal_brute_force_where_many_lines_share_segments(spark, max_ed
     assert [classes.index(class_id) for class_id in classes] == expected
 
 
+def test_lines_that_only_share_a_beginning_are_not_compared_pairwise(spark, monkeypatch):
+    compared = []
+
+    def counting(members, may_link):
+        compared.append(members.count())
+        return crossing_pairs(members, may_link)
+
+    monkeypatch.setattr("maintlens.llm.lines.crossing_pairs", counting)
+    docs = documents(spark, [(seed, f"{prose(0)[:150]}{prose(seed)[:150]}.") for seed in range(1, 500)])
+    assert len(set(values(line_classes(docs), "class_id"))) == 499
+    assert compared == [0]
+
+
 def test_the_first_line_of_a_class_stays_and_odd_rows_have_their_stated_results(spark):
     notice, long = "All rights are reserved here.", prose(1, 30_000)
     cases = [
