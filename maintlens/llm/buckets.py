@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from maintlens.functions.basics import ColumnOrName, column
 from maintlens.operators.joins import spread_join
 
-TILE_SIDE = 256
+TILE_SIDE = 1024
 
 
 def block_of(node: ColumnOrName, members: ColumnOrName, side: int) -> Column:

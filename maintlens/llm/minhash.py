@@ -4,6 +4,8 @@ Plain banding spends fresh minhashes on every table. Here a document has two sma
 every pair of a left and a right half is the key of a table: 2 x 20 halves of 4 minhashes make 400 tables of 8
 from 160 minhashes instead of 3,200 (Andoni and Indyk 2006; Christiani 2019). Texts that meet in a table are
 linked only if their full shingle sets are similar enough. A shingle is held as a 64-bit hash.
+
+A first pass links texts to the leaders of their buckets. A second searches all tables for pairs across components.
 """
 
 import math
@@ -29,6 +31,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1024
 _SKETCH_WORDS = 32
 
+# Close copies meet in most tables, so a few diagonals of the square of tables are enough to join them.
+_LEADER_DIAGONALS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -139,9 +144,10 @@ def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         colliding = _shared_halves(nodes.withColumn("component", F.col("node")), similarity)
         candidates = scratch.stage(_with_full_sets(scratch.stage(nodes.join(colliding, "node")), texts, similarity))
 
-        components = connected_components(_confirmed(_leader_pairs(candidates), candidates, similarity), scratch)
+        led = _confirmed(_leader_pairs(candidates, similarity), candidates, similarity)
+        components = connected_components(led, scratch)
         unsettled = _unsettled(with_components(candidates, components), similarity, scratch)
-        further = _confirmed(_remaining_pairs(unsettled, similarity), candidates, similarity)
+        further = _confirmed(_remaining_pairs(unsettled, similarity, scratch), candidates, similarity)
         components = connected_components(components.union(further), scratch)
 
         groups = with_component_ids(nodes.drop("halves"), components)
@@ -157,18 +163,15 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_halves(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share both a left and a right half with other components, and those halves.
+    """The nodes that share both a left and a right half with other components, and how widely.
 
     Any other node is alone in all of its tables, so its table keys need never be formed.
     """
     halves = nodes.select("node", "component", F.posexplode("halves").alias("place", "half"))
     left = F.col("place") < similarity.halves
     shared = in_several_components(halves, "half").groupBy("node")
-    return shared.agg(
-        F.collect_list(F.when(left, F.col("half"))).alias("lefts"),
-        F.collect_list(F.when(~left, F.col("half"))).alias("rights"),
-        F.sum("holders").alias("popularity"),
-    ).where("size(lefts) > 0 AND size(rights) > 0")
+    shared = shared.agg(F.sum("holders").alias("popularity"), (F.bool_or(left) & F.bool_or(~left)).alias("both"))
+    return shared.where("both").drop("both")
 
 
 def _with_full_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,17 +180,19 @@ def _with_full_sets(candidates: DataFrame, texts: DataFrame, similarity: Similar
     return candidates.join(distinct, "key").select("*", F.inline(F.array(full_set))).drop("key", "first_id", "data")
 
 
-def _leader_pairs(candidates: DataFrame) -> DataFrame:
-    """Each node with the leader of each of its buckets.
+def _leader_pairs(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node with the leader of its bucket in each table on the first diagonals.
 
     The member with the most popular halves leads. In a family of edited copies that is the one nearest to the
     original, so it links to most of the others and leads most of their buckets.
     """
-    members = (
-        candidates.select("node", "popularity", "rights", F.explode("lefts").alias("left"))
-        .select("node", "popularity", "left", F.explode("rights").alias("right"))
-        .select("node", "popularity", F.xxhash64("left", "right").alias("table_key"))
-    )
+    count, halves = similarity.halves, F.col("halves")
+    table_keys = [
+        F.xxhash64(halves[left], halves[count + (left + diagonal) % count])
+        for left in range(count)
+        for diagonal in range(min(count, _LEADER_DIAGONALS))
+    ]
+    members = candidates.select("node", "popularity", F.explode(F.array(*table_keys)).alias("table_key"))
     # The fraction breaks ties alike in every table.
     standing = F.col("popularity") + F.hash("node") / 2.0**33
     leaders = members.groupBy("table_key").agg(F.max_by("node", standing).alias("other"), F.count("*").alias("members"))
@@ -211,20 +216,25 @@ def _unsettled(labelled: DataFrame, similarity: Similarity, scratch: Scratch) ->
     quoted passage fills with otherwise unrelated documents, in linear work and without losing a link.
     """
     colliding = _shared_halves(labelled.select("node", "component", "halves"), similarity)
-    nodes = scratch.stage(labelled.join(colliding, "node", "left_semi").drop("lefts", "rights", "popularity"))
+    nodes = scratch.stage(labelled.join(colliding, "node", "left_semi").drop("popularity"))
     shingles = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
     counts = in_several_components(shingles, "shingle").groupBy("node").agg(F.count("*").alias("elsewhere"))
     counted = nodes.drop("shingles").join(counts, "node")
     return scratch.stage(counted.where(similarity.reached(F.col("elsewhere"), F.col("size"))))
 
 
-def _remaining_pairs(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_pairs(unsettled: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Every pair across components that shares a table key and that no exact bound rules out.
 
     The tables of one left half are searched together, and a pair is reported under its first equal left half.
     """
     count = similarity.halves
     members = unsettled.select("*", F.posexplode(F.slice("halves", 1, count)).alias("place", "bucket"))
+    # A member that has too little in common even for the bucket's smallest set can link with none there.
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    hopeful = similarity.reached(F.col("elsewhere"), F.expr("size + smallest - elsewhere"))
+    members = scratch.stage(spread_join(members, smallest, ["bucket"]).where(hopeful).drop("smallest"))
+
     sizes = F.col("a.size") + F.col("b.size")
     most_common = F.least("a.elsewhere", "b.elsewhere")
     differing = sketch_distance("a.sketch", "b.sketch", _SKETCH_WORDS)
