@@ -7,19 +7,20 @@ nowhere else stay where they are; the others meet in a task, which builds a suff
 repeated windows off the common prefixes of neighbours. Anchors only route, so the result is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.llm.rows import attach, content_key, utf8
 from maintlens.llm.scratch import Scratch, keep
 from maintlens.llm.suffix_array import SuffixArray
-from maintlens.llm.workers import per_value
+from maintlens.llm.workers import per_batch, per_value
 from maintlens.operators.joins import spread_join
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -100,7 +101,7 @@ def _repeated(texts: DataFrame, passages: Passages, anchor_bytes: int, scratch:
     """
     outline = partial(_outline, window=passages.min_bytes, anchor_bytes=anchor_bytes)
     outline_type = "struct<anchor: array<bigint>, start: array<int>, size: array<int>, uses: array<int>>"
-    outlines = scratch.stage(texts.select("key", per_value(outline, outline_type, "data").alias("outline")))
+    outlines = scratch.stage(texts.select("key", per_batch(outline, outline_type, "data").alias("outline")))
     cuts = scratch.stage(_shared_cuts(outlines))
 
     # Cutting in Python copies a text once; the built-in function would copy it again for every fragment.
@@ -141,33 +142,48 @@ def _pieces(data: bytes, starts: list[int], sizes: list[int]) -> list[bytes]:
     return [data[start : start + size] for start, size in zip(starts, sizes)]
 
 
-def _outline(data: bytes, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """Per fragment of a text: its anchor, start and size, and how often the anchor's string is one nearby.
+def _outline(texts: pa.Array, window: int, anchor_bytes: int) -> pa.Array:
+    """Per text, the ``anchor``, ``start`` and ``size`` of its fragments, and the ``uses`` of each anchor nearby.
 
     A fragment of periodic text can repeat within itself, which is why uses are counted and not fragments.
     """
-    text, parts = np.frombuffer(data, np.uint8), []
-    strings = window - anchor_bytes + 1
-    for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-        part = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
-        hashes = _sliding(_mixed, part.astype(np.uint64) + np.uint64(1), anchor_bytes)
-        anchors = _sliding(np.minimum, hashes, strings)
-        begins = np.append(True, anchors[1:] != anchors[:-1])
-        starts = np.flatnonzero(begins)
-        ends = np.append(starts[1:], len(anchors))
-        for run in np.flatnonzero(ends - starts > _WINDOWS_PER_FRAGMENT):
-            begins[starts[run] : ends[run] : _WINDOWS_PER_FRAGMENT] = True
-        starts = np.flatnonzero(begins)
-        sizes = np.append(starts[1:], len(anchors)) - starts + window - 1
-
-        # A string is the anchor of some window just if no window around it has a greater anchor than itself.
-        margin = np.zeros(strings - 1, np.uint64)
-        chosen = np.sort(hashes[hashes == _sliding(np.maximum, np.concatenate([margin, anchors, margin]), strings)])
-        anchors = anchors[starts]
-        uses = chosen.searchsorted(anchors, "right") - chosen.searchsorted(anchors)
-        parts.append([anchors.view(np.int64), starts + offset, sizes, uses])
-    anchors, *numbers = np.concatenate(parts, axis=1)
-    return anchors, *[values.astype(np.int32) for values in numbers]
+    data, lengths = b"".join(texts.to_pylist()), pc.binary_length(texts).to_numpy()
+    text_ends = np.cumsum(lengths)
+    # The texts are scanned as one. Runs break where windows begin and cease to reach into the next text.
+    breaks = np.sort(np.concatenate([text_ends - window + 1, text_ends]))
+    runs = []
+    for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        part = data[offset : offset + _WINDOWS_AT_ONCE + window - 1]
+        anchors, starts, uses = _anchor_runs(part, breaks - offset, window, anchor_bytes)
+        runs.append([anchors.view(np.int64), starts + offset, uses])
+    anchors, starts, uses = np.concatenate(runs, axis=1)
+    sizes = np.diff(starts, append=len(data) - window + 1) + window - 1
+
+    owners = text_ends.searchsorted(starts, "right")
+    within = starts + sizes <= text_ends[owners]
+    edges = owners[within].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+    numbers = {"start": starts - (text_ends - lengths)[owners], "size": sizes, "uses": uses}
+    fields = {"anchor": anchors, **{name: values.astype(np.int32) for name, values in numbers.items()}}
+    lists = [pa.ListArray.from_arrays(edges, values[within]) for values in fields.values()]
+    return pa.StructArray.from_arrays(lists, list(fields))
+
+
+def _anchor_runs(data: bytes, breaks: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+    """Per run of windows with one anchor: that anchor, the first window, and how often the anchor's string occurs."""
+    word = 8 if anchor_bytes > 8 else 1
+    words = np.ndarray(len(data) - word + 1, f"<u{word}", data, strides=(1,)).astype(np.uint64)
+    hashes = _sliding(_mixed, words, anchor_bytes, covered=word)
+    anchors = _sliding(np.minimum, hashes, window - anchor_bytes + 1)
+
+    begins = np.append(True, anchors[1:] != anchors[:-1])
+    begins[breaks[(breaks >= 0) & (breaks < len(begins))]] = True
+    edges = np.append(np.flatnonzero(begins), len(begins))
+    for run in np.flatnonzero(np.diff(edges) > _WINDOWS_PER_FRAGMENT):
+        begins[edges[run] : edges[run + 1] : _WINDOWS_PER_FRAGMENT] = True
+
+    anchors = anchors[begins]
+    low = np.sort(hashes[hashes <= anchors.max()])
+    return anchors, np.flatnonzero(begins), low.searchsorted(anchors, "right") - low.searchsorted(anchors)
 
 
 def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -177,9 +193,8 @@ def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _sliding(combine, values: np.ndarray, width: int) -> np.ndarray:
-    """Combine every ``width`` consecutive values, by doubling the stretch that each result stands for."""
-    covered = 1
+def _sliding(combine: Callable, values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """Combine values that each stand for ``covered`` places into ones that stand for ``width``, by doubling."""
     while covered < width:
         step = min(covered, width - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
