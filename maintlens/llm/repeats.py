@@ -27,6 +27,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 15
 _WINDOWS_PER_FRAGMENT = 512
+_FRAGMENTS_AT_ONCE = 1 << 14
 _BLOCK_BYTES = 1 << 17
 
 
@@ -104,12 +105,10 @@ def _repeated(texts: DataFrame, passages: Passages, anchor_bytes: int, scratch:
     outlines = scratch.stage(texts.select("key", per_batch(outline, outline_type, "data").alias("outline")))
     cuts = scratch.stage(_shared_cuts(outlines))
 
-    # Cutting in Python copies a text once; the built-in function would copy it again for every fragment.
-    pieces = per_value(_pieces, "array<binary>", "data", "cuts.start", "cuts.size")
-    fragments = texts.join(cuts, "key").select(
-        F.col("key").alias("text_key"), F.inline(F.arrays_zip(F.col("cuts").alias("cut"), pieces.alias("data")))
-    )
-    fragments = fragments.select("text_key", "cut.anchor", F.col("cut.start").alias("offset"), "data")
+    # Fragments are several times the size of their texts, which adaptive execution can't foresee.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_cut = texts.select("key", "data").repartition(tasks, "key").join(cuts, "key")
+    fragments = to_cut.mapInArrow(_cut_fragments, "text_key binary, anchor bigint, offset int, data binary")
     fragments = scratch.stage(fragments.withColumn("key", content_key("data")))
 
     distinct = _counted(fragments, "anchor")
@@ -138,8 +137,18 @@ def _shared_cuts(outlines: DataFrame) -> DataFrame:
     return wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("cuts"))
 
 
-def _pieces(data: bytes, starts: list[int], sizes: list[int]) -> list[bytes]:
-    return [data[start : start + size] for start, size in zip(starts, sizes)]
+def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut out the fragments, a bounded number at a time. The built-in function would copy a text for each."""
+    for batch in batches:
+        texts, all_cuts = batch["data"].to_pylist(), batch["cuts"].flatten()
+        all_rows = np.repeat(np.arange(len(batch)), batch["cuts"].value_lengths())
+        for first in range(0, len(all_cuts), _FRAGMENTS_AT_ONCE):
+            rows, cuts = (values[first : first + _FRAGMENTS_AT_ONCE] for values in (all_rows, all_cuts))
+            anchors, starts, sizes = cuts.flatten()
+            places = zip(rows.tolist(), starts.to_numpy().tolist(), sizes.to_numpy().tolist())
+            data = [texts[row][start : start + size] for row, start, size in places]
+            keys = batch["key"].take(rows)
+            yield pa.record_batch({"text_key": keys, "anchor": anchors, "offset": starts, "data": data})
 
 
 def _outline(texts: pa.Array, window: int, anchor_bytes: int) -> pa.Array:
