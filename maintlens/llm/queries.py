@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from maintlens.llm import bpe, embeddings, language, lines, minhash, packing, quality, repeats, sharding, warc
 from maintlens.llm.byte_vocabulary import Vocabulary
 from maintlens.llm.rows import utf8
-from maintlens.llm.scratch import keep
+from maintlens.llm.scratch import keep, stored_bytes
 from maintlens.operators.joins import spread_join
 from maintlens.sources.tables import DEFAULT_AS_OF, table_path
 from maintlens.workspace import scratch_folder
@@ -17,6 +17,9 @@ from maintlens.workspace import scratch_folder
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# The usual size of the parts of a Parquet file that tasks can read independently.
+_ROW_GROUP_BYTES = 128 << 20
+
 # What ``archived_pages`` must find in the archives, stated on the table itself in DuckDB SQL.
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
@@ -32,8 +35,9 @@ FROM linked
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table. One too small and in too few files to occupy every core is dealt out among them."""
-    rows, cores = spark.read.parquet(table_path(data_dir, table)), spark.sparkContext.defaultParallelism
-    leaves_cores_idle = 2 * len(rows.inputFiles()) <= cores and rows.rdd.getNumPartitions() <= cores
+    path, cores = table_path(data_dir, table), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    leaves_cores_idle = 2 * len(rows.inputFiles()) <= cores and stored_bytes(spark, path) <= cores * _ROW_GROUP_BYTES
     return rows.repartition(cores) if leaves_cores_idle else rows
 
 

@@ -18,6 +18,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return files, files.makeQualified(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under a path, which may hold wildcards."""
+    files, location = locate(spark, path)
+    return sum(files.getContentSummary(found.getPath()).getLength() for found in files.globStatus(location))
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop a write's shuffle files as soon as it ends, unless the session has its own policy."""

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from maintlens.llm import queries
 from maintlens.llm.byte_vocabulary import Vocabulary
-from tests.support import assert_same_rows, by_key, run_sql, values
+from tests.support import assert_same_rows, by_key, plans_written, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,14 @@ def test_verdicts_agree_with_the_labels_that_the_rules_never_saw(spark, sample_d
     assert sum(good != kept for good, kept, base_failed in judged if not base_failed) <= len(judged) / 100
 
 
+def test_quality_is_judged_without_python_or_rdds(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("An RDD was asked for.")))
+    with plans_written(spark) as plans:
+        queries.document_quality(spark, sample_dir).write.format("noop").mode("append").save()
+    assert len(plans) == 2
+    assert not any(marker in plan for plan in plans for marker in ("Python", "Arrow", "Pandas", "RDD"))
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir, docs):
     found = by_key(queries.document_languages(spark, sample_dir).where("held_out"), "doc_id", "lang_pred")
     assert set(found) == {doc_id for doc_id in docs if zlib.crc32(str(doc_id).encode()) % 4 == 2}
