@@ -4,18 +4,20 @@ Sorting by one column and then another lets a reader skip files by the first onl
 are close in all dimensions, so a run of it covers a small box, and a filter on any dimension skips most files.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import accumulate
 from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import quotient
-from maintlens.llm.scratch import Scratch
-from maintlens.llm.workers import per_batch
+from maintlens.llm.rows import unused_name, utf8
+from maintlens.llm.workers import per_batch, per_value
 from maintlens.operators import ordered
 
 # Spark's readers pass over folders whose name begins with an underscore.
@@ -24,6 +26,8 @@ _MANIFEST = "_manifest/files"
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
 _ROW_MASK = (1 << 33) - 1
 
+_MAX_RUN_BYTES = 256 << 20
+
 Box = Mapping[str, tuple[object, object]]
 
 
@@ -62,26 +66,24 @@ def write_shards(
     """Write the rows to the new folder ``path`` in curve order, and return them as stored.
 
     They gain ``curve_index``, ``shard`` (row counts at most one apart), ``slot`` (from 0 in the shard) and ``run``:
-    a stretch of the curve that one task sorts and one folder holds. Without ``runs`` Spark sizes those. A manifest
-    lists the range of each dimension in each file.
+    a stretch of the curve that one task sorts and one folder holds. No run has more than twice its share of the
+    rows or of the bytes, but for its last row and that row's repeats. Without ``runs`` there is one per shuffle
+    partition, or as many as keep each within 256 MB of text. A manifest lists the range of each dimension in each
+    file. ``docs`` is read three times, and must give the same rows each time.
 
-    Rows in one cell are ordered by a hash of ``text`` and then by ``doc_id``, which splits a crowded cell among
-    runs and puts its equal texts side by side. Repeated rows get a slot each. Nulls anywhere and texts of any
+    Rows in one cell are ordered by a hash of ``text`` and then by one of ``doc_id``, which splits a crowded cell
+    among runs and puts its equal texts side by side. Repeated rows get a slot each. Nulls anywhere and texts of any
     length are stored as they are. Other columns pass through unless named like the four. Fewer rows than shards
     leave some shards empty, and no rows give an empty manifest.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    spark = docs.sparkSession
+    spark, key = docs.sparkSession, unused_name(docs, "key")
     curved = docs.withColumn("curve_index", curve_position(docs, dimensions, bits)).drop("shard", "slot", "run")
-    order = [F.col("curve_index"), F.xxhash64("text"), F.col("doc_id")]
-    ranged = curved.repartitionByRange(runs, *order) if runs else curved.repartitionByRange(*order)
-    numbers = {"run": F.spark_partition_id(), "slot": F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    with Scratch(spark, "sharding") as scratch:
-        placed = _cut(scratch.stage(ranged.sortWithinPartitions(*order).withColumns(numbers)), shards)
-        placed.sortWithinPartitions("shard", "run", "slot").write.parquet(
-            path, partitionBy=["shard", "run"], compression="zstd"
-        )
+    order = F.format_string("%016x%016x%016x", "curve_index", F.xxhash64("text"), F.xxhash64("doc_id"))
+    placed = _placed(curved.withColumn(key, order), key, shards, runs).drop(key)
+    in_order = placed.sortWithinPartitions("shard", "run", "slot")
+    in_order.write.parquet(path, partitionBy=["shard", "run"], compression="zstd")
     stored = spark.read.schema(placed.schema).parquet(path)
     extremes = [F.struct(F.min(name).alias("min"), F.max(name).alias("max")).alias(name) for name in dimensions]
     files = stored.groupBy(stored.metadataColumn("_metadata")["file_path"].alias("file"))
@@ -132,13 +134,42 @@ def _cell(value: Column, cuts: Sequence[tuple[int, object]]) -> Column:
     return F.when(value >= cuts[middle][1], _cell(value, cuts[middle:])).otherwise(_cell(value, cuts[:middle]))
 
 
-def _cut(in_runs: DataFrame, shards: int) -> DataFrame:
-    """Turn places within runs into shards and slots. The broadcast has one row per run, whatever the data."""
-    sizes = in_runs.groupBy("run").count()
-    before = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("run")) - F.col("count")
-    total = F.sum("count").over(Window.partitionBy(F.lit(0)))
-    offsets = sizes.select("run", F.struct(before.alias("before"), total.alias("total")).alias("shard"))
-    rank, total = F.col("shard.before") + F.col("slot"), F.col("shard.total")
-    shard = quotient(rank * shards, total)
-    slot = rank - quotient(shard * total + shards - 1, shards)
-    return in_runs.join(F.broadcast(offsets), "run").withColumns({"shard": shard.cast("int"), "slot": slot})
+def _planned_runs(keyed: DataFrame, key: str, runs: int | None) -> list[tuple[str, int]]:
+    """The least key and the number of rows of each run, in order. Only keys and sizes are sorted for this.
+
+    Long texts lie together on the curve, so runs of equal rows would differ widely in bytes, and the reverse.
+    Runs are therefore equal in the mean of their two shares.
+    """
+    sizes = keyed.select(F.col(key).alias("key"), (F.length(utf8("text")) + 1).alias("bytes"))
+    ranked = ordered.scan(
+        sizes.groupBy("key").agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes")),
+        [],
+        ["key"],
+        rows_before=ordered.sum_before("copies"),
+        bytes_before=ordered.sum_before("bytes"),
+        all_rows=ordered.group_sum("copies"),
+        all_bytes=ordered.group_sum("bytes"),
+    )
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = runs or F.greatest(F.lit(partitions), F.ceil(2 * F.col("all_bytes") / _MAX_RUN_BYTES))
+    run = F.floor(F.expr("(rows_before / all_rows + bytes_before / all_bytes) / 2") * wanted)
+    planned = ranked.groupBy(run).agg(F.min("key"), F.sum("copies"))
+    return sorted((least, rows) for _, least, rows in planned.collect())
+
+
+def _placed(keyed: DataFrame, key: str, shards: int, runs: int | None) -> DataFrame:
+    """Add ``run``, ``slot`` and ``shard``, with one shuffle of the rows. Tasks are told two values per run."""
+    planned = _planned_runs(keyed, key, runs)
+    least_keys = [least for least, _ in planned]
+    *offsets, total = accumulate((rows for _, rows in planned), initial=0)
+
+    def run_and_offset(own_key: str) -> tuple[int, int]:
+        run = bisect_right(least_keys, own_key) - 1
+        return run, offsets[run]
+
+    routed = keyed.select("*", F.inline(F.array(per_value(run_and_offset, "struct<run: int, slot: bigint>", key))))
+    in_runs = routed.repartitionById(max(1, len(planned)), "run").sortWithinPartitions("curve_index", key)
+    ranked = in_runs.withColumn("slot", F.col("slot") + F.monotonically_increasing_id().bitwiseAND(_ROW_MASK))
+    shard = quotient(F.col("slot") * shards, total)
+    slot = F.col("slot") - quotient(shard * total + shards - 1, shards)
+    return ranked.withColumns({"shard": shard.cast("int"), "slot": slot})

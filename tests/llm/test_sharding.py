@@ -38,6 +38,22 @@ def test_shards_are_even_runs_of_the_curve_and_either_dimension_prunes_files(spa
     assert values(found, "doc_id") == expected
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_runs_are_even_in_rows_and_bytes_despite_long_texts_and_a_crowd_of_copies(spark, tmp_path):
+    texts = [*(f"text {n}" for n in range(1200)), *(f"{n} ".ljust(5000, "x") for n in range(100)), *["same"] * 700]
+    docs = frame(spark, COLUMNS, [(n, text, "site", len(text)) for n, text in enumerate(texts)])
+    stored = write_shards(docs, str(tmp_path / "shards"), DIMENSIONS, shards=4, runs=20)
+    placed = values(stored, "shard", "slot", "run", "n_chars")
+    assert [row[:2] for row in placed] == [divmod(rank, 500) for rank in range(2000)]
+
+    rows, sizes = Counter(), Counter()
+    for _, _, run, n_chars in placed:
+        rows[run] += 1
+        sizes[run] += n_chars + 1
+    assert max(rows.values()) <= 2 * rows.total() / 20 + 1
+    assert max(sizes.values()) <= 2 * sizes.total() / 20 + 5001
+
+
 def test_odd_rows_each_get_a_slot(spark, tmp_path):
     rows = [(None, None, None, None), (1, "", "a", 0), (1, "", "a", 0), (2, prose(1, 50_000), "a", None)]
     docs = with_clashing_columns(frame(spark, COLUMNS, rows), "shard", "slot", "before")
