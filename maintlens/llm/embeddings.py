@@ -2,7 +2,8 @@
 
 Every vector lives in one cell of the index and visits the cells nearest to it, as far as the target recall needs.
 Visitors are compared exactly with a cell's residents, in tiles of bounded size. A tile reports a count and one
-edge per vector, never its pairs.
+edge per vector, never its pairs. The tiles of consecutive cells travel as one bundle, which holds a vector only
+once however many of them it takes part in.
 """
 
 import logging
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintlens.functions.basics import holds, or_zero, sum_if
+from maintlens.functions.basics import holds, or_zero, quotient, sum_if
 from maintlens.llm.buckets import block_of, every_block
 from maintlens.llm.components import connected_components, with_component_ids
 from maintlens.llm.multi_index import MultiIndex, at_width, unit_rows
@@ -32,6 +33,10 @@ _TRIAL_PAIRS = 8192
 _ROWS_AT_ONCE = 256
 _ROUNDING = 1e-9
 
+# Each tile of a bundle is one bit of a 64-bit mask.
+_TILES_PER_BUNDLE = 64
+_BUNDLE = ["group", "cells", "core_room", "across", "down"]
+
 
 @dataclass(frozen=True)
 class VectorSearch:
@@ -111,12 +116,13 @@ def _links(nodes: DataFrame, search: VectorSearch, scratch: Scratch) -> DataFram
     vectors = nodes.select("node", "vector")
     core = scratch.stage(_cores(visits, vectors, search))
     visits = visits.join(core.select("node", "cell", F.lit(True).alias("core")), ["node", "cell"], "left")
-    tiles = spread_join(_tiles(visits.withColumn("core", holds("core")), search.tile_side), vectors, ["node"])
+    members = _bundled(_tiles(visits.withColumn("core", holds("core")), search.tile_side))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, search.threshold)
+    def compare(bundle: pa.Table) -> pa.Table:
+        return _compare_bundle(bundle, search.threshold)
 
-    compared = tiles.groupBy("tile").applyInArrow(compare, "node bigint, other bigint, links bigint")
+    bundles = spread_join(members, vectors, ["node"]).groupBy(_BUNDLE)
+    compared = bundles.applyInArrow(compare, "node bigint, other bigint, links bigint")
     return scratch.stage(compared.union(_core_links(core)))
 
 
@@ -221,22 +227,41 @@ def _tiles(visits: DataFrame, side: int) -> DataFrame:
     placed = spread_join(parts, rooms, ["cell", "core_room"])
     own = block_of("node", F.expr("IF(host, hosts, guests)"), side)
     placed = placed.withColumn("facing", every_block(F.expr("IF(host, guests, hosts)"), side)).withColumn("own", own)
-    tile = F.expr("struct(cell, core_room, IF(host, own, facing) AS across, IF(host, facing, own) AS down)")
-    return placed.select(tile.alias("tile"), "node", "copies", "host", "resident")
-
-
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """Per linked vector of a tile: its links there, and the least node that it is connected with there."""
-    nodes, copies, host, resident = (tile[name].to_numpy() for name in ("node", "copies", "host", "resident"))
-    vectors = unit_rows(tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1))
-    guests, hosts = np.flatnonzero(~host), np.flatnonzero(host)
-    linked = vectors[guests] @ vectors[hosts].T >= threshold
-    # Two residents meet twice, each as the other's guest.
-    linked &= ~resident[guests, None] | (nodes[guests, None] < nodes[hosts])
-
-    links, least = np.zeros_like(nodes), nodes.copy()
-    links[guests], links[hosts] = linked @ copies[hosts], copies[guests] @ linked
-    while (linked & (least[guests, None] != least[hosts])).any():
-        least[guests] = np.minimum(least[guests], np.where(linked, least[hosts], nodes.max()).min(axis=1))
-        least[hosts] = np.minimum(least[hosts], np.where(linked, least[guests, None], nodes.max()).min(axis=0))
-    return pa.table({"node": nodes[links > 0], "other": least[links > 0], "links": links[links > 0]})
+    tile = ["cell.*", "core_room", "IF(host, own, facing) AS across", "IF(host, facing, own) AS down"]
+    return placed.selectExpr(*tile, "node", "copies", "host", "resident")
+
+
+def _bundled(tiles: DataFrame) -> DataFrame:
+    """Per bundle and node, masks of the tiles in which it is a ``host``, a ``guest`` and a ``resident``."""
+    bit = F.expr(f"shiftleft(1L, int(number % {_TILES_PER_BUNDLE}))")
+    roles = {"host": F.col("host"), "guest": ~F.col("host"), "resident": F.col("resident")}
+    members = tiles.withColumn("cells", quotient("number", _TILES_PER_BUNDLE)).groupBy(*_BUNDLE, "node", "copies")
+    return members.agg(*[F.bit_or(F.when(test, bit).otherwise(0)).alias(role) for role, test in roles.items()])
+
+
+def _compare_bundle(bundle: pa.Table, threshold: float) -> pa.Table:
+    """Per tile and linked vector: its links there, and the least node that it is connected with there."""
+    nodes, copies, host, guest, resident = (
+        bundle[name].to_numpy() for name in ("node", "copies", "host", "guest", "resident")
+    )
+    vectors = bundle["vector"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    found = [np.empty((3, 0), np.int64)]
+    # A vector hosts in its own cell alone, so these masks are single tiles.
+    for tile in np.unique(host[host != 0]):
+        guests, hosts = np.flatnonzero(guest & tile), np.flatnonzero(host & tile)
+        linked = unit_rows(vectors[guests]) @ unit_rows(vectors[hosts]).T >= threshold
+        # Two residents meet twice, each as the other's guest.
+        linked &= (resident[guests, None] != tile) | (nodes[guests, None] < nodes[hosts])
+        links = np.append(linked @ copies[hosts], copies[guests] @ linked)
+        least = _least_connected(nodes[guests], nodes[hosts], linked)
+        found.append(np.stack([np.append(nodes[guests], nodes[hosts]), least, links])[:, links > 0])
+    return pa.table(list(np.concatenate(found, axis=1)), ["node", "other", "links"])
+
+
+def _least_connected(guests: np.ndarray, hosts: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each guest and then each host, the least node that it reaches by the links of one tile."""
+    unlinked = np.iinfo(np.int64).max
+    while (linked & (guests[:, None] != hosts)).any():
+        guests = np.minimum(guests, np.where(linked, hosts, unlinked).min(axis=1))
+        hosts = np.minimum(hosts, np.where(linked, guests[:, None], unlinked).min(axis=0))
+    return np.append(guests, hosts)
