@@ -11,7 +11,7 @@ from maintlens.functions.versions import LOGS_ALL_PARAMETERS, LOGS_IDLE_TIME_AND
 from maintlens.log.runs import PARAMETERS, RUN_ORDER, run_order
 from maintlens.names import RUN, STATISTIC_NAMES, schema_and_object
 from maintlens.operators.groups import with_group_totals
-from maintlens.operators.joins import spread_join
+from maintlens.operators.joins import sieve, spread_join
 from maintlens.operators.ordered import last_before, numbered, scan
 from maintlens.workspace import materialize
 
@@ -176,7 +176,7 @@ def critical_table_coverage(runs: DataFrame, updates: DataFrame) -> DataFrame:
         )
     )
     matches = (
-        spread_join(updates, configured, RUN)
+        spread_join(sieve(updates, configured, ["server"]), configured, RUN)
         .where(fits(schema_and_object(), "pattern"))
         .groupBy("server", "pattern")
         .agg(

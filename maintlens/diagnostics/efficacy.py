@@ -13,7 +13,7 @@ from maintlens.log.runs import RUN_ORDER, latest_runs_first, own_completion_pct
 from maintlens.log.updates import coverage_pct, mean_update_ms, quartile, with_pass_totals, with_totals
 from maintlens.names import RUN, STATISTIC, STATISTIC_NAMES
 from maintlens.operators.groups import first_per_group, top_n
-from maintlens.operators.joins import spread_join
+from maintlens.operators.joins import sieve, spread_join
 from maintlens.operators.ordered import last_before, recency, scan
 from maintlens.workspace import materialize
 
@@ -30,6 +30,9 @@ HIGH_CPU_COLUMNS = [
     "duration_ms",
 ]
 
+# The run columns that the weekly trend and the run detail read, beside the totals.
+EFFICACY_RUN_COLUMNS = [*RUN, *RUN_ORDER, "is_killed", "stats_processed", "stats_found"]
+
 HIGH_CPU_UPDATES = 10
 WORKLOAD_ORDER = "QUERY_STORE"
 
@@ -122,7 +125,8 @@ def high_cpu_positions(runs: DataFrame, updates: DataFrame, limits: Thresholds =
     latest = first_per_group(with_workload, ["server"], latest_runs_first()).select(
         *RUN, "last_position", F.col("sort_order").eqNullSafe(WORKLOAD_ORDER).alias("workload_order")
     )
-    scored = spread_join(updates.where("scored"), latest, RUN)
+    latest = materialize(latest)
+    scored = spread_join(sieve(updates.where("scored"), latest, RUN), latest, RUN)
     ranked = top_n(scored, ["server"], _most_cpu_first(), limits.top_n, "workload_rank")
     came_late = (F.col("workload_rank") <= HIGH_CPU_UPDATES) & (quartile("position") > 2)
     return ranked.select(

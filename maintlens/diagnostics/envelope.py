@@ -67,7 +67,8 @@ def _result_sets(
     """How to build each set with its ``row_num``. The obfuscation map keeps its id and stays empty."""
     runs, updates = log.runs, log.updates
     measured = shared(lambda: health.measure_runs(runs, updates))
-    with_high_cpu = shared(lambda: efficacy.with_high_cpu_updates(runs, updates))
+    efficacy_runs = runs.select(*efficacy.EFFICACY_RUN_COLUMNS, "totals")
+    with_high_cpu = shared(lambda: efficacy.with_high_cpu_updates(efficacy_runs, updates))
 
     def ranked(rows: DataFrame, rank: str) -> DataFrame:
         return rows.withColumn("row_num", F.col(rank))

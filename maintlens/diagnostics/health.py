@@ -15,7 +15,7 @@ from maintlens.log.runs import latest_runs_first, run_order
 from maintlens.log.updates import RUN_TOTALS, coverage_pct, with_update_totals
 from maintlens.names import RUN, STATISTIC, STATISTIC_NAMES
 from maintlens.operators.groups import top_n, union_all, with_group_totals
-from maintlens.operators.joins import spread_join
+from maintlens.operators.joins import sieve, spread_join
 from maintlens.operators.ordered import max_before, numbered, scan
 from maintlens.workspace import materialize
 
@@ -198,7 +198,8 @@ def _untouched(suspects: DataFrame, working_runs: DataFrame, updates: DataFrame)
         return quotient(epoch_us(time), _HOUR_US)
 
     hours = suspects.select("server", F.explode(F.sequence(hour("start_time"), hour("end_time"))).alias("hour"))
-    nearby = spread_join(updates.withColumn("hour", hour("start_time")), hours.distinct(), ["server", "hour"])
+    keys = ["server", "hour"]
+    nearby = spread_join(sieve(updates.withColumn("hour", hour("start_time")), hours, keys), hours.distinct(), keys)
     activity = union_all([working_runs, nearby.select("server", "start_time")]).select(
         "server", F.col("start_time").alias("time"), F.coalesce("end_time", "start_time").alias("busy_until")
     )

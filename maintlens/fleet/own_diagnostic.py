@@ -28,6 +28,23 @@ def _title(name: Column) -> Column:
     return F.coalesce(lookup(name, _TITLES), F.replace(F.initcap(F.translate(name, "_", " ")), F.lit(" ")))
 
 
+def _with_record(envelope: DataFrame) -> DataFrame:
+    """Add ``record``, a row's values under their titles.
+
+    The rows of a set have the same columns, so the titles are worked out once for each list of columns that a
+    first row has. A row with any other list works out its own.
+    """
+    own_titles = F.transform("_names", _title)
+    layouts = envelope.where("row_num = 1").select(F.json_object_keys("row_data").alias("_names")).distinct()
+    return (
+        envelope.withColumn("record", F.from_json("row_data", "map<string, string>"))
+        .withColumn("_names", F.map_keys("record"))
+        .join(F.broadcast(layouts.withColumn("_titles", own_titles)), "_names", "left")
+        .withColumn("record", F.map_from_arrays(F.coalesce("_titles", own_titles), F.map_values("record")))
+        .drop("_names", "_titles")
+    )
+
+
 def _call_columns(sweep_id: int) -> dict[str, Column]:
     sweep = F.lit(sweep_id).cast("bigint")
     return {"sweep_id": sweep, "call_id": F.xxhash64(sweep, "server")}
@@ -43,9 +60,7 @@ def as_calls(envelope: DataFrame, sweep_id: int, as_of: datetime) -> DataFrame:
 
 def as_records(envelope: DataFrame, sweep_id: int) -> DataFrame:
     """Every row of a published envelope as a record of a result set. A marker of missing data is no finding."""
-    record = F.transform_keys(F.from_json("row_data", "map<string, string>"), lambda name, _: _title(name))
     set_name = F.col("set_name")
     reported = envelope.where(set_name.isin(*REPORTED_SETS) & ~(is_marker() & (set_name == "Recommendations")))
-    return reported.withColumns(_call_columns(sweep_id)).select(
-        "sweep_id", F.lower("server").alias("server"), "call_id", "set_name", "row_num", record.alias("record")
-    )
+    records = _with_record(reported).withColumns(_call_columns(sweep_id))
+    return records.select("sweep_id", F.lower("server").alias("server"), "call_id", "set_name", "row_num", "record")

@@ -89,7 +89,7 @@ class RawLog:
         both = stage(with_context(with_outcomes(rows)).select(*columns, "marker"), "log")
         markers = both.select("marker.*")
         updates = both.where("marker.command_type IS NULL").select(columns)
-        return ParsedLog(assemble_runs(markers), updates, parse_remainders(markers)).parsed(columns)
+        return ParsedLog(assemble_runs(markers, packed=True), updates, parse_remainders(markers)).parsed(columns)
 
 
 def open_log(

@@ -59,15 +59,23 @@ def markers(log: DataFrame, *kept: str) -> DataFrame:
     ).where("run_label IS NOT NULL")
 
 
-def settle_markers(partial_runs: DataFrame, *totals: Column) -> DataFrame:
+def settle_markers(partial_runs: DataFrame, *totals: Column, packed: bool = False) -> DataFrame:
     """Combine half-filled runs into one row per server and label.
 
     The first START written counts. A real END beats one that cleanup wrote, and then the last one
     written counts. The result has the shape of the input, so a stream can settle it again with new rows.
+
+    If ``packed``, a marker is chosen once and not once per field. That is faster when all fields are needed,
+    but keeps Spark from dropping those that aren't.
     """
     present = set(partial_runs.columns)
     from_start = [name for name in ("start_log_id", "start_time", *START_FIELDS) if name in present]
     from_end = [name for name in ("end_log_id", "end_time", *END_FIELDS) if name in present]
+    if packed:
+        start = F.expr(f"min_by(struct({', '.join(from_start)}), start_log_id) AS _start")
+        end = F.expr(f"max_by(struct({', '.join(from_end)}), {_END_PREFERENCE}) AS _end")
+        chosen = partial_runs.groupBy(*RUN).agg(start, end, *totals)
+        return chosen.select(*RUN, "_start.*", "_end.*", *chosen.drop(*RUN, "_start", "_end").columns)
     return partial_runs.groupBy(*RUN).agg(
         *[F.expr(f"min_by({name}, start_log_id) AS {name}") for name in from_start],
         *[F.expr(f"max_by({name}, {_END_PREFERENCE}) AS {name}") for name in from_end],
@@ -86,7 +94,7 @@ def typed_parameters() -> dict[str, Column]:
     return {**integers, "parameters": F.expr(f"array({', '.join(PARAMETERS)})")}
 
 
-def assemble_runs(log: DataFrame) -> DataFrame:
+def assemble_runs(log: DataFrame, packed: bool = False) -> DataFrame:
     """One row per run, with the typed fields of both markers and these columns:
 
     * ``parameters``: its settings as logged, an array of texts in the order of ``PARAMETERS``
@@ -94,13 +102,15 @@ def assemble_runs(log: DataFrame) -> DataFrame:
     * ``is_timed``: finished, with a believable duration
     * ``is_parallel``: one of several workers that share a queue
     * ``is_gradable``: not a by-design stop on a secondary replica, where there is nothing to maintain
+
+    ``packed`` is for a caller that uses every column; see ``settle_markers``.
     """
-    return runs_from_markers(markers(log))
+    return runs_from_markers(markers(log), packed)
 
 
-def runs_from_markers(partial_runs: DataFrame) -> DataFrame:
+def runs_from_markers(partial_runs: DataFrame, packed: bool = False) -> DataFrame:
     """What ``assemble_runs`` gives, from markers that are parsed already."""
-    settled = settle_markers(partial_runs).where("start_log_id IS NOT NULL")
+    settled = settle_markers(partial_runs, packed=packed).where("start_log_id IS NOT NULL")
     typed = settled.withColumns(
         {**typed_parameters(), "duration_ms": duration_ms("start_time", "end_time"), "is_killed": is_killed()}
     )

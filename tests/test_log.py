@@ -191,3 +191,19 @@ def test_odd_documents_get_one_disposition_from_one_scan_and_land_in_their_days(
     assert sorted(path.name for path in tmp_path.glob("out/*/run_ends/day=*")) == ["day=2025-03-27", "day=2025-03-29"]
     queued = queries.remaining_queue(spark, str(tmp_path))
     assert values(queued, "run_label", "statistics_name", "depth") == [("<stat>", "a", 1)]
+
+
+def test_packed_markers_settle_like_single_fields(spark):
+    rows = [
+        *run("a", at(0), at(5), {"TimeLimit": 60}, StatsFound=3),
+        start("a", at(1), Preset="NIGHTLY"),
+        end("a", at(9), StopReason="KILLED", StatsFailed=1),
+        start("open", at(2)),
+        end("orphan", at(3)),
+    ]
+    packed, single = (assemble_runs(log_of(spark, rows), packed).orderBy("run_label") for packed in (True, False))
+    assert packed.dtypes == single.dtypes and packed.collect() == single.collect()
+    assert by_key(packed, "run_label", "time_limit", "preset", "stats_found", "stats_failed") == {
+        "a": (60, None, 3, None),
+        "open": (None, None, None, None),
+    }

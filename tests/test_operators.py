@@ -8,10 +8,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from maintlens.operators import ordered
+from maintlens.operators import joins, ordered
 from maintlens.operators.budget import first_fit
 from maintlens.operators.groups import top_n, with_group_totals
-from maintlens.operators.joins import interval_join, spread_join
+from maintlens.operators.joins import interval_join, sieve, spread_join
 from maintlens.operators.matching import find_names, like_join
 from maintlens.operators.ordered import PLACE, OrderedGroups
 from tests.builders import NOW, frame
@@ -182,3 +182,12 @@ def test_find_names_agrees_with_searching_for_each_name(spark, whole_words):
         if key == other and name
         for match in re.finditer(around.format(re.escape(name)), text)
     )
+
+
+@pytest.mark.parametrize("buckets, most_left", [(16, 500), (1 << 20, 30)])
+def test_a_sieve_thins_rows_out_and_loses_no_match(spark, monkeypatch, buckets, most_left):
+    monkeypatch.setattr(joins, "_SIEVE_BUCKETS", buckets)
+    large = spark.range(1000).withColumn("key", F.col("id") % 100)
+    left = values(sieve(large, frame(spark, "key bigint", zip([3, 3, 50, 99, None])), ["key"]), "id")
+    assert [n for n in left if n % 100 in (3, 50, 99)] == [n for n in range(1000) if n % 100 in (3, 50, 99)]
+    assert len(left) <= most_left
