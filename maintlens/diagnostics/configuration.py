@@ -63,10 +63,10 @@ def version_history(runs: DataFrame) -> DataFrame:
     )
 
 
-def parameter_change_history(runs: DataFrame) -> DataFrame:
-    """Every parameter whose logged text differs from that of the server's previous run."""
+def parameter_change_history(runs: DataFrame, *kept: str) -> DataFrame:
+    """Every parameter whose logged text differs from that of the server's previous run, with the ``kept`` columns."""
     steps = scan(
-        fully_logged(runs).select(*RUN, *RUN_ORDER, "parameters"),
+        fully_logged(runs).select(*RUN, *RUN_ORDER, "parameters", *kept),
         ["server"],
         RUN_ORDER,
         previous=last_before(F.struct("run_label", "parameters")),
@@ -87,9 +87,11 @@ def parameter_change_history(runs: DataFrame) -> DataFrame:
             F.col("previous.run_label").alias("previous_run"),
             "old_value",
             "new_value",
+            *kept,
         )
     )
-    return with_group_totals(changes, ["server"], server_changes=F.count("*"))
+    counted = with_group_totals(changes, ["server"], server_changes=F.count("*"))
+    return counted.select(*counted.drop(*kept).columns, *kept)
 
 
 def unused_features(runs: DataFrame) -> DataFrame:

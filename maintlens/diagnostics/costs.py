@@ -34,19 +34,34 @@ def _timed(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("duration_ms").isNotNull())
 
 
-def top_tables(updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Each server's most expensive tables, with their share of all its maintenance time."""
-    tables = (
+def statistic_totals(updates: DataFrame) -> DataFrame:
+    """What each statistic's timed updates add up to. Reports that are given these ``totals`` need no pass."""
+    return (
         _timed(updates)
-        .groupBy(*TABLE)
+        .groupBy(*STATISTIC)
         .agg(
-            F.sum("duration_ms").alias("total_ms"),
             F.count("*").alias("updates"),
-            F.count_distinct("statistics_name").alias("statistics"),
+            F.avg("duration_ms").alias("mean_ms"),
             F.max("duration_ms").alias("max_ms"),
-            _data_status(F.bool_or("scored")).alias("impact_data_status"),
+            F.avg("sample_percent").alias("avg_sample_pct"),
+            F.sum("duration_ms").alias("total_ms"),
+            F.bool_or("scored").alias("scored"),
         )
     )
+
+
+def top_tables(
+    updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS, totals: DataFrame | None = None
+) -> DataFrame:
+    """Each server's most expensive tables, with their share of all its maintenance time."""
+    statistics = statistic_totals(updates) if totals is None else totals
+    tables = statistics.groupBy(*TABLE).agg(
+        F.sum("total_ms").alias("total_ms"),
+        F.sum("updates").alias("updates"),
+        F.count("statistics_name").alias("statistics"),
+        F.max("max_ms").alias("max_ms"),
+        _data_status(F.bool_or("scored")).alias("impact_data_status"),
+    )
     tables = with_group_totals(tables, ["server"], server_ms=F.sum("total_ms"))
     order = [F.desc("total_ms"), *by_name(TABLE_NAMES)]
     return top_n(tables, ["server"], order, limits.top_n, "cost_rank").select(
@@ -62,25 +77,20 @@ def top_tables(updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> D
     )
 
 
-def slow_statistics(updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def slow_statistics(
+    updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS, totals: DataFrame | None = None
+) -> DataFrame:
     """Every statistic whose updates take too long on average."""
-    statistics = (
-        _timed(updates)
-        .groupBy(*STATISTIC)
-        .agg(
-            F.count("*").alias("updates"),
-            F.avg("duration_ms").alias("mean_ms"),
-            F.max("duration_ms").alias("max_ms"),
-            F.avg("sample_percent").alias("avg_sample_pct"),
-        )
-    )
-    return statistics.where(F.col("mean_ms") > limits.long_running_minutes * 60_000)
+    statistics = statistic_totals(updates) if totals is None else totals
+    return statistics.where(F.col("mean_ms") > limits.long_running_minutes * 60_000).drop("total_ms", "scored")
 
 
-def long_running_statistics(updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def long_running_statistics(
+    updates: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS, totals: DataFrame | None = None
+) -> DataFrame:
     """The slowest of each server's slow statistics."""
     order = [F.desc("mean_ms"), *by_name(STATISTIC_NAMES)]
-    return top_n(slow_statistics(updates, limits), ["server"], order, limits.top_n, "slow_rank").select(
+    return top_n(slow_statistics(updates, limits, totals), ["server"], order, limits.top_n, "slow_rank").select(
         "server",
         "slow_rank",
         *STATISTIC_NAMES,

@@ -29,7 +29,7 @@ from maintlens.diagnostics.run_reports import run_detail
 from maintlens.diagnostics.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from maintlens.functions.basics import ColumnOrName, first_that_applies, or_zero
 from maintlens.log.parsed import ParsedLog, RawLog
-from maintlens.names import RUN, STATISTIC_NAMES
+from maintlens.names import STATISTIC_NAMES
 from maintlens.operators.groups import union_all
 from maintlens.operators.joins import spread_join
 from maintlens.operators.ordered import numbered
@@ -69,6 +69,7 @@ def _result_sets(
     measured = shared(lambda: health.measure_runs(runs, updates))
     efficacy_runs = runs.select(*efficacy.EFFICACY_RUN_COLUMNS, "totals")
     with_high_cpu = shared(lambda: efficacy.with_high_cpu_updates(efficacy_runs, updates))
+    totals = shared(lambda: costs.statistic_totals(updates))
 
     def ranked(rows: DataFrame, rank: str) -> DataFrame:
         return rows.withColumn("row_num", F.col(rank))
@@ -87,30 +88,38 @@ def _result_sets(
         return few(dashboard.executive_dashboard(measured(), limits), F.desc("weight"), "category")
 
     def recommendations() -> DataFrame:
-        checks = [findings.HealthChecks, *([advisories.AdvisoryChecks] if contents.with_advisories else [])]
-        return few(union_all(kind(log, as_of, limits).findings() for kind in checks), "severity_rank", "category")
+        # Without the expert sets the totals have one reader, and aren't worth storing.
+        checks = [findings.HealthChecks(log, as_of, limits, totals() if contents.expert_mode else None)]
+        if contents.with_advisories:
+            checks.append(advisories.AdvisoryChecks(log, as_of, limits))
+        return few(union_all(kind.findings() for kind in checks), "severity_rank", "category")
+
+    def top_tables() -> DataFrame:
+        tables = costs.top_tables(updates, limits, totals())
+        return ranked(tables.withColumn("total_duration_sec", F.col("total_ms") / 1000), "cost_rank")
 
     def parameter_changes() -> DataFrame:
-        changes = configuration.parameter_change_history(runs).join(runs.select(*RUN, "tiered_thresholds"), RUN)
+        changes = configuration.parameter_change_history(runs, "tiered_thresholds")
         return many(changes, F.desc("changed_at"), "run_label", "parameter")
 
+    def correlation() -> DataFrame:
+        # Sorting reads its rows twice, which would repeat the aggregation.
+        compared = materialize(query_impact.cpu_correlation(runs, updates))
+        return many(compared, F.desc("last_cpu_ms"), *STATISTIC_NAMES)
+
     return {
         "Dashboard": grades,
         "Recommendations": recommendations,
         "RunHealth": lambda: health.run_health_summary(measured()).withColumn("row_num", F.lit(1)),
         "RunDetail": lambda: ranked(run_detail(runs, updates), "recency"),
-        "TopTables": lambda: ranked(
-            costs.top_tables(updates, limits).withColumn("total_duration_sec", F.col("total_ms") / 1000), "cost_rank"
-        ),
+        "TopTables": top_tables,
         "FailingStats": lambda: ranked(failures.failing_statistics(updates, limits), "fail_rank"),
-        "LongRunning": lambda: ranked(costs.long_running_statistics(updates, limits), "slow_rank"),
+        "LongRunning": lambda: ranked(costs.long_running_statistics(updates, limits, totals()), "slow_rank"),
         "ParamHistory": parameter_changes,
         "EfficacyTrend": lambda: few(efficacy.efficacy_weekly_trend(with_high_cpu()), F.desc("week_start")),
         "EfficacyDetail": lambda: ranked(efficacy.run_efficacy(with_high_cpu(), as_of, limits), "recency"),
         "HighCpuPositions": lambda: ranked(efficacy.high_cpu_positions(runs, updates, limits), "workload_rank"),
-        "QSCorrelation": lambda: many(
-            query_impact.cpu_correlation(runs, updates), F.desc("last_cpu_ms"), *STATISTIC_NAMES
-        ),
+        "QSCorrelation": correlation,
     }
 
 
@@ -123,11 +132,12 @@ def _write_set(folder: str, name: str, build: Callable[[], DataFrame] | None, se
     active = servers.where("has_runs").select("server")
     parts = [_markers(servers.where("NOT has_runs"), name, "UNAVAILABLE", NO_RUNS)]
     if build:
-        rows = spread_join(build(), active, ["server"], "left_semi")
+        built = build()
+        rows = spread_join(built, active, ["server"], "left_semi")
         row_data = F.to_json(F.struct(*rows.drop("server", "row_num").columns), {"ignoreNullFields": "false"})
         parts.append(rows.select("server", "row_num", row_data.alias("row_data")))
         if name == "QSCorrelation":
-            uncompared = active.join(rows.where("row_num = 1"), "server", "left_anti")
+            uncompared = active.join(built.select("server").distinct(), "server", "left_anti")
             parts.append(_markers(uncompared, name, "INSUFFICIENT_HISTORY", NO_CORRELATION))
     envelope = union_all(parts).select(
         "server", F.lit(name).alias("set_name"), F.col("row_num").cast("bigint"), "row_data"

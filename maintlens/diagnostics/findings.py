@@ -104,10 +104,17 @@ def run_checks(
 class HealthChecks:
     """The checks whose rules are fixed. Each method gives the hits of one or two categories."""
 
-    def __init__(self, log: ParsedLog, as_of: datetime, limits: Thresholds = DEFAULT_THRESHOLDS):
+    def __init__(
+        self,
+        log: ParsedLog,
+        as_of: datetime,
+        limits: Thresholds = DEFAULT_THRESHOLDS,
+        statistic_totals: DataFrame | None = None,
+    ):
         self.runs, self.updates, self.remainders = log.runs, log.updates, log.remainders
         self.as_of = as_of
         self.limits = limits
+        self.statistic_totals = statistic_totals
 
     def findings(self, *checks: Callable[[], DataFrame]) -> DataFrame:
         """The findings of the given checks, by default of all."""
@@ -173,7 +180,7 @@ class HealthChecks:
     def slow_statistics(self) -> DataFrame:
         fall_back = f", @LongRunningThresholdMinutes = {self.limits.long_running_minutes:g}"
         return hits(
-            costs.slow_statistics(self.updates, self.limits),
+            costs.slow_statistics(self.updates, self.limits, self.statistic_totals),
             "LONG_RUNNING_STATS",
             sentence(STATISTIC_TEXT + " takes {minutes:1} minutes on average", minutes=F.col("mean_ms") / 60_000),
             weight="mean_ms",

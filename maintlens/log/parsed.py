@@ -23,13 +23,16 @@ from maintlens.log.updates import (
 )
 from maintlens.sources.store import Publication
 from maintlens.sources.tables import DEFAULT_AS_OF, read_table
-from maintlens.workspace import stage
+from maintlens.workspace import stage, stage_in_parts
 
 # Put before the output folder of a load, it asks for the typed tables there. They lack the rows that were outside
 # the load's window or quarantined, so they are never taken unasked.
 LOADED = "loaded:"
 
-_MARKER_COLUMNS = ["log_id", "server", "command_type", "start_time", "end_time", "extended_info"]
+_MARKER_COLUMNS = ["log_id", "server", "start_time", "end_time", "extended_info"]
+
+# Reports want one kind of row, and many of them only the failed or the scored updates.
+_PARTS = ["command_type", "failed", "scored"]
 
 
 @dataclass(frozen=True)
@@ -86,9 +89,10 @@ class RawLog:
             {"marker": F.when(is_marker, F.struct(*_MARKER_COLUMNS)), "extended_info": UPDATE.own_document()}
         )
         columns = list(dict.fromkeys([*update_columns, *TOTALLED]))
-        both = stage(with_context(with_outcomes(rows)).select(*columns, "marker"), "log")
-        markers = both.select("marker.*")
-        updates = both.where("marker.command_type IS NULL").select(columns)
+        typed = with_context(with_outcomes(rows)).select(*columns, "command_type", "marker")
+        both = stage_in_parts(typed, "log", _PARTS)
+        markers = both.select("command_type", "marker.*")
+        updates = both.where(UPDATE.matches()).select(columns)
         return ParsedLog(assemble_runs(markers, packed=True), updates, parse_remainders(markers)).parsed(columns)
 
 

@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -109,6 +110,12 @@ def plans_written(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+def scans_of(plans: list[str], purpose: str) -> list[tuple[str, str]]:
+    """The partition filters and the columns read of each scan of a scratch table in these plans."""
+    scan = rf"FileScan .*/{purpose}-[0-9a-f]{{32}}\], PartitionFilters: \[(.*?)\], .*ReadSchema: (.*)"
+    return re.findall(scan, "\n".join(plans))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints: the final plan if the rows have been collected, else the initial one."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -18,7 +18,7 @@ from maintlens.log.parsed import RawLog
 from maintlens.log.queries import command_log_ingest
 from maintlens.sources.store import Publication
 from tests.builders import NOW, at, deliver, frame, run, server, start, update
-from tests.support import assert_same_rows, by_key, plans_written, run_sql, values
+from tests.support import assert_same_rows, by_key, plans_written, run_sql, scans_of, values
 
 SET_REPORTS = {
     1: "executive_dashboard",
@@ -220,6 +220,41 @@ def test_one_diagnostic_has_all_checks_and_custom_grades_from_one_scan_or_from_t
         assert by_category["SPEED"]["headline"].startswith("[OVERRIDE: D]")
 
 
+def test_the_diagnostic_reads_only_the_parts_of_the_log_it_needs_and_totals_statistics_once(spark, tmp_path):
+    slow = update("a", at(1), 700_000, QSTotalCpuMs=200)
+    rows = [
+        *run("a", at(0), at(30), {"TimeLimit": 60}),
+        *[row | {"error_number": 1} for row in run("b", at(60), at(90), {"TimeLimit": 60, "TieredThresholds": 1})],
+        slow,
+        slow,
+        update("b", at(61), 1_000_000, QSTotalCpuMs=100),
+        update("b", at(62), 800_000, QSTotalCpuMs=900) | {"error_number": 1222},
+        update(None, at(63), 5) | {"statistics_name": None, "error_number": None, "extended_info": None},
+        update("b", at(64), None, name="Db.dbo.T.open"),
+    ]
+    log, servers = RawLog(frame(spark, "command_log", rows)), frame(spark, "fleet_servers", [server()])
+    with plans_written(spark) as plans:
+        envelope.publish_diagnostic(log, servers, tmp_path, NOW)
+    stored = values(envelope.read_envelope(spark, tmp_path), "set_name", "row_num", "row_data")
+
+    def shown(set_name, *fields):
+        return [tuple(json.loads(text)[field] for field in fields) for name, _, text in stored if name == set_name]
+
+    assert shown("RunDetail", "run_label", "updates", "failed_updates") == [("b", 3, 1), ("a", 2, 0)]
+    assert shown("TopTables", "total_ms", "updates", "statistics", "max_ms") == [(3_200_005, 5, 1, 1_000_000)]
+    assert shown("LongRunning", "statistics_name", "updates", "avg_duration_sec") == [("s", 4, 800.0)]
+    assert ("LONG_RUNNING_STATS", 1) in shown("Recommendations", "category", "hits")
+    assert shown("FailingStats", "fail_count", "last_error_number") == [(1, 1222)]
+    assert shown("ParamHistory", "run_label", "parameter", "tiered_thresholds") == [("b", "TieredThresholds", 1)]
+    assert shown("QSCorrelation", "first_cpu_ms", "last_cpu_ms") == [(200, 100)]
+
+    scans = scans_of(plans, "log")
+    assert scans and all("command_type" in parts for parts, _ in scans)
+    assert {"failed" in parts for parts, columns in scans if "error_number" in columns} == {True}
+    assert {"scored" in parts for parts, columns in scans if "cpu_ms" in columns} == {True}
+    assert sum("statistics_name" in columns and "duration_ms" in columns for _, columns in scans) == 1
+
+
 def test_a_history_window_lets_an_old_kill_lapse(spark, tmp_path):
     deliver(tmp_path, "command_log", [start("killed", at(days_ago=20)), *run("a", at(0), at(1))])
     for days_back, reliability in ((None, 50.0), (20, 50.0), (19, 100.0)):

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from maintlens import workspace
 from maintlens.sources.store import AppendTable, KeyedTable, Publication
 from maintlens.sources.tables import SchemaError, conform
-from maintlens.workspace import materialize, scratch_folder, shared_folder
+from maintlens.workspace import materialize, scratch_folder, shared_folder, stage, stage_in_parts
 from tests.builders import frame
 from tests.support import values
 
@@ -35,6 +36,22 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert rows.count() == 3
 
 
+@pytest.mark.parametrize("rows", [[], [(1, True), (1, True), (2, False), (3, None), (4, True)]])
+def test_a_table_staged_in_parts_keeps_every_row_and_leaves_the_session_alone(spark, monkeypatch, rows):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def watched(written, *arguments):
+        seen.append((int(written.sparkSession.conf.get(setting)) > 0, spark.conf.get(setting)))
+        return stage(written, *arguments)
+
+    monkeypatch.setattr(workspace, "stage", watched)
+    staged = stage_in_parts(frame(spark, "id int, flag boolean", rows).coalesce(1), "parts", ["flag"])
+    assert values(staged, "id", "flag") == rows
+    assert len(staged.inputFiles()) == len({flag for _, flag in rows})
+    assert seen == [(True, "0")]
+    assert staged.sparkSession is spark and spark.active().conf.get(setting) == "0"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
