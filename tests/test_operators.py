@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,10 +13,10 @@ from maintlens.operators import joins, ordered
 from maintlens.operators.budget import first_fit
 from maintlens.operators.groups import top_n, with_group_totals
 from maintlens.operators.joins import interval_join, sieve, spread_join
-from maintlens.operators.matching import find_names, like_join
+from maintlens.operators.matching import NameIndex, find_names, like_join
 from maintlens.operators.ordered import PLACE, OrderedGroups
 from tests.builders import NOW, frame
-from tests.support import by_key, physical_plan, settings, values
+from tests.support import by_key, physical_plan, plans_written, settings, values
 
 KEYS = ["hot"] * 6 + ["a", "b", "c", None]
 
@@ -184,6 +185,21 @@ def test_find_names_agrees_with_searching_for_each_name(spark, whole_words):
     )
 
 
+@pytest.mark.parametrize("buckets", [4, 1 << 20])
+def test_a_search_for_rare_names_sieves_both_sides_and_finds_the_same(spark, monkeypatch, buckets):
+    monkeypatch.setattr(joins, "_SIEVE_BUCKETS", buckets)
+    odd = [(-1, None, "ab"), (-2, "a", None), (-3, "a", ""), *[(-4, "a", "ab")] * 2]
+    texts = frame(spark, "t int, key string, text string", [*random_texts(6, "abü_ .", 60, 40), *odd])
+    names = frame(spark, "n int, key string, name string", [*random_texts(7, "abü_ .", 400, 5), *odd])
+    index = NameIndex.of(names, ["key"], "name")
+    with plans_written(spark) as plans:
+        rare = replace(index, names=index.names.where("n % 2 = 0"), rare=True)
+        found = find_names(texts, rare, ["key"], "text", "name")
+    expected = find_names(texts, names.where("n % 2 = 0"), ["key"], "text", "name")
+    assert values(found, "t", "n", "offset") == values(expected, "t", "n", "offset") != []
+    assert "LeftSemi" in plans[-1] and "LeftSemi" in physical_plan(found)
+
+
 @pytest.mark.parametrize("buckets, most_left", [(16, 500), (1 << 20, 30)])
 def test_a_sieve_thins_rows_out_and_loses_no_match(spark, monkeypatch, buckets, most_left):
     monkeypatch.setattr(joins, "_SIEVE_BUCKETS", buckets)
