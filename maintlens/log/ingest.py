command_log_ingest: let each table read only its own rows

Symptom: command_log_ingest read 12,183,296 rows to load a log of 1,378,849.
Fix: Keep the classified log in parts by destination table, so that each row is read from it once; the parts are written without a sort and share the write buffer that a single file had.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1167 -> 1253 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.38 GB, longest task 62 -> 72 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5378 -> 5552 s, shuffle 11.19 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 8.21 GB, longest task 96 -> 102 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1259 -> 1250 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.38 GB, longest task 66 -> 71 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintlens.functions.basics import first_that_applies, holds, lookup
@@ -16,7 +16,7 @@ from maintlens.names import RUN
 from maintlens.operators.groups import union_all
 from maintlens.sources.store import Publication, write_tables
 from maintlens.sources.tables import conform
-from maintlens.workspace import stage
+from maintlens.workspace import stage_in_parts
 
 TYPED_TABLES = {
     "updates": UPDATE,
@@ -31,6 +31,7 @@ DAY = "day"
 
 _LABELLED_KINDS = (START, END, REMAINING)
 _REJECTED = ("BAD_XML", "NO_LABEL")
+_NO_TABLE = "passed_over"
 
 
 def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int = 30) -> DataFrame:
@@ -43,13 +44,15 @@ def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int =
     """
     spark = log.sparkSession
     log = conform(log, "command_log")
-    rows = stage(_classified(log, as_of, days_back), "classified-log").withColumn(DAY, F.col("start_time").cast("date"))
-    disposition = F.col("disposition")
-    tables = {
-        name: _typed_rows(rows.where((disposition == "LOADED") & kind.matches()), kind)
-        for name, kind in TYPED_TABLES.items()
-    }
-    tables[QUARANTINE] = rows.where(disposition.isin(*_REJECTED)).select(*log.columns, disposition, DAY)
+    classified = _classified(log, as_of, days_back).withColumn("destination", _destination())
+    rows = stage_in_parts(classified, "classified-log", ["destination"])
+    rows = rows.withColumn(DAY, F.col("start_time").cast("date"))
+
+    def bound_for(table: str) -> DataFrame:
+        return rows.where(F.col("destination") == table).drop("destination")
+
+    tables = {name: _typed_rows(bound_for(name), kind) for name, kind in TYPED_TABLES.items()}
+    tables[QUARANTINE] = bound_for(QUARANTINE).select(*log.columns, "disposition", DAY)
 
     with Publication(spark, output_dir).new_edition() as folder:
         stored = write_tables(spark, folder, tables, DAY)
@@ -57,7 +60,7 @@ def load_log(log: DataFrame, output_dir: str, as_of: datetime, days_back: int =
             stored[name].withColumns({"command_type": F.lit(kind.command_type), "disposition": F.lit("LOADED")})
             for name, kind in TYPED_TABLES.items()
         ]
-        report = _report([rows.where(~disposition.isin("LOADED", *_REJECTED)), stored[QUARANTINE], *loaded])
+        report = _report([bound_for(_NO_TABLE), stored[QUARANTINE], *loaded])
         return write_tables(spark, folder, {LOAD_REPORT: report})[LOAD_REPORT]
 
 
@@ -106,6 +109,13 @@ def _classified(log: DataFrame, as_of: datetime, days_back: int) -> DataFrame:
     return rows.withColumns(still_needed).drop("passed_over")
 
 
+def _destination() -> Column:
+    """The table to which a classified row goes, if any."""
+    disposition = F.col("disposition")
+    tables = {name: (disposition == "LOADED") & kind.matches() for name, kind in TYPED_TABLES.items()}
+    return first_that_applies({**tables, QUARANTINE: disposition.isin(*_REJECTED)}, _NO_TABLE)
+
+
 def _typed_rows(rows: DataFrame, kind: RowKind) -> DataFrame:
     if kind is UPDATE:
         typed = with_outcomes(rows).withColumn("scored", is_scored())

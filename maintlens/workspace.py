@@ -24,6 +24,9 @@ CONCURRENT_JOBS = 8
 # Only with this many files open does a task of ``stage_in_parts`` fall back to sorting its rows.
 _OPEN_FILES = 16
 
+# Each open file buffers a row group. Together they get what Parquet gives a single one.
+_ROW_GROUP_BYTES = 128 * 1024**2 // _OPEN_FILES
+
 T = TypeVar("T")
 
 _setup_lock = Lock()
@@ -78,6 +81,7 @@ def stage_in_parts(rows: DataFrame, purpose: str, columns: list[str]) -> DataFra
     spark = rows.sparkSession
     writing = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     writing.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+    writing.conf.set("parquet.block.size", _ROW_GROUP_BYTES)
     return _in_session(spark, stage(_in_session(writing, rows), purpose, columns))
 
 

@@ -10,7 +10,7 @@ from maintlens.log.updates import parse_updates, update_facts
 from maintlens.sources.store import AppendTable, Publication
 from maintlens.sources.tables import SchemaError, declared_schema
 from tests.builders import NOW, at, deliver, document, end, frame, log_row, run, start, update
-from tests.support import assert_same_rows, by_key, physical_plan, plans_written, values
+from tests.support import assert_same_rows, by_key, physical_plan, plans_written, scans_of, values
 
 # Made up for the tests: a document that was cut off while being written.
 CUT_OFF = "<Parameters><RunLabel>a</RunLabel><Vers"
@@ -144,6 +144,30 @@ def test_reports_on_the_typed_tables_match_those_on_the_raw_log(spark, sample_di
     assert "from_xml" not in physical_plan(diagnostics.run_overhead(spark, f"loaded:{tmp_path}"))
 
 
+def test_each_table_of_a_load_reads_only_its_own_rows_however_odd(spark, tmp_path):
+    rows = [
+        *[update("a", at(0)) | {"server": None}] * 2,
+        *[start(None, at(0))] * 2,
+        update("a", at(0)) | {"start_time": None},
+        *[log_row(command_type, at(0), None) for command_type in ("", "updates", None)],
+    ]
+    with plans_written(spark) as plans:
+        report = ingest.load_log(log_of(spark, rows), tmp_path, NOW)
+    assert values(report, "server", "command_type", "disposition", "row_count") == [
+        ("s1", "", "FOREIGN", 1),
+        ("s1", "RUN_START", "NO_LABEL", 2),
+        ("s1", "UPDATE_STATISTICS", "OUTSIDE_WINDOW", 1),
+        ("s1", "updates", "FOREIGN", 1),
+        ("s1", None, "FOREIGN", 1),
+        (None, "UPDATE_STATISTICS", "LOADED", 2),
+    ]
+    tables = [*ingest.TYPED_TABLES, ingest.QUARANTINE]
+    assert not any("destination" in Publication(spark, tmp_path).read(name).columns for name in tables)
+
+    parts = [filters.rpartition(" = ")[2].rstrip(")") for filters, _ in scans_of(plans, "classified-log")]
+    assert sorted(parts) == sorted([*tables, "passed_over"])
+
+
 def test_the_load_refuses_a_log_with_another_schema(spark, tmp_path):
     log_of(spark, [start("a", at(0))]).drop("end_time").write.parquet(f"{tmp_path}/command_log.parquet")
     with pytest.raises(SchemaError, match="end_time is missing"):
